@@ -1,0 +1,95 @@
+"""Several analyses worked as one: their counted rows, tallies and answers in one table each."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wreckoner.analyses.base import LABEL_COLUMNS, Analysis, Count
+from wreckoner.analyses.standard import STANDARD_ANALYSES
+from wreckoner.operators.frames import stack
+from wreckoner.operators.matching import fold
+from wreckoner.sources.catalog import Catalog
+from wreckoner.sources.scratch import materialize
+
+ENTRY_SCHEMA = "part string, crash_id bigint, label string, sublabel string, n bigint"
+TALLY_SCHEMA = "analysis string, label string, sublabel string, n bigint, support bigint"
+ANSWER_SCHEMA = "analysis string, label string, sublabel string, n bigint"
+
+
+def part_name(analysis: Analysis, selection: str) -> str:
+    """The ``part`` under which the ledger files one selection of an analysis."""
+    return f"{analysis.name}.{selection}"
+
+
+def both_labels(present: Sequence[str]) -> list[str]:
+    """SQL for ``label`` and ``sublabel``, with null for whichever is not present."""
+    return [name if name in present else f"string(NULL) AS {name}" for name in LABEL_COLUMNS]
+
+
+class Ledger:
+    """The counted rows that ``analyses`` select from ``tables``, which may be streams."""
+
+    def __init__(self, tables: Catalog, analyses: Sequence[Analysis] = STANDARD_ANALYSES):
+        self._selected = {analysis: analysis.select(tables) for analysis in analyses}
+
+    def entries(self) -> DataFrame:
+        """All selected rows, each marked with the ``part`` that it belongs to."""
+        return stack(
+            rows.selectExpr(
+                f"'{part_name(analysis, name)}' AS part", "crash_id", *both_labels(rows.columns), "n"
+            )
+            for analysis, selected in self._selected.items()
+            for name, rows in selected.items()
+        )
+
+    def tallies(self, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The tally of every analysis over ``entries``, apart for each value of ``by``."""
+
+        def tally(analysis: Analysis) -> DataFrame:
+            parts = {
+                name: entries.where(f"part = '{part_name(analysis, name)}'").selectExpr(
+                    *by, *rows.columns
+                )
+                for name, rows in self._selected[analysis].items()
+            }
+            return analysis.tally(parts, by).selectExpr(*by, *_described(analysis), "support")
+
+        return stack(tally(analysis) for analysis in self._selected)
+
+    def answers(self, tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The answer rows of every analysis, cut from ``tallies``."""
+        return stack(
+            analysis.cut(tallies.where(f"analysis = '{analysis.name}'"), by).selectExpr(
+                *by, *_described(analysis)
+            )
+            for analysis in self._selected
+        )
+
+
+def _described(analysis: Analysis) -> list[str]:
+    return [f"'{analysis.name}' AS analysis", *both_labels(analysis.label_columns), "n"]
+
+
+def answers_by_year(tables: Catalog, analyses: Sequence[Analysis] = STANDARD_ANALYSES) -> DataFrame:
+    """Every answer for every crash year, as if the tables held only that year's crashes.
+
+    A crash's year is that of its earliest time on a person or vehicle row; crashes without a time
+    are left out. All years are worked out together, so the cost does not grow with their number.
+    """
+    times = stack(rows.select("crash_id", "crash_ts") for rows in (tables.persons, tables.units))
+    years = times.dropna().groupBy("crash_id").agg(F.expr("year(min(crash_ts)) AS crash_year"))
+    by = ["crash_year"]
+
+    ledger = Ledger(tables, analyses)
+    dated = materialize(fold(ledger.entries()).join(years, "crash_id"), partition_by=["part"])
+
+    counts = [analysis.name for analysis in analyses if isinstance(analysis, Count)]
+    zeros = years.select("crash_year").distinct().select(
+        "crash_year",
+        F.explode(F.lit(counts).cast("array<string>")).alias("analysis"),
+        F.lit(0).alias("n"),
+    )
+    return ledger.answers(stack([ledger.tallies(dated, by), zeros]), by)
