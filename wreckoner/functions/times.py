@@ -29,12 +29,13 @@ def as_instant(column: str) -> Column:
     return F.timestamp_seconds(seconds_between(local_time("1970-01-01"), F.col(column)))
 
 
-def arrival_periods(*cuts: str) -> list[Column]:
-    """Conditions that split rows by ``received_ts`` at the given ascending times.
+def arrival_periods(*cuts: str) -> dict[str, Column]:
+    """Named conditions that split rows by ``received_ts`` at the given ascending times.
 
     There is one more period than cuts, and every row is in exactly one of them.
     """
     received = F.col("received_ts")
-    from_start = [F.lit(True), *(received >= local_time(cut) for cut in cuts)]
-    until_end = [*(received < local_time(cut) for cut in cuts), F.lit(True)]
-    return [start & end for start, end in zip(from_start, until_end)]
+    names = ["from-start", *(f"from-{cut}" for cut in cuts)]
+    starts = [F.lit(True), *(received >= local_time(cut) for cut in cuts)]
+    ends = [*(received < local_time(cut) for cut in cuts), F.lit(True)]
+    return {name: start & end for name, start, end in zip(names, starts, ends)}

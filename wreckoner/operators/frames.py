@@ -17,6 +17,11 @@ def text_literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def text_array(texts: Iterable[str]) -> str:
+    """SQL for an array of the given texts."""
+    return f"CAST(array({', '.join(text_literal(text) for text in texts)}) AS array<string>)"
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
     frames = list(frames)
@@ -33,5 +38,4 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
 
 def label_rows(spark: SparkSession, column: str, labels: Sequence[str]) -> DataFrame:
     """One row per label. Stacked under counts, it makes sure that every label gets a group."""
-    listed = ", ".join(text_literal(label) for label in labels)
-    return spark.sql(f"SELECT explode(array({listed})) AS {quoted(column)}")
+    return spark.sql(f"SELECT explode({text_array(labels)}) AS {quoted(column)}")

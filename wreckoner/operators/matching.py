@@ -41,3 +41,15 @@ def without_match(rows: DataFrame, on: list[str], other: DataFrame) -> DataFrame
     ``rows`` should be folded or distinct if a key can be hot.
     """
     return rows.join(other.select(*on).distinct(), on, "left_anti")
+
+
+def groups_of_two(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The keys that have exactly two rows, with those rows' columns as the structs ``a <= b``.
+
+    The two rows are the group's least and greatest, so larger groups are never gathered.
+    """
+    member = F.struct(*columns)
+    groups = rows.groupBy(key).agg(
+        F.count("*").alias("_size"), F.min(member).alias("a"), F.max(member).alias("b")
+    )
+    return groups.where("_size = 2").drop("_size")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wreckoner.operators.frames import quoted
+
 
 def top(
     counts: DataFrame, label: str, measure: str, last: int, first: int = 1, by: Sequence[str] = ()
@@ -48,7 +50,26 @@ def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str])
     It is an aggregate rather than a window, so copies of a hot key fold before the shuffle.
     """
     columns = rows.columns
+    winners = rows.groupBy(*key).agg(F.expr(f"max({_rank_struct(columns, key, order)}) AS _row"))
+    return winners.selectExpr(*(n if n in key else f"_row.{quoted(n)}" for n in columns))
+
+
+def outranking(
+    rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The ``rows`` that are new or greater than the ``stored`` row of their key.
+
+    Both sides hold each key once and compare as in :func:`greatest_per_key`. The struct
+    ``replaced`` holds the values that a row beats, and is null for a new key.
+    """
+    rank = _rank_struct(rows.columns, key, order)
+    earlier = stored.selectExpr(*key, f"{rank} AS replaced")
+    # Narrowing the stored side first spares it the shuffle whenever ``rows`` can be broadcast.
+    earlier = earlier.join(rows, list(key), "left_semi")
+    winners = rows.join(earlier, list(key), "left").where(f"replaced IS NULL OR {rank} > replaced")
+    return winners.select(*rows.columns, "replaced")
+
+
+def _rank_struct(columns: Sequence[str], key: Sequence[str], order: Sequence[str]) -> str:
     others = [name for name in columns if name not in key and name not in order]
-    winner = F.expr(f"max(struct({', '.join([*order, *others])})) AS _winner")
-    winners = rows.groupBy(*key).agg(winner)
-    return winners.selectExpr(*(name if name in key else f"_winner.{name}" for name in columns))
+    return f"struct({', '.join(quoted(name) for name in [*order, *others])})"

@@ -76,7 +76,7 @@ def salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
 
 
 def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:
-    """Add aggregates over each row's group, as a window on the non-null columns of ``hot`` would.
+    """Add aggregates over each row's group, as a window on the columns of ``hot`` would.
 
     Ordinary groups do go through a window. Hot groups are aggregated in parts where their rows
     already are, and their results, one row per hot key, are broadcast back.
@@ -86,8 +86,9 @@ def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -
     if not hot:
         return rows.withColumns(windowed)
 
-    hot_rows = rows.where(hot.condition)
+    # Structs compare equal also where they hold nulls, so null can be a hot key too.
+    hot_rows = rows.where(hot.condition).withColumn("_group", F.struct(*hot.columns))
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    hot_results = F.broadcast(hot_rows.groupBy(*hot.columns).agg(*named))
+    hot_results = F.broadcast(hot_rows.groupBy("_group").agg(*named))
     ordinary = rows.where(~hot.condition).withColumns(windowed)
-    return ordinary.unionByName(hot_rows.join(hot_results, hot.columns))
+    return ordinary.unionByName(hot_rows.join(hot_results, "_group").drop("_group"))

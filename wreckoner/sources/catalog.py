@@ -75,10 +75,14 @@ class Catalog:
             self[table].createOrReplaceTempView(prefix + table.name)
 
 
+def folder_paths(data_dir: str) -> dict[str, str]:
+    """Where a folder keeps each table: ``crash_persons.parquet`` and its siblings."""
+    return {table.name: files.join(data_dir, f"{table.name}.parquet") for table in TABLES}
+
+
 def open_folder(spark: SparkSession, data_dir: str) -> Catalog:
-    """The tables of a folder that holds ``crash_persons.parquet`` and its siblings."""
-    paths = {table.name: files.join(data_dir, f"{table.name}.parquet") for table in TABLES}
-    return open_parquet(spark, paths)
+    """The Parquet tables of one folder."""
+    return open_parquet(spark, folder_paths(data_dir))
 
 
 def open_parquet(spark: SparkSession, paths: Mapping[str, str]) -> Catalog:
