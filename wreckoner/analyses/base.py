@@ -73,15 +73,10 @@ class Analysis(ABC):
     def label_columns(self) -> tuple[str, ...]:
         return LABEL_COLUMNS[: len(self.labels)]
 
-    def tally(self, selected: dict[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
-        """The count ``n`` of every group, and the rows behind it as ``support``.
-
-        A group can exist with a count of 0, so ``support`` is what tells whether it does.
-        """
-        rows = self.combine([*by, "crash_id"], **selected)
-        return rows.groupBy(*by, *self.label_columns).agg(
-            F.expr(f"sum({self.score}) AS n"), F.expr("sum(n) AS support")
-        )
+    def tally(self, selected: dict[str, DataFrame]) -> DataFrame:
+        """The count ``n`` of every group of labels."""
+        groups = self.combine(["crash_id"], **selected).groupBy(*self.label_columns)
+        return groups.agg(F.expr(f"sum({self.score}) AS n"))
 
     def answer(self, tables: Catalog, positions: bool = False) -> DataFrame:
         """The answer under its own column names. Nothing runs until it is used."""

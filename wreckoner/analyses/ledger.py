@@ -2,31 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import zlib
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.analyses.base import LABEL_COLUMNS, Analysis, Count
 from wreckoner.analyses.standard import STANDARD_ANALYSES
-from wreckoner.operators.frames import stack
+from wreckoner.operators.frames import stack, text_array
 from wreckoner.operators.matching import fold
 from wreckoner.sources.catalog import Catalog
 from wreckoner.sources.scratch import materialize
 
-ENTRY_SCHEMA = "part string, crash_id bigint, label string, sublabel string, n bigint"
+ENTRY_SCHEMA = "part bigint, crash_id bigint, label string, sublabel string, n bigint"
 TALLY_SCHEMA = "analysis string, label string, sublabel string, n bigint, support bigint"
 ANSWER_SCHEMA = "analysis string, label string, sublabel string, n bigint"
 
 
-def part_name(analysis: Analysis, selection: str) -> str:
-    """The ``part`` under which the ledger files one selection of an analysis."""
-    return f"{analysis.name}.{selection}"
+def part_number(analysis: Analysis, selection: str) -> int:
+    """The ``part`` under which one selection of an analysis is filed. It depends only on names."""
+    return zlib.crc32(f"{analysis.name}.{selection}".encode())
 
 
-def both_labels(present: Sequence[str]) -> list[str]:
-    """SQL for ``label`` and ``sublabel``, with null for whichever is not present."""
-    return [name if name in present else f"string(NULL) AS {name}" for name in LABEL_COLUMNS]
+def add_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Merge tally rows of the same group."""
+    groups = tallies.groupBy(*by, "analysis", *LABEL_COLUMNS)
+    return groups.agg(F.expr("sum(n) AS n"), F.expr("sum(support) AS support"))
 
 
 class Ledger:
@@ -39,38 +42,55 @@ class Ledger:
         """All selected rows, each marked with the ``part`` that it belongs to."""
         return stack(
             rows.selectExpr(
-                f"'{part_name(analysis, name)}' AS part", "crash_id", *both_labels(rows.columns), "n"
+                f"{part_number(analysis, name)}L AS part", "crash_id", *_labels(rows.columns), "n"
             )
             for analysis, selected in self._selected.items()
             for name, rows in selected.items()
         )
 
-    def tallies(self, entries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The tally of every analysis over ``entries``, apart for each value of ``by``."""
+    @contextmanager
+    def tallied(self, entries: DataFrame, by: Sequence[str]) -> Iterator[DataFrame]:
+        """What folded ``entries`` add to each analysis's tally, apart for each value of ``by``.
+
+        Beside the count ``n`` there is ``support``, the rows behind it, because a group can exist
+        with a count of 0. The entries are shuffled by crash once and held for the length of the
+        block, so that all analyses join them in place.
+        """
+        crash = [*by, "crash_id"]
+        held = entries.repartition(*crash).sortWithinPartitions("part").persist()
 
-        def tally(analysis: Analysis) -> DataFrame:
+        def contributions(analysis: Analysis) -> DataFrame:
             parts = {
-                name: entries.where(f"part = '{part_name(analysis, name)}'").selectExpr(
+                name: held.where(f"part = {part_number(analysis, name)}").selectExpr(
                     *by, *rows.columns
                 )
                 for name, rows in self._selected[analysis].items()
             }
-            return analysis.tally(parts, by).selectExpr(*by, *_described(analysis), "support")
+            return analysis.combine(crash, **parts).selectExpr(
+                *by, *_named(analysis), f"bigint({analysis.score}) AS n", "bigint(n) AS support"
+            )
 
-        return stack(tally(analysis) for analysis in self._selected)
+        try:
+            yield stack(contributions(analysis) for analysis in self._selected)
+        finally:
+            held.unpersist()
 
     def answers(self, tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The answer rows of every analysis, cut from ``tallies``."""
+        """The answer rows of every analysis, cut from merged ``tallies``."""
         return stack(
             analysis.cut(tallies.where(f"analysis = '{analysis.name}'"), by).selectExpr(
-                *by, *_described(analysis)
+                *by, *_named(analysis), "n"
             )
             for analysis in self._selected
         )
 
 
-def _described(analysis: Analysis) -> list[str]:
-    return [f"'{analysis.name}' AS analysis", *both_labels(analysis.label_columns), "n"]
+def _labels(present: Sequence[str]) -> list[str]:
+    return [name if name in present else f"string(NULL) AS {name}" for name in LABEL_COLUMNS]
+
+
+def _named(analysis: Analysis) -> list[str]:
+    return [f"'{analysis.name}' AS analysis", *_labels(analysis.label_columns)]
 
 
 def answers_by_year(tables: Catalog, analyses: Sequence[Analysis] = STANDARD_ANALYSES) -> DataFrame:
@@ -79,17 +99,15 @@ def answers_by_year(tables: Catalog, analyses: Sequence[Analysis] = STANDARD_ANA
     A crash's year is that of its earliest time on a person or vehicle row; crashes without a time
     are left out. All years are worked out together, so the cost does not grow with their number.
     """
+    by = ["crash_year"]
     times = stack(rows.select("crash_id", "crash_ts") for rows in (tables.persons, tables.units))
     years = times.dropna().groupBy("crash_id").agg(F.expr("year(min(crash_ts)) AS crash_year"))
-    by = ["crash_year"]
+    years = materialize(years)
+
+    counts = text_array(analysis.name for analysis in analyses if isinstance(analysis, Count))
+    zeros = years.select(by).distinct().selectExpr(*by, f"explode({counts}) AS analysis", "0L AS n")
 
     ledger = Ledger(tables, analyses)
-    dated = materialize(fold(ledger.entries()).join(years, "crash_id"), partition_by=["part"])
-
-    counts = [analysis.name for analysis in analyses if isinstance(analysis, Count)]
-    zeros = years.select("crash_year").distinct().select(
-        "crash_year",
-        F.explode(F.lit(counts).cast("array<string>")).alias("analysis"),
-        F.lit(0).alias("n"),
-    )
-    return ledger.answers(stack([ledger.tallies(dated, by), zeros]), by)
+    with ledger.tallied(fold(ledger.entries()).join(years, "crash_id"), by) as contributions:
+        tallies = materialize(add_tallies(stack([contributions, zeros]), by))
+    return ledger.answers(tallies, by)

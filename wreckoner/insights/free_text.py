@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import predicates as P
 from wreckoner.functions.text import words
-from wreckoner.operators.frames import label_rows, text_array
+from wreckoner.operators.frames import text_array
 from wreckoner.operators.skew import HotKeys, salted_join
 
 OFFENCE_KEYWORDS = ("SPEED", "INTOX", "ALCOHOL", "INSURANCE", "LICENSE", "SCENE", "GIVE WAY")
@@ -34,8 +34,8 @@ def keyword_counts(charges: DataFrame, keywords: Sequence[str] = OFFENCE_KEYWORD
             F.expr("count(DISTINCT wording) AS n_wordings"),
         )
     )
-    listed = label_rows(charges.sparkSession, "keyword", [*keywords, NO_KEYWORD])
-    return listed.join(counts, "keyword", "left").fillna(0)
+    listed = charges.sparkSession.sql(f"SELECT explode({text_array([*keywords, NO_KEYWORD])})")
+    return listed.toDF("keyword").join(counts, "keyword", "left").fillna(0)
 
 
 def damage_terms(damages: DataFrame, persons: DataFrame, min_crashes: int = 2) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def quoted(name: str) -> str:
@@ -36,6 +39,8 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) blank) LIMIT 0")
 
 
-def label_rows(spark: SparkSession, column: str, labels: Sequence[str]) -> DataFrame:
-    """One row per label. Stacked under counts, it makes sure that every label gets a group."""
-    return spark.sql(f"SELECT explode({text_array(labels)}) AS {quoted(column)}")
+def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow spares Spark starting Python workers."""
+    columns = StructType.fromDDL(schema)
+    named = [dict(zip(columns.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)
