@@ -7,11 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from wreckoner.operators.skew import HOT_KEY_ROWS_SETTING
+from tests.messy_tables import messy_feeds, messy_lines
+from tests.support import CLUSTER_ROUTES, write_folder
 from wreckoner.session import build_session, session_settings
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +18,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving time, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.ui.enabled": "false",
@@ -36,15 +35,19 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("messy"), messy_feeds(1), messy_lines(1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small inputs take the routes of large ones: hot keys, shuffled joins, many slices."""
-    settings = {
-        HOT_KEY_ROWS_SETTING: "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, CLUSTER_ROUTES):
         yield
 
 

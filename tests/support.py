@@ -12,12 +12,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from wreckoner.operators.skew import HOT_KEY_ROWS_SETTING
 from wreckoner.schema import TABLES, Table
 from wreckoner.sources.catalog import Catalog
 
 EXTRACT_LINES_DDL = "file_id bigint, feed string, line_no bigint, line_text string"
 RECEIVED = datetime(2022, 6, 1)
 
+# Settings that make small inputs take the routes of large ones: hot keys, shuffled joins, slices.
+CLUSTER_ROUTES = {
+    HOT_KEY_ROWS_SETTING: "3",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -79,9 +87,18 @@ def _in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted((tuple(row) for row in rows), key=lambda row: repr(place(row)))
 
 
+def _collected(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _collected(result).columns)))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    tools = result.sparkSession._jvm.PythonSQLUtils
+    return tools.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], rel: float = 1e-9) -> None:
@@ -98,8 +115,8 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple], rel: fl
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | Path) -> None:
     """The result has the statement's column names, column types and rows."""
-    found, wanted = result.toArrow(), run_sql(sql, data_dir)
+    found, wanted = _collected(result), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert_rows(found, rows_of(wanted))

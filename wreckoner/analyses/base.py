@@ -2,10 +2,10 @@
 
 Each works in three steps:
 
-``select``
-    picks counted rows out of the tables: ``crash_id``, up to two labels and a count ``n``.
+``selections``
+    name the rows of each table that it counts, and the labels that it counts them under.
 ``combine``
-    relates those rows within each crash. Adding up its result per label gives a *tally*.
+    relates those counted rows within each crash. Adding up its result per label gives a *tally*.
 ``cut``
     takes the answer from the tally.
 
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, fields
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.operators.ranking import leaders, top
@@ -29,11 +29,28 @@ from wreckoner.sources.catalog import Catalog
 
 LABEL_COLUMNS = ("label", "sublabel")
 
+Selected = dict[str, DataFrame]
 
-def counted(rows: DataFrame, *labels: str, n: str = "1") -> DataFrame:
+
+def counted(rows: DataFrame, *labels: str, n: str = "1", by: Sequence[str] = ()) -> DataFrame:
     """``rows`` as counted rows: the given columns become ``label`` and ``sublabel``."""
     renamed = (f"{column} AS {name}" for column, name in zip(labels, LABEL_COLUMNS))
-    return rows.selectExpr("crash_id", *renamed, f"bigint({n}) AS n")
+    return rows.selectExpr(*by, "crash_id", *renamed, f"bigint({n}) AS n")
+
+
+@dataclass(frozen=True, eq=False)
+class Selection:
+    """The rows of a table that meet a condition, each counting ``n`` under up to two labels."""
+
+    table: Table
+    where: Column | None = None
+    labels: Sequence[str] = ()
+    n: str = "1"
+
+    def rows(self, tables: Catalog) -> DataFrame:
+        rows = tables[self.table]
+        chosen = rows if self.where is None else rows.where(self.where)
+        return counted(chosen, *self.labels, n=self.n)
 
 
 @dataclass(frozen=True)
@@ -58,8 +75,8 @@ class Analysis(ABC):
                 raise ValueError(f"{self.name}: {parameter.name} must be at least {least}")
 
     @abstractmethod
-    def select(self, tables: Catalog) -> dict[str, DataFrame]:
-        """The counted rows to work on, by the names under which ``combine`` takes them."""
+    def selections(self, tables: Catalog) -> dict[str, Selection]:
+        """What to count, by the names under which ``combine`` takes the counted rows."""
 
     @abstractmethod
     def combine(self, crash: list[str], **selected: DataFrame) -> DataFrame:
@@ -73,17 +90,27 @@ class Analysis(ABC):
     def label_columns(self) -> tuple[str, ...]:
         return LABEL_COLUMNS[: len(self.labels)]
 
-    def tally(self, selected: dict[str, DataFrame]) -> DataFrame:
+    def select(self, tables: Catalog) -> Selected:
+        return {name: choice.rows(tables) for name, choice in self.selections(tables).items()}
+
+    def tally(self, selected: Selected, by: Sequence[str] = ()) -> DataFrame:
         """The count ``n`` of every group of labels."""
-        groups = self.combine(["crash_id"], **selected).groupBy(*self.label_columns)
+        groups = self.combine([*by, "crash_id"], **selected).groupBy(*by, *self.label_columns)
         return groups.agg(F.expr(f"sum({self.score}) AS n"))
 
     def answer(self, tables: Catalog, positions: bool = False) -> DataFrame:
         """The answer under its own column names. Nothing runs until it is used."""
-        rows = self.cut(self.tally(self.select(tables)))
+        return self.answer_from(self.select(tables), positions)
+
+    def answer_from(self, selected: Selected, positions: bool = False) -> DataFrame:
         labels = (f"{column} AS {name}" for column, name in zip(LABEL_COLUMNS, self.labels))
         place = ["position"] if positions else []
-        return rows.selectExpr(*place, *labels, f"n AS {self.measure}")
+        return self.cut(self.tally(selected)).selectExpr(*place, *labels, f"n AS {self.measure}")
+
+    def report_rows(self, tally: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The answer in the form that all share: ``analysis``, ``label``, ``sublabel``, ``n``."""
+        labels = (c if c in self.label_columns else f"string(NULL) AS {c}" for c in LABEL_COLUMNS)
+        return self.cut(tally, by).selectExpr(*by, f"'{self.name}' AS analysis", *labels, "n")
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from wreckoner.analyses.standard import TopSpeedingMakes
 from wreckoner.functions import predicates as P
 from wreckoner.functions.aggregates import any_row, total
-from wreckoner.operators.frames import quoted, stack, text_literal
+from wreckoner.functions.sql import quoted, text_literal
+from wreckoner.operators.frames import stack
 from wreckoner.schema import CHARGES, PERSONS, UNIT_KEY, UNITS, Table
 from wreckoner.sources.catalog import Catalog
 
@@ -34,7 +35,7 @@ def predicate_counts(tables: Catalog) -> DataFrame:
 
 def _with_common_places(units: DataFrame, ranking: TopSpeedingMakes, how: str) -> DataFrame:
     """Vehicles with the places of their plate state and colour among the commonest for cars."""
-    fleet = ranking.fleet(units)
+    fleet = ranking.fleet.rows(Catalog.of(units=units))
     states = ranking.common_states(fleet).selectExpr(
         "label AS plate_state", "position AS state_position"
     )
@@ -83,14 +84,13 @@ def null_drop_loss(units: DataFrame) -> DataFrame:
     """Per make, the rows lost by dropping those with any null, and the column most to blame."""
     columns = units.columns
     nulls = [f"count_if({quoted(name)} IS NULL)" for name in columns]
-    complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns)
     blame = ", ".join(
         f"struct(-{count} AS shortfall, {text_literal(name.lower())} AS name)"
         for name, count in zip(columns, nulls)
     )
     makes = units.groupBy(F.col("veh_make_id").alias("make")).agg(
         F.expr("count(*) AS n_rows"),
-        F.expr(f"count_if({complete}) AS n_complete"),
+        F.count_if(P.is_complete(units)).alias("n_complete"),
         F.expr(f"array_min(array({blame})) AS worst"),
     )
     return makes.selectExpr(

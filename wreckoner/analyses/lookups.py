@@ -128,7 +128,9 @@ def drunk_speeding_hit_and_runs(spark: SparkSession, data_dir: str) -> DataFrame
     return with_match(drunk, ["crash_id"], fled, sped)
 
 
-def crashes_with_several_deaths(spark: SparkSession, data_dir: str, more_than: int = 1) -> DataFrame:
+def crashes_with_several_deaths(
+    spark: SparkSession, data_dir: str, more_than: int = 1
+) -> DataFrame:
     """The crashes whose booked deaths add up to more than one."""
     persons = open_folder(spark, data_dir).persons
     deaths = persons.groupBy("crash_id").agg(F.sum("death_cnt").alias("n_deaths"))

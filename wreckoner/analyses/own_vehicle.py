@@ -115,10 +115,10 @@ def alcohol_factor_zips(persons: DataFrame, units: DataFrame, k: int = 5) -> Dat
 def wrecked_insured_cars(units: DataFrame, damages: DataFrame) -> DataFrame:
     """Crashes where an insured car has a rating above four and no property was really damaged."""
     ratings = (F.col("veh_dmag_scl_1_id"), F.col("veh_dmag_scl_2_id"))
-    worst = F.greatest(*(F.when(r.isin(*P.SEVERE_DAMAGE_RATINGS), damage_level(r)) for r in ratings))
+    severe = (F.when(r.isin(*P.SEVERE_DAMAGE_RATINGS), damage_level(r)) for r in ratings)
     wrecks = (
         units.where(P.is_car() & P.mentions_insurance())
-        .select("crash_id", "unit_nbr", worst.alias("damage"))
+        .select("crash_id", "unit_nbr", F.greatest(*severe).alias("damage"))
         .dropna(subset=["crash_id", "damage"])
         .groupBy("crash_id")
         .agg(F.expr("count(DISTINCT unit_nbr) AS n_cars"), F.expr("max(damage) AS worst_damage"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.analyses import diagnostics, own_vehicle, standard
-from wreckoner.analyses.ledger import answers_by_year
+from wreckoner.analyses.yearly import answers_by_year
 from wreckoner.sources.catalog import open_folder
 
 

@@ -1,4 +1,6 @@
-WITH females AS (SELECT DISTINCT crash_id, true AS seen FROM crash_persons WHERE prsn_gndr_id = 'FEMALE')
+WITH females AS (
+    SELECT DISTINCT crash_id, true AS seen FROM crash_persons WHERE prsn_gndr_id = 'FEMALE'
+)
 SELECT
     drvr_lic_state_id AS state,
     count(DISTINCT crash_id) AS n_crashes,

@@ -11,8 +11,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wreckoner.analyses.base import Analysis, Count, Leaders, Ranking, counted
+from wreckoner.analyses.base import Analysis, Count, Leaders, Ranking, Selection
 from wreckoner.functions import predicates as P
 from wreckoner.operators.matching import count_pairs, fold, with_match, without_match
 from wreckoner.operators.ranking import among, top
@@ -47,9 +48,9 @@ class CrashesWithMaleDeaths(Count):
     gender: str = "MALE"
     more_than: int = 2
 
-    def select(self, tables):
-        killed = tables.persons.where(P.has_gender(self.gender) & P.is_killed())
-        return {"deaths": counted(killed, n="death_cnt")}
+    def selections(self, tables):
+        killed = P.has_gender(self.gender) & P.is_killed()
+        return {"deaths": Selection(PERSONS, killed, n="death_cnt")}
 
     def combine(self, crash, deaths):
         return fold(deaths).where(f"n > {self.more_than}").selectExpr(*crash, "1 AS n")
@@ -63,8 +64,8 @@ class TwoWheelerCount(Count):
     reads = (UNITS,)
     measure = "n_units"
 
-    def select(self, tables):
-        return {"two_wheelers": counted(tables.units.where(P.is_two_wheeler()))}
+    def selections(self, tables):
+        return {"two_wheelers": Selection(UNITS, P.is_two_wheeler())}
 
     def combine(self, crash, two_wheelers):
         return two_wheelers
@@ -82,10 +83,10 @@ class TopMakesNoAirbagDeaths(TopK):
     labels = ("make",)
     measure = "n_pairs"
 
-    def select(self, tables):
+    def selections(self, tables):
         return {
-            "cars": counted(tables.units.where(P.is_car()), "veh_make_id"),
-            "dead_drivers": counted(tables.persons.where(P.died_without_airbag())),
+            "cars": Selection(UNITS, P.is_car(), labels=["veh_make_id"]),
+            "dead_drivers": Selection(PERSONS, P.died_without_airbag()),
         }
 
     def combine(self, crash, cars, dead_drivers):
@@ -100,10 +101,10 @@ class LicensedHitAndRunCount(Count):
     reads = (PERSONS, UNITS)
     measure = "n_units"
 
-    def select(self, tables):
+    def selections(self, tables):
         return {
-            "fled": counted(tables.units.where(P.is_hit_and_run())),
-            "licensed": counted(tables.persons.where(P.is_any_driver() & P.is_licensed())),
+            "fled": Selection(UNITS, P.is_hit_and_run()),
+            "licensed": Selection(PERSONS, P.is_any_driver() & P.is_licensed()),
         }
 
     def combine(self, crash, fled, licensed):
@@ -127,10 +128,10 @@ class TopStateWithoutFemales(TopK):
     k: int = _positive(1)
     without: str = "FEMALE"
 
-    def select(self, tables):
+    def selections(self, tables):
         return {
-            "people": counted(tables.persons, "drvr_lic_state_id"),
-            "excluded": counted(tables.persons.where(P.has_gender(self.without))),
+            "people": Selection(PERSONS, labels=["drvr_lic_state_id"]),
+            "excluded": Selection(PERSONS, P.has_gender(self.without)),
         }
 
     def combine(self, crash, people, excluded):
@@ -161,10 +162,10 @@ class InjuryMakes(Ranking):
     def places(self) -> tuple[int, int]:
         return self.first, self.last
 
-    def select(self, tables):
+    def selections(self, tables):
         return {
-            "vehicles": counted(tables.units.dropna(), "veh_make_id"),
-            "hurt": counted(tables.persons.where(P.is_hurt())),
+            "vehicles": Selection(UNITS, P.is_complete(tables.units), labels=["veh_make_id"]),
+            "hurt": Selection(PERSONS, P.is_hurt()),
         }
 
     def combine(self, crash, vehicles, hurt):
@@ -184,10 +185,10 @@ class TopEthnicityPerBodyStyle(Leaders):
     measure = "n_pairs"
     score = "if(sublabel IS NULL, 0, n)"
 
-    def select(self, tables):
+    def selections(self, tables):
         return {
-            "vehicles": counted(tables.units, "veh_body_styl_id"),
-            "people": counted(tables.persons, "prsn_ethnicity_id"),
+            "vehicles": Selection(UNITS, labels=["veh_body_styl_id"]),
+            "people": Selection(PERSONS, labels=["prsn_ethnicity_id"]),
         }
 
     def combine(self, crash, vehicles, people):
@@ -206,17 +207,12 @@ class TopAlcoholZipCodes(TopK):
     labels = ("zip",)
     measure = "n_pairs"
 
-    @staticmethod
-    def positives(persons: DataFrame) -> DataFrame:
-        positive = persons.where(P.is_alcohol_positive()).where("drvr_zip IS NOT NULL")
-        return counted(positive, "drvr_zip")
-
-    @staticmethod
-    def cars(units: DataFrame) -> DataFrame:
-        return counted(units.where(P.is_car()))
-
-    def select(self, tables):
-        return {"positives": self.positives(tables.persons), "cars": self.cars(tables.units)}
+    def selections(self, tables):
+        positive = P.is_alcohol_positive() & F.col("drvr_zip").isNotNull()
+        return {
+            "positives": Selection(PERSONS, positive, labels=["drvr_zip"]),
+            "cars": Selection(UNITS, P.is_car()),
+        }
 
     def combine(self, crash, positives, cars):
         return count_pairs(positives, cars, crash)
@@ -234,10 +230,10 @@ class SevereInsuredNoPropertyDamage(Count):
     reads = (UNITS, DAMAGES)
     measure = "n_crashes"
 
-    def select(self, tables):
+    def selections(self, tables):
         return {
-            "wrecks": counted(tables.units.where(P.is_insured() & P.is_badly_damaged())),
-            "damages": counted(tables.damages),
+            "wrecks": Selection(UNITS, P.is_insured() & P.is_badly_damaged()),
+            "damages": Selection(DAMAGES),
         }
 
     def combine(self, crash, wrecks, damages):
@@ -256,15 +252,15 @@ class TopSpeedingMakes(TopK):
     reads = (PERSONS, UNITS, CHARGES)
     labels = ("make",)
     measure = "n_units"
+    looks = ("veh_lic_state_id", "veh_color_id")
 
     n_states: int = _positive(25)
     n_colors: int = _positive(10)
 
-    @staticmethod
-    def fleet(units: DataFrame) -> DataFrame:
+    @property
+    def fleet(self) -> Selection:
         """Cars by plate state and colour. A row without a crash id is listed with 0."""
-        cars = units.where(P.is_car())
-        return counted(cars, "veh_lic_state_id", "veh_color_id", n="crash_id IS NOT NULL")
+        return Selection(UNITS, P.is_car(), self.looks, n="crash_id IS NOT NULL")
 
     def common_states(self, fleet: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The commonest plate states, as ``label`` and ``position``."""
@@ -275,13 +271,13 @@ class TopSpeedingMakes(TopK):
         """The commonest colours, as ``sublabel`` and ``position``. Null can take a place."""
         return top(fold(fleet.select(*by, "sublabel", "n")), "sublabel", "n", self.n_colors, by=by)
 
-    def select(self, tables):
+    def selections(self, tables):
         return {
-            "makes": counted(tables.units, "veh_make_id"),
-            "speeding": counted(tables.charges.where(P.is_speeding())),
-            "licensed": counted(tables.persons.where(P.is_licensed())),
-            "looks": counted(tables.units, "veh_lic_state_id", "veh_color_id"),
-            "fleet": self.fleet(tables.units),
+            "makes": Selection(UNITS, labels=["veh_make_id"]),
+            "speeding": Selection(CHARGES, P.is_speeding()),
+            "licensed": Selection(PERSONS, P.is_licensed()),
+            "looks": Selection(UNITS, labels=self.looks),
+            "fleet": self.fleet,
         }
 
     def combine(self, crash, makes, speeding, licensed, looks, fleet):

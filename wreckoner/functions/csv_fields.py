@@ -15,6 +15,8 @@ BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 # Possessive quantifiers keep matching linear, and off the stack, however long the line is.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+# In a well-formed record: a field and its comma, capturing the text inside any enclosing quotes.
+_VALUE = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 
 WHOLE_NUMBER = r"\A-?[0-9]+\z"
 DECIMAL_NUMBER = r"\A-?[0-9]+\.[0-9]+\z"
@@ -31,17 +33,15 @@ def header_names(line: Column) -> Column:
     return F.transform(F.split(bare, ","), lambda name: F.lower(F.trim(name)))
 
 
-def _value(field: Column) -> Column:
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    unquoted = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
-
-
 def split_record(line: Column) -> Column:
     """The values of a line with their quoting undone, or null if the quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_RECORD), F.transform(fields, _value)
+    values = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_VALUE), 1)
+    undoubled = F.transform(values, lambda value: F.replace(value, F.lit('""'), F.lit('"')))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(~line.rlike(_RECORD), None)
+        .when(line.contains('""'), undoubled)
+        .otherwise(values)
     )
 
 

@@ -40,5 +40,6 @@ def harm_level() -> Column:
 
 def damage_level(rating: Column) -> Column:
     """A tidy damage rating as a number: 0 for NO DAMAGE, n for DAMAGED n, otherwise null."""
-    digit = F.nullif(F.regexp_extract(rating, r"\ADAMAGED ([1-7])(?: |\z)", 1), F.lit(""))
-    return F.when(rating == "NO DAMAGE", 0).otherwise(digit.cast("int"))
+    rated = rating.rlike(r"\ADAMAGED [1-7]( |\z)")
+    digit = rating.substr(len("DAMAGED ") + 1, 1).cast("int")
+    return F.when(rating == "NO DAMAGE", 0).when(rated, digit)

@@ -6,9 +6,11 @@ drops the row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wreckoner.functions.sql import quoted
+
 # Labels of the police crash report form, as the conditions test for them.
 CAR_BODY_STYLES = (
     "PASSENGER CAR, 2-DOOR",
@@ -36,6 +38,17 @@ def is_known(column: str) -> Column:
     return ~F.col(column).isin(*PLACEHOLDERS)
 
 
+def is_complete(rows: DataFrame) -> Column:
+    """No column of ``rows`` is null or NaN: the condition that ``dropna`` filters on."""
+    tests = (
+        f"NOT isnan(nvl({quoted(name)}, double('NaN')))"
+        if kind in ("float", "double")
+        else f"{quoted(name)} IS NOT NULL"
+        for name, kind in rows.dtypes
+    )
+    return F.expr(" AND ".join(tests))
+
+
 def is_car() -> Column:
     """The unit is a car. Pickups and other trucks are not."""
     return F.col("veh_body_styl_id").isin(*CAR_BODY_STYLES)

@@ -15,7 +15,9 @@ def matches(column: str, pattern: str) -> Column:
 
 def wording(column: str) -> Column:
     """The text in upper case, without outer spaces and with single spaces inside."""
-    return F.upper(F.regexp_replace(F.trim(column), " {2,}", " "))
+    text = F.col(column)
+    squeezed = F.when(text.contains("  "), F.regexp_replace(text, " +", " ")).otherwise(text)
+    return F.upper(F.trim(squeezed))
 
 
 def unless_placeholder(label: Column) -> Column:

@@ -17,10 +17,13 @@ def casualty_cube(persons: DataFrame) -> DataFrame:
     ``grouping_level`` tells a subtotal from a null label. It adds 4 where the role is left out, 2
     where the gender is and 1 where the severity is.
     """
-    labels = ["person_type", "gender", "severity"]
-    rows = persons.select("prsn_type_id", "prsn_gndr_id", "prsn_injry_sev_id", "crash_id", "death_cnt")
+    labels = {
+        "person_type": F.col("prsn_type_id"),
+        "gender": F.col("prsn_gndr_id"),
+        "severity": F.col("prsn_injry_sev_id"),
+    }
     return (
-        rows.toDF(*labels, "crash_id", "death_cnt")
+        persons.withColumns(labels)
         .cube(*labels)
         .agg(
             F.grouping_id().cast("int").alias("grouping_level"),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import predicates as P
+from wreckoner.functions.sql import text_array
 from wreckoner.functions.text import words
-from wreckoner.operators.frames import text_array
 from wreckoner.operators.skew import HotKeys, salted_join
 
 OFFENCE_KEYWORDS = ("SPEED", "INTOX", "ALCOHOL", "INSURANCE", "LICENSE", "SCENE", "GIVE WAY")

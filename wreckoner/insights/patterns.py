@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import predicates as P
-from wreckoner.operators.frames import stack, text_array
+from wreckoner.functions.sql import text_array
+from wreckoner.operators.frames import stack
 from wreckoner.operators.itemsets import frequent_itemsets
-from wreckoner.sources.scratch import materialize
 
 UNIT_CIRCUMSTANCES = {"body": "veh_body_styl_id", "factor": "contrib_factr_id"}
 PERSON_CIRCUMSTANCES = {
@@ -28,35 +28,42 @@ def circumstance_patterns(
     A circumstance is a known label on any row of the crash, written like ``body=VAN``. ``lift`` is
     the share of the pattern's crashes that were fatal, divided by that share among all crashes.
     """
-    weights = ["n_crashes", "n_fatal"]
     evidence = stack(
         [
             units.select("crash_id", _items(UNIT_CIRCUMSTANCES)),
             persons.select("crash_id", _items(PERSON_CIRCUMSTANCES), P.is_killed().alias("fatal")),
         ]
-    )
-    # A crash's set is bounded by the labels in use, and crashes with the same set become one row.
-    baskets = materialize(
-        evidence.where("crash_id IS NOT NULL")
+    ).where("crash_id IS NOT NULL")
+
+    crashes = evidence.groupBy("crash_id").agg(F.expr("bool_or(fatal) AS fatal"))
+    n_crashes, n_fatal = crashes.selectExpr("count(*)", "count_if(fatal)").first()
+    min_support = max(min_crashes, -(-n_crashes // one_in))
+
+    # An item needs at least as many rows as crashes. That leaves at most (rows / min_support)
+    # candidates, however many labels there are, and so bounds the set of even the largest crash.
+    mentions = evidence.selectExpr("crash_id", "fatal", "explode(items) AS item")
+    common = mentions.groupBy("item").count().where(f"item IS NOT NULL AND count >= {min_support}")
+    names = text_array(sorted(row.item for row in common.collect()))
+
+    baskets = (
+        mentions.withColumn("item", F.expr(f"int(array_position({names}, item))"))
         .groupBy("crash_id")
-        .agg(F.expr("sort_array(collect_set(item)) AS items"), F.expr("bool_or(fatal) AS fatal"))
-        .groupBy("items")
-        .agg(F.expr("count(*) AS n_crashes"), F.expr("count_if(fatal) AS n_fatal"))
+        .agg(F.expr("collect_set(nullif(item, 0)) AS items"), F.expr("bool_or(fatal) AS fatal"))
+        .selectExpr("items", "1 AS n_crashes", "int(fatal IS TRUE) AS n_fatal")
     )
-    crashes, fatal = baskets.selectExpr(*(f"coalesce(sum({name}), 0)" for name in weights)).first()
-    min_support = max(min_crashes, -(-crashes // one_in))
-    return frequent_itemsets(baskets, weights, min_support).selectExpr(
-        "array_join(itemset, '|') AS pattern",
+    return frequent_itemsets(baskets, ["n_crashes", "n_fatal"], min_support).selectExpr(
+        f"array_join(transform(itemset, item -> element_at({names}, item)), '|') AS pattern",
         "size(itemset) AS n_items",
-        *weights,
-        f"try_divide(n_fatal / n_crashes, try_divide({fatal}, {crashes})) AS lift",
+        "n_crashes",
+        "n_fatal",
+        f"try_divide(n_fatal / n_crashes, try_divide({n_fatal}, {n_crashes})) AS lift",
     )
 
 
 def _items(circumstances: Mapping[str, str]) -> Column:
-    """One row per circumstance, with a null ``item`` where its label is not known."""
+    """The circumstances of a row as the array ``items``, with null where a label is not known."""
     items = (
         f"if(array_contains({text_array(P.PLACEHOLDERS)}, {column}), NULL, '{name}=' || {column})"
         for name, column in circumstances.items()
     )
-    return F.expr(f"explode(array({', '.join(items)})) AS item")
+    return F.expr(f"array({', '.join(items)}) AS items")

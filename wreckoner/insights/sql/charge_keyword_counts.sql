@@ -5,7 +5,8 @@ WITH
     matched AS (
         SELECT keyword, c.* FROM crash_charges c JOIN keywords ON contains(upper(charge), keyword)
         UNION ALL
-        SELECT 'OTHER', c.* FROM crash_charges c ANTI JOIN keywords ON contains(upper(charge), keyword)
+        SELECT 'OTHER', c.* FROM crash_charges c
+        ANTI JOIN keywords ON contains(upper(charge), keyword)
     )
 SELECT
     keyword,

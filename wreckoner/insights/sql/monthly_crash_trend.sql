@@ -8,7 +8,8 @@ WITH
         GROUP BY crash_id
     ),
     months AS (
-        SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS crash_month
+        SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE
+            AS crash_month
         FROM crashes
     )
 SELECT * EXCLUDE base, (n_crashes - base) / nullif(base, 0) AS yearly_change

@@ -27,7 +27,8 @@ def monthly_trend(persons: DataFrame) -> DataFrame:
     # From here on there is one row per calendar month, so the windows need no partitions.
     calendar = (
         months.selectExpr("*", "add_months(lead(month) OVER (ORDER BY month), -1) AS until")
-        .selectExpr("*", "explode(sequence(month, nvl(until, month), INTERVAL 1 MONTH)) crash_month")
+        .selectExpr("*", "sequence(month, coalesce(until, month), INTERVAL 1 MONTH) AS span")
+        .withColumn("crash_month", F.explode("span"))
         .selectExpr(
             "crash_month",
             "if(crash_month = month, n_crashes, 0) AS n_crashes",

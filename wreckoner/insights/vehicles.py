@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions.predicates import SEVERE_DAMAGE_RATINGS
-from wreckoner.operators.frames import text_array
+from wreckoner.functions.sql import text_array
 from wreckoner.schema import UNIT_KEY
 
 # Damage ratings by class, from the worst down. Any other rating is unrated.

@@ -32,7 +32,8 @@ def repeat_history(units: DataFrame, lookback_days: int = 365) -> DataFrame:
         previous={"time_before": "time"},
         following={"time_after": "time"},
     )
-    repeats = neighbours.over_groups(sightings, vins).where("crash_no > 1 OR time_after IS NOT NULL")
+    numbered = neighbours.over_groups(sightings, vins)
+    repeats = numbered.where("time_before IS NOT NULL OR time_after IS NOT NULL")
 
     # A crash enters the lookback just after its own moment and leaves it just after the lookback
     # ends. A running sum of those steps can be sliced, which a sliding window could not.

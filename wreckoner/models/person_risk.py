@@ -27,6 +27,8 @@ TRAIN_BEFORE = "2023-01-01"
 
 _HASH_BUCKETS = 2**12
 _RIDGE_PENALTY = 2.0
+# Held-out loss settles to three digits within this many passes over the training data.
+_MAX_PASSES = 20
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -34,7 +36,8 @@ _LEAST_PROBABILITY = 1e-6
 class RiskTask:
     """What to predict for whom, and from which labels of the person and of their own unit.
 
-    A person's ``outcome`` and each of their features is the greatest value among their rows.
+    A person's ``outcome`` is true if it is on any of their rows. Where their rows disagree on a
+    feature, one value is picked without regard to the outcome or to the order of arrival.
     """
 
     rows: Column
@@ -55,20 +58,12 @@ class RiskTask:
         people = rows.groupBy(*PERSON_KEY).agg(
             F.max(self.outcome).cast("int").alias("label"),
             (F.min("crash_ts") < local_time(train_before)).alias("early"),
-            *(F.max(value).alias(name) for name, value in self.person_features.items()),
-        )
-        vehicles = units.groupBy(*UNIT_KEY).agg(
-            *(F.max(value).alias(name) for name, value in self.unit_features.items())
+            *_one_code_each(self.person_features),
         )
+        vehicles = units.groupBy(*UNIT_KEY).agg(*_one_code_each(self.unit_features))
         joined = salted_join(people, vehicles, HotKeys.find(rows, UNIT_KEY), "left")
-        return materialize(
-            joined.selectExpr(
-                *PERSON_KEY,
-                "label",
-                "early AND label IS NOT NULL AS for_training",
-                *(f"coalesce(upper(trim({name})), 'NA') AS {name}" for name in self.features),
-            )
-        )
+        for_training = "early AND label IS NOT NULL AS for_training"
+        return materialize(joined.selectExpr(*PERSON_KEY, "label", for_training, *self.features))
 
     def train(self, examples: DataFrame) -> PipelineModel:
         """Fit on the training examples. Equal ones merge first, so each pass reads far fewer."""
@@ -80,18 +75,30 @@ class RiskTask:
             weightCol="weight",
             regParam=_RIDGE_PENALTY / (training.count() + 1),
             standardization=False,
-            maxIter=40,
+            maxIter=_MAX_PASSES,
         )
         hasher = FeatureHasher(
-            inputCols=self.features, outputCol="features", numFeatures=_HASH_BUCKETS
+            inputCols=self.features,
+            categoricalCols=self.features,
+            outputCol="features",
+            numFeatures=_HASH_BUCKETS,
         )
         return Pipeline(stages=[hasher, regression]).fit(stack([cells, prior]))
 
 
+def _one_code_each(features: Mapping[str, Column]) -> list[Column]:
+    """Aggregates that pick one label per feature, as a hash. Numbers aggregate without a sort."""
+    codes = {
+        name: F.when(value.isNotNull(), F.hash(F.upper(F.trim(value))))
+        for name, value in features.items()
+    }
+    return [F.max(code).alias(name) for name, code in codes.items()]
+
+
 def score(model: PipelineModel, examples: DataFrame) -> DataFrame:
     """The ``label`` and predicted ``probability`` of everybody who was not trained on."""
-    predicted = vector_to_array("probability")[1]
-    bounded = F.least(F.greatest(predicted, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))
+    predicted = F.greatest(vector_to_array("probability")[1], F.lit(_LEAST_PROBABILITY))
+    bounded = F.least(predicted, F.lit(1 - _LEAST_PROBABILITY))
     scored = model.transform(examples.where("NOT for_training"))
     return scored.select(*PERSON_KEY, "label", bounded.alias("probability"))
 

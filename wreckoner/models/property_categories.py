@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wreckoner.functions.sql import quoted, text_array, text_literal
 from wreckoner.functions.text import trigrams, unless_placeholder, wording
-from wreckoner.operators.frames import text_array, text_literal
 from wreckoner.quality.cleaning import common_wordings, count_wordings
 
 UNSPECIFIED = "UNSPECIFIED"
@@ -31,10 +31,11 @@ def discover_categories(
     """
     wordings = count_wordings(damages, "damaged_property")
     described = wordings.where(unless_placeholder(F.col("wording")).isNotNull())
-    candidates = common_wordings(described, min_rows, one_in).withColumn("pieces", trigrams("wording"))
+    common = common_wordings(described, min_rows, one_in)
+    candidates = common.withColumn("pieces", trigrams("wording")).collect()
 
     categories: Categories = {}
-    for row in sorted(candidates.collect(), key=lambda r: (-r.n_rows, len(r.wording), r.wording)):
+    for row in sorted(candidates, key=lambda r: (-r.n_rows, len(r.wording), r.wording)):
         pieces = frozenset(row.pieces)
         if pieces and all(len(c & pieces) < same_above * len(c) for c in categories.values()):
             categories[row.wording] = pieces
@@ -58,12 +59,16 @@ def assign_categories(
         for rank, (name, pieces) in enumerate(categories.items())
     ]
     floor = f"struct({min_similarity}D AS share, 0 AS length, 0 AS rank, string(NULL) AS name)"
-    described = unless_placeholder(wording("damaged_property")).isNotNull()
-    scored = damages.withColumns({"pieces": trigrams("damaged_property"), "described": described})
-    return scored.withColumn(
-        "best", F.expr(f"array_max(array({', '.join([floor, *scores])}))")
-    ).selectExpr(
-        *damages.columns,
-        f"if(described, coalesce(best.name, '{UNMATCHED}'), '{UNSPECIFIED}') AS category",
-        "if(described AND best.name IS NOT NULL, best.share, NULL) AS similarity",
+    best = f"array_max(array({', '.join([floor, *scores])}))"
+    # Most records are a category's name as it stands, and need no scoring.
+    unlisted = ~F.col("text").isin(list(categories))
+    return (
+        damages.withColumn("text", unless_placeholder(wording("damaged_property")))
+        .withColumn("pieces", F.when(unlisted, trigrams("text")))
+        .withColumn("best", F.expr(f"if(pieces IS NULL, NULL, {best})"))
+        .selectExpr(
+            *(quoted(name) for name in damages.columns),
+            f"nvl2(best, nvl(best.name, '{UNMATCHED}'), nvl(text, '{UNSPECIFIED}')) AS category",
+            "nvl2(best, nvl2(best.name, best.share, NULL), nvl2(text, 1D, NULL)) AS similarity",
+        )
     )

@@ -58,9 +58,10 @@ def strengths(wins: DataFrame, max_pairs_in_memory: int = MAX_PAIRS_IN_MEMORY) -
     n_pairs = sum(opponents for *_, opponents in records) // 2
     surplus = _surplus_in_memory if n_pairs <= max_pairs_in_memory else _surplus_on_spark
     unexpected_wins = surplus(wins, makes)
+    won, lost = np.array([record[1:3] for record in records], dtype=float).reshape(-1, 2).T + 1
     log_strengths = maximize(
         lambda theta: unexpected_wins(theta) + 1 - 2 * logistic(theta),
-        curvature=np.array([(won + 1) * (lost + 1) / (won + lost + 2) for _, won, lost, _ in records]),
+        curvature=won * lost / (won + lost),
     )
     scaled = np.exp(log_strengths - log_strengths.sum() / max(len(makes), 1))
     rows = [(*record[:3], strength) for record, strength in zip(records, scaled)]

@@ -8,6 +8,7 @@ from wreckoner.models import fatality_odds, person_risk, protection
 from wreckoner.models.charge_factors import predict_factors
 from wreckoner.models.crash_profiles import cluster_profiles
 from wreckoner.models.property_categories import assign_categories, discover_categories
+from wreckoner.operators.frames import spread
 from wreckoner.sources.catalog import open_folder
 from wreckoner.sources.scratch import scratch_path
 from wreckoner.warehouse.crashes import summarize_crashes
@@ -53,4 +54,4 @@ def crash_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def damaged_property_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every damage record with a category discovered from the descriptions."""
     damages = open_folder(spark, data_dir).damages
-    return assign_categories(damages, discover_categories(damages))
+    return assign_categories(spread(damages), discover_categories(damages))

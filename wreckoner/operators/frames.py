@@ -10,21 +10,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def quoted(name: str) -> str:
-    """A column name made safe for SQL. Names from file headers may hold dots or spaces."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def text_literal(text: str) -> str:
-    """A text value made safe for SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def text_array(texts: Iterable[str]) -> str:
-    """SQL for an array of the given texts."""
-    return f"CAST(array({', '.join(text_literal(text) for text in texts)}) AS array<string>)"
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name, with null where a frame lacks a column."""
     frames = list(frames)
@@ -34,6 +19,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return stack(frames[:middle]).unionByName(stack(frames[middle:]), allowMissingColumns=True)
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out before costly work per row, if it would leave most cores idle.
+
+    Spark sizes tasks by bytes on disk, and repetitive text can shrink fifty times there. An input
+    that already fills the cluster is left as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.hint("rebalance") if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """No rows, in a form that lets the optimizer drop any join or union with them."""
     return spark.sql(f"SELECT blank.* FROM (SELECT CAST(NULL AS struct<{schema}>) blank) LIMIT 0")

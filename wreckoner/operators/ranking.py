@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wreckoner.operators.frames import quoted
+from wreckoner.functions.sql import quoted
 
 
 def top(

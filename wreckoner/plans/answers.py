@@ -8,11 +8,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckoner.analyses.base import Analysis, Count
+from wreckoner.analyses.base import Analysis, Count, Selected
 from wreckoner.analyses.standard import STANDARD_ANALYSES
 from wreckoner.operators.frames import stack
 from wreckoner.sources import files
-from wreckoner.sources.catalog import Catalog
 from wreckoner.sources.csv_files import read_count, read_export, write_count, write_csv
 
 RECEIPT_FILE = "_RECEIPT"
@@ -35,14 +34,15 @@ class AnswerFolder:
     def __init__(self, spark: SparkSession, path: str, positions: bool = False):
         self.spark, self.path, self.positions = spark, path, positions
 
-    def store(self, analysis: Analysis, tables: Catalog, receipt: Receipt = Receipt()) -> None:
-        """Work out one answer and store it in place of any earlier one."""
+    def store(self, analysis: Analysis, selected: Selected, receipt: Receipt = Receipt()) -> None:
+        """Work out one answer from its selected rows and store it in place of any earlier one."""
         folder = files.join(self.path, analysis.name)
         if isinstance(analysis, Count):
-            write_count(analysis.answer(tables), folder)
+            write_count(analysis.answer_from(selected), folder)
         else:
-            write_csv(analysis.answer(tables, self.positions), folder)
-        files.write_line(self.spark, files.join(folder, RECEIPT_FILE), json.dumps(receipt._asdict()))
+            write_csv(analysis.answer_from(selected, self.positions), folder)
+        proof = json.dumps(receipt._asdict())
+        files.write_line(self.spark, files.join(folder, RECEIPT_FILE), proof)
 
     def receipt(self, analysis: Analysis) -> Receipt | None:
         """The receipt of a complete answer, or None if it is absent or was itself cut short."""
@@ -50,7 +50,7 @@ class AnswerFolder:
         if not files.exists(self.spark, path):
             return None
         try:
-            return Receipt(**json.loads(files.first_line(self.spark, path) or ""))
+            return Receipt(**json.loads(files.first_lines(self.spark, [path])[0] or ""))
         except json.JSONDecodeError:
             return None
 

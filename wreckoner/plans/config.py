@@ -10,6 +10,7 @@ from pathlib import Path
 from wreckoner.analyses.base import Analysis
 from wreckoner.analyses.standard import STANDARD_ANALYSES, analysis_named
 from wreckoner.schema import TABLES, Table, table_named
+from wreckoner.sources.csv_files import CsvFormat
 
 
 @dataclass(frozen=True)
@@ -23,8 +24,8 @@ class ReportConfig:
         Folder that receives one subfolder per answer.
     input_format
         ``csv`` or ``parquet``.
-    multiline
-        Whether a CSV field may span lines. Turn it off to let Spark split large files.
+    csv
+        What to allow for in CSV inputs; see :class:`wreckoner.sources.csv_files.CsvFormat`.
     positions
         Whether listed answers also store each row's place.
     concurrency
@@ -35,7 +36,7 @@ class ReportConfig:
     output: str
     analyses: tuple[Analysis, ...] = STANDARD_ANALYSES
     input_format: str = "csv"
-    multiline: bool = True
+    csv: CsvFormat = CsvFormat()
     positions: bool = False
     concurrency: int = len(STANDARD_ANALYSES)
 
@@ -65,17 +66,22 @@ class ReportConfig:
     @classmethod
     def from_mapping(cls, settings: Mapping[str, object]) -> ReportConfig:
         """Read plain settings, in which ``analyses`` maps each chosen name to its parameters."""
-        unknown = set(settings) - {setting.name for setting in fields(cls)}
-        if unknown:
-            raise ValueError(f"unknown report setting {', '.join(sorted(unknown))}")
+        _refuse_unknown(settings, cls)
+        _refuse_unknown(settings.get("csv", {}), CsvFormat)
         if "inputs" not in settings or "output" not in settings:
             raise ValueError("a report needs the settings inputs and output")
         if "analyses" in settings:
             chosen = (analysis_named(*choice) for choice in settings["analyses"].items())
             settings = {**settings, "analyses": tuple(chosen)}
-        return cls(**settings)
+        return cls(**{**settings, "csv": CsvFormat(**settings.get("csv", {}))})
 
     @classmethod
     def from_file(cls, path: str | Path, **overrides: object) -> ReportConfig:
         """Read settings from a JSON file. ``overrides`` add to them or take their place."""
         return cls.from_mapping({**json.loads(Path(path).read_text("utf-8")), **overrides})
+
+
+def _refuse_unknown(settings: Mapping[str, object], holder: type) -> None:
+    unknown = set(settings) - {setting.name for setting in fields(holder)}
+    if unknown:
+        raise ValueError(f"unknown report setting {', '.join(sorted(unknown))}")

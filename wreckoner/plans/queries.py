@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.analyses.standard import TwoWheelerCount
+from wreckoner.operators.frames import spread
 from wreckoner.plans.config import ReportConfig
 from wreckoner.plans.report import report_from_extracts, run_report
 from wreckoner.sources.catalog import folder_paths, open_folder
@@ -31,7 +32,7 @@ def crash_report_from_extracts(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Run the ten analyses straight from the delivered extracts, setting bad lines aside."""
-    lines = read_extract_lines(spark, data_dir)
+    lines = spread(read_extract_lines(spark, data_dir))
     return report_from_extracts(lines, store or scratch_path(spark, "report")).drop("run_no")
 
 

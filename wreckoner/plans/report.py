@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import hashlib
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.analyses.base import Analysis
+from wreckoner.analyses.facts import Facts
 from wreckoner.analyses.standard import STANDARD_ANALYSES
-from wreckoner.operators.frames import quoted
 from wreckoner.plans.answers import AnswerFolder, Receipt
 from wreckoner.plans.config import ReportConfig
-from wreckoner.schema import TABLES, UNITS, Table
 from wreckoner.session import run_concurrently
 from wreckoner.sources import files
 from wreckoner.sources.catalog import Catalog, open_csv, open_parquet
@@ -33,17 +33,18 @@ def run_report(spark: SparkSession, config: ReportConfig, resume: bool = False)
     inputs = _input_fingerprint(spark, config)
 
     def basis(analysis: Analysis) -> str:
-        return f"{inputs} {vars(analysis)} {config.positions=} {config.multiline=}"
+        described = repr((inputs, vars(analysis), config.positions, config.csv.multiline))
+        return hashlib.sha256(described.encode()).hexdigest()
 
     receipts = {a: folder.receipt(a) for a in config.analyses} if resume else {}
     kept = {a: receipt for a, receipt in receipts.items() if receipt and receipt.basis == basis(a)}
     pending = [analysis for analysis in config.analyses if analysis not in kept]
     run_no = 1 + max((receipt.run_no for receipt in kept.values()), default=0)
 
-    with _parsed_once(spark, tables, pending, config.input_format) as parsed:
+    with _selecting(spark, tables, pending, config.input_format) as select:
 
         def store(analysis: Analysis) -> None:
-            folder.store(analysis, parsed, Receipt(run_no, basis(analysis)))
+            folder.store(analysis, select(analysis), Receipt(run_no, basis(analysis)))
 
         run_concurrently(spark, store, pending, config.concurrency)
     return folder.read(config.analyses)
@@ -62,17 +63,16 @@ def report_from_extracts(
     loaded.replace(lines)
     tables = loaded.catalog()
     folder = AnswerFolder(spark, files.join(output, "answers"))
-    run_concurrently(spark, lambda analysis: folder.store(analysis, tables), analyses, len(analyses))
+    run_concurrently(spark, lambda each: folder.store(each, each.select(tables)), analyses)
     return folder.read(analyses)
 
 
 def _open_inputs(spark: SparkSession, config: ReportConfig) -> Catalog:
     if config.input_format == "csv":
-        tables = open_csv(spark, config.inputs, config.multiline, type_all=False)
+        tables = open_csv(spark, config.inputs, config.csv, type_all=False)
     else:
         tables = open_parquet(spark, config.inputs)
-    run_concurrently(spark, lambda table: tables[table], config.tables_given)
-    return tables
+    return tables.load(spark, config.tables_given)
 
 
 def _input_fingerprint(spark: SparkSession, config: ReportConfig) -> str:
@@ -80,34 +80,23 @@ def _input_fingerprint(spark: SparkSession, config: ReportConfig) -> str:
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     listing = reader.load(list(config.inputs.values()))
     digest = listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
-    return f"{dict(sorted(config.inputs.items()))} {digest[0]}"
+    return f"{sorted(config.inputs.items())} {digest[0]}"
 
 
 @contextmanager
-def _parsed_once(
+def _selecting(
     spark: SparkSession, tables: Catalog, analyses: Sequence[Analysis], input_format: str
-) -> Iterator[Catalog]:
-    """Copy the CSV tables that several analyses read into Parquet for the length of the run.
+) -> Iterator[Callable[[Analysis], Selected]]:
+    """The way to get each analysis's rows for the length of the run.
 
-    Each analysis then scans only its own few columns instead of parsing all the text again.
+    Parquet is read in place. CSV is parsed once into stored facts, of which each analysis then
+    scans only its own few columns.
     """
-    shared = [t for t in TABLES if sum(t in analysis.reads for analysis in analyses) > 1]
-    if input_format != "csv" or not shared:
-        yield tables
+    if input_format == "parquet":
+        yield lambda analysis: analysis.select(tables)
         return
-
-    with temporary_folder(spark, "report-inputs") as folder:
-
-        def parse(table: Table) -> DataFrame:
-            return materialize(_analysed_columns(table, tables[table]), folder)
-
-        copies = dict(zip(shared, run_concurrently(spark, parse, shared)))
-        yield Catalog(lambda table: copies[table] if table in copies else tables[table])
-
-
-def _analysed_columns(table: Table, rows: DataFrame) -> DataFrame:
-    """The required columns. Vehicles also get one that is null wherever any column was."""
-    if table is not UNITS:
-        return rows.select(*table.required)
-    complete = " AND ".join(f"{quoted(name)} IS NOT NULL" for name in rows.columns)
-    return rows.selectExpr(*table.required, f"nullif({complete}, false) AS complete")
+    facts = Facts(tables, analyses)
+    with temporary_folder(spark, "report-facts") as folder:
+        stored = Catalog(lambda table: materialize(facts.of(table), folder))
+        stored.load(spark, facts.tables)
+        yield lambda analysis: facts.select(analysis, stored)

@@ -27,7 +27,9 @@ WITH
               FROM ({{units_with_state_and_color_places}})
               WHERE state_position <= 5 AND color_position <= 3
           )
-          AND crash_id IN (SELECT crash_id FROM crash_charges WHERE contains(upper(charge), 'SPEED'))
+          AND crash_id IN (
+              SELECT crash_id FROM crash_charges WHERE contains(upper(charge), 'SPEED')
+          )
           AND crash_id IN (SELECT crash_id FROM ({{licensed_person_rows}}))
         GROUP BY veh_make_id
     )

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import predicates as P
 from wreckoner.functions.fields import MAX_AGE
+from wreckoner.functions.sql import quoted
 from wreckoner.functions.text import matches
-from wreckoner.operators.frames import quoted, stack
+from wreckoner.operators.frames import stack
 from wreckoner.operators.skew import HotKeys, with_group_aggregates
 from wreckoner.schema import DAMAGES, PERSON_KEY, TABLES, UNIT_KEY, UNITS, Table
 from wreckoner.sources.catalog import Catalog

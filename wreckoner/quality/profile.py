@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions.predicates import PLACEHOLDERS
-from wreckoner.operators.frames import quoted, stack, text_array
+from wreckoner.functions.sql import quoted, text_array
+from wreckoner.operators.frames import stack
 from wreckoner.operators.ranking import top
 from wreckoner.schema import ENDORSEMENTS, PERSONS, RESTRICTIONS, TABLES, UNITS, Table
 from wreckoner.sources.catalog import Catalog
@@ -53,12 +54,9 @@ def top_labels(tables: Catalog, which: Iterable[Table] = CODED_TABLES, k: int =
     ]
     cells = _count_cells(tables, places)
     sizes = cells.groupBy("place").agg(F.sum("n").alias("table_rows"))
-    return (
-        top(cells, "text", "n", k, by=["place"])
-        .join(F.broadcast(sizes), "place")
-        .selectExpr(
-            *_place_names(places), "position", "text AS label", "n AS n_rows", "n / table_rows share"
-        )
+    commonest = top(cells, "text", "n", k, by=["place"]).join(F.broadcast(sizes), "place")
+    return commonest.selectExpr(
+        *_place_names(places), "position", "text AS label", "n AS n_rows", "n / table_rows AS share"
     )
 
 

@@ -1,7 +1,9 @@
 -- levenshtein counts bytes here, so each pair's wider characters are first mapped to single bytes.
 WITH
     wordings AS (
-        SELECT upper(regexp_replace(trim(charge, ' '), ' +', ' ', 'g')) AS wording, count(*) AS n_rows
+        SELECT
+            upper(regexp_replace(trim(charge, ' '), ' +', ' ', 'g')) AS wording,
+            count(*) AS n_rows
         FROM crash_charges
         WHERE wording <> ''
         GROUP BY wording

@@ -35,10 +35,14 @@ SELECT
     coalesce(sum(n_times), 0)::BIGINT AS n_distinct_rows,
     count(n) AS n_distinct_contents,
     CASE WHEN keyed THEN count(DISTINCT key) FILTER (whole) END AS n_keys,
-    CASE WHEN keyed THEN count(DISTINCT key) FILTER (whole AND versions > 1) END AS n_conflicting_keys
+    CASE WHEN keyed THEN count(DISTINCT key) FILTER (whole AND versions > 1) END
+        AS n_conflicting_keys
 FROM sources
 LEFT JOIN (
-    SELECT *, list_count(key) = len(key) AS whole, count(*) OVER (PARTITION BY source, key) AS versions
+    SELECT
+        *,
+        list_count(key) = len(key) AS whole,
+        count(*) OVER (PARTITION BY source, key) AS versions
     FROM contents
 ) USING (source)
 GROUP BY source, keyed

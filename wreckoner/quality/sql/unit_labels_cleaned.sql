@@ -18,10 +18,12 @@ SELECT
     CASE veh_hnr_fl WHEN 'Y' THEN true WHEN 'N' THEN false END AS hit_and_run,
     CASE
         WHEN veh_dmag_scl_1_id = 'NO DAMAGE' THEN 0
-        WHEN regexp_matches(veh_dmag_scl_1_id || ' ', '^DAMAGED [1-7] ') THEN veh_dmag_scl_1_id[9]::INT
+        WHEN regexp_matches(veh_dmag_scl_1_id || ' ', '^DAMAGED [1-7] ')
+            THEN veh_dmag_scl_1_id[9]::INT
     END AS damage_1,
     CASE
         WHEN veh_dmag_scl_2_id = 'NO DAMAGE' THEN 0
-        WHEN regexp_matches(veh_dmag_scl_2_id || ' ', '^DAMAGED [1-7] ') THEN veh_dmag_scl_2_id[9]::INT
+        WHEN regexp_matches(veh_dmag_scl_2_id || ' ', '^DAMAGED [1-7] ')
+            THEN veh_dmag_scl_2_id[9]::INT
     END AS damage_2
 FROM tidy

@@ -13,8 +13,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Recording the Python call site of every column expression costs a dozen calls into the JVM each.
-SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+SESSION_SETTINGS = {
+    # Recording the Python call site of a column expression costs a dozen calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One report generates more classes than the default 100, so a stream would compile them anew
+    # for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -40,7 +45,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 def run_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 8
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], width: int = 10
 ) -> list[Result]:
     """Apply ``action`` to each item, ``width`` at a time, and return the results in order.
 

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.functions.aggregates import total
-from wreckoner.operators.frames import quoted, stack
+from wreckoner.functions.sql import quoted
+from wreckoner.operators.frames import stack
 from wreckoner.schema import (
     CHARGES,
     DAMAGES,
@@ -22,8 +23,9 @@ from wreckoner.schema import (
     Table,
     table_named,
 )
+from wreckoner.session import run_concurrently
 from wreckoner.sources import files
-from wreckoner.sources.csv_files import InputError, read_csv_by_name
+from wreckoner.sources.csv_files import CsvFormat, InputError, read_csv_by_name
 
 
 class Catalog:
@@ -65,6 +67,11 @@ class Catalog:
         given = {table_named(name): rows for name, rows in frames.items()}
         return cls(lambda table: _configured(given, table))
 
+    def load(self, spark: SparkSession, tables: Iterable[Table]) -> Catalog:
+        """Open the given tables now and side by side, so that any fault in them shows at once."""
+        run_concurrently(spark, self._load, tables)
+        return self
+
     def where(self, condition: Column) -> Catalog:
         """The same tables, each filtered by a condition on columns that they share."""
         return Catalog(lambda table: self[table].where(condition))
@@ -91,7 +98,10 @@ def open_parquet(spark: SparkSession, paths: Mapping[str, str]) -> Catalog:
 
 
 def open_csv(
-    spark: SparkSession, paths: Mapping[str, str], multiline: bool = True, type_all: bool = True
+    spark: SparkSession,
+    paths: Mapping[str, str],
+    form: CsvFormat = CsvFormat(),
+    type_all: bool = True,
 ) -> Catalog:
     """CSV tables, found through a mapping from table name to path.
 
@@ -101,15 +111,10 @@ def open_csv(
     """
 
     def read(table: Table, path: str) -> DataFrame:
-        rows = read_csv_by_name(spark, path, multiline)
+        rows = read_csv_by_name(spark, path, form)
         typed = table.types if type_all else table.required
-        return rows.selectExpr(
-            *(
-                f"try_cast({name} AS {table.types[name]}) AS {name}" if name in typed
-                else quoted(name)
-                for name in rows.columns
-            )
-        )
+        casts = {name: f"try_cast({name} AS {table.types[name]}) AS {name}" for name in typed}
+        return rows.selectExpr(*(casts.get(name, quoted(name)) for name in rows.columns))
 
     return _open(paths, read)
 

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import csv
 from collections import Counter, defaultdict
-from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from wreckoner.functions.csv_fields import BYTE_ORDER_MARK
@@ -26,7 +26,6 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
-_HEADER_READERS = 32
 
 # A Unicode noncharacter. Naming it as the null marker stops Spark from reading "" as null.
 _NO_TEXT = chr(0xFFFF)
@@ -48,48 +47,61 @@ def scan_csv(
     return reader.csv(path, header=header, inferSchema=infer_types)
 
 
-def read_csv_by_name(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """Read a CSV file, folder or pattern as text columns named in lower case.
+@dataclass(frozen=True)
+class CsvFormat:
+    """What to allow for in CSV inputs. The defaults read anything; turning one off is faster.
+
+    multiline
+        A quoted field may span lines. Spark then cannot split a file, so one task reads it.
+    mixed_headers
+        Files may order their columns differently, so each file's first line is fetched up front.
+        Turn it off for inputs of very many files: Spark then takes the header of one file, and
+        fails the read if another's differs.
+    """
+
+    multiline: bool = True
+    mixed_headers: bool = True
+
 
-    Spark binds all files of one read by position. Here the first line of each file is looked up,
-    and each distinct header gets its own read, so files may order their columns differently.
+def read_csv_by_name(spark: SparkSession, path: str, form: CsvFormat = CsvFormat()) -> DataFrame:
+    """Read a CSV file, folder or pattern as text columns named in lower case.
 
-    A file whose fields may span lines is read by one task. Pass ``multiline=False`` where no field
-    does, and Spark splits large files.
+    Spark binds all files of one read by position, so each distinct header gets its own read.
     """
+
+    def reader() -> DataFrameReader:
+        return spark.read.options(**_QUOTING, header=True, multiLine=form.multiline)
+
     try:
+        if not form.mixed_headers:
+            rows = reader().csv(path, enforceSchema=False)
+            return rows.toDF(*_column_names(rows.columns, path))
         paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
     except AnalysisException as error:
         raise InputError(f"cannot read {path}: {error.getCondition()}") from error
 
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        headers = list(pool.map(lambda file: _header(spark, file), paths))
     layouts = defaultdict(list)
-    for file, names in zip(paths, headers):
-        if names:
-            layouts[names].append(file)
+    for file, line in zip(paths, files.first_lines(spark, paths)):
+        if line is not None:
+            fields = csv.reader([line.removeprefix(BYTE_ORDER_MARK)], skipinitialspace=True)
+            layouts[_column_names(next(fields), file)].append(file)
     if not layouts:
         raise InputError(f"{path} holds no file with a header")
 
     def read_layout(names: tuple[str, ...]) -> DataFrame:
         schema = StructType([StructField(name, StringType()) for name in names])
-        reader = spark.read.options(**_QUOTING, header=True, multiLine=multiline).schema(schema)
-        return reader.csv(path if len(layouts) == 1 else layouts[names])
+        return reader().csv(path if len(layouts) == 1 else layouts[names], schema)
 
     return stack(read_layout(names) for names in layouts)
 
 
-def _header(spark: SparkSession, file: str) -> tuple[str, ...]:
-    line = files.first_line(spark, file)
-    if line is None:
-        return ()
-    fields = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)], skipinitialspace=True))
+def _column_names(fields: list[str], file: str) -> tuple[str, ...]:
+    if not "".join(fields).strip():
+        raise InputError(f"{file} does not start with a header")
     names = tuple(field.strip().lower() or f"_c{index}" for index, field in enumerate(fields))
     repeated = [name for name, count in Counter(names).items() if count > 1]
     if repeated:
         raise InputError(f"{file} names the column {repeated[0]} more than once")
-    if not line.strip():
-        raise InputError(f"{file} does not start with a header")
     return names
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.functions import csv_fields
-from wreckoner.operators.frames import text_array
+from wreckoner.functions.sql import text_array
 from wreckoner.operators.skew import HotKeys, salted_join
 from wreckoner.schema import TABLES, Table
 from wreckoner.sources import files
@@ -32,9 +32,10 @@ _COLUMN_TYPES = {
 _STORED_FEED = "coalesce(feed, '') AS feed"
 
 
-def read_extract_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines kept in a folder of Parquet tables as ``extract_lines.parquet``."""
-    return spark.read.parquet(files.join(data_dir, "extract_lines.parquet"))
+def read_extract_lines(spark: SparkSession, data_dir: str, feed: str | None = None) -> DataFrame:
+    """The lines kept in a folder of Parquet tables as ``extract_lines.parquet``, or one feed's."""
+    lines = spark.read.parquet(files.join(data_dir, "extract_lines.parquet"))
+    return lines if feed is None else lines.where(F.col("feed") == feed)
 
 
 def _by_feed(columns: dict[str, list[str]]) -> str:
@@ -125,8 +126,11 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
         CASE
             WHEN value = '' THEN NULL
             WHEN value RLIKE r'{csv_fields.WHOLE_NUMBER}' THEN
-                if(try_cast(value AS int) IS NULL, 0, 1)
-                + if(try_cast(value AS bigint) IS NULL, 0, 2) + 4
+                CASE try_cast(value AS bigint) BETWEEN -2147483648 AND 2147483647
+                    WHEN true THEN 1 + 2 + 4
+                    WHEN false THEN 2 + 4
+                    ELSE 4
+                END
             WHEN value RLIKE r'{csv_fields.DECIMAL_NUMBER}' THEN 4
             WHEN value RLIKE r'{csv_fields.DATE_AND_TIME}'
                 AND try_cast(value AS timestamp_ntz) IS NOT NULL THEN 8
@@ -230,6 +234,9 @@ class ExtractStore:
         schema = f"file_id {self._file_id_type}, feed string, batch int, {columns}"
         return self.spark.read.schema(schema).parquet(files.join(self.path, name))
 
+    def _lines(self, columns: str) -> DataFrame:
+        return self._read("lines", f"verdict string, line_no bigint, {columns}")
+
     def headers(self) -> DataFrame:
         """Every loaded file with the verdict on its header."""
         columns = "n_columns int, missing string, accepted boolean, n_lines bigint"
@@ -237,7 +244,7 @@ class ExtractStore:
 
     def quarantined(self) -> DataFrame:
         """The rejected lines, unchanged, with their reasons."""
-        rows = self._read("lines", "verdict string, line_no bigint, line_text string, reason string")
+        rows = self._lines("line_text string, reason string")
         return rows.where("verdict = 'quarantined'").selectExpr(
             "file_id", "line_no", _STORED_FEED, "line_text", "reason"
         )
@@ -249,8 +256,7 @@ class ExtractStore:
         of its file, and ``complete``, which says that no field of the line was empty.
         """
         names = [name for name in table.types if name in _COLUMN_TYPES]
-        extras = "verdict string, line_no bigint, extra_fields map<string, string>, complete boolean"
-        rows = self._read("lines", f"{table.ddl}, {extras}")
+        rows = self._lines(f"{table.ddl}, extra_fields map<string, string>, complete boolean")
         own = rows.where(f"verdict = 'accepted' AND feed = '{table.feed}'")
         return own.select("file_id", "line_no", *names, "extra_fields", "complete")
 
@@ -265,7 +271,7 @@ class ExtractStore:
     def totals(self) -> DataFrame:
         """Per feed, the files and lines that were loaded and rejected."""
         per_file = self.headers().selectExpr("feed", "accepted AS good_file", "NULL AS verdict")
-        per_line = self._read("lines", "verdict string").selectExpr(
+        per_line = self._lines("reason string").selectExpr(
             _STORED_FEED, "NULL AS good_file", "verdict"
         )
         return (

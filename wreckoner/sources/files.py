@@ -5,10 +5,14 @@ These handle names, markers and header lines. Table data always moves through Sp
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = 64
+
 
 def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
@@ -44,18 +48,36 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found[index].getPath().toString() for index in range(len(found)))
 
 
-def first_line(spark: SparkSession, path: str) -> str | None:
-    """The first line of a UTF-8 file, which may be compressed. None if the file is empty."""
-    jvm = spark._jvm
-    system, location = resolve(spark, path)
-    codecs = getattr(jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
-    codec = codecs.getCodec(location)
-    stream = system.open(location)
-    if codec is not None:
-        stream = codec.createInputStream(stream)
-    characters = getattr(jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-    with closing(getattr(jvm, "java.io.BufferedReader")(characters)) as reader:
-        return reader.readLine()
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
+    """The first line of each UTF-8 file of one file system, or None for an empty file.
+
+    Files may be compressed. Only their first few kilobytes are fetched, many files at a time.
+    """
+    if not paths:
+        return []
+    system, _ = resolve(spark, paths[0])
+    to_path, codec_factory, decoder, buffered = (
+        getattr(spark._jvm, name)
+        for name in (
+            "org.apache.hadoop.fs.Path",
+            "org.apache.hadoop.io.compress.CompressionCodecFactory",
+            "java.io.InputStreamReader",
+            "java.io.BufferedReader",
+        )
+    )
+    codecs = codec_factory(system.getConf())
+
+    def first_line(path: str) -> str | None:
+        location = to_path(path)
+        codec, stream = codecs.getCodec(location), system.open(location)
+        plain = stream if codec is None else codec.createInputStream(stream)
+        with closing(buffered(decoder(plain, "UTF-8"))) as reader:
+            return reader.readLine()
+
+    if len(paths) == 1:
+        return [first_line(paths[0])]
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return list(pool.map(first_line, paths))
 
 
 def write_line(spark: SparkSession, path: str, line: str) -> None:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from wreckoner.operators.frames import spread
 from wreckoner.schema import CHARGES, PERSONS
 from wreckoner.sources import extracts
 from wreckoner.sources.extracts import FILE_KEY, ExtractStore, read_extract_lines
@@ -20,22 +20,22 @@ def extract_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load all delivered files and list the lines that were set aside, with their reasons."""
     loaded = ExtractStore(spark, store or scratch_path(spark, "extracts"))
-    loaded.replace(read_extract_lines(spark, data_dir))
+    loaded.replace(spread(read_extract_lines(spark, data_dir)))
     return loaded.quarantined()
 
 
 def extract_persons_load(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Load the delivered person files into one typed table that remembers each row's origin."""
     loaded = ExtractStore(spark, store or scratch_path(spark, "extracts"))
-    loaded.replace(read_extract_lines(spark, data_dir).where(F.col("feed") == PERSONS.feed))
+    loaded.replace(spread(read_extract_lines(spark, data_dir, PERSONS.feed)))
     return loaded.accepted(PERSONS).select("file_id", "line_no", *PERSONS.required)
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of every column of every accepted file, worked out from all its values."""
-    return extracts.infer_column_types(read_extract_lines(spark, data_dir))
+    return extracts.infer_column_types(spread(read_extract_lines(spark, data_dir)))
 
 
 def csv_scan_raw(spark: SparkSession, data_dir: str, feed: str = CHARGES.feed) -> DataFrame:
     """The delivered charge files without header or types, to see their fields by position."""
-    return extracts.raw_fields(read_extract_lines(spark, data_dir).where(F.col("feed") == feed))
+    return extracts.raw_fields(read_extract_lines(spark, data_dir, feed))

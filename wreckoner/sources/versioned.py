@@ -1,8 +1,8 @@
 """Parquet tables that change safely, by gaining numbered folders.
 
-Each change is one ordinary Spark write into a new folder, and it counts once Spark has left its
-``_SUCCESS`` marker there. A job that stops midway therefore leaves the earlier state readable, and
-its rerun writes the same folder again. A table has one writer at a time.
+Each change is one ordinary Spark write into a new folder, and it counts once a marker file has been
+added there. A job that stops midway therefore leaves the earlier state readable, and its rerun
+writes the same folder again. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from wreckoner.operators.frames import empty_frame, stack
 from wreckoner.operators.ranking import greatest_per_key
 from wreckoner.sources import files
 
-_FULL, _CHANGES = "full", "changes"
+# The marker files of a version that holds the whole table, and of one that holds changed rows.
+_FULL, _CHANGES = "_FULL", "_CHANGES"
 
 # After this many upserts the next one writes the table out whole, which keeps reads short.
 MAX_PENDING_UPSERTS = 16
@@ -45,10 +46,9 @@ class VersionedTable:
     def versions(self, before: int | None = None) -> list[Version]:
         """The complete versions in order, only those numbered below ``before`` if it is given."""
         found = []
-        for marker in files.glob(self.spark, files.join(self.path, "v[0-9]*-*", "_SUCCESS")):
-            folder = marker.rpartition("/")[0]
-            number, kind = folder.rpartition("/v")[2].split("-")
-            found.append(Version(int(number), kind, folder))
+        for marker in files.glob(self.spark, f"{self.path}/v[0-9]*/{{{_FULL},{_CHANGES}}}"):
+            folder, _, kind = marker.rpartition("/")
+            found.append(Version(int(folder.rpartition("/v")[2]), kind, folder))
         return sorted(version for version in found if before is None or version.number < before)
 
     def next_version(self) -> int:
@@ -91,9 +91,9 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
         number = self.next_version() if number is None else number
-        version = Version(number, kind, files.join(self.path, f"v{number:08d}-{kind}"))
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(version.path, mode="overwrite")
+        version = Version(number, kind, files.join(self.path, f"v{number:08d}"))
+        rows.write.parquet(version.path, mode="overwrite")
+        files.write_line(self.spark, files.join(version.path, kind), "")
         return self._scan(version)
 
     def _scan(self, *versions: Version) -> DataFrame:

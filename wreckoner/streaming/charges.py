@@ -11,6 +11,7 @@ from wreckoner.sources.versioned import VersionedTable
 from wreckoner.streaming.job import StreamJob
 
 _CONTENT = {name: kind for name, kind in CHARGES.types.items() if name != "received_ts"}
+_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _CONTENT.items())
 
 
 class DistinctCharges(StreamJob):
@@ -24,7 +25,7 @@ class DistinctCharges(StreamJob):
 
     @property
     def _charges(self) -> VersionedTable:
-        return self._table("charges", ", ".join(f"{name} {kind}" for name, kind in _CONTENT.items()))
+        return self._table("charges", _SCHEMA)
 
     def _writer(self) -> DataStreamWriter:
         # dropDuplicates would send every copy of a charge to one task; an aggregate folds them

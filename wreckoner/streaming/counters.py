@@ -12,6 +12,7 @@ from wreckoner.operators.matching import fold
 from wreckoner.operators.ranking import greatest_per_key, outranking
 from wreckoner.operators.sequences import with_position
 from wreckoner.schema import PERSON_KEY, PERSONS, UNITS
+from wreckoner.sources.catalog import Catalog
 from wreckoner.sources.versioned import VersionedTable
 from wreckoner.streaming.job import StreamJob
 
@@ -24,7 +25,8 @@ class MaleDeathAlerts(StreamJob):
 
     @property
     def _alerts(self) -> VersionedTable:
-        return self._table("alerts", "crash_id bigint, n_deaths bigint, n_rows bigint", ("crash_id",))
+        schema = "crash_id bigint, n_deaths bigint, n_rows bigint"
+        return self._table("alerts", schema, key=("crash_id",))
 
     def _writer(self) -> DataStreamWriter:
         crashes = (
@@ -97,12 +99,16 @@ class AlcoholZipRanking(StreamJob):
 
     def use_vehicles(self, units: DataFrame) -> None:
         """Store the number of cars per crash, so that no batch has to read the vehicles."""
-        self._cars.replace(fold(self.rule.cars(units)))
+        self._cars.replace(fold(self._select("cars", Catalog.of(units=units))))
 
     def _writer(self) -> DataStreamWriter:
         if not self._cars.versions():
             raise RuntimeError("give the vehicle table to use_vehicles before the first start")
-        return self.rule.positives(self._stream(PERSONS)).writeStream.foreachBatch(self._take_in)
+        positives = self._select("positives", Catalog(self._stream))
+        return positives.writeStream.foreachBatch(self._take_in)
+
+    def _select(self, name: str, tables: Catalog) -> DataFrame:
+        return self.rule.selections(tables)[name].rows(tables)
 
     def _take_in(self, positives: DataFrame, batch_id: int) -> None:
         cars = self._cars.read().withColumnRenamed("n", "n_cars")
@@ -130,9 +136,8 @@ class CurrentInjuryCounts(StreamJob):
         return self._table("counts", "state string, severity string, n bigint")
 
     def _writer(self) -> DataStreamWriter:
-        reports = self._stream(PERSONS).selectExpr(
-            *PERSON_KEY, "received_ts", "prsn_injry_sev_id AS severity", "drvr_lic_state_id AS state"
-        )
+        labels = ("prsn_injry_sev_id AS severity", "drvr_lic_state_id AS state")
+        reports = self._stream(PERSONS).selectExpr(*PERSON_KEY, "received_ts", *labels)
         return reports.dropna(subset=PERSON_KEY).writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, reports: DataFrame, batch_id: int) -> None:

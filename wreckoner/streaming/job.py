@@ -52,7 +52,7 @@ class StreamJob(ABC):
     def start(self, every: str | None = None) -> StreamingQuery:
         """Look for new files at an interval such as ``1 minute``, or once if none is given."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        settings = {name: self.spark.conf.get(name, value) for name, value in STREAM_SETTINGS.items()}
+        settings = {key: self.spark.conf.get(key, value) for key, value in STREAM_SETTINGS.items()}
         # In UTC every day has 24 hours, as it has for the wall-clock times in the reports.
         with session_settings(self.spark, {**settings, "spark.sql.session.timeZone": "UTC"}):
             writer = self._writer().trigger(**trigger)

@@ -4,88 +4,117 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from wreckoner.analyses.ledger import (
-    ANSWER_SCHEMA,
-    ENTRY_SCHEMA,
-    TALLY_SCHEMA,
-    Ledger,
-    add_tallies,
-    part_number,
-)
-from wreckoner.analyses.standard import TopSpeedingMakes
+from wreckoner.analyses.base import LABEL_COLUMNS, Analysis, Selected
+from wreckoner.analyses.facts import Facts
+from wreckoner.analyses.standard import STANDARD_ANALYSES, TopSpeedingMakes
 from wreckoner.operators.frames import stack
 from wreckoner.operators.matching import fold
+from wreckoner.session import run_concurrently
 from wreckoner.sources.catalog import Catalog
+from wreckoner.sources.scratch import materialize, temporary_folder
+from wreckoner.sources.versioned import VersionedTable
 from wreckoner.streaming.job import StreamJob
 
 _SPEEDING = TopSpeedingMakes()
-_IS_FLEET = f"part = {part_number(_SPEEDING, 'fleet')}"
-_IS_LOOK = f"part = {part_number(_SPEEDING, 'looks')}"
+_SIGN = ["sign"]
 
 
 class LiveReport(StreamJob):
     """The ten standard answers over all rows so far, whatever their order or lateness.
 
     Later rows can take results back, as when a female or a damage record arrives for an old crash.
-    So each batch is filed as ledger entries, and for the crashes that it touches, what they used to
-    add to the tallies is subtracted and what they add now is put in. Other crashes are not counted
-    again.
+    So the facts of each batch are filed, and for the crashes that it touches, what they used to add
+    to each tally is subtracted and what they add now is put in. No other crash is counted again.
     """
 
     name = "report"
 
     @cached_property
-    def _ledger(self) -> Ledger:
-        return Ledger(Catalog(self._stream))
+    def _facts(self) -> Facts:
+        return Facts(Catalog(self._stream), STANDARD_ANALYSES)
+
+    @cached_property
+    def _arriving(self) -> DataFrame:
+        return stack(self._facts.of(table) for table in self._facts.tables)
+
+    def _answers(self, analysis: Analysis) -> VersionedTable:
+        schema = "analysis string, label string, sublabel string, n bigint"
+        return self._table(f"answers/{analysis.name}", schema)
 
     def _writer(self) -> DataStreamWriter:
-        # The fleet only ranks states and colours across crashes, so it is kept without crash ids.
-        crash_id = F.expr(f"if({_IS_FLEET}, NULL, crash_id)")
-        entries = self._ledger.entries().withColumn("crash_id", crash_id)
-        return entries.writeStream.foreachBatch(self._take_in)
+        return self._arriving.writeStream.foreachBatch(self._take_in)
 
     def result(self) -> DataFrame:
-        return self._table("answers", ANSWER_SCHEMA).read()
+        """The answers as of the last batch that all ten have finished."""
+        answers = [self._answers(analysis) for analysis in STANDARD_ANALYSES]
+        unfinished = min(table.next_version() for table in answers)
+        return stack(table.read(before=unfinished) for table in answers)
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        entries, tallies = self._table("entries", ENTRY_SCHEMA), self._table("tallies", TALLY_SCHEMA)
-        new = entries.append(fold(batch), batch_id)
-        old = entries.read(before=batch_id)
-        if batch_id > 0:
-            old = _of_affected_crashes(old, new)
-
-        with self._ledger.tallied(_before_and_after(old, new), ["sign"]) as contributions:
-            changes = contributions.withColumns(
-                {"n": F.expr("sign * n"), "support": F.expr("sign * support")}
-            )
-            totals = add_tallies(stack([tallies.read(before=batch_id), changes]))
-            current = tallies.replace(totals.where("support > 0"), batch_id)
-        self._table("answers", ANSWER_SCHEMA).replace(self._ledger.answers(current), batch_id)
-
-
-def _before_and_after(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The entries as they were, with ``sign`` -1, and as they are now, with ``sign`` 1."""
-    return old.selectExpr("*", "explode(array(-1, 1)) AS sign").union(new.selectExpr("*", "1"))
-
-
-def _of_affected_crashes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The old entries of every crash whose share of some tally can have changed.
-
-    These are the crashes with new entries, and those with a vehicle whose plate state or colour has
-    just joined or left the commonest. Entries without a crash id always take part.
-    """
-    affected = [new]
-    fleet = _before_and_after(old.where(_IS_FLEET), new.where(_IS_FLEET))
-    places = stack([_SPEEDING.common_states(fleet, ["sign"]), _SPEEDING.common_colors(fleet, ["sign"])])
-    listed = places.select("sign", "label", "sublabel").collect()
-    for column in ("label", "sublabel"):
-        before, after = ({row[column] for row in listed if row.sign == sign} for sign in (-1, 1))
-        if moved := (before ^ after) - {None}:
-            affected.append(old.where(_IS_LOOK).where(F.col(column).isin(*moved)))
-
-    crashes = stack(affected).select("crash_id").distinct()
-    return old.where("crash_id IS NULL").unionByName(old.join(crashes, "crash_id", "left_semi"))
+        filed = self._table("facts", batch.schema.toDDL())
+        new = filed.append(self._facts.fold(batch), batch_id)
+        old = filed.read(before=batch_id)
+        fleet = self._update_fleet(new, batch_id)
+
+        with temporary_folder(self.spark, "touched-facts") as folder:
+            if batch_id > 0:
+                old = materialize(_of_affected_crashes(old, new, _changed_looks(fleet)), folder)
+            signed = stack([_signed(old, -1, 1), _signed(new, 1)])
+
+            def update(analysis: Analysis) -> None:
+                selected = self._facts.select(analysis, Catalog(lambda table: signed), _SIGN)
+                if analysis == _SPEEDING:
+                    selected["fleet"] = fleet
+                self._update_answer(analysis, selected, batch_id)
+
+            run_concurrently(self.spark, update, STANDARD_ANALYSES)
+
+    def _update_fleet(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """Add to the cars per plate state and colour, and return them before and after.
+
+        States and colours are ranked over all crashes, not only the touched ones.
+        """
+        table = self._table("fleet", "label string, sublabel string, n bigint")
+        before = table.read(before=batch_id)
+        added = self._facts.select(_SPEEDING, Catalog(lambda table: new))["fleet"].drop("crash_id")
+        after = table.replace(fold(before.union(added)), batch_id)
+        return stack([_signed(before, -1), _signed(after, 1)])
+
+    def _update_answer(self, analysis: Analysis, selected: Selected, batch_id: int) -> None:
+        # A group can exist with a count of 0, so ``support`` keeps the number of rows behind it.
+        labels = analysis.label_columns
+        schema = ", ".join([*(f"{name} string" for name in labels), "n bigint, support bigint"])
+        tallies = self._table(f"tallies/{analysis.name}", schema)
+        changes = analysis.combine([*_SIGN, "crash_id"], **selected).selectExpr(
+            *labels, f"sign * {analysis.score}", "sign * n"
+        )
+        groups = tallies.read(before=batch_id).union(changes).groupBy(*labels)
+        totals = groups.agg(F.expr("sum(n) AS n"), F.expr("sum(support) AS support"))
+        tally = tallies.replace(totals.where("support > 0"), batch_id)
+        self._answers(analysis).replace(analysis.report_rows(tally), batch_id)
+
+
+def _signed(rows: DataFrame, *signs: int) -> DataFrame:
+    """``rows`` once per sign: -1 stands for the state before the batch and 1 for that after it."""
+    return rows.selectExpr("*", f"explode(array({', '.join(map(str, signs))})) AS sign")
+
+
+def _changed_looks(fleet: DataFrame) -> Column:
+    """True for vehicles whose plate state or colour has just joined or left the commonest."""
+    common = stack([_SPEEDING.common_states(fleet, _SIGN), _SPEEDING.common_colors(fleet, _SIGN)])
+    listed = common.select(*_SIGN, *LABEL_COLUMNS).collect()
+    changed = F.lit(False)
+    for label, column in zip(LABEL_COLUMNS, _SPEEDING.looks):
+        before, after = ({row[label] for row in listed if row.sign == sign} for sign in (-1, 1))
+        changed |= F.col(column).isin(list((before ^ after) - {None}))
+    return changed
+
+
+def _of_affected_crashes(old: DataFrame, new: DataFrame, changed_looks: Column) -> DataFrame:
+    """The old facts of every crash, null included, whose share of a tally can have changed."""
+    affected = stack([new, old.where(changed_looks)]).selectExpr("crash_id AS affected").distinct()
+    return old.join(affected, F.expr("crash_id <=> affected"), "left_semi")

@@ -1,26 +1,33 @@
-"""The table that the inputs lack: one row per crash, with its date, size, deaths and conditions."""
+"""The table that the inputs lack: one row per crash, with its date, size, deaths and conditions.
+
+Distinct vehicles and people are counted with bitmaps. A crash's unit and person numbers are cut
+into *blocks* of eight by eight, so that one 64-bit word marks which of a block's members have been
+seen. Nearly every crash is one block, which its rows fold into before the shuffle. A catch-all
+crash spreads over many blocks and so over many tasks.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.functions import predicates as P
 from wreckoner.operators.frames import stack
-from wreckoner.schema import PERSON_KEY, UNIT_KEY
 from wreckoner.sources import files
 from wreckoner.sources.catalog import Catalog
 from wreckoner.sources.versioned import VersionedTable
 
-COUNTS = ("n_units", "n_persons", "n_killed")
+MEMBERS = ("units", "persons", "killed")
 FLAGS = ("hit_and_run", "two_wheeler", "alcohol", "speeding", "property_damage")
 
-_SUMMARY_SCHEMA = ", ".join(
-    ["crash_id bigint", "crash_date date"]
-    + [f"{name} bigint" for name in COUNTS]
-    + [f"{name} boolean" for name in FLAGS]
-)
-_MEMBER_SCHEMA = "crash_id bigint, unit_nbr int, prsn_nbr int, counts_in string"
+_BLOCK = ["crash_id", "unit_block", "person_block"]
+_FLAG_COLUMNS = ", ".join(f"{name} boolean" for name in FLAGS)
+_SUMMARY_SCHEMA = f"""
+    crash_id bigint, crash_date date, n_units bigint, n_persons bigint, n_killed bigint,
+    {_FLAG_COLUMNS}"""
+_BLOCK_SCHEMA = f"""
+    crash_id bigint, unit_block int, person_block int, crash_date date,
+    units bigint, persons bigint, killed bigint, {_FLAG_COLUMNS}"""
 
 
 def summarize_crashes(tables: Catalog) -> DataFrame:
@@ -29,66 +36,60 @@ def summarize_crashes(tables: Catalog) -> DataFrame:
     The date is that of the earliest crash time. Counts are of distinct vehicles and people, and a
     flag is true if any row of the crash qualifies, so repeated rows change nothing.
     """
-    return _add_up(_conditions(tables), _member_counts(_members(tables)))
-
-
-def _conditions(tables: Catalog) -> DataFrame:
-    """What each row says about its crash's date and flags."""
-    date = F.col("crash_ts").cast("date").alias("crash_date")
-    fled, rode = P.is_hit_and_run().alias("hit_and_run"), P.is_two_wheeler().alias("two_wheeler")
-    return stack(
-        [
-            tables.units.select("crash_id", date, fled, rode),
-            tables.persons.select("crash_id", date, P.is_alcohol_positive().alias("alcohol")),
-            tables.charges.select("crash_id", P.is_speeding().alias("speeding")),
-            tables.damages.selectExpr("crash_id", "true AS property_damage"),
-        ]
-    ).where("crash_id IS NOT NULL")
-
-
-def _members(tables: Catalog) -> DataFrame:
-    """The distinct vehicles, people and dead of each crash, with the count that each adds to."""
-    persons = tables.persons.withColumn("killed", P.is_killed())
-    counts = "if(killed, array('n_persons', 'n_killed'), array('n_persons'))"
-    members = stack(
-        [
-            tables.units.selectExpr(*UNIT_KEY, "0 AS prsn_nbr", "'n_units' AS counts_in"),
-            persons.selectExpr(*PERSON_KEY, f"explode({counts}) AS counts_in"),
-        ]
-    )
-    return members.dropna().distinct()
+    return _add_up(_counted(_blocks(tables)))
 
 
-def _member_counts(members: DataFrame) -> DataFrame:
-    return members.selectExpr("crash_id", *(f"bigint(counts_in = '{n}') AS {n}" for n in COUNTS))
+def _blocks(tables: Catalog) -> DataFrame:
+    """One row per block with its date, flags and bitmaps. A null number sets no bit."""
+    common = ["crash_id", "date(crash_ts) AS crash_date", "unit_nbr >> 3 AS unit_block"]
+    units = tables.units.withColumns(
+        {"hit_and_run": P.is_hit_and_run(), "two_wheeler": P.is_two_wheeler()}
+    ).selectExpr(*common, "1L << (unit_nbr & 7) AS units", "hit_and_run", "two_wheeler")
 
+    bit = "1L << ((unit_nbr & 7) * 8 + (prsn_nbr & 7))"
+    persons = tables.persons.withColumns(
+        {"alcohol": P.is_alcohol_positive(), "killed": F.when(P.is_killed(), F.expr(bit))}
+    ).selectExpr(*common, "prsn_nbr >> 3 AS person_block", f"{bit} AS persons", "killed", "alcohol")
 
-def _add_up(*parts: DataFrame) -> DataFrame:
-    """Merge partial summaries: the earliest date, summed counts, and any flag that is set."""
+    charges = tables.charges.select("crash_id", P.is_speeding().alias("speeding"))
+    damages = tables.damages.selectExpr("crash_id", "true AS property_damage")
     return (
-        stack(parts)
-        .groupBy("crash_id")
-        .agg(
-            F.expr("min(crash_date) AS crash_date"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in COUNTS),
-            *(F.expr(f"coalesce(bool_or({name}), false) AS {name}") for name in FLAGS),
-        )
+        stack([units, persons, charges, damages])
+        .where("crash_id IS NOT NULL")
+        .fillna(0, ["unit_block", "person_block", *MEMBERS])
+        .groupBy(*_BLOCK)
+        .agg(*_merged(*(f"bit_or({name}) AS {name}" for name in MEMBERS)))
     )
 
 
+def _counted(blocks: DataFrame) -> DataFrame:
+    counts = (f"bigint(bit_count({name})) AS n_{name}" for name in MEMBERS)
+    return blocks.selectExpr("crash_id", "crash_date", *counts, *FLAGS)
+
+
+def _add_up(parts: DataFrame) -> DataFrame:
+    """Merge partial summaries that count different members."""
+    return parts.groupBy("crash_id").agg(*_merged(*(f"sum(n_{m}) AS n_{m}" for m in MEMBERS)))
+
+
+def _merged(*members: str) -> list[Column]:
+    flags = (f"coalesce(bool_or({name}), false) AS {name}" for name in FLAGS)
+    return [F.expr(sql) for sql in ("min(crash_date) AS crash_date", *members, *flags)]
+
+
 class CrashTable:
-    """The stored crash table, with the list of vehicles and people that it has already counted.
+    """The stored crash table, with the blocks of vehicles and people that it has already counted.
 
-    A delivery is merged from its own rows alone: members that are not on the list add to the
-    counts, and dates and flags combine with the stored ones. No earlier report is read again, not
-    even for the crashes that are touched, and only their rows are written.
+    A delivery is merged from its own rows alone: members that have not been seen add to the counts,
+    and dates and flags combine with the stored ones. No earlier report is read again, not even for
+    the crashes that are touched, and only their rows are written.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._crashes = VersionedTable(
             spark, files.join(path, "crashes"), _SUMMARY_SCHEMA, key=["crash_id"]
         )
-        self._members = VersionedTable(spark, files.join(path, "members"), _MEMBER_SCHEMA)
+        self._blocks = VersionedTable(spark, files.join(path, "blocks"), _BLOCK_SCHEMA)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as a given version left it."""
@@ -97,29 +98,35 @@ class CrashTable:
     def rebuild(self, tables: Catalog) -> int:
         """Replace the table by the summary of ``tables``. Returns the new version."""
         version = self._crashes.next_version()
-        members = self._members.replace(_members(tables), version)
-        self._crashes.replace(_add_up(_conditions(tables), _member_counts(members)), version)
+        blocks = self._blocks.replace(_blocks(tables), version)
+        self._crashes.replace(_add_up(_counted(blocks)), version)
         return version
 
     def merge(self, delivery: Catalog) -> int:
         """Take in new and late rows. Returns the new version. A repeated merge changes nothing.
 
-        The crashes are written last, and members count only up to their version. A merge that
-        stops in between has therefore changed nothing, and the next one starts over.
+        The crashes are written last, and blocks count only up to their version. A merge that stops
+        in between has therefore changed nothing, and the next one takes its place.
         """
         version = self._crashes.next_version()
-        delivered = _members(delivery)
-        unseen = delivered.join(self._members.read(before=version), delivered.columns, "left_anti")
-        added = _member_counts(self._members.append(unseen, version))
-        news = _add_up(_conditions(delivery), added).persist()
-        touched = self._crashes.read().join(news, "crash_id", "left_semi")
-        self._crashes.upsert(_add_up(touched, news), version)
-        news.unpersist()
+        delivered = _blocks(delivery)
+        seen = (
+            self._blocks.read(before=version)
+            .join(delivered, _BLOCK, "left_semi")
+            .groupBy(*_BLOCK)
+            .agg(*(F.expr(f"bit_or({name}) AS seen_{name}") for name in MEMBERS))
+        )
+        unseen = delivered.join(seen, _BLOCK, "left").selectExpr(
+            *_BLOCK, "crash_date", *(f"{m} & ~nvl(seen_{m}, 0) AS {m}" for m in MEMBERS), *FLAGS
+        )
+        news = _counted(self._blocks.append(unseen, version))
+        touched = self._crashes.read().join(news.select("crash_id").distinct(), "crash_id", "semi")
+        self._crashes.upsert(_add_up(touched.unionByName(news)), version)
         return version
 
     def changes_since(self, version: int) -> DataFrame:
         """The table with a ``status`` of inserted, updated or unchanged against that version."""
-        values = f"struct(crash_date, {', '.join(COUNTS + FLAGS)})"
+        values = f"struct(crash_date, n_units, n_persons, n_killed, {', '.join(FLAGS)})"
         status = f"""
             CASE
                 WHEN earlier IS NULL THEN 'inserted'

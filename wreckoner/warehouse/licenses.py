@@ -32,14 +32,9 @@ def conditions_per_driver(tables: Catalog) -> DataFrame:
     """
     conditions = license_conditions(tables).where(P.is_known("label") & (F.col("label") != "NONE"))
     drivers = tables.persons.where(P.is_any_driver()).selectExpr(*UNIT_KEY, "true AS driven")
-    units = (
-        stack([drivers.dropna(), conditions])
-        .groupBy(*UNIT_KEY)
-        .agg(
-            F.expr("bool_or(driven) AS driven"),
-            *(F.expr(f"collect_set(if(kind = '{k}', label, NULL)) AS {k}") for k in CONDITION_KINDS),
-        )
-    )
+    sets = (F.expr(f"collect_set(if(kind = '{k}', label, NULL)) AS {k}") for k in CONDITION_KINDS)
+    evidence = stack([drivers.dropna(), conditions])
+    units = evidence.groupBy(*UNIT_KEY).agg(F.expr("bool_or(driven) AS driven"), *sets)
     listed = []
     for kind in CONDITION_KINDS:
         listed.append(f"size({kind}) AS n_{kind}s")

@@ -35,7 +35,7 @@ def crash_summary_refresh(
     store: str | None = None,
     cuts: Sequence[str] = ("2023-07-01", "2024-01-01"),
 ) -> DataFrame:
-    """Build the crash table as of a date, merge the later deliveries, and show what they changed."""
+    """Build the crash table as of a date, merge later deliveries, and show what they changed."""
     tables = open_folder(spark, data_dir)
     table = CrashTable(spark, store or scratch_path(spark, "crashes"))
     first, *later = arrival_periods(*cuts).values()
