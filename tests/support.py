@@ -120,3 +120,8 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str | P
     found, wanted = _collected(result), run_sql(sql, data_dir)
     assert [(f.name, f.type) for f in found.schema] == [(f.name, f.type) for f in wanted.schema]
     assert_rows(found, rows_of(wanted))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same rows, but any job that reads one of them fails with the message 'stopped'."""
+    return rows.repartition(2).where("assert_true(spark_partition_id() < 0, 'stopped') IS NULL")

@@ -36,8 +36,8 @@ def test_ties_go_by_code_point_with_null_last(spark):
 
 def test_whole_rows_win_and_nulls_are_lowest(spark):
     ddl = "k int, a string, b string, t int"
-    rows = frame(spark, ddl, [(1, "z", "z", 1), (1, None, "y", 2), (1, "a", None, 2), (2, "", "", 1)])
-    winners = greatest_per_key(rows, ["k"], ["t"])
+    rows = [(1, "z", "z", 1), (1, None, "y", 2), (1, "a", None, 2), (2, "", "", 1)]
+    winners = greatest_per_key(frame(spark, ddl, rows), ["k"], ["t"])
     assert_rows(winners, [(1, "a", None, 2), (2, "", "", 1)])
 
     arrivals = frame(spark, ddl, [(1, "a", None, 2), (2, None, None, 2), (3, None, None, 0)])

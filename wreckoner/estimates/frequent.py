@@ -24,7 +24,9 @@ def frequent_wordings(rows: DataFrame, column: str, share: float = 0.01) -> Data
     return (
         lanes.groupBy("lane")
         .agg(F.expr(f"approx_top_k_accumulate(wording, {tracked}) sketch"), F.expr("count(*) n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
+        # A constant key gives no row for no input. Spark cannot combine zero sketches.
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(n) AS n"))
         .selectExpr("n", f"inline(approx_top_k_estimate(sketch, {listed}))")
         .where(f"count >= {0.75 * share} * n")
         .selectExpr("item AS wording", "count AS approx_rows")

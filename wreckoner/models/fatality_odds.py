@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import predicates as P
 from wreckoner.functions.fields import plausible_age
-from wreckoner.models.fitting import logistic, maximize
+from wreckoner.models.fitting import Terrain, logistic, maximize
 from wreckoner.operators.frames import small_frame
 
 
@@ -44,9 +44,13 @@ def fatality_odds_ratios(persons: DataFrame, penalty: float = 1.0) -> DataFrame:
     rows = []
     if 0 < deaths.sum() < drivers.sum():
         ridge = np.array([0.0 if name == "intercept" else penalty for name in terms])
-        fitted = maximize(
-            lambda beta: values.T @ (deaths - drivers * logistic(values @ beta)) - ridge * beta,
-            curvature=(values**2).T @ np.minimum(deaths, drivers - deaths) + 1.0,
-        )
+
+        def terrain_at(beta: np.ndarray) -> Terrain:
+            dies, lives = logistic(values @ beta), logistic(-values @ beta)
+            slope = values.T @ (deaths * lives - (drivers - deaths) * dies) - ridge * beta
+            curvature = (values.T * drivers * dies * lives) @ values + np.diag(ridge)
+            return Terrain(slope, curvature.diagonal(), curvature.dot)
+
+        fitted = maximize(terrain_at, len(terms))
         rows = [(name, odds, int(drivers.sum())) for name, odds in zip(terms, np.exp(fitted))]
     return small_frame(persons.sparkSession, rows, "term string, odds_ratio double, n_rows bigint")

@@ -1,64 +1,62 @@
-"""Fitting the parameters of a small model to counts that Spark has already reduced."""
+"""Fitting the parameters of a small model to counts that Spark has already reduced.
+
+Only slopes are compared here, never values. A log-likelihood summed over many rows stops changing
+in floating point while rare parameters are still off in the sixth digit, and that is where MLlib's
+optimizers have to stop.
+"""
 
 from __future__ import annotations
 
-from collections import deque
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 
-Gradient = Callable[[np.ndarray], np.ndarray]
+_MAX_STEPS = 2000
+_TOLERANCE = 1e-7
+# Newton steps this short shrink fast. One that does not is rounding noise from huge counts.
+_NEAR_PEAK = 1e-4
+
+
+class Terrain(NamedTuple):
+    """A concave function around one point: its slope, and its curvature (the negated Hessian)."""
+
+    slope: np.ndarray
+    curvature_diagonal: np.ndarray
+    curvature_times: Callable[[np.ndarray], np.ndarray]
 
 
 def logistic(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0.0, -log_odds))
 
 
-def maximize(
-    gradient: Gradient, curvature: np.ndarray, tolerance: float = 1e-11, max_steps: int = 2000
-) -> np.ndarray:
-    """The peak of a strictly concave function, found by L-BFGS from the origin.
+def maximize(terrain_at: Callable[[np.ndarray], Terrain], size: int) -> np.ndarray:
+    """The peak of a logistic log-likelihood of ``size`` parameters, by Newton's method from 0.
 
-    ``curvature`` is a rough size of each parameter's second derivative. Only slopes are compared,
-    never values. A log-likelihood summed over many rows stops changing in floating point while rare
-    parameters are still off in the sixth digit, which is where MLlib's optimizers have to stop.
+    No parameter moves by more than 1 at a time, which keeps the curvature close to that assumed.
     """
-    point = np.zeros(len(curvature))
-    slope = gradient(point)
-    history: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=50)
-    for _ in range(max_steps):
-        direction = _quasi_newton_step(slope, curvature, history)
-        if np.abs(direction).max(initial=0.0) < tolerance:
-            break
-        move, new_slope = _line_search(gradient, point, slope, direction)
-        if move is None:
+    point, longest = np.zeros(size), np.inf
+    for _ in range(_MAX_STEPS):
+        step = _newton_step(terrain_at(point))
+        longest, previous = np.abs(step).max(initial=0.0), longest
+        point = point + step / max(1.0, longest)
+        if longest < _TOLERANCE or previous <= longest < _NEAR_PEAK:
+            return point
+    raise ArithmeticError(f"the fit did not settle in {_MAX_STEPS} steps")
+
+
+def _newton_step(terrain: Terrain) -> np.ndarray:
+    """Solve curvature x step = slope by conjugate gradients, so the matrix is never formed."""
+    step, residual = np.zeros_like(terrain.slope), terrain.slope
+    direction = residual / terrain.curvature_diagonal
+    size = first_size = residual @ direction
+    for _ in range(10 * len(step)):
+        if size <= 1e-16 * first_size:
             break
-        history.append((move, slope - new_slope))
-        point, slope = point + move, new_slope
-    return point
-
-
-def _quasi_newton_step(slope: np.ndarray, curvature: np.ndarray, history: deque) -> np.ndarray:
-    step, shares = slope.copy(), []
-    for move, change in reversed(history):
-        shares.append(move @ step / (move @ change))
-        step -= shares[-1] * change
-    step /= curvature
-    for move, change in history:
-        step += (shares.pop() - change @ step / (move @ change)) * move
+        bent = terrain.curvature_times(direction)
+        length = size / (direction @ bent)
+        step, residual = step + length * direction, residual - length * bent
+        scaled = residual / terrain.curvature_diagonal
+        size, last_size = residual @ scaled, size
+        direction = scaled + size / last_size * direction
     return step
-
-
-def _line_search(gradient: Gradient, point: np.ndarray, slope: np.ndarray, direction: np.ndarray):
-    """A move after which the climb has flattened, or None if rounding leaves no such move."""
-    climb, short, long, length = slope @ direction, 0.0, np.inf, 1.0
-    for _ in range(60):
-        new_slope = gradient(point + length * direction)
-        if new_slope @ direction > 0.9 * climb:
-            short = length
-        elif new_slope @ direction < -0.1 * climb:
-            long = length
-        else:
-            return length * direction, new_slope
-        length = min(2 * length, (short + long) / 2)
-    return None, slope

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import predicates as P
 from wreckoner.functions.fields import harm_level
-from wreckoner.models.fitting import Gradient, logistic, maximize
+from wreckoner.models.fitting import Terrain, logistic, maximize
 from wreckoner.operators.frames import small_frame, stack
 from wreckoner.operators.matching import groups_of_two
 from wreckoner.schema import UNIT_KEY
@@ -56,46 +58,70 @@ def strengths(wins: DataFrame, max_pairs_in_memory: int = MAX_PAIRS_IN_MEMORY) -
     makes = [make for make, *_ in records]
 
     n_pairs = sum(opponents for *_, opponents in records) // 2
-    surplus = _surplus_in_memory if n_pairs <= max_pairs_in_memory else _surplus_on_spark
-    unexpected_wins = surplus(wins, makes)
-    won, lost = np.array([record[1:3] for record in records], dtype=float).reshape(-1, 2).T + 1
-    log_strengths = maximize(
-        lambda theta: unexpected_wins(theta) + 1 - 2 * logistic(theta),
-        curvature=won * lost / (won + lost),
-    )
+    contests_at = (_in_memory if n_pairs <= max_pairs_in_memory else _on_spark)(wins, makes)
+
+    def with_extra_contests(theta: np.ndarray) -> Terrain:
+        real, bend = contests_at(theta), 2 * logistic(theta) * logistic(-theta)
+        return Terrain(
+            real.slope - np.tanh(theta / 2),
+            real.curvature_diagonal + bend,
+            lambda vector: real.curvature_times(vector) + bend * vector,
+        )
+
+    log_strengths = maximize(with_extra_contests, len(makes))
     scaled = np.exp(log_strengths - log_strengths.sum() / max(len(makes), 1))
     rows = [(*record[:3], strength) for record, strength in zip(records, scaled)]
     schema = "make string, n_wins bigint, n_losses bigint, strength double"
     return small_frame(wins.sparkSession, rows, schema)
 
 
-def _surplus_in_memory(wins: DataFrame, makes: list[str]) -> Gradient:
-    """Each make's wins beyond those that given log-strengths predict."""
+def _in_memory(wins: DataFrame, makes: list[str]) -> Callable[[np.ndarray], Terrain]:
+    """The log-likelihood of the contests around given log-strengths."""
     index = {make: place for place, make in enumerate(makes)}
     pairs = sorted((index[row.winner], index[row.loser], row.n) for row in wins.collect())
     winner, loser, n = np.array(pairs, dtype=np.int64).reshape(-1, 3).T
 
-    def surplus(theta: np.ndarray) -> np.ndarray:
-        upsets = n * logistic(theta[loser] - theta[winner])
-        return np.bincount(winner, upsets, len(makes)) - np.bincount(loser, upsets, len(makes))
-
-    return surplus
-
-
-def _surplus_on_spark(wins: DataFrame, makes: list[str]) -> Gradient:
-    """The same as :func:`_surplus_in_memory`, with the win table left where it is."""
+    def per_make(amounts: np.ndarray, loser_sign: int) -> np.ndarray:
+        won, lost = (np.bincount(side, amounts, len(makes)) for side in (winner, loser))
+        return won + loser_sign * lost
+
+    def terrain_at(theta: np.ndarray) -> Terrain:
+        lead = theta[winner] - theta[loser]
+        surprise = n * logistic(-lead)
+        bend = surprise * logistic(lead)
+        return Terrain(
+            per_make(surprise, -1),
+            per_make(bend, 1),
+            lambda vector: per_make(bend * (vector[winner] - vector[loser]), -1),
+        )
 
-    def surplus(theta: np.ndarray) -> np.ndarray:
-        current = small_frame(wins.sparkSession, zip(makes, theta), "make string, theta double")
-        sums = (
-            wins.join(current.toDF("winner", "winner_theta"), "winner")
-            .join(current.toDF("loser", "loser_theta"), "loser")
-            .withColumn("upsets", F.expr("n / (1 + exp(winner_theta - loser_theta))"))
-            .selectExpr("stack(2, winner, upsets, loser, -upsets) AS (make, upsets)")
-            .groupBy("make")
-            .sum("upsets")
+    return terrain_at
+
+
+def _on_spark(wins: DataFrame, makes: list[str]) -> Callable[[np.ndarray], Terrain]:
+    """The same as :func:`_in_memory`, with the win table left where it is."""
+    surprise = "n / (1 + exp(winner_theta - loser_theta))"
+    bend = f"{surprise} / (1 + exp(loser_theta - winner_theta))"
+
+    def terrain_at(theta: np.ndarray) -> Terrain:
+        def per_make(amount: str, loser_sign: int, vector: np.ndarray = theta) -> np.ndarray:
+            schema = "make string, theta double, vector double"
+            current = small_frame(wins.sparkSession, zip(makes, theta, vector), schema)
+            sums = dict(
+                wins.join(current.toDF("winner", "winner_theta", "winner_vector"), "winner")
+                .join(current.toDF("loser", "loser_theta", "loser_vector"), "loser")
+                .withColumn("amount", F.expr(amount))
+                .selectExpr(f"stack(2, winner, amount, loser, {loser_sign} * amount) AS (make, x)")
+                .groupBy("make")
+                .sum("x")
+                .collect()
+            )
+            return np.array([sums[make] for make in makes])
+
+        return Terrain(
+            per_make(surprise, -1),
+            per_make(bend, 1),
+            lambda vector: per_make(f"{bend} * (winner_vector - loser_vector)", -1, vector),
         )
-        by_make = dict(sums.collect())
-        return np.array([by_make[make] for make in makes])
 
-    return surplus
+    return terrain_at

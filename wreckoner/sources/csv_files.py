@@ -90,7 +90,8 @@ def read_csv_by_name(spark: SparkSession, path: str, form: CsvFormat = CsvFormat
 
     def read_layout(names: tuple[str, ...]) -> DataFrame:
         schema = StructType([StructField(name, StringType()) for name in names])
-        return reader().csv(path if len(layouts) == 1 else layouts[names], schema)
+        own = path if len(layouts) == 1 else [files.literally(file) for file in layouts[names]]
+        return reader().csv(own, schema)
 
     return stack(read_layout(names) for names in layouts)
 

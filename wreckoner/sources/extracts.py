@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import csv_fields
 from wreckoner.functions.sql import text_array
+from wreckoner.operators.frames import empty_frame
 from wreckoner.operators.skew import HotKeys, salted_join
 from wreckoner.schema import TABLES, Table
 from wreckoner.sources import files
@@ -232,7 +233,10 @@ class ExtractStore:
 
     def _read(self, name: str, columns: str) -> DataFrame:
         schema = f"file_id {self._file_id_type}, feed string, batch int, {columns}"
-        return self.spark.read.schema(schema).parquet(files.join(self.path, name))
+        folder = files.join(self.path, name)
+        if not files.exists(self.spark, folder):
+            return empty_frame(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def _lines(self, columns: str) -> DataFrame:
         return self._read("lines", f"verdict string, line_no bigint, {columns}")

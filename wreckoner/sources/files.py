@@ -5,6 +5,7 @@ These handle names, markers and header lines. Table data always moves through Sp
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
@@ -18,6 +19,11 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literally(path: str) -> str:
+    """A pattern that matches only ``path``. Spark takes every input path for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -103,7 +103,7 @@ class AlcoholZipRanking(StreamJob):
 
     def _writer(self) -> DataStreamWriter:
         if not self._cars.versions():
-            raise RuntimeError("give the vehicle table to use_vehicles before the first start")
+            raise ValueError(f"{self.name} needs its vehicle table before the first start")
         positives = self._select("positives", Catalog(self._stream))
         return positives.writeStream.foreachBatch(self._take_in)
 

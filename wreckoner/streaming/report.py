@@ -41,6 +41,11 @@ class LiveReport(StreamJob):
     def _arriving(self) -> DataFrame:
         return stack(self._facts.of(table) for table in self._facts.tables)
 
+    def _tallies(self, analysis: Analysis) -> VersionedTable:
+        # A group can exist with a count of 0, so ``support`` keeps the number of rows behind it.
+        labels = "".join(f"{name} string, " for name in analysis.label_columns)
+        return self._table(f"tallies/{analysis.name}", f"{labels} n bigint, support bigint")
+
     def _answers(self, analysis: Analysis) -> VersionedTable:
         schema = "analysis string, label string, sublabel string, n bigint"
         return self._table(f"answers/{analysis.name}", schema)
@@ -52,6 +57,8 @@ class LiveReport(StreamJob):
         """The answers as of the last batch that all ten have finished."""
         answers = [self._answers(analysis) for analysis in STANDARD_ANALYSES]
         unfinished = min(table.next_version() for table in answers)
+        if unfinished == 0:
+            return stack(a.report_rows(self._tallies(a).read(before=0)) for a in STANDARD_ANALYSES)
         return stack(table.read(before=unfinished) for table in answers)
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
@@ -85,10 +92,7 @@ class LiveReport(StreamJob):
         return stack([_signed(before, -1), _signed(after, 1)])
 
     def _update_answer(self, analysis: Analysis, selected: Selected, batch_id: int) -> None:
-        # A group can exist with a count of 0, so ``support`` keeps the number of rows behind it.
-        labels = analysis.label_columns
-        schema = ", ".join([*(f"{name} string" for name in labels), "n bigint, support bigint"])
-        tallies = self._table(f"tallies/{analysis.name}", schema)
+        labels, tallies = analysis.label_columns, self._tallies(analysis)
         changes = analysis.combine([*_SIGN, "crash_id"], **selected).selectExpr(
             *labels, f"sign * {analysis.score}", "sign * n"
         )
