@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.messy_tables import messy_lines
 from tests.support import EXTRACT_LINES_DDL, assert_rows, frame, plan_of, rows_of
 from wreckoner.functions.csv_fields import BYTE_ORDER_MARK, split_record
+from wreckoner.operators import skew
 from wreckoner.schema import CHARGES, UNITS
 from wreckoner.session import session_settings
 from wreckoner.sources import extracts
@@ -133,7 +134,7 @@ def test_too_many_headers_to_broadcast(spark, as_on_a_cluster, monkeypatch):
         return judged.select("file_id", "line_no", "reason")
 
     broadcast = verdicts()
-    monkeypatch.setattr(extracts, "MAX_BROADCAST_BYTES", 100)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 100)
     shuffled = verdicts()
     assert "Broadcast" in plan_of(broadcast) and "Broadcast" not in plan_of(shuffled)
     assert_rows(shuffled, rows_of(broadcast))

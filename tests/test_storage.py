@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import assert_rows, failing, frame, rows_of
 from wreckoner.sources import files, versioned
-from wreckoner.sources.scratch import materialize, scratch_path, temporary_folder
+from wreckoner.sources.scratch import materialize, scratch_path, scratch_scope, temporary_folder
 from wreckoner.sources.versioned import VersionedTable
 
 SCHEMA = "k int, v string"
@@ -49,14 +49,22 @@ def test_a_repeated_version_counts_once(spark, tmp_path):
     assert_rows(log.read(), [(0, "a"), (1, "a")])
 
 
-def test_long_runs_of_upserts_are_written_out_whole(spark, table, monkeypatch):
-    monkeypatch.setattr(versioned, "MAX_PENDING_UPSERTS", 2)
-    for n in range(5):
-        table.upsert(frame(spark, SCHEMA, [(n, "new"), (n - 1, "old")]))
+def test_long_runs_of_upserts_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 2)
+    for n in (0, 1, 2, 3, 3, 4):
+        table.upsert(frame(spark, SCHEMA, [(n, "new"), (n - 1, "old")]), version=n)
 
     assert_rows(table.read(), [(n, "old") for n in range(-1, 4)] + [(4, "new")])
     assert [path[-1] for path in table.superseded()] == ["0", "1", "2"]
-    assert all("v00000003" in path or "v00000004" in path for path in table.read().inputFiles())
+    folders = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders == {"v00000002-compacted", "v00000003", "v00000004"}
+
+
+def test_working_tables_go_with_their_scope(spark):
+    with scratch_scope(spark):
+        stored = materialize(spark.range(3)).inputFiles()[0]
+        assert files.exists(spark, stored)
+    assert not files.exists(spark, stored)
 
 
 def test_a_temporary_folder_goes_with_its_block(spark):

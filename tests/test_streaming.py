@@ -13,6 +13,7 @@ from tests.messy_tables import messy_feeds, messy_lines
 from tests.support import assert_matches_sql, assert_rows, crash_frame, crash_rows, rows_of, run_sql
 from wreckoner.functions import predicates as P
 from wreckoner.schema import CHARGES, PERSON_KEY, PERSONS, UNITS, table_named
+from wreckoner.sources import versioned
 from wreckoner.statements import statement
 from wreckoner.streaming import counters
 from wreckoner.streaming.charges import DistinctCharges
@@ -25,7 +26,8 @@ FEEDS = messy_feeds(1)
 
 
 @pytest.fixture
-def new_job(spark, tmp_path):
+def new_job(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_PENDING_CHANGES", 1)
     return lambda kind: kind(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
 
 

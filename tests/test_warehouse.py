@@ -124,7 +124,7 @@ def test_a_sample_holds_whole_crashes_and_every_fatal_one(spark, tmp_path, eithe
 def test_a_sample_is_even_and_repeatable(spark, tmp_path):
     def draw(crash_ids) -> set[int]:
         tables = catalog_of(spark, {"damages": [{"crash_id": n} for n in crash_ids]})
-        return {row[0] for row in rows_of(write_sample(tables, str(tmp_path)))}
+        return {row[0] for row in rows_of(write_sample(tables, f"{tmp_path}/{len(crash_ids)}"))}
 
     crash_ids = list(range(0, 200_000, 10))
     kept = draw(crash_ids)

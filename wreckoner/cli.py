@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 from wreckoner.plans.config import ReportConfig
 from wreckoner.plans.report import report_from_extracts, run_report
@@ -14,20 +15,27 @@ from wreckoner.registry import STREAM_JOBS, all_queries
 from wreckoner.session import build_session
 from wreckoner.sources.csv_files import write_csv
 from wreckoner.sources.delivered_files import number_lines, read_text
-from wreckoner.sources.scratch import temporary_folder
+from wreckoner.sources.scratch import scratch_scope
 from wreckoner.streaming.counters import AlcoholZipRanking
 
 
-def _report(args: argparse.Namespace) -> DataFrame:
+@contextmanager
+def _session() -> Iterator[SparkSession]:
+    spark = build_session()
+    with scratch_scope(spark):
+        yield spark
+
+
+def _report(args: argparse.Namespace) -> None:
     config = ReportConfig.from_file(args.config)
-    return run_report(build_session(), config, args.resume)
+    with _session() as spark:
+        run_report(spark, config, args.resume).show(args.show, truncate=False)
 
 
-def _extracts(args: argparse.Namespace) -> DataFrame:
-    spark = build_session()
-    with temporary_folder(spark, "delivered-lines") as folder:
-        lines = number_lines(read_text(spark.read, args.landing), folder)
-        return report_from_extracts(lines, args.output)
+def _extracts(args: argparse.Namespace) -> None:
+    with _session() as spark:
+        lines = number_lines(read_text(spark.read, args.landing))
+        report_from_extracts(lines, args.output).show(args.show, truncate=False)
 
 
 def _list(args: argparse.Namespace) -> None:
@@ -35,29 +43,30 @@ def _list(args: argparse.Namespace) -> None:
         print(f"{name:36}{inspect.getdoc(query).splitlines()[0]}")
 
 
-def _query(args: argparse.Namespace) -> DataFrame | None:
+def _query(args: argparse.Namespace) -> None:
     query = all_queries().get(args.name)
     if query is None:
         raise ValueError(f"unknown query {args.name!r}; the list command shows them all")
     if args.store and "store" not in inspect.signature(query).parameters:
         raise ValueError(f"{args.name} keeps nothing, so it takes no --store")
-    result = query(build_session(), args.data, **({"store": args.store} if args.store else {}))
-    if not args.output:
-        return result
-    write_csv(result, args.output)
-    return None
+    with _session() as spark:
+        result = query(spark, args.data, **({"store": args.store} if args.store else {}))
+        if args.output:
+            write_csv(result, args.output)
+        else:
+            result.show(args.show, truncate=False)
 
 
-def _stream(args: argparse.Namespace) -> DataFrame:
+def _stream(args: argparse.Namespace) -> None:
     kind = STREAM_JOBS[args.name]
     if args.vehicles and kind is not AlcoholZipRanking:
         raise ValueError(f"only {AlcoholZipRanking.name} takes --vehicles")
-    spark = build_session()
-    job = kind(spark, args.landing, args.folder, args.max_files)
-    if args.vehicles:
-        job.use_vehicles(spark.read.parquet(args.vehicles))
-    job.start(args.every).awaitTermination()
-    return job.result()
+    with _session() as spark:
+        job = kind(spark, args.landing, args.folder, args.max_files)
+        if args.vehicles:
+            job.use_vehicles(spark.read.parquet(args.vehicles))
+        job.start(args.every).awaitTermination()
+        job.result().show(args.show, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,11 +110,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
     try:
-        result = args.action(args)
+        args.action(args)
     except (ValueError, FileExistsError, FileNotFoundError) as error:
         parser.exit(2, f"{parser.prog}: {error}\n")
-    if result is not None:
-        result.show(args.show, truncate=False)
 
 
 if __name__ == "__main__":

@@ -5,30 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wreckoner.estimates.lanes import by_lane
 from wreckoner.functions.times import month_start, seconds_between
 from wreckoner.operators.frames import stack
 from wreckoner.schema import PERSONS, UNITS
 from wreckoner.sources.catalog import Catalog
 
+# The size of the KLL quantile sketches. Ranks are then off by less than 0.05% of a group's rows
+# in 99 cases out of 100.
+SKETCH_SIZE = 8192
 
-def reporting_delays(tables: Catalog, accuracy: int = 2000) -> DataFrame:
+
+def reporting_delays(tables: Catalog) -> DataFrame:
     """Median, 90th and 99th percentile of the seconds from crash to arrival, by table and month.
 
-    Each is a delay that occurs, off by at most one in ``accuracy`` of the group's rows in rank.
-    Miskeyed crash times give negative delays, which stay in.
+    Each is a delay that occurs. Miskeyed crash times give negative delays, which stay in.
     """
     delay = F.floor(seconds_between(F.col("crash_ts"), F.col("received_ts"))).cast("bigint")
     rows = stack(
         tables[table].selectExpr(f"'{table.name}' AS source", "crash_ts", "received_ts")
         for table in (PERSONS, UNITS)
-    )
+    ).where("crash_ts IS NOT NULL")
+    shares = "array(0.5D, 0.9D, 0.99D)"
     return (
-        rows.where("crash_ts IS NOT NULL")
-        .select("source", month_start("crash_ts").alias("crash_month"), delay.alias("delay"))
+        by_lane(rows, "source", month_start("crash_ts").alias("crash_month"))
+        .agg(F.count("*").alias("n_rows"), F.kll_sketch_agg_bigint(delay, SKETCH_SIZE).alias("kll"))
         .groupBy("source", "crash_month")
         .agg(
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"approx_percentile(delay, array(0.5, 0.9, 0.99), {accuracy}) AS q"),
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr(f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(kll), {shares}) AS q"),
         )
         .selectExpr("source", "crash_month", "n_rows", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )

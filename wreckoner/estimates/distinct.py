@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wreckoner.estimates.lanes import by_lane
 from wreckoner.functions.fields import has_valid_vin
 from wreckoner.functions.times import month_start
+from wreckoner.operators.frames import stack
 from wreckoner.sources.versioned import VersionedTable
 
 # 2^16 buckets: at most 64 KiB per sketch, for a standard error of 0.4%.
 SKETCH_BITS = 16
 
 
-def _sketch(values: Column | str) -> Column:
-    return F.hll_sketch_agg(values, SKETCH_BITS)
-
-
 def crashes_by_make(units: DataFrame) -> DataFrame:
     """Per make: its exact rows, and estimates of its distinct crashes and valid vehicle numbers."""
-    vins = F.when(has_valid_vin(), F.col("vin"))
-    return units.groupBy(F.col("veh_make_id").alias("make")).agg(
+    lanes = by_lane(units, F.col("veh_make_id").alias("make")).agg(
         F.count("*").alias("n_rows"),
-        F.hll_sketch_estimate(_sketch("crash_id")).alias("approx_crashes"),
-        F.hll_sketch_estimate(_sketch(vins)).alias("approx_vehicles"),
+        F.hll_sketch_agg("crash_id", SKETCH_BITS).alias("crashes"),
+        F.hll_sketch_agg(F.when(has_valid_vin(), F.col("vin")), SKETCH_BITS).alias("vins"),
+    )
+    return lanes.groupBy("make").agg(
+        F.expr("sum(n_rows) AS n_rows"),
+        F.expr("hll_sketch_estimate(hll_union_agg(crashes)) AS approx_crashes"),
+        F.expr("hll_sketch_estimate(hll_union_agg(vins)) AS approx_vehicles"),
     )
 
 
@@ -35,23 +37,24 @@ class MonthlyVehicleSketches:
 
     def rebuild(self, units: DataFrame) -> None:
         """Replace the sketches by those of ``units``."""
-        self._months.replace(self._sketch_months(units))
+        self._store(self._sketch(units))
 
     def add(self, units: DataFrame) -> None:
         """Merge further rows into their months, without going back to the earlier ones."""
-        months = self._months.read().unionByName(self._sketch_months(units)).groupBy("crash_month")
-        merged = months.agg(F.expr("sum(n_rows) AS n_rows"), F.expr("hll_union_agg(vins) AS vins"))
-        self._months.replace(merged)
+        self._store(stack([self._months.read(), self._sketch(units)]))
 
     @staticmethod
-    def _sketch_months(units: DataFrame) -> DataFrame:
-        return (
-            units.where(has_valid_vin())
-            .where("crash_ts IS NOT NULL")
-            .groupBy(month_start("crash_ts").alias("crash_month"))
-            .agg(F.count("*").alias("n_rows"), _sketch("vin").alias("vins"))
+    def _sketch(units: DataFrame) -> DataFrame:
+        rows = units.where(has_valid_vin()).where("crash_ts IS NOT NULL")
+        return by_lane(rows, month_start("crash_ts").alias("crash_month")).agg(
+            F.count("*").alias("n_rows"), F.hll_sketch_agg("vin", SKETCH_BITS).alias("vins")
         )
 
+    def _store(self, sketches: DataFrame) -> None:
+        months = sketches.groupBy("crash_month")
+        merged = months.agg(F.expr("sum(n_rows) AS n_rows"), F.expr("hll_union_agg(vins) AS vins"))
+        self._months.replace(merged)
+
     def rolling_counts(self) -> DataFrame:
         """Distinct vehicles of each stored month, and of it and the eleven months before it."""
         return (

@@ -7,8 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Task sketches are merged in this many lanes first, so that no one task merges them all.
-_MERGE_LANES = 256
+from wreckoner.estimates.lanes import by_lane
 
 
 def frequent_wordings(rows: DataFrame, column: str, share: float = 0.01) -> DataFrame:
@@ -20,9 +19,8 @@ def frequent_wordings(rows: DataFrame, column: str, share: float = 0.01) -> Data
     """
     tracked, listed = math.ceil(30 / share), math.ceil(2 / share)
     wordings = rows.select(F.upper(F.trim(column)).alias("wording")).where("wording <> ''")
-    lanes = wordings.selectExpr("wording", f"spark_partition_id() % {_MERGE_LANES} AS lane")
     return (
-        lanes.groupBy("lane")
+        by_lane(wordings)
         .agg(F.expr(f"approx_top_k_accumulate(wording, {tracked}) sketch"), F.expr("count(*) n"))
         # A constant key gives no row for no input. Spark cannot combine zero sketches.
         .groupBy(F.lit(True))

@@ -46,9 +46,9 @@ def split_record(line: Column) -> Column:
 
 
 def typed_sql(text: str, kind: str) -> str:
-    """SQL that reads the text expression as ``kind``, giving null where it is not one."""
+    """SQL that reads a text column as ``kind``, giving null where it is empty or does not fit."""
     if kind == "string":
-        return text
+        return f"if({text} = '', NULL, {text})"
     if kind in ("int", "bigint"):
         return f"CASE WHEN {text} RLIKE r'{WHOLE_NUMBER}' THEN try_cast({text} AS {kind}) END"
     return f"try_cast({text} AS {kind})"

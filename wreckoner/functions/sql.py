@@ -11,8 +11,9 @@ def quoted(name: str) -> str:
 
 
 def text_literal(text: str) -> str:
-    """A text value made safe for SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text value made safe for SQL, including against Spark's ``${...}`` substitution."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+    return f"'{escaped}'"
 
 
 def text_array(texts: Iterable[str]) -> str:

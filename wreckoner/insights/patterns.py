@@ -43,7 +43,8 @@ def circumstance_patterns(
     # candidates, however many labels there are, and so bounds the set of even the largest crash.
     mentions = evidence.selectExpr("crash_id", "fatal", "explode(items) AS item")
     common = mentions.groupBy("item").count().where(f"item IS NOT NULL AND count >= {min_support}")
-    names = text_array(sorted(row.item for row in common.collect()))
+    # Numbering the rarest first leaves the common items in the remainders, where they merge best.
+    names = text_array(item for _, item in sorted(common.select("count", "item").collect()))
 
     baskets = (
         mentions.withColumn("item", F.expr(f"int(array_position({names}, item))"))
@@ -52,7 +53,7 @@ def circumstance_patterns(
         .selectExpr("items", "1 AS n_crashes", "int(fatal IS TRUE) AS n_fatal")
     )
     return frequent_itemsets(baskets, ["n_crashes", "n_fatal"], min_support).selectExpr(
-        f"array_join(transform(itemset, item -> element_at({names}, item)), '|') AS pattern",
+        f"array_join(sort_array(transform(itemset, n -> element_at({names}, n))), '|') AS pattern",
         "size(itemset) AS n_items",
         "n_crashes",
         "n_fatal",

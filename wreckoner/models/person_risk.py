@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -83,7 +83,10 @@ class RiskTask:
             outputCol="features",
             numFeatures=_HASH_BUCKETS,
         )
-        return Pipeline(stages=[hasher, regression]).fit(stack([cells, prior]))
+        vectors = hasher.transform(stack([cells, prior])).drop(*self.features).persist()
+        fitted = regression.fit(vectors)
+        vectors.unpersist()
+        return PipelineModel([hasher, fitted])
 
 
 def _one_code_each(features: Mapping[str, Column]) -> list[Column]:

@@ -64,8 +64,6 @@ def outranking(
     """
     rank = _rank_struct(rows.columns, key, order)
     earlier = stored.selectExpr(*key, f"{rank} AS replaced")
-    # Narrowing the stored side first spares it the shuffle whenever ``rows`` can be broadcast.
-    earlier = earlier.join(rows, list(key), "left_semi")
     winners = rows.join(earlier, list(key), "left").where(f"replaced IS NULL OR {rank} > replaced")
     return winners.select(*rows.columns, "replaced")
 

@@ -6,6 +6,7 @@ row takes part in the result, whichever keys are taken for hot.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,8 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 # Any key beyond the largest thousand holds under a thousandth of the rows and needs no spreading.
 MAX_HOT_KEYS = 1000
 
+MAX_BROADCAST_BYTES = 64 * 2**20
+
 # How often a key that is just hot is expected to be seen while probing.
 _PROBES_PER_HOT_KEY = 100
 
@@ -75,6 +78,29 @@ def salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     return dealt.join(copied, [*hot.columns, "_salt"], how).drop("_salt")
 
 
+def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], row_bytes: str) -> DataFrame:
+    """Inner-join a stored ``lookup``: by broadcast if it is measured to be small, else salted.
+
+    ``row_bytes`` is SQL for the size of one lookup row in memory. Spark would go by sizes on disk,
+    and repetitive text compresses so well that it can take either side for small enough.
+    """
+    if lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), on)
+    return salted_join(rows.hint("merge"), lookup, HotKeys.find(rows, on))
+
+
+def aggregate_in_one_shuffle(
+    rows: DataFrame, hot: HotKeys, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a chain of groupings, each of which includes the columns of ``hot``.
+
+    Ordinary keys are shuffled once, and all the groupings then run in place. Hot keys take a
+    shuffle per grouping, where their rows fold first and spread by the finer keys.
+    """
+    ordinary = aggregate(rows.where(~hot.condition).repartition(*hot.columns))
+    return ordinary.unionByName(aggregate(rows.where(hot.condition))) if hot else ordinary
+
+
 def with_group_aggregates(rows: DataFrame, hot: HotKeys, **aggregates: Column) -> DataFrame:
     """Add aggregates over each row's group, as a window on the columns of ``hot`` would.
 

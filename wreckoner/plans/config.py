@@ -50,18 +50,22 @@ class ReportConfig:
         names = [analysis.name for analysis in self.analyses]
         if not names or len(set(names)) < len(names):
             raise ValueError("choose at least one analysis, and each only once")
-        needed = TABLES if self.analyses == STANDARD_ANALYSES else self.tables_read
-        absent = [table.name for table in needed if table not in self.tables_given]
+        absent = [table.name for table in self.tables if table.name not in self.paths]
         if absent:
             raise ValueError(f"no input is configured for {', '.join(absent)}")
 
     @property
-    def tables_given(self) -> list[Table]:
-        return [table_named(name) for name in self.inputs]
+    def tables(self) -> list[Table]:
+        """The tables that the report takes."""
+        if len(self.analyses) == len(STANDARD_ANALYSES):
+            return list(TABLES)
+        return [t for t in TABLES if any(t in analysis.reads for analysis in self.analyses)]
 
     @property
-    def tables_read(self) -> list[Table]:
-        return [t for t in TABLES if any(t in analysis.reads for analysis in self.analyses)]
+    def paths(self) -> dict[str, str]:
+        """The configured paths of those tables, by table name."""
+        given = {table_named(name): path for name, path in self.inputs.items()}
+        return {table.name: given[table] for table in self.tables if table in given}
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, object]) -> ReportConfig:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wreckoner.analyses.standard import TwoWheelerCount
 from wreckoner.operators.frames import spread
 from wreckoner.plans.config import ReportConfig
-from wreckoner.plans.report import report_from_extracts, run_report
+from wreckoner.plans.report import report_from_extracts, report_on_current_records, run_report
 from wreckoner.sources.catalog import folder_paths, open_folder
 from wreckoner.sources.csv_files import read_count, write_count
 from wreckoner.sources.extracts import read_extract_lines
@@ -36,6 +36,14 @@ def crash_report_from_extracts(
     return report_from_extracts(lines, store or scratch_path(spark, "report")).drop("run_no")
 
 
+def crash_report_on_current_records(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Run the ten analyses on only the latest row of each vehicle and person."""
+    tables = open_folder(spark, data_dir)
+    return report_on_current_records(tables, store or scratch_path(spark, "report")).drop("run_no")
+
+
 def stored_two_wheeler_count(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:

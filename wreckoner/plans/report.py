@@ -18,12 +18,13 @@ from wreckoner.sources import files
 from wreckoner.sources.catalog import Catalog, open_csv, open_parquet
 from wreckoner.sources.extracts import ExtractStore
 from wreckoner.sources.scratch import materialize, temporary_folder
+from wreckoner.warehouse.current import current_records
 
 
 def run_report(spark: SparkSession, config: ReportConfig, resume: bool = False) -> DataFrame:
     """Store the configured answers and return them as :meth:`AnswerFolder.read` does.
 
-    Every input is opened and checked for its required columns before anything is written.
+    Every input that it takes is opened and checked for its columns before anything is written.
 
     With ``resume``, answers that an earlier run completed from the same input files and with the
     same parameters stay as they are, and only the others are worked out.
@@ -41,7 +42,7 @@ def run_report(spark: SparkSession, config: ReportConfig, resume: bool = False)
     pending = [analysis for analysis in config.analyses if analysis not in kept]
     run_no = 1 + max((receipt.run_no for receipt in kept.values()), default=0)
 
-    with _selecting(spark, tables, pending, config.input_format) as select:
+    with _selecting(spark, tables, pending, in_place=config.input_format == "parquet") as select:
 
         def store(analysis: Analysis) -> None:
             folder.store(analysis, select(analysis), Receipt(run_no, basis(analysis)))
@@ -61,9 +62,28 @@ def report_from_extracts(
     spark = lines.sparkSession
     loaded = ExtractStore(spark, files.join(output, "extracts"), dict(lines.dtypes)["file_id"])
     loaded.replace(lines)
-    tables = loaded.catalog()
     folder = AnswerFolder(spark, files.join(output, "answers"))
-    run_concurrently(spark, lambda each: folder.store(each, each.select(tables)), analyses)
+    return _store_all(loaded.catalog(), analyses, folder, in_place=True)
+
+
+def report_on_current_records(
+    tables: Catalog, output: str, analyses: Sequence[Analysis] = STANDARD_ANALYSES
+) -> DataFrame:
+    """Run the report on the latest row of each vehicle and person.
+
+    The standard report counts repeats and superseded rows again. Set beside it, this one shows how
+    much of each answer is due to them.
+    """
+    current = Catalog(lambda t: current_records(tables[t], t) if t.key else tables[t])
+    folder = AnswerFolder(tables[analyses[0].reads[0]].sparkSession, output)
+    return _store_all(current, analyses, folder, in_place=False)
+
+
+def _store_all(
+    tables: Catalog, analyses: Sequence[Analysis], folder: AnswerFolder, in_place: bool
+) -> DataFrame:
+    with _selecting(folder.spark, tables, analyses, in_place) as select:
+        run_concurrently(folder.spark, lambda each: folder.store(each, select(each)), analyses)
     return folder.read(analyses)
 
 
@@ -72,27 +92,27 @@ def _open_inputs(spark: SparkSession, config: ReportConfig) -> Catalog:
         tables = open_csv(spark, config.inputs, config.csv, type_all=False)
     else:
         tables = open_parquet(spark, config.inputs)
-    return tables.load(spark, config.tables_given)
+    return tables.load(spark, config.tables)
 
 
 def _input_fingerprint(spark: SparkSession, config: ReportConfig) -> str:
     """A digest of the names, sizes and times of all input files. No file is opened for it."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    listing = reader.load(list(config.inputs.values()))
+    listing = reader.load(list(config.paths.values()))
     digest = listing.selectExpr("hex(bit_xor(xxhash64(path, length, modificationTime)))").first()
-    return f"{sorted(config.inputs.items())} {digest[0]}"
+    return f"{config.paths} {digest[0]}"
 
 
 @contextmanager
 def _selecting(
-    spark: SparkSession, tables: Catalog, analyses: Sequence[Analysis], input_format: str
+    spark: SparkSession, tables: Catalog, analyses: Sequence[Analysis], in_place: bool
 ) -> Iterator[Callable[[Analysis], Selected]]:
     """The way to get each analysis's rows for the length of the run.
 
-    Parquet is read in place. CSV is parsed once into stored facts, of which each analysis then
-    scans only its own few columns.
+    Parquet tables can be read ``in_place``. Tables that are costly to read, such as CSV, are read
+    once into stored facts, of which each analysis then scans only its own few columns.
     """
-    if input_format == "parquet":
+    if in_place:
         yield lambda analysis: analysis.select(tables)
         return
     facts = Facts(tables, analyses)

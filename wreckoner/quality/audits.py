@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,39 +12,44 @@ from wreckoner.functions.fields import MAX_AGE
 from wreckoner.functions.sql import quoted
 from wreckoner.functions.text import matches
 from wreckoner.operators.frames import stack
-from wreckoner.operators.skew import HotKeys, with_group_aggregates
+from wreckoner.operators.skew import HotKeys, aggregate_in_one_shuffle, with_group_aggregates
 from wreckoner.schema import DAMAGES, PERSON_KEY, TABLES, UNIT_KEY, UNITS, Table
+from wreckoner.session import run_concurrently
 from wreckoner.sources.catalog import Catalog
 
 
-def repeated_rows(tables: Catalog, which: Iterable[Table] = TABLES) -> DataFrame:
+def repeated_rows(tables: Catalog, which: Sequence[Table] = TABLES) -> DataFrame:
     """Per table: rows, distinct rows, distinct contents, keys and keys with several contents.
 
     A row's content is everything but its time of arrival. Tables without a key get null for the
     last two counts, and keys that hold a null are not counted.
     """
+    spark = tables[which[0]].sparkSession
+    return stack(run_concurrently(spark, lambda table: _repeats(table, tables[table]), which))
 
-    def audit(table: Table) -> DataFrame:
-        rows = tables[table]
-        content = [quoted(name) for name in rows.columns if name.lower() != "received_ts"]
-        groups = rows.groupBy(*content).agg(
+
+def _repeats(table: Table, rows: DataFrame) -> DataFrame:
+    # As one struct the content is copied and hashed as a block instead of column by column.
+    content = F.struct(*(quoted(name) for name in rows.columns if name.lower() != "received_ts"))
+    key = list(table.key) or ["crash_id"]
+    counts = ["n_rows", "n_distinct_rows", "n_distinct_contents"]
+
+    def count_per_key(part: DataFrame) -> DataFrame:
+        contents = part.groupBy(*key, content).agg(
             F.expr("count(*) AS n_rows"),
-            F.expr("count(DISTINCT struct(received_ts)) AS n_distinct_rows"),
-            F.expr("1L AS n_distinct_contents"),
+            F.expr("count(DISTINCT received_ts) AS n_distinct_rows"),
+            F.expr("1 AS n_distinct_contents"),
         )
-        counts = ["n_rows", "n_distinct_rows", "n_distinct_contents"]
-        key_counts = ["bigint(NULL) AS n_keys", "bigint(NULL) AS n_conflicting_keys"]
-        if table.key:
-            groups = groups.groupBy(*table.key).agg(*(F.expr(f"sum({n}) AS {n}") for n in counts))
-            whole_key = " AND ".join(f"{name} IS NOT NULL" for name in table.key)
-            key_counts = [
-                f"count_if({whole_key}) AS n_keys",
-                f"count_if({whole_key} AND n_distinct_contents > 1) AS n_conflicting_keys",
-            ]
-        totals = (f"coalesce(sum({name}), 0) AS {name}" for name in counts)
-        return groups.selectExpr(f"'{table.name}' AS source", *totals, *key_counts)
-
-    return stack(audit(table) for table in which)
+        return contents.groupBy(*key).agg(*(F.expr(f"sum({name}) AS {name}") for name in counts))
+
+    whole_key = " AND ".join(f"{name} IS NOT NULL" for name in key)
+    keyed = bool(table.key)
+    return aggregate_in_one_shuffle(rows, HotKeys.find(rows, key), count_per_key).selectExpr(
+        f"'{table.name}' AS source",
+        *(f"coalesce(sum({name}), 0) AS {name}" for name in counts),
+        f"if({keyed}, count_if({whole_key}), NULL) AS n_keys",
+        f"if({keyed}, count_if({whole_key} AND n_distinct_contents > 1), NULL) n_conflicting_keys",
+    )
 
 
 def orphan_rows(tables: Catalog) -> DataFrame:

@@ -111,16 +111,10 @@ def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
 
     A path that holds anything else is refused, so a mistyped setting cannot wipe other data.
     """
-    _require_export_folder(rows.sparkSession, path)
+    files.require_earlier_output(rows.sparkSession, path, r"part-.*\.csv.*")
     rows.write.options(**_WRITE_OPTIONS, header=header).csv(path, mode="overwrite")
 
 
-def _require_export_folder(spark: SparkSession, path: str) -> None:
-    for name in files.names_in(spark, path):
-        if not name.startswith(("part-", ".part-", "_", "._", ".spark-staging")):
-            raise FileExistsError(f"{path} holds {name}, which is no part of an earlier export")
-
-
 def read_export(
     spark: SparkSession, path: str, schema: StructType | str, keep_empty_text: bool = False
 ) -> DataFrame:

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wreckoner.functions.csv_fields import BYTE_ORDER_MARK
+from wreckoner.operators.frames import spread
+from wreckoner.operators.skew import lookup_join
 from wreckoner.sources.scratch import materialize
 
+_BLOCK_KEY = ["file_id", "block"]
+
 
 def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The raw lines under ``folder``, given ``spark.read`` or ``spark.readStream``.
@@ -35,7 +39,7 @@ def number_lines(text: DataFrame, within: str | None = None) -> DataFrame:
     copy that pins those serial numbers.
     """
     rows = materialize(text.withColumn("serial", F.monotonically_increasing_id()), within)
-    blocks = rows.groupBy("file_id", "file_size", "block").agg(
+    blocks = rows.groupBy(*_BLOCK_KEY, "file_size").agg(
         F.expr("max(serial) AS last_serial"),
         F.expr("count(*) AS n_lines"),
         F.expr("sum(octet_length(value) + 1) AS n_bytes"),
@@ -47,14 +51,15 @@ def number_lines(text: DataFrame, within: str | None = None) -> DataFrame:
     # The reader drops a byte-order mark, which shows as bytes that no line accounts for. It is
     # put back, because a line counts as a repeated header only if it equals the header exactly.
     blocks = blocks.selectExpr(
-        "file_id",
-        "block",
+        *_BLOCK_KEY,
         f"url_decode(replace({folder}, '+', '%2B')) AS feed",
         "sum(n_lines) OVER (PARTITION BY file_id ORDER BY block) - last_serial AS shift",
         "file_size - sum(n_bytes) OVER (PARTITION BY file_id) IN (2, 3) AS marked",
     )
     mark = f"if(marked AND serial + shift = 1, '{BYTE_ORDER_MARK}', '')"
-    return rows.join(blocks, ["file_id", "block"]).selectExpr(
+    block_bytes = "2 * octet_length(file_id) + 128"
+    placed = lookup_join(spread(rows), materialize(blocks, within), _BLOCK_KEY, block_bytes)
+    return placed.selectExpr(
         "file_id",
         "feed",
         "serial + shift AS line_no",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wreckoner.functions import csv_fields
 from wreckoner.functions.sql import text_array
 from wreckoner.operators.frames import empty_frame
-from wreckoner.operators.skew import HotKeys, salted_join
+from wreckoner.operators.skew import lookup_join
 from wreckoner.schema import TABLES, Table
 from wreckoner.sources import files
 from wreckoner.sources.catalog import Catalog
@@ -21,9 +21,6 @@ from wreckoner.sources.scratch import materialize
 
 FILE_KEY = ["file_id", "feed"]
 
-# Headers are broadcast up to this size, so that the lines need no shuffle.
-MAX_BROADCAST_BYTES = 64 * 2**20
-
 # The columns of all feeds. Extracts do not carry the time of their own arrival.
 _COLUMN_TYPES = {
     name: kind for table in TABLES for name, kind in table.types.items() if name != "received_ts"
@@ -81,23 +78,15 @@ def judge_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(F.col("fields").isNull(), "bad_quotes")
         .when(F.size("fields") != F.col("n_columns"), "field_count")
     )
+    header_bytes = "3 * octet_length(header) + 32 * n_columns + 512"
     return (
-        _with_headers(lines, headers)
+        lookup_join(lines, headers, FILE_KEY, header_bytes)
         .where("line_no > header_line_no")
         .withColumn("fields", csv_fields.split_record(text))
         .withColumn("reason", reason)
     )
 
 
-def _with_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    row_bytes = "3 * octet_length(header) + 32 * n_columns + 512"
-    size = headers.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    if size <= MAX_BROADCAST_BYTES:
-        return lines.join(F.broadcast(headers), FILE_KEY)
-    # Headers compress so well that Spark would take their stored size for small enough.
-    return salted_join(lines.hint("merge"), headers, HotKeys.find(lines, FILE_KEY))
-
-
 def raw_fields(lines: DataFrame, width: int = 6) -> DataFrame:
     """The first fields of every line that is not blank, by position and as text.
 
@@ -188,8 +177,10 @@ def _as_records(judged: DataFrame) -> DataFrame:
         *kept,
         "if(reason IS NULL, NULL, line_text) AS line_text",
         "NOT array_contains(fields, '') AS complete",
-        f"if(reason IS NULL, map_from_arrays(extra_names, {extras}), NULL) AS extra_fields",
-        *(f"nullif(get(fields, slots[{i}]), '') AS {name}" for i, name in enumerate(_COLUMN_TYPES)),
+        f"""if(
+            reason IS NULL AND size(extra_names) > 0, map_from_arrays(extra_names, {extras}), NULL
+        ) AS extra_fields""",
+        *(f"get(fields, get(slots, {i})) AS {name}" for i, name in enumerate(_COLUMN_TYPES)),
     )
     return texts.selectExpr(
         "if(reason IS NULL, 'accepted', 'quarantined') AS verdict",
@@ -213,6 +204,9 @@ class ExtractStore:
 
     def replace(self, lines: DataFrame) -> None:
         """Load ``lines`` in place of everything that was loaded before."""
+        for name in ("files", "lines"):
+            folder = files.join(self.path, name)
+            files.require_earlier_output(self.spark, folder, "batch=.*|verdict=.*")
         self._load(lines, 0, "static")
 
     def add(self, lines: DataFrame, batch: int) -> None:
@@ -227,9 +221,8 @@ class ExtractStore:
 
         headers = _with_slots(check_headers(lines))
         write(headers, "files")
-        stored = self._read("files", headers.drop(*FILE_KEY).schema.toDDL())
-        judged = judge_lines(lines, stored.where(f"batch = {batch}"))
-        write(_as_records(judged), "lines", "verdict", "feed")
+        stored = self._read(f"files/batch={batch}", headers.drop(*FILE_KEY).schema.toDDL())
+        write(_as_records(judge_lines(lines, stored)), "lines", "verdict", "feed")
 
     def _read(self, name: str, columns: str) -> DataFrame:
         schema = f"file_id {self._file_id_type}, feed string, batch int, {columns}"
@@ -256,7 +249,7 @@ class ExtractStore:
     def accepted(self, table: Table) -> DataFrame:
         """The good lines of one feed as typed rows.
 
-        Besides the table's columns, each has its ``file_id`` and ``line_no``, the ``extra_fields``
+        Besides the table's columns, each has its ``file_id`` and ``line_no``, any ``extra_fields``
         of its file, and ``complete``, which says that no field of the line was empty.
         """
         names = [name for name in table.types if name in _COLUMN_TYPES]

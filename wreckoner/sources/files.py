@@ -13,6 +13,7 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 _OPEN_FILES = 64
+_BOOKKEEPING = r"_SUCCESS|_RECEIPT|_temporary|\.spark-staging-.*|\..*\.crc"
 
 
 def join(folder: str, *names: str) -> str:
@@ -40,11 +41,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder, the name of a file, or nothing if ``path`` does not exist."""
+def require_earlier_output(spark: SparkSession, path: str, pattern: str) -> None:
+    """Refuse a path that holds anything but Spark's bookkeeping and names that match ``pattern``.
+
+    Writers that replace their earlier output call this first, so that a mistyped path cannot cost
+    anybody other data.
+    """
     system, location = resolve(spark, path)
     found = system.listStatus(location) if system.exists(location) else []
-    return [found[index].getPath().getName() for index in range(len(found))]
+    for index in range(len(found)):
+        name = found[index].getPath().getName()
+        if not re.fullmatch(rf"{pattern}|{_BOOKKEEPING}", name):
+            raise FileExistsError(f"{path} holds {name}, which is no part of an earlier output")
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

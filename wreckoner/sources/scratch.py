@@ -13,8 +13,11 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wreckoner.session import session_settings
 from wreckoner.sources import files
 
+_SCOPE_SETTING = "spark.wreckoner.scratchScope"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -30,7 +33,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in shared working storage that nothing has used yet."""
-    return files.join(_shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    folder = spark.conf.get(_SCOPE_SETTING, None) or _shared_folder(spark)
+    return files.join(folder, f"{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
@@ -45,6 +49,17 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Gather the working tables made inside the block in one temporary folder.
+
+    Results may read from those tables, so write or collect them before the block ends. Outside a
+    scope, working tables stay, in one folder per Spark application.
+    """
+    with temporary_folder(spark, "job") as path, session_settings(spark, {_SCOPE_SETTING: path}):
+        yield
+
+
 def materialize(
     rows: DataFrame, within: str | None = None, partition_by: Sequence[str] = ()
 ) -> DataFrame:

@@ -7,7 +7,7 @@ writes the same folder again. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +20,8 @@ from wreckoner.sources import files
 # The marker files of a version that holds the whole table, and of one that holds changed rows.
 _FULL, _CHANGES = "_FULL", "_CHANGES"
 
-# After this many upserts the next one writes the table out whole, which keeps reads short.
-MAX_PENDING_UPSERTS = 16
+# A table with more versions than this to read through is worth writing out whole.
+MAX_PENDING_CHANGES = 32
 
 
 class Version(NamedTuple):
@@ -48,7 +48,8 @@ class VersionedTable:
         found = []
         for marker in files.glob(self.spark, f"{self.path}/v[0-9]*/{{{_FULL},{_CHANGES}}}"):
             folder, _, kind = marker.rpartition("/")
-            found.append(Version(int(folder.rpartition("/v")[2]), kind, folder))
+            number = folder.rpartition("/v")[2].partition("-")[0]
+            found.append(Version(int(number), kind, folder))
         return sorted(version for version in found if before is None or version.number < before)
 
     def next_version(self) -> int:
@@ -82,16 +83,24 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which hold each key once. Other rows are not rewritten."""
-        if len(_live(self.versions(version))) > MAX_PENDING_UPSERTS:
-            rows = rows.persist()
-            self.replace(self._overlay(self.read(version), rows), version)
-            rows.unpersist()
-        else:
-            self._write(rows, _CHANGES, version)
-
-    def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
+        self.compact(before=version)
+        self._write(rows, _CHANGES, version)
+
+    def compact(
+        self, before: int | None = None, reduce: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Restate a long run of changes as one full version, so that reads stay short.
+
+        ``reduce`` may merge rows in a way that the table's readers do not notice.
+        """
+        live = _live(self.versions(before))
+        if len(live) > MAX_PENDING_CHANGES:
+            rows = self.read(before)
+            self._write(reduce(rows) if reduce else rows, _FULL, live[-1].number, "-compacted")
+
+    def _write(self, rows: DataFrame, kind: str, number: int | None, suffix: str = "") -> DataFrame:
         number = self.next_version() if number is None else number
-        version = Version(number, kind, files.join(self.path, f"v{number:08d}"))
+        version = Version(number, kind, files.join(self.path, f"v{number:08d}{suffix}"))
         rows.write.parquet(version.path, mode="overwrite")
         files.write_line(self.spark, files.join(version.path, kind), "")
         return self._scan(version)

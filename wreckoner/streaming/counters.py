@@ -143,10 +143,11 @@ class CurrentInjuryCounts(StreamJob):
     def _take_in(self, reports: DataFrame, batch_id: int) -> None:
         schema = f"{self._PERSON}, {self._REPORT}, replaced struct<{self._REPORT}>"
         moves = self._table("moves", schema)
-        latest = greatest_per_key(reports, PERSON_KEY, ["received_ts"])
-        known = moves.read(before=batch_id).drop("replaced").join(latest, PERSON_KEY, "left_semi")
-        current = greatest_per_key(known, PERSON_KEY, ["received_ts"])
-        moved = moves.append(outranking(latest, current, PERSON_KEY, ["received_ts"]), batch_id)
+        moves.compact(before=batch_id, reduce=_latest)
+        reported = reports.select(*PERSON_KEY).distinct()
+        known = moves.read(before=batch_id).drop("replaced").join(reported, PERSON_KEY, "left_semi")
+        newer = outranking(_latest(reports), _latest(known), PERSON_KEY, ["received_ts"])
+        moved = moves.append(newer, batch_id)
 
         joined = moved.selectExpr("state", "severity", "1 AS n")
         left = moved.where("replaced IS NOT NULL")
@@ -156,3 +157,7 @@ class CurrentInjuryCounts(StreamJob):
 
     def result(self) -> DataFrame:
         return self._counts.read().withColumnRenamed("n", "n_persons")
+
+
+def _latest(reports: DataFrame) -> DataFrame:
+    return greatest_per_key(reports, PERSON_KEY, ["received_ts"])

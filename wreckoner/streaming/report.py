@@ -63,6 +63,7 @@ class LiveReport(StreamJob):
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         filed = self._table("facts", batch.schema.toDDL())
+        filed.compact(before=batch_id, reduce=self._facts.fold)
         new = filed.append(self._facts.fold(batch), batch_id)
         old = filed.read(before=batch_id)
         fleet = self._update_fleet(new, batch_id)

@@ -109,6 +109,7 @@ class CrashTable:
         in between has therefore changed nothing, and the next one takes its place.
         """
         version = self._crashes.next_version()
+        self._blocks.compact(before=version)
         delivered = _blocks(delivery)
         seen = (
             self._blocks.read(before=version)

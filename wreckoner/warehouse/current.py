@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wreckoner.operators.matching import with_match
 from wreckoner.operators.ranking import greatest_per_key, outranking
 from wreckoner.schema import Table
 from wreckoner.sources import files
@@ -37,9 +38,11 @@ class CurrentTable:
 
         Neither the order of deliveries nor merging one twice changes the result.
         """
-        key = self._table.key
+        key = list(self._table.key)
         rows = rows.select(*self._table.types)
         keyless = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
         self.quarantine.add(rows.where(keyless), delivery)
-        newer = outranking(current_records(rows, self._table), self.read(), key, ["received_ts"])
+        # Narrowing the stored records first spares them the shuffle whenever a delivery is small.
+        stored = with_match(self.read(), key, rows)
+        newer = outranking(current_records(rows, self._table), stored, key, ["received_ts"])
         self._records.upsert(newer.drop("replaced"))

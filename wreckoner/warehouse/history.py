@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wreckoner.functions.times import month_start
 from wreckoner.operators.sequences import OrderedScan
 from wreckoner.operators.skew import HotKeys
 from wreckoner.schema import PERSON_KEY
@@ -30,3 +31,21 @@ def injury_history(persons: DataFrame) -> DataFrame:
     return number.over_groups(changes.drop("before"), people).selectExpr(
         *PERSON_KEY, "int(n) AS version_no", "severity", "valid_from", "valid_to"
     )
+
+
+def death_toll_by_month(history: DataFrame) -> DataFrame:
+    """The death toll as it stood at the end of each month in which reports changed it.
+
+    ``history`` is a result of :func:`injury_history`. A death is added in the month that it is
+    reported, and withdrawn in the month that a supplement says otherwise.
+    """
+    changes = history.where("severity = 'KILLED'").selectExpr(
+        "stack(2, valid_from, true, valid_to, false) AS (time, added)"
+    )
+    months = (
+        changes.where("time IS NOT NULL")
+        .groupBy(month_start("time").alias("report_month"))
+        .agg(F.expr("count_if(added) AS n_added"), F.expr("count_if(NOT added) AS n_withdrawn"))
+    )
+    # There is one row per calendar month, so the window needs no partitions.
+    return months.selectExpr("*", "sum(n_added - n_withdrawn) OVER (ORDER BY report_month) n_dead")

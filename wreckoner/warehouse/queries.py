@@ -16,7 +16,7 @@ from wreckoner.sources.catalog import open_folder
 from wreckoner.sources.scratch import scratch_path
 from wreckoner.warehouse.crashes import CrashTable
 from wreckoner.warehouse.current import CurrentTable
-from wreckoner.warehouse.history import injury_history
+from wreckoner.warehouse.history import death_toll_by_month, injury_history
 from wreckoner.warehouse.licenses import conditions_per_driver
 from wreckoner.warehouse.monthly import MonthlyTable
 from wreckoner.warehouse.sampling import write_sample
@@ -79,6 +79,11 @@ def person_injury_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return injury_history(open_folder(spark, data_dir).persons)
 
 
+def death_toll_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The death toll as it was known at the end of each month, with additions and withdrawals."""
+    return death_toll_by_month(injury_history(open_folder(spark, data_dir).persons))
+
+
 def driver_license_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driven unit with its licence restrictions and endorsements on one row."""
     return conditions_per_driver(open_folder(spark, data_dir))

@@ -15,7 +15,7 @@ from wreckoner.sources.scratch import materialize
 
 
 def write_sample(tables: Catalog, output: str, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Write every fatal crash and one in ``one_in`` of the others as a folder of six tables.
+    """Write every fatal crash and one in ``one_in`` of the others as a new folder of six tables.
 
     The draw is a hash of the crash id and the seed, so it does not depend on a crash's size, time
     or row order, and reruns agree. Returns each kept crash's ``weight`` (how many crashes it stands
@@ -31,7 +31,7 @@ def write_sample(tables: Catalog, output: str, one_in: int = 10, seed: int = 0)
         rows = tables[table].where("crash_id IS NOT NULL")
         marked = salted_join(rows, fatal.withColumn("_fatal", F.lit(True)), hot, "left")
         kept = marked.where(F.col("_fatal") | drawn).select(*rows.columns)
-        kept.write.parquet(paths[table.name], mode="overwrite")
+        kept.write.parquet(paths[table.name])
         stored = spark.read.schema(rows.schema).parquet(paths[table.name])
         killed = P.is_killed() if table is PERSONS else F.lit(False)
         return stored.select("crash_id", killed.alias("killed"))
