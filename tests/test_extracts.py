@@ -16,7 +16,7 @@ from wreckoner.schema import CHARGES, UNITS
 from wreckoner.session import session_settings
 from wreckoner.sources import extracts
 from wreckoner.sources.delivered_files import number_lines, read_text
-from wreckoner.sources.extracts import ExtractStore
+from wreckoner.sources.extract_store import ExtractStore
 
 
 def lines_of(spark, *files: tuple[str, list[str]]):

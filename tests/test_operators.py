@@ -104,7 +104,7 @@ def test_positions_and_shared_ranks(spark, either_route):
     in_order = sorted(data, key=lambda row: (-row[1], row[0] is None, row[0] or ""))
     assert_rows(with_position(counts, "label", "n"), [(*r, i + 1) for i, r in enumerate(in_order)])
     ranks = [(label, n, 1 + sum(other > n for _, other in data)) for label, n in data]
-    assert_rows(with_shared_rank(counts, "n", "rank"), ranks)
+    assert_rows(with_shared_rank(counts, "label", "n", "rank"), ranks)
 
 
 def test_components_of_chains_stars_and_tangles(spark, either_route):

@@ -155,7 +155,7 @@ def test_report_command(spark, config, tmp_path, expected, capsys):
     settings = {
         "inputs": {"units": config.inputs["units"]},
         "output": config.output,
-        "analyses": {TWO_WHEELERS.name: {}},
+        "analyses": [TWO_WHEELERS.name],
     }
     (tmp_path / "report.json").write_text(json.dumps(settings))
     main(["report", str(tmp_path / "report.json")])
@@ -183,3 +183,6 @@ def test_list_and_query_commands(spark, tmp_path, messy_dir, capsys):
     with pytest.raises(SystemExit):
         main(["query", "fastest_cars", messy_dir])
     assert "unknown query" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        main(["query", "extract_header_check", str(tmp_path / "nowhere")])
+    assert "Path does not exist" in capsys.readouterr().err

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -16,16 +17,16 @@ QUERIES = {name: query for name, query in all_queries().items() if name in state
 
 # Operators that do not survive large inputs.
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )")
 
 
 @pytest.fixture(scope="module", params=["sample", "messy", "messy-as-on-a-cluster", "empty"])
 def outcomes(request, spark, data_root, messy_dir, empty_dir, tmp_path_factory):
     """A data folder and each query's plan and rows over it. Queries run side by side for speed."""
-    settings = {}
-    data_dir = {"sample": str(data_root / "sf0.001"), "messy": messy_dir, "empty": empty_dir}.get(
-        request.param
-    )
-    if data_dir is None:
+    folders = {"sample": str(data_root / "sf0.001"), "messy": messy_dir, "empty": empty_dir}
+    if request.param in folders:
+        data_dir, settings = folders[request.param], {}
+    else:
         data_dir = write_folder(tmp_path_factory.mktemp("hot"), messy_feeds(2), messy_lines(2))
         settings = CLUSTER_ROUTES
 
@@ -42,4 +43,5 @@ def test_query_matches_its_statement(outcomes, name):
     data_dir, runs = outcomes
     plan, rows = runs[name].result()
     assert_matches_sql(rows, statement(name), data_dir)
+    assert not UNPARTITIONED_WINDOW.search(plan)
     assert not [operator for operator in UNSCALABLE if operator in plan]

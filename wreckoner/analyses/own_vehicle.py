@@ -64,7 +64,7 @@ def states_by_crashes_without(persons: DataFrame, gender: str = "FEMALE") -> Dat
         .agg(F.expr("count(*) AS n_crashes"), F.expr("count_if(NOT involved) AS n_without_females"))
         .withColumn("share", F.expr("n_without_females / n_crashes"))
     )
-    return with_shared_rank(materialize(states), "n_without_females", "state_rank")
+    return with_shared_rank(states, "state", "n_without_females", "state_rank")
 
 
 def makes_by_casualties(persons: DataFrame, units: DataFrame) -> DataFrame:

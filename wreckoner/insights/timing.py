@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wreckoner.functions import predicates as P
 from wreckoner.functions.times import month_start
 from wreckoner.operators.frames import stack
+from wreckoner.sources.scratch import materialize
 
 
 def monthly_trend(persons: DataFrame) -> DataFrame:
@@ -16,7 +17,7 @@ def monthly_trend(persons: DataFrame) -> DataFrame:
     A crash falls in the month of its earliest time. Months without crashes between the first and
     the last are listed with zeros.
     """
-    months = (
+    months = materialize(
         persons.where("crash_id IS NOT NULL")
         .groupBy("crash_id")
         .agg(F.min("crash_ts").alias("crash_ts"), F.bool_or(P.is_killed()).alias("fatal"))
@@ -24,22 +25,24 @@ def monthly_trend(persons: DataFrame) -> DataFrame:
         .groupBy(month_start("crash_ts").alias("month"))
         .agg(F.expr("count(*) AS n_crashes"), F.expr("count_if(fatal) AS n_fatal"))
     )
-    # From here on there is one row per calendar month, so the windows need no partitions.
-    calendar = (
-        months.selectExpr("*", "add_months(lead(month) OVER (ORDER BY month), -1) AS until")
-        .selectExpr("*", "sequence(month, coalesce(until, month), INTERVAL 1 MONTH) AS span")
-        .withColumn("crash_month", F.explode("span"))
-        .selectExpr(
-            "crash_month",
-            "if(crash_month = month, n_crashes, 0) AS n_crashes",
-            "if(crash_month = month, n_fatal, 0) AS n_fatal",
+    # Each month reports to itself and to the twelve months after it.
+    reach = (
+        months.selectExpr("*", "explode(sequence(0, 12)) AS age")
+        .groupBy(F.expr("add_months(month, age) AS crash_month"))
+        .agg(
+            F.expr("sum(n_crashes) FILTER (WHERE age = 0) AS n_crashes"),
+            F.expr("sum(n_fatal) FILTER (WHERE age = 0) AS n_fatal"),
+            F.expr("sum(n_fatal) FILTER (WHERE age < 12) AS n_fatal_12m"),
+            F.expr("sum(n_crashes) FILTER (WHERE age = 12) AS year_before"),
         )
     )
-    year_before = "lag(n_crashes, 12) OVER (ORDER BY crash_month)"
-    return calendar.selectExpr(
-        "*",
-        "sum(n_fatal) OVER (ORDER BY crash_month ROWS 11 PRECEDING) AS n_fatal_12m",
-        f"try_divide(n_crashes - {year_before}, {year_before}) AS yearly_change",
+    every_month = "explode(sequence(min(month), max(month), INTERVAL 1 MONTH)) AS crash_month"
+    return (
+        months.selectExpr(every_month)
+        .join(reach, "crash_month", "left")
+        .fillna(0)
+        .withColumn("yearly_change", F.expr("try_divide(n_crashes - year_before, year_before)"))
+        .drop("year_before")
     )
 
 

@@ -13,24 +13,30 @@ from wreckoner.functions.sql import quoted
 def top(
     counts: DataFrame, label: str, measure: str, last: int, first: int = 1, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The rows at places ``first`` to ``last`` by descending measure, with their ``position``.
+    """The labels at places ``first`` to ``last`` by descending count, with their ``position``.
 
     Each task passes on only its own best ``last`` rows (per ``by`` group), so nothing is sorted in
     full.
     """
     order = [F.desc(measure), F.asc_nulls_last(label)]
-    candidates = counts if by else counts.orderBy(*order).limit(last)
-    place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
-    ranked = candidates.withColumn("position", place)
     if by:
-        ranked = ranked.where(f"position <= {last}")
-    return ranked.where(f"position >= {first}") if first > 1 else ranked
+        place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+        ranked = counts.select(*by, label, measure, place.alias("position"))
+    else:
+        row = f"struct(-{measure}, {label} IS NULL, {label}, {measure})"
+        ranked = (
+            counts.orderBy(*order)
+            .limit(last)
+            .selectExpr(f"posexplode(sort_array(collect_list({row}))) AS (index, row)")
+            .selectExpr(f"row.{label}", f"row.{measure}", "index + 1 AS position")
+        )
+    return ranked.where(f"position >= {first} AND position <= {last}")
 
 
 def top_by_count(rows: DataFrame, label: str, measure: str, k: int) -> DataFrame:
     """The ``k`` commonest values of ``label``, with their row counts as ``measure``."""
     counts = rows.groupBy(label).agg(F.count("*").alias(measure))
-    return top(counts, label, measure, k).drop("position")
+    return counts.orderBy(F.desc(measure), F.asc_nulls_last(label)).limit(k)
 
 
 def among(rows: DataFrame, top_values: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -99,13 +99,12 @@ def with_position(counts: DataFrame, label: str, measure: str) -> DataFrame:
     return scan.over_all(keyed).selectExpr(*counts.columns, "int(_place) AS position")
 
 
-def with_shared_rank(counts: DataFrame, measure: str, rank: str) -> DataFrame:
-    """Add 1 plus the number of rows with a higher count, so that ties share a rank.
+def with_shared_rank(counts: DataFrame, label: str, measure: str, rank: str) -> DataFrame:
+    """Add 1 plus the number of rows with a higher measure, so that ties share a rank.
 
-    Only the distinct counts are ordered. Counts that add up to N take fewer than sqrt(2N) + 1
-    distinct values, however many labels there are, so they fit one task and a broadcast.
+    Each row is also listed a second time, just after all that tie with it, and only counts there.
     """
-    levels = counts.groupBy(measure).agg(F.count("*").alias("_tied"))
-    above = f"sum(_tied) OVER (ORDER BY {measure} DESC {_BEFORE})"
-    ranks = levels.selectExpr(measure, f"int(1 + coalesce({above}, 0)) AS {rank}")
-    return counts.join(F.broadcast(ranks), measure).select(*counts.columns, rank)
+    listed_twice = counts.selectExpr("*", f"-{measure} _shortfall", "explode(array(0, 1)) _counts")
+    scan = OrderedScan(["_shortfall", "_counts", label], totals={"_above": "_counts"})
+    ranked = scan.over_all(listed_twice).where("_counts = 0")
+    return ranked.selectExpr(*counts.columns, f"int(_above + 1) AS {rank}")

@@ -34,7 +34,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, rows: DataFrame, columns: list[str]) -> HotKeys:
-        """Probe ``rows`` in one scan of the key columns that shuffles next to nothing."""
+        """Probe ``rows`` in one scan of the key columns, counting only a thin draw of them."""
         setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
         hot_rows = int(setting or DEFAULT_HOT_KEY_ROWS)
         probes = min(hot_rows, _PROBES_PER_HOT_KEY)

@@ -69,14 +69,16 @@ class ReportConfig:
 
     @classmethod
     def from_mapping(cls, settings: Mapping[str, object]) -> ReportConfig:
-        """Read plain settings, in which ``analyses`` maps each chosen name to its parameters."""
+        """Read plain settings. ``analyses`` lists names, or maps each name to its parameters."""
         _refuse_unknown(settings, cls)
         _refuse_unknown(settings.get("csv", {}), CsvFormat)
         if "inputs" not in settings or "output" not in settings:
             raise ValueError("a report needs the settings inputs and output")
         if "analyses" in settings:
-            chosen = (analysis_named(*choice) for choice in settings["analyses"].items())
-            settings = {**settings, "analyses": tuple(chosen)}
+            names = settings["analyses"]
+            parameters = names if isinstance(names, Mapping) else {}
+            chosen = tuple(analysis_named(name, parameters.get(name)) for name in names)
+            settings = {**settings, "analyses": chosen}
         return cls(**{**settings, "csv": CsvFormat(**settings.get("csv", {}))})
 
     @classmethod

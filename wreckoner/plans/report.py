@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wreckoner.analyses.base import Analysis
+from wreckoner.analyses.base import Analysis, Selected
 from wreckoner.analyses.facts import Facts
 from wreckoner.analyses.standard import STANDARD_ANALYSES
 from wreckoner.plans.answers import AnswerFolder, Receipt
@@ -16,7 +16,7 @@ from wreckoner.plans.config import ReportConfig
 from wreckoner.session import run_concurrently
 from wreckoner.sources import files
 from wreckoner.sources.catalog import Catalog, open_csv, open_parquet
-from wreckoner.sources.extracts import ExtractStore
+from wreckoner.sources.extract_store import ExtractStore
 from wreckoner.sources.scratch import materialize, temporary_folder
 from wreckoner.warehouse.current import current_records
 
@@ -75,7 +75,7 @@ def report_on_current_records(
     much of each answer is due to them.
     """
     current = Catalog(lambda t: current_records(tables[t], t) if t.key else tables[t])
-    folder = AnswerFolder(tables[analyses[0].reads[0]].sparkSession, output)
+    folder = AnswerFolder(tables.units.sparkSession, output)
     return _store_all(current, analyses, folder, in_place=False)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wreckoner.operators.frames import spread
 from wreckoner.schema import CHARGES, PERSONS
 from wreckoner.sources import extracts
-from wreckoner.sources.extracts import FILE_KEY, ExtractStore, read_extract_lines
+from wreckoner.sources.extract_store import ExtractStore
+from wreckoner.sources.extracts import FILE_KEY, read_extract_lines
 from wreckoner.sources.scratch import scratch_path
 
 

@@ -111,6 +111,7 @@ class AlcoholZipRanking(StreamJob):
         return self.rule.selections(tables)[name].rows(tables)
 
     def _take_in(self, positives: DataFrame, batch_id: int) -> None:
+        # The cars are stored folded, so a small batch can be joined to them without a shuffle.
         cars = self._cars.read().withColumnRenamed("n", "n_cars")
         added = fold(positives).join(cars, "crash_id").selectExpr("label", "n * n_cars AS n")
         self._counts.replace(fold(self._counts.read(before=batch_id).union(added)), batch_id)

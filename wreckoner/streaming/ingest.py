@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wreckoner.sources import files
 from wreckoner.sources.delivered_files import number_lines, read_text
-from wreckoner.sources.extracts import ExtractStore
+from wreckoner.sources.extract_store import ExtractStore
 from wreckoner.sources.scratch import temporary_folder
 from wreckoner.streaming.job import StreamJob
 

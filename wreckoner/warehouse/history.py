@@ -47,5 +47,5 @@ def death_toll_by_month(history: DataFrame) -> DataFrame:
         .groupBy(month_start("time").alias("report_month"))
         .agg(F.expr("count_if(added) AS n_added"), F.expr("count_if(NOT added) AS n_withdrawn"))
     )
-    # There is one row per calendar month, so the window needs no partitions.
-    return months.selectExpr("*", "sum(n_added - n_withdrawn) OVER (ORDER BY report_month) n_dead")
+    toll = OrderedScan(["report_month"], totals={"n_dead": "n_added - n_withdrawn"})
+    return toll.over_all(months)
