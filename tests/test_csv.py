@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import random
 from datetime import datetime
 
 import pytest
 
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, plan_of, rows_of
 from wreckoner.schema import CHARGES, DAMAGES
+from wreckoner.session import session_settings
+from wreckoner.sources import csv_tables
 from wreckoner.sources.catalog import Catalog, describe, open_csv, open_parquet
-from wreckoner.sources.csv_files import (
-    CsvFormat,
-    InputError,
-    read_count,
-    read_csv_by_name,
-    read_export,
-    scan_csv,
-    write_count,
-    write_csv,
-)
+from wreckoner.sources.csv_files import read_count, read_export, scan_csv, write_count, write_csv
+from wreckoner.sources.csv_tables import CsvFormat, InputError, read_csv_by_name
 
 
 def awkward_texts(count: int) -> list[str]:
@@ -88,6 +83,35 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     assert rows_of(spark.sql("SELECT max(crash_id) FROM test_crash_charges")) == [(2,)]
 
 
+@pytest.fixture
+def every_file_is_outsize(spark, monkeypatch):
+    monkeypatch.setattr(csv_tables, "OUTSIZE_BYTES", (0, 0))
+    monkeypatch.setattr(csv_tables, "REJOIN_BYTES", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        yield
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("spanning_lines", [False, True])
+def test_outsize_files_are_split(spark, tmp_path, every_file_is_outsize, spanning_lines, line_end):
+    texts = [text for text in awkward_texts(3000) if spanning_lines or not set(text) & set("\r\n")]
+    rows = [(a, str(n), b) for n, (a, b) in enumerate(zip([None, *texts], [*texts, None]))]
+    for name, part in {"a.csv": rows[::2], "b.csv": rows[1::2]}.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=line_end).writerows([("A", "N", "B.C"), *part])
+
+    result = read_csv_by_name(spark, str(tmp_path))
+    assert result.columns == ["a", "n", "b.c"] and result.rdd.getNumPartitions() > 2
+    assert ("from_csv" in plan_of(result)) == spanning_lines
+    assert_rows(result, rows)
+
+
+@pytest.mark.parametrize("lines", [['12" PIPE', "x", '3" POST'], ["x", '12" PIPE']])
+def test_stray_quotes_are_not_taken_for_a_long_field(spark, tmp_path, every_file_is_outsize, lines):
+    (tmp_path / "a.csv").write_text("\n".join(["NOTE", *lines]))
+    assert_rows(read_csv_by_name(spark, str(tmp_path)), [(line,) for line in lines])
+
+
 def test_files_declared_alike_are_still_checked(spark, tmp_path):
     alike = CsvFormat(multiline=False, mixed_headers=False)
     (tmp_path / "a.csv").write_text("A,B\n1,2\n")

@@ -18,7 +18,7 @@ from wreckoner.plans.answers import RECEIPT_FILE, AnswerFolder
 from wreckoner.plans.config import ReportConfig
 from wreckoner.plans.report import run_report
 from wreckoner.schema import TABLES
-from wreckoner.sources.csv_files import InputError
+from wreckoner.sources.csv_tables import InputError
 from wreckoner.statements import statement
 
 # CSV cannot tell empty text from null.

@@ -10,7 +10,7 @@ from pathlib import Path
 from wreckoner.analyses.base import Analysis
 from wreckoner.analyses.standard import STANDARD_ANALYSES, analysis_named
 from wreckoner.schema import TABLES, Table, table_named
-from wreckoner.sources.csv_files import CsvFormat
+from wreckoner.sources.csv_tables import CsvFormat
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class ReportConfig:
     input_format
         ``csv`` or ``parquet``.
     csv
-        What to allow for in CSV inputs; see :class:`wreckoner.sources.csv_files.CsvFormat`.
+        What to allow for in CSV inputs; see :class:`wreckoner.sources.csv_tables.CsvFormat`.
     positions
         Whether listed answers also store each row's place.
     concurrency

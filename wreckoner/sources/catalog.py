@@ -25,7 +25,7 @@ from wreckoner.schema import (
 )
 from wreckoner.session import run_concurrently
 from wreckoner.sources import files
-from wreckoner.sources.csv_files import CsvFormat, InputError, read_csv_by_name
+from wreckoner.sources.csv_tables import CsvFormat, InputError, read_csv_by_name
 
 
 class Catalog:

@@ -6,22 +6,14 @@ field may span lines. An empty field is null; ``NA`` is text like any other.
 
 from __future__ import annotations
 
-import csv
-from collections import Counter, defaultdict
-from dataclasses import dataclass
-from urllib.parse import unquote
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
-
-from wreckoner.functions.csv_fields import BYTE_ORDER_MARK
-from wreckoner.operators.frames import stack
 from wreckoner.sources import files
 
-_QUOTING = {"quote": '"', "escape": '"'}
+QUOTING = {"quote": '"', "escape": '"'}
 _WRITE_OPTIONS = {
-    **_QUOTING,
+    **QUOTING,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
@@ -31,10 +23,6 @@ _WRITE_OPTIONS = {
 _NO_TEXT = chr(0xFFFF)
 
 
-class InputError(ValueError):
-    """An input is absent or does not have the shape that the job needs."""
-
-
 def scan_csv(
     spark: SparkSession, path: str, header: bool = True, infer_types: bool = True
 ) -> DataFrame:
@@ -43,69 +31,10 @@ def scan_csv(
     Without a header the columns are ``_c0``, ``_c1`` and so on. Inference takes an extra pass and
     turns ZIP codes into numbers, so jobs load known tables through the catalog instead.
     """
-    reader = spark.read.options(**_QUOTING, multiLine=True)
+    reader = spark.read.options(**QUOTING, multiLine=True)
     return reader.csv(path, header=header, inferSchema=infer_types)
 
 
-@dataclass(frozen=True)
-class CsvFormat:
-    """What to allow for in CSV inputs. The defaults read anything; turning one off is faster.
-
-    multiline
-        A quoted field may span lines. Spark then cannot split a file, so one task reads it.
-    mixed_headers
-        Files may order their columns differently, so each file's first line is fetched up front.
-        Turn it off for inputs of very many files: Spark then takes the header of one file, and
-        fails the read if another's differs.
-    """
-
-    multiline: bool = True
-    mixed_headers: bool = True
-
-
-def read_csv_by_name(spark: SparkSession, path: str, form: CsvFormat = CsvFormat()) -> DataFrame:
-    """Read a CSV file, folder or pattern as text columns named in lower case.
-
-    Spark binds all files of one read by position, so each distinct header gets its own read.
-    """
-
-    def reader() -> DataFrameReader:
-        return spark.read.options(**_QUOTING, header=True, multiLine=form.multiline)
-
-    try:
-        if not form.mixed_headers:
-            rows = reader().csv(path, enforceSchema=False)
-            return rows.toDF(*_column_names(rows.columns, path))
-        paths = sorted(unquote(uri) for uri in spark.read.text(path).inputFiles())
-    except AnalysisException as error:
-        raise InputError(f"cannot read {path}: {error.getCondition()}") from error
-
-    layouts = defaultdict(list)
-    for file, line in zip(paths, files.first_lines(spark, paths)):
-        if line is not None:
-            fields = csv.reader([line.removeprefix(BYTE_ORDER_MARK)], skipinitialspace=True)
-            layouts[_column_names(next(fields), file)].append(file)
-    if not layouts:
-        raise InputError(f"{path} holds no file with a header")
-
-    def read_layout(names: tuple[str, ...]) -> DataFrame:
-        schema = StructType([StructField(name, StringType()) for name in names])
-        own = path if len(layouts) == 1 else [files.literally(file) for file in layouts[names]]
-        return reader().csv(own, schema)
-
-    return stack(read_layout(names) for names in layouts)
-
-
-def _column_names(fields: list[str], file: str) -> tuple[str, ...]:
-    if not "".join(fields).strip():
-        raise InputError(f"{file} does not start with a header")
-    names = tuple(field.strip().lower() or f"_c{index}" for index, field in enumerate(fields))
-    repeated = [name for name, count in Counter(names).items() if count > 1]
-    if repeated:
-        raise InputError(f"{file} names the column {repeated[0]} more than once")
-    return names
-
-
 def write_csv(rows: DataFrame, path: str, header: bool = True) -> None:
     """Write ``rows`` as a CSV folder that takes the place of an earlier export.
 
@@ -119,7 +48,7 @@ def read_export(
     spark: SparkSession, path: str, schema: StructType | str, keep_empty_text: bool = False
 ) -> DataFrame:
     """Read back a folder made by :func:`write_csv`. Empty text becomes null unless it is kept."""
-    reader = spark.read.options(**_QUOTING, header=True, multiLine=True, enforceSchema=False)
+    reader = spark.read.options(**QUOTING, header=True, multiLine=True, enforceSchema=False)
     return reader.csv(path, schema, mode="FAILFAST", nullValue=_NO_TEXT if keep_empty_text else "")
 
 

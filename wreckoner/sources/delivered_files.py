@@ -18,12 +18,12 @@ from wreckoner.sources.scratch import materialize
 _BLOCK_KEY = ["file_id", "block"]
 
 
-def read_text(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """The raw lines under ``folder``, given ``spark.read`` or ``spark.readStream``.
+def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The raw lines under ``paths``, given ``spark.read`` or ``spark.readStream``.
 
     Spark cuts a large file into blocks and reads them in parallel.
     """
-    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "value",
         "_metadata.file_path AS file_id",
         "_metadata.file_size",
@@ -36,7 +36,7 @@ def number_lines(text: DataFrame, within: str | None = None) -> DataFrame:
 
     Rows of one block get consecutive serial numbers as they are read, so a line's number is its
     place in its block plus the lines of the file's earlier blocks. ``within`` is a folder for the
-    copy that pins those serial numbers.
+    copy that pins those serial numbers. ``raw_text`` is the line with any carriage return left on.
     """
     rows = materialize(text.withColumn("serial", F.monotonically_increasing_id()), within)
     blocks = rows.groupBy(*_BLOCK_KEY, "file_size").agg(
@@ -64,4 +64,5 @@ def number_lines(text: DataFrame, within: str | None = None) -> DataFrame:
         "feed",
         "serial + shift AS line_no",
         rf"concat({mark}, if(endswith(value, '\r'), left(value, len(value) - 1), value)) line_text",
+        "value AS raw_text",
     )
