@@ -148,6 +148,13 @@ def test_a_huge_group_and_an_ever_present_member_do_not_blow_up(spark):
     assert_rows(result, [(1, 2, 2, 0), (-1, 1, 2, 1)])
 
 
+def test_a_crowd_that_meets_again_and_again_is_paired_once_per_group(spark):
+    """Pairing it once per pair of groups would take over a hundred million rows."""
+    crowd = spark.range(300 * 60).selectExpr("id DIV 60 AS member", "id % 60 AS group")
+    found = repeated_pairs(crowd).groupBy("n_groups", "first_group").count()
+    assert rows_of(found) == [(60, 0, 300 * 299 // 2)]
+
+
 def test_frequent_itemsets(spark, either_route):
     chance = random.Random(3)
     baskets = [

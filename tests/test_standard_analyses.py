@@ -153,6 +153,12 @@ def test_scans_are_filtered_and_narrow(spark, messy_dir):
     assert "TakeOrderedAndProject" in plan and "Window" not in plan
 
 
+def test_states_and_colors_share_one_scan(spark, messy_dir):
+    answer = standard.TopSpeedingMakes().answer(open_folder(spark, messy_dir))
+    answer.collect()
+    assert "ReusedExchange" in plan_of(answer)
+
+
 @pytest.mark.parametrize(
     "name, parameters, complaint",
     [

@@ -13,6 +13,7 @@ from tests.messy_tables import messy_feeds, messy_lines
 from tests.support import assert_matches_sql, assert_rows, crash_frame, crash_rows, rows_of, run_sql
 from wreckoner.functions import predicates as P
 from wreckoner.schema import CHARGES, PERSON_KEY, PERSONS, UNITS, table_named
+from wreckoner.session import session_settings
 from wreckoner.sources import versioned
 from wreckoner.statements import statement
 from wreckoner.streaming import counters
@@ -31,12 +32,16 @@ def new_job(spark, tmp_path, monkeypatch):
     return lambda kind: kind(spark, str(tmp_path / "landing"), str(tmp_path / "job"))
 
 
-def deliver(job: StreamJob, **feeds: list[dict]) -> None:
+def land(job: StreamJob, **feeds: list[dict]) -> None:
     for feed, rows in feeds.items():
         folder = Path(job.landing, feed)
         folder.mkdir(parents=True, exist_ok=True)
         name = f"{len(list(folder.iterdir()))}.parquet"
         pq.write_table(crash_rows(table_named(feed), rows), folder / name)
+
+
+def deliver(job: StreamJob, **feeds: list[dict]) -> None:
+    land(job, **feeds)
     job.catch_up()
 
 
@@ -170,6 +175,32 @@ def test_hit_and_run_matches(new_job, either_route):
     assert_rows(job.result(), expected)
 
 
+def test_the_join_keeps_each_hot_row_once_and_forgets_old_ones(spark, new_job, as_on_a_cluster):
+    def rows_in_state(**feeds: list[dict]) -> int:
+        land(job, **feeds)
+        query = job.start()
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    def rows(crash_id: int, year: int) -> dict[str, list[dict]]:
+        row = {"crash_id": crash_id, "received_ts": datetime(year, 1, 1)}
+        licence = {"drvr_lic_type_id": "DRIVER LICENSE", "drvr_lic_cls_id": "CLASS C"}
+        return {
+            "units": [{**row, "veh_hnr_fl": "Y"}],
+            "persons": [{**row, **licence, "prsn_type_id": "DRIVER"}],
+        }
+
+    job, first = new_job(HitAndRunMatches), rows(1, 2021)
+    stayed = [{"crash_id": 1, "veh_hnr_fl": "N"}] * 500
+    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
+    with session_settings(spark, counting):
+        held = rows_in_state(units=first["units"] + stayed, persons=first["persons"] * 200)
+        assert held == 200 + job.lanes
+        rows_in_state(**rows(2, 2022))
+        assert rows_in_state(**rows(3, 2023)) == 4
+    assert job.result().count() == 202
+
+
 def test_alcohol_zip_ranking(spark, new_job, messy_dir):
     job = new_job(counters.AlcoholZipRanking)
     with pytest.raises(ValueError, match="vehicle table"):

@@ -263,13 +263,19 @@ class TopSpeedingMakes(TopK):
         return Selection(UNITS, P.is_car(), self.looks, n="crash_id IS NOT NULL")
 
     def common_states(self, fleet: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-        """The commonest plate states, as ``label`` and ``position``."""
-        states = fold(fleet.where("label IS NOT NULL").select(*by, "label", "n"))
+        """The commonest plate states, as ``label`` and ``position``. Null displaces no state.
+
+        Null is ranked last rather than filtered out, so that states and colours start from the
+        same aggregate and Spark scans the vehicles once for both.
+        """
+        looks = fold(fleet.drop("crash_id"))
+        states = fold(looks.selectExpr(*by, "label", "if(label IS NULL, -1, n) AS n"))
         return top(states, "label", "n", self.n_states, by=by)
 
     def common_colors(self, fleet: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """The commonest colours, as ``sublabel`` and ``position``. Null can take a place."""
-        return top(fold(fleet.select(*by, "sublabel", "n")), "sublabel", "n", self.n_colors, by=by)
+        colors = fold(fold(fleet.drop("crash_id")).drop("label"))
+        return top(colors, "sublabel", "n", self.n_colors, by=by)
 
     def selections(self, tables):
         return {

@@ -55,7 +55,7 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     ``memberships`` has the non-null columns ``member`` and ``group``. The result has ``member_a``
     before ``member_b``, ``n_groups`` and the least of those groups as ``first_group``.
 
-    The members of a group are never paired up to look for matches. Two members in two groups form
+    Only members that are known to have a partner are paired up. Two members in two groups form
     a four-cycle, and each cycle is found from its busiest corner by stepping only to less busy
     nodes (Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985). A huge group
     or an ever-present member therefore costs in proportion to its rows, not to their square.
@@ -74,7 +74,8 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     from_members = _paths(edges.where(~group_leads), edges, "member", hot_groups).selectExpr(
         "least(start, end) AS member_a", "greatest(start, end) AS member_b", "group"
     )
-    from_groups = _members_of_both(_paths(edges.where(group_leads), edges, "group", hot_members))
+    between_groups = _paths(edges.where(group_leads), edges, "group", hot_members)
+    from_groups = _pairs_within(_shared_members(between_groups, hot_groups))
 
     meetings = from_members.unionByName(from_groups).distinct()
     pairs = meetings.groupBy("member_a", "member_b").agg(
@@ -92,14 +93,27 @@ def _paths(first_steps: DataFrame, edges: DataFrame, side: str, middle: HotKeys)
     return downhill.select("start", "end", *middle.columns)
 
 
-def _members_of_both(paths: DataFrame) -> DataFrame:
-    """Members that join the same two groups meet in both, so each such pair is a result."""
+def _shared_members(paths: DataFrame, hot_groups: HotKeys) -> DataFrame:
+    """For each ``group`` and ``other`` group, their common members if there are several.
+
+    A group that shares much the same members with many others would pair them up once for each.
+    Its sets are merged into one, under its own name, wherever that makes for fewer pairs.
+    """
     paths = materialize(paths)
-    shared = salted_join(
-        paths.withColumnRenamed("member", "member_a"),
-        paths.withColumnRenamed("member", "member_b"),
-        HotKeys.find(paths, ["start", "end"]),
+    sized = with_group_aggregates(paths, HotKeys.find(paths, ["start", "end"]), size=F.count("*"))
+    sets = sized.where("size > 1").selectExpr(
+        "stack(2, start, end, end, start) AS (group, other)", "member", "size"
     )
-    return shared.where("member_a < member_b").selectExpr(
-        "member_a", "member_b", "explode(array(start, end)) AS group"
+    costs = sets.groupBy("group").agg(F.expr("sum(size) > pow(count(DISTINCT member), 2) AS merge"))
+    chosen = salted_join(sets, costs, hot_groups)
+    return chosen.selectExpr("group", "if(merge, group, other) AS other", "member").distinct()
+
+
+def _pairs_within(sets: DataFrame) -> DataFrame:
+    sets = materialize(sets)
+    pairs = salted_join(
+        sets.withColumnRenamed("member", "member_a").hint("merge"),
+        sets.withColumnRenamed("member", "member_b"),
+        HotKeys.find(sets, ["group", "other"], paired=True),
     )
+    return pairs.where("member_a < member_b").select("member_a", "member_b", "group")

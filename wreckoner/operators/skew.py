@@ -6,6 +6,7 @@ row takes part in the result, whichever keys are taken for hot.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -33,10 +34,13 @@ class HotKeys:
     hashes: tuple[int, ...] = ()
 
     @classmethod
-    def find(cls, rows: DataFrame, columns: list[str]) -> HotKeys:
-        """Probe ``rows`` in one scan of the key columns, counting only a thin draw of them."""
-        setting = rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, None)
-        hot_rows = int(setting or DEFAULT_HOT_KEY_ROWS)
+    def find(cls, rows: DataFrame, columns: list[str], paired: bool = False) -> HotKeys:
+        """Probe ``rows`` in one scan of the key columns, counting only a thin draw of them.
+
+        Where a key's rows are about to be ``paired`` with each other, far fewer make it hot.
+        """
+        hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        hot_rows = math.isqrt(hot_rows) if paired else hot_rows
         probes = min(hot_rows, _PROBES_PER_HOT_KEY)
         seen = rows.sample(probes / hot_rows, seed=0).selectExpr(f"{_hash(columns)} AS key")
         hot = seen.groupBy("key").count().where(f"count >= {probes}")

@@ -11,6 +11,7 @@ from wreckoner.functions.times import as_instant
 from wreckoner.operators.frames import small_frame
 from wreckoner.operators.skew import HotKeys
 from wreckoner.schema import PERSONS, UNITS, Table
+from wreckoner.sources.catalog import Catalog
 from wreckoner.sources.versioned import VersionedTable
 from wreckoner.streaming.job import StreamJob
 
@@ -19,6 +20,10 @@ _MATCH_SCHEMA = (
 )
 
 
+def _takes_part(table: Table) -> Column:
+    return P.is_hit_and_run() if table is UNITS else P.is_any_driver() & P.is_licensed()
+
+
 class HitAndRunMatches(StreamJob):
     """Hit-and-run vehicles paired with the licensed drivers reported for the same crash.
 
@@ -26,8 +31,9 @@ class HitAndRunMatches(StreamJob):
     to arrive in order of ``received_ts``, give or take ``disorder``. In return the join forgets a
     row once nothing can match it, so its state holds about a month of reports.
 
-    The rows of a hot crash are spread over several lanes of the join. Which crashes are hot is
-    decided at the first start and then kept, because stored state cannot change lanes.
+    A crash that is hot on one side has that side dealt out over several lanes of the join, and the
+    other side copied to each. Unless :meth:`learn_hot_crashes` is called first, they are taken from
+    what has landed at the first start.
     """
 
     name = "hit-and-run-matches"
@@ -39,60 +45,63 @@ class HitAndRunMatches(StreamJob):
     def _matches(self) -> VersionedTable:
         return self._table("matches", _MATCH_SCHEMA)
 
+    @property
+    def _pinned(self) -> VersionedTable:
+        return self._table("hot-crashes", "crash_hash bigint, feed string")
+
+    def learn_hot_crashes(self, tables: Catalog) -> None:
+        """Settle which crashes are hot, for instance from the tables of earlier years."""
+        if self._pinned.versions():
+            raise ValueError("the hot crashes are settled: stored state cannot change lanes")
+        feed_of = {}
+        for table in (PERSONS, UNITS):
+            hot = HotKeys.find(tables[table].where(_takes_part(table)), ["crash_id"])
+            feed_of.update(dict.fromkeys(hot.hashes, table.feed))
+        self._pinned.replace(small_frame(self.spark, feed_of.items(), self._pinned.schema))
+
     def _writer(self) -> DataStreamWriter:
-        many_units, many_persons = self._hot_crashes()
-        vehicles = self._timed(UNITS, P.is_hit_and_run(), "vehicle_time").select(
-            "crash_id", "unit_nbr", "vehicle_time", self._lane(many_units, many_persons, UNITS)
-        )
-        drivers = self._timed(PERSONS, P.is_any_driver() & P.is_licensed(), "driver_time").select(
-            F.col("crash_id").alias("driver_crash_id"),
-            F.col("unit_nbr").alias("driver_unit_nbr"),
-            F.col("prsn_nbr").alias("driver_prsn_nbr"),
-            "driver_time",
-            self._lane(many_persons, many_units, PERSONS),
-        )
+        hot = self._hot_crashes()
+        vehicles = self._side(UNITS, dealt=hot[UNITS], copied=hot[PERSONS]).alias("vehicle")
+        drivers = self._side(PERSONS, dealt=hot[PERSONS], copied=hot[UNITS]).alias("driver")
         reach = f"INTERVAL {self.within_hours} HOURS"
         match = f"""
-            crash_id = driver_crash_id AND units_lane = persons_lane
-            AND driver_time >= vehicle_time - {reach} AND driver_time <= vehicle_time + {reach}"""
+            vehicle.crash_id = driver.crash_id AND vehicle.lane = driver.lane
+            AND driver.time >= vehicle.time - {reach} AND driver.time <= vehicle.time + {reach}"""
         matches = vehicles.join(drivers, F.expr(match)).selectExpr(
-            "crash_id",
-            "unit_nbr",
-            "driver_unit_nbr",
-            "driver_prsn_nbr",
-            "(unit_nbr = driver_unit_nbr) IS TRUE AS own_driver",
+            "vehicle.crash_id",
+            "vehicle.unit_nbr",
+            "driver.unit_nbr AS driver_unit_nbr",
+            "driver.prsn_nbr AS driver_prsn_nbr",
+            "(vehicle.unit_nbr = driver.unit_nbr) IS TRUE AS own_driver",
         )
         return matches.writeStream.foreachBatch(self._matches.append)
 
     def result(self) -> DataFrame:
         return self._matches.read()
 
-    def _timed(self, table: Table, condition: Column, time: str) -> DataFrame:
-        rows = self._stream(table).where(condition).withColumn(time, as_instant("received_ts"))
-        return rows.withWatermark(time, self.disorder)
-
-    def _lane(self, dealt: HotKeys, copied: HotKeys, table: Table) -> Column:
-        """One lane for a crash that is hot on this side, all for one hot on the other, else 0."""
-        own = F.pmod(F.hash(*table.types), F.lit(self.lanes))
+    def _side(self, table: Table, dealt: HotKeys, copied: HotKeys) -> DataFrame:
+        """One input of the join, with its event ``time`` and its ``lane``, which is mostly 0."""
+        # Going by a row's place in its file parts identical rows too.
+        own_lane = f"pmod(hash(_metadata.file_path, _metadata.row_index), {self.lanes})"
         lanes = (
-            F.when(dealt.condition, F.array(own))
+            F.when(dealt.condition, F.expr(f"array({own_lane})"))
             .when(copied.condition, F.expr(f"sequence(0, {self.lanes - 1})"))
             .otherwise(F.expr("array(0)"))
         )
-        return F.explode(lanes).alias(f"{table.feed}_lane")
-
-    def _hot_crashes(self) -> tuple[HotKeys, HotKeys]:
-        """The crashes with very many vehicle rows, and the others with very many person rows."""
-        pinned = self._table("hot-crashes", "crash_hash bigint, feed string")
-        if not pinned.versions():
-            feed_of = {}
-            for table in (PERSONS, UNITS):
-                reader = self.spark.read.schema(table.ddl).option("recursiveFileLookup", True)
-                hot = HotKeys.find(reader.parquet(self._feed_folder(table)), ["crash_id"])
-                feed_of.update(dict.fromkeys(hot.hashes, table.feed))
-            pinned.replace(small_frame(self.spark, feed_of.items(), pinned.schema))
-        hot = pinned.read().collect()
-        return tuple(
-            HotKeys(["crash_id"], tuple(row.crash_hash for row in hot if row.feed == table.feed))
-            for table in (UNITS, PERSONS)
-        )
+        rows = self._stream(table).where(_takes_part(table))
+        time = as_instant("received_ts").alias("time")
+        timed = rows.select(*table.key, time, F.explode(lanes).alias("lane"))
+        return timed.withWatermark("time", self.disorder)
+
+    def _hot_crashes(self) -> dict[Table, HotKeys]:
+        if not self._pinned.versions():
+            self.learn_hot_crashes(Catalog(self._landed))
+        hot = self._pinned.read().collect()
+        return {
+            table: HotKeys(["crash_id"], tuple(crash for crash, feed in hot if feed == table.feed))
+            for table in (PERSONS, UNITS)
+        }
+
+    def _landed(self, table: Table) -> DataFrame:
+        reader = self.spark.read.schema(table.ddl)
+        return reader.parquet(self._feed_folder(table), recursiveFileLookup=True)
