@@ -46,6 +46,8 @@ def test_a_repeated_version_counts_once(spark, tmp_path):
     log = VersionedTable(spark, str(tmp_path), SCHEMA)
     for version in (0, 1, 1):
         log.append(frame(spark, SCHEMA, [(version, "a")]), version)
+    with pytest.raises(ValueError, match="is past version 0"):
+        log.append(frame(spark, SCHEMA, [(0, "from a stream that lost its checkpoint")]), 0)
     assert_rows(log.read(), [(0, "a"), (1, "a")])
 
 

@@ -37,7 +37,7 @@ class VersionedTable:
     like any other. Without one, changes only add rows.
 
     Writes take a version number so that a stream can pass its batch id: a repeated batch then
-    replaces its own earlier attempt instead of counting twice.
+    replaces its own earlier attempt instead of counting twice. Only the last can be repeated.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
@@ -96,10 +96,15 @@ class VersionedTable:
         live = _live(self.versions(before))
         if len(live) > MAX_PENDING_CHANGES:
             rows = self.read(before)
-            self._write(reduce(rows) if reduce else rows, _FULL, live[-1].number, "-compacted")
+            self._store(reduce(rows) if reduce else rows, _FULL, live[-1].number, "-compacted")
 
-    def _write(self, rows: DataFrame, kind: str, number: int | None, suffix: str = "") -> DataFrame:
-        number = self.next_version() if number is None else number
+    def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
+        following = self.next_version()
+        if number is not None and number < following - 1:
+            raise ValueError(f"{self.path} is past version {number}; was a checkpoint lost?")
+        return self._store(rows, kind, following if number is None else number)
+
+    def _store(self, rows: DataFrame, kind: str, number: int, suffix: str = "") -> DataFrame:
         version = Version(number, kind, files.join(self.path, f"v{number:08d}{suffix}"))
         rows.write.parquet(version.path, mode="overwrite")
         files.write_line(self.spark, files.join(version.path, kind), "")
