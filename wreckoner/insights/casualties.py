@@ -2,14 +2,24 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.analyses.own_vehicle import unit_labels
 from wreckoner.functions import predicates as P
-from wreckoner.functions.aggregates import total, wilson_limits
+from wreckoner.functions.aggregates import wilson_limits
+from wreckoner.operators.skew import HotKeys, with_group_aggregates
 from wreckoner.schema import UNIT_KEY
 
+_CUBE_LABELS = {
+    "person_type": "prsn_type_id",
+    "gender": "prsn_gndr_id",
+    "severity": "prsn_injry_sev_id",
+}
+_SMALL_CRASH_ROWS = 8
+
 
 def casualty_cube(persons: DataFrame) -> DataFrame:
     """Rows, deaths and distinct crashes by role, gender and severity, with every subtotal.
@@ -17,22 +27,38 @@ def casualty_cube(persons: DataFrame) -> DataFrame:
     ``grouping_level`` tells a subtotal from a null label. It adds 4 where the role is left out, 2
     where the gender is and 1 where the severity is.
     """
-    labels = {
-        "person_type": F.col("prsn_type_id"),
-        "gender": F.col("prsn_gndr_id"),
-        "severity": F.col("prsn_injry_sev_id"),
-    }
-    return (
-        persons.withColumns(labels)
-        .cube(*labels)
-        .agg(
-            F.grouping_id().cast("int").alias("grouping_level"),
-            F.count("*").alias("n_rows"),
-            total("death_cnt").alias("n_deaths"),
-            F.count_distinct("crash_id").alias("n_crashes"),
-        )
-        .select("grouping_level", *labels, "n_rows", "n_deaths", "n_crashes")
+    labels = list(_CUBE_LABELS)
+    named = ", ".join(f"{column} AS {label}" for label, column in _CUBE_LABELS.items())
+    rows = _one_crash_per_kind(persons.selectExpr("crash_id", f"struct({named}, death_cnt) person"))
+    subsets = [[*kept, "crash_id"] for size in range(4) for kept in combinations(labels, size)]
+    per_crash = rows.groupingSets(subsets, "crash_id", *labels).agg(
+        F.expr("int(grouping_id()) AS grouping_level"),
+        F.expr("sum(alike) AS n_rows"),
+        F.expr("sum(alike * nvl(death_cnt, 0)) AS n_deaths"),
+        F.expr("max(nvl2(crash_id, alike, 0)) AS n_crashes"),
+    )
+    sums = (F.expr(f"sum({name}) AS {name}") for name in ("n_rows", "n_deaths", "n_crashes"))
+    return per_crash.groupBy("grouping_level", *labels).agg(*sums)
+
+
+def _one_crash_per_kind(rows: DataFrame) -> DataFrame:
+    """The people of one crash for each make-up of people, with the number of crashes ``alike``.
+
+    Counting distinct crashes for every subtotal takes eight copies of each row through a shuffle.
+    Most crashes are small and look alike, so far fewer rows are left for that. A larger crash is
+    never gathered, and stands for itself.
+    """
+    sized = with_group_aggregates(rows, HotKeys.find(rows, ["crash_id"]), size=F.count("*"))
+    small = F.expr(f"size <= if(crash_id IS NULL, 0, {_SMALL_CRASH_ROWS})")
+    kinds = (
+        sized.where(small)
+        .groupBy("crash_id")
+        .agg(F.expr("sort_array(collect_list(person)) AS people"))
+        .groupBy("people")
+        .agg(F.expr("min(crash_id) AS crash_id"), F.expr("count(*) AS alike"))
     )
+    merged = kinds.selectExpr("crash_id", "alike", "inline(people)")
+    return merged.union(sized.where(~small).selectExpr("crash_id", "1", "person.*"))
 
 
 def driver_death_rates(persons: DataFrame, units: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """What the columns of the inputs hold.
 
-Both profiles turn each row into one cell per column and count equal cells, so a table is scanned
-and shuffled once however many columns it has.
+Both profiles turn each row into one cell per column and count equal cells. Each column is read
+once, and there is one shuffle per data type however many tables and columns there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,11 @@ from wreckoner.sources.catalog import Catalog
 
 CODED_TABLES = (PERSONS, UNITS, RESTRICTIONS, ENDORSEMENTS)
 
-Place = tuple[Table, str]
+
+class _Column(NamedTuple):
+    table: Table
+    name: str
+    kind: str
 
 
 def column_profile(tables: Catalog, which: Iterable[Table] = TABLES) -> DataFrame:
@@ -28,65 +33,57 @@ def column_profile(tables: Catalog, which: Iterable[Table] = TABLES) -> DataFram
 
     Null counts as one distinct value. The columns of an empty table are listed with zeros.
     """
-    places = [(table, name) for table in which for name in tables[table].columns]
-    counts = ["n_rows", "n_filled", "n_placeholders", "n_distinct"]
-    cells = _count_cells(tables, places)
-    filled = " OR ".join(f"{s} IS NOT NULL" for s in cells.columns if s not in ("place", "n"))
-    measured = cells.groupBy("place").agg(
+    columns = _columns(tables, which)
+
+    def values_of(kind: str) -> DataFrame:
+        text = "value" if kind == "string" else "string(NULL)"
+        counted = _count_values(tables, columns, kind)
+        return counted.selectExpr("id", "n", "value IS NOT NULL AS filled", f"{text} AS text")
+
+    values = stack(values_of(kind) for kind in sorted({column.kind for column in columns}))
+    measured = values.groupBy("id").agg(
         F.expr("sum(n) AS n_rows"),
-        F.expr(f"sum(if({filled}, n, 0)) AS n_filled"),
-        F.expr(f"sum(if(array_contains({text_array(PLACEHOLDERS)}, text), n, 0)) n_placeholders"),
+        F.expr("sum(if(filled, n, 0)) AS n_filled"),
+        F.sum(F.when(F.col("text").isin(*PLACEHOLDERS), F.col("n"))).alias("n_placeholders"),
         F.expr("count(*) AS n_distinct"),
         F.expr("max(char_length(text)) AS max_length"),
     )
-    every_place = cells.sparkSession.sql(f"SELECT explode(sequence(0, {len(places) - 1})) place")
-    profile = every_place.join(measured, "place", "left").fillna(0, counts)
-    return profile.selectExpr(*_place_names(places), *counts, "max_length")
+    counts = ["n_rows", "n_filled", "n_placeholders", "n_distinct"]
+    every_column = values.sparkSession.sql(f"SELECT explode(sequence(0, {len(columns) - 1})) AS id")
+    profile = every_column.join(measured, "id", "left").fillna(0, counts)
+    return profile.selectExpr(*_names(columns), *counts, "max_length")
 
 
 def top_labels(tables: Catalog, which: Iterable[Table] = CODED_TABLES, k: int = 10) -> DataFrame:
     """The ``k`` commonest values of every coded column, with their share of the table's rows."""
-    places = [
-        (table, name)
-        for table in which
-        for name in tables[table].columns
-        if name.lower().endswith(("_id", "_fl")) and name.lower() != "crash_id"
-    ]
-    cells = _count_cells(tables, places)
-    sizes = cells.groupBy("place").agg(F.sum("n").alias("table_rows"))
-    commonest = top(cells, "text", "n", k, by=["place"]).join(F.broadcast(sizes), "place")
+    columns = [c for c in _columns(tables, which) if c.name.lower().endswith(("_id", "_fl"))]
+    labels = _count_values(tables, columns, "string")
+    sizes = labels.groupBy("id").agg(F.sum("n").alias("table_rows"))
+    commonest = top(labels, "value", "n", k, by=["id"]).join(F.broadcast(sizes), "id")
     return commonest.selectExpr(
-        *_place_names(places), "position", "text AS label", "n AS n_rows", "n / table_rows AS share"
+        *_names(columns), "position", "value AS label", "n AS n_rows", "n / table_rows AS share"
     )
 
 
-def _count_cells(tables: Catalog, places: list[Place]) -> DataFrame:
-    """The number ``n`` of equal values in each column, which is known by its index as ``place``.
+def _columns(tables: Catalog, which: Iterable[Table]) -> list[_Column]:
+    return [_Column(table, *column) for table in which for column in tables[table].dtypes]
 
-    A value keeps its type: it goes in ``text``, or in the one other slot that holds that type.
-    """
-    kinds = {table: dict(tables[table].dtypes) for table in dict(places)}
-    others = sorted({kinds[table][name] for table, name in places} - {"string"})
-    slots = {"string": "text", **{kind: f"slot_{index}" for index, kind in enumerate(others)}}
-
-    def cells_of(table: Table) -> DataFrame:
-        cells = [
-            ", ".join(
-                [str(index)]
-                + [quoted(name) if kinds[table][name] == k else f"CAST(NULL AS {k})" for k in slots]
-            )
-            for index, (owner, name) in enumerate(places)
-            if owner is table
-        ]
-        names = ", ".join(["place", *slots.values()])
-        return tables[table].selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS ({names})")
-
-    cells = stack(cells_of(table) for table in kinds)
-    return cells.groupBy("place", *slots.values()).agg(F.count("*").alias("n"))
-
-
-def _place_names(places: list[Place]) -> list[str]:
+
+def _count_values(tables: Catalog, columns: list[_Column], kind: str) -> DataFrame:
+    """The count ``n`` of each ``value`` in the columns of one type, whose index is their ``id``."""
+    cells: dict[Table, list[str]] = {}
+    for index, column in enumerate(columns):
+        if column.kind == kind:
+            cells.setdefault(column.table, []).append(f"{index}, {quoted(column.name)}")
+    values = stack(
+        tables[table].selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (id, value)")
+        for table, own in cells.items()
+    )
+    return values.groupBy("id", "value").agg(F.count("*").alias("n"))
+
+
+def _names(columns: list[_Column]) -> list[str]:
     return [
-        f"{text_array(table.name for table, _ in places)}[place] AS source",
-        f"{text_array(name.lower() for _, name in places)}[place] AS column_name",
+        f"{text_array(column.table.name for column in columns)}[id] AS source",
+        f"{text_array(column.name.lower() for column in columns)}[id] AS column_name",
     ]
