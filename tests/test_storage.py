@@ -7,6 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import assert_rows, failing, frame, rows_of
+from wreckoner.cli import main
 from wreckoner.sources import files, versioned
 from wreckoner.sources.scratch import materialize, scratch_path, scratch_scope, temporary_folder
 from wreckoner.sources.versioned import VersionedTable
@@ -62,6 +63,15 @@ def test_long_runs_of_upserts_are_compacted(spark, table, monkeypatch):
     assert folders == {"v00000002-compacted", "v00000003", "v00000004"}
 
 
+def test_superseded_versions_are_listed_for_a_whole_job(spark, tmp_path, capsys):
+    for name, writes in {"counts": 3, "answers/first": 4, "new": 2}.items():
+        for _ in range(writes):
+            VersionedTable(spark, f"{tmp_path}/{name}", SCHEMA).replace(frame(spark, SCHEMA, []))
+    main(["superseded", str(tmp_path)])
+    listed = capsys.readouterr().out.replace(f"file:{tmp_path}/", "").split()
+    assert listed == ["answers/first/v00000000", "answers/first/v00000001", "counts/v00000000"]
+
+
 def test_working_tables_go_with_their_scope(spark):
     with scratch_scope(spark):
         stored = materialize(spark.range(3)).inputFiles()[0]

@@ -17,6 +17,7 @@ from wreckoner.session import build_session
 from wreckoner.sources.csv_files import write_csv
 from wreckoner.sources.delivered_files import number_lines, read_text
 from wreckoner.sources.scratch import scratch_scope
+from wreckoner.sources.versioned import superseded_under
 from wreckoner.streaming.counters import AlcoholZipRanking
 
 
@@ -70,6 +71,11 @@ def _stream(args: argparse.Namespace) -> None:
         job.result().show(args.show, truncate=False)
 
 
+def _superseded(args: argparse.Namespace) -> None:
+    for path in superseded_under(build_session(), args.folder):
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wreckoner", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -77,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
-        if action is not _list:
+        if action not in (_list, _superseded):
             added.add_argument("--show", type=int, default=100, metavar="N", help="rows to print")
         return added
 
@@ -104,6 +110,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="files per feed to take in one batch")
     stream.add_argument("--vehicles", help=f"Parquet vehicle table for {AlcoholZipRanking.name}")
+
+    superseded = command("superseded", _superseded, "list old table versions that can be removed")
+    superseded.add_argument("folder", help="the folder of a stream or of a stored table")
     return parser
 
 

@@ -9,7 +9,7 @@ from wreckoner.functions.fields import has_valid_vin
 from wreckoner.operators.frames import stack
 from wreckoner.operators.graphs import connected_components, repeated_pairs
 from wreckoner.operators.skew import HotKeys, salted_join, with_group_aggregates
-from wreckoner.sources.scratch import materialize
+from wreckoner.sources.scratch import materialize, temporary_folder
 
 
 def _appearances(units: DataFrame) -> DataFrame:
@@ -31,18 +31,19 @@ def vehicle_networks(units: DataFrame) -> DataFrame:
     """
     rows = _appearances(units)
     vins = HotKeys.find(rows, ["vin"])
-    anchored = materialize(with_group_aggregates(rows, vins, anchor=F.min("crash_id")))
-    components = connected_components(anchored.select("crash_id", "anchor"))
-
-    # One row for each vehicle, under its first crash, and one without a vehicle for each crash.
-    members = stack([anchored.where("crash_id = anchor"), anchored.select("crash_id")])
-    members = salted_join(
-        members.select("vin", "crash_id").distinct(),
-        components.withColumnRenamed("node", "crash_id"),
-        HotKeys.find(anchored, ["crash_id"]),
-        "left",
-    )
-    members = materialize(members.selectExpr("vin", "coalesce(component, crash_id) AS component"))
+    with temporary_folder(units.sparkSession, "networks") as folder:
+        anchored = materialize(with_group_aggregates(rows, vins, anchor=F.min("crash_id")), folder)
+        components = connected_components(anchored.select("crash_id", "anchor"))
+
+        # One row for each vehicle, under its first crash, and one without a vehicle for each crash.
+        members = stack([anchored.where("crash_id = anchor"), anchored.select("crash_id")])
+        members = salted_join(
+            members.select("vin", "crash_id").distinct(),
+            components.withColumnRenamed("node", "crash_id"),
+            HotKeys.find(anchored, ["crash_id"]),
+            "left",
+        )
+        members = materialize(members.selectExpr("vin", "nvl(component, crash_id) AS component"))
 
     sized = with_group_aggregates(
         members,

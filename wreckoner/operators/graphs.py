@@ -55,33 +55,34 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     ``memberships`` has the non-null columns ``member`` and ``group``. The result has ``member_a``
     before ``member_b``, ``n_groups`` and the least of those groups as ``first_group``.
 
-    Only members that are known to have a partner are paired up. Two members in two groups form
-    a four-cycle, and each cycle is found from its busiest corner by stepping only to less busy
-    nodes (Chiba and Nishizeki, "Arboricity and subgraph listing algorithms", 1985). A huge group
-    or an ever-present member therefore costs in proportion to its rows, not to their square.
+    Two members in two groups form a four-cycle, and each cycle is found from its busiest corner by
+    stepping only to less busy nodes (Chiba and Nishizeki, "Arboricity and subgraph listing
+    algorithms", 1985). A huge group or an ever-present member therefore costs in proportion to its
+    rows, not to their square.
     """
-    edges = materialize(memberships.select("member", "group").distinct())
-    hot_members = HotKeys.find(edges, ["member"])
-    hot_groups = HotKeys.find(edges, ["group"])
-
-    edges = with_group_aggregates(edges, hot_members, member_size=F.count("*"))
-    edges = materialize(edges.where("member_size > 1"))
-    edges = with_group_aggregates(edges, hot_groups, group_size=F.count("*"))
-    edges = materialize(edges.where("group_size > 1"))
-
-    # Between a member and a group of equal size, the group counts as the busier.
-    group_leads = F.expr("group_size >= member_size")
-    from_members = _paths(edges.where(~group_leads), edges, "member", hot_groups).selectExpr(
-        "least(start, end) AS member_a", "greatest(start, end) AS member_b", "group"
-    )
-    between_groups = _paths(edges.where(group_leads), edges, "group", hot_members)
-    from_groups = _pairs_within(_shared_members(between_groups, hot_groups))
-
-    meetings = from_members.unionByName(from_groups).distinct()
-    pairs = meetings.groupBy("member_a", "member_b").agg(
-        F.count("*").alias("n_groups"), F.min("group").alias("first_group")
-    )
-    return pairs.where("n_groups > 1")
+    with temporary_folder(memberships.sparkSession, "pairs") as folder:
+        edges = materialize(memberships.select("member", "group").distinct(), folder)
+        hot_members = HotKeys.find(edges, ["member"])
+        hot_groups = HotKeys.find(edges, ["group"])
+
+        edges = with_group_aggregates(edges, hot_members, member_size=F.count("*"))
+        edges = materialize(edges.where("member_size > 1"), folder)
+        edges = with_group_aggregates(edges, hot_groups, group_size=F.count("*"))
+        edges = materialize(edges.where("group_size > 1"), folder)
+
+        # Between a member and a group of equal size, the group counts as the busier.
+        group_leads = F.expr("group_size >= member_size")
+        from_members = _paths(edges.where(~group_leads), edges, "member", hot_groups).selectExpr(
+            "least(start, end) AS member_a", "greatest(start, end) AS member_b", "group"
+        )
+        bridges = materialize(_paths(edges.where(group_leads), edges, "group", hot_members), folder)
+        from_groups = _pairs_within(materialize(_shared_members(bridges, hot_groups), folder))
+
+        meetings = from_members.unionByName(from_groups).distinct()
+        pairs = meetings.groupBy("member_a", "member_b").agg(
+            F.count("*").alias("n_groups"), F.min("group").alias("first_group")
+        )
+        return materialize(pairs.where("n_groups > 1"))
 
 
 def _paths(first_steps: DataFrame, edges: DataFrame, side: str, middle: HotKeys) -> DataFrame:
@@ -99,7 +100,6 @@ def _shared_members(paths: DataFrame, hot_groups: HotKeys) -> DataFrame:
     A group that shares much the same members with many others would pair them up once for each.
     Its sets are merged into one, under its own name, wherever that makes for fewer pairs.
     """
-    paths = materialize(paths)
     sized = with_group_aggregates(paths, HotKeys.find(paths, ["start", "end"]), size=F.count("*"))
     sets = sized.where("size > 1").selectExpr(
         "stack(2, start, end, end, start) AS (group, other)", "member", "size"
@@ -110,7 +110,6 @@ def _shared_members(paths: DataFrame, hot_groups: HotKeys) -> DataFrame:
 
 
 def _pairs_within(sets: DataFrame) -> DataFrame:
-    sets = materialize(sets)
     pairs = salted_join(
         sets.withColumnRenamed("member", "member_a").hint("merge"),
         sets.withColumnRenamed("member", "member_b"),

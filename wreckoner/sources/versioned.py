@@ -19,6 +19,7 @@ from wreckoner.sources import files
 
 # The marker files of a version that holds the whole table, and of one that holds changed rows.
 _FULL, _CHANGES = "_FULL", "_CHANGES"
+_MARKERS = f"v[0-9]*/{{{_FULL},{_CHANGES}}}"
 
 # A table with more versions than this to read through is worth writing out whole.
 MAX_PENDING_CHANGES = 32
@@ -37,7 +38,7 @@ class VersionedTable:
     like any other. Without one, changes only add rows.
 
     Writes take a version number so that a stream can pass its batch id: a repeated batch then
-    replaces its own earlier attempt instead of counting twice. Only the last can be repeated.
+    replaces its own earlier attempt instead of counting twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
@@ -46,7 +47,7 @@ class VersionedTable:
     def versions(self, before: int | None = None) -> list[Version]:
         """The complete versions in order, only those numbered below ``before`` if it is given."""
         found = []
-        for marker in files.glob(self.spark, f"{self.path}/v[0-9]*/{{{_FULL},{_CHANGES}}}"):
+        for marker in files.glob(self.spark, files.join(self.path, _MARKERS)):
             folder, _, kind = marker.rpartition("/")
             number = folder.rpartition("/v")[2].partition("-")[0]
             found.append(Version(int(number), kind, folder))
@@ -99,10 +100,9 @@ class VersionedTable:
             self._store(reduce(rows) if reduce else rows, _FULL, live[-1].number, "-compacted")
 
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
-        following = self.next_version()
-        if number is not None and number < following - 1:
-            raise ValueError(f"{self.path} is past version {number}; was a checkpoint lost?")
-        return self._store(rows, kind, following if number is None else number)
+        if number == 0 and self.next_version() > 1:
+            raise ValueError(f"{self.path} is past version 0; was a checkpoint lost?")
+        return self._store(rows, kind, self.next_version() if number is None else number)
 
     def _store(self, rows: DataFrame, kind: str, number: int, suffix: str = "") -> DataFrame:
         version = Version(number, kind, files.join(self.path, f"v{number:08d}{suffix}"))
@@ -125,6 +125,13 @@ class VersionedTable:
         return kept.unionByName(changes)
 
 
+def superseded_under(spark: SparkSession, folder: str) -> list[str]:
+    """What :meth:`VersionedTable.superseded` lists for the tables of a stream or a stored job."""
+    patterns = (files.join(folder, *["*"] * depth, _MARKERS) for depth in range(3))
+    tables = {marker.rsplit("/", 2)[0] for each in patterns for marker in files.glob(spark, each)}
+    return sorted(old for path in tables for old in VersionedTable(spark, path, "").superseded())
+
+
 def _live(versions: list[Version]) -> list[Version]:
     """The last full version and everything after it."""
     starts = [index for index, version in enumerate(versions) if version.kind == _FULL]
