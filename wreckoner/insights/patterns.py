@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import predicates as P
@@ -12,12 +10,17 @@ from wreckoner.functions.sql import text_array
 from wreckoner.operators.frames import stack
 from wreckoner.operators.itemsets import frequent_itemsets
 
-UNIT_CIRCUMSTANCES = {"body": "veh_body_styl_id", "factor": "contrib_factr_id"}
+# The columns that describe a crash, with the names that their labels go by in a pattern.
+UNIT_CIRCUMSTANCES = {"veh_body_styl_id": "body", "contrib_factr_id": "factor"}
 PERSON_CIRCUMSTANCES = {
-    "airbag": "prsn_airbag_id",
-    "restraint": "prsn_rest_id",
-    "alcohol": "prsn_alc_rslt_id",
+    "prsn_airbag_id": "airbag",
+    "prsn_rest_id": "restraint",
+    "prsn_alc_rslt_id": "alcohol",
 }
+_CIRCUMSTANCES = {**UNIT_CIRCUMSTANCES, **PERSON_CIRCUMSTANCES}
+
+# A column and one of its labels.
+Item = tuple[str, str]
 
 
 def circumstance_patterns(
@@ -30,8 +33,8 @@ def circumstance_patterns(
     """
     evidence = stack(
         [
-            units.select("crash_id", _items(UNIT_CIRCUMSTANCES)),
-            persons.select("crash_id", _items(PERSON_CIRCUMSTANCES), P.is_killed().alias("fatal")),
+            units.select("crash_id", *UNIT_CIRCUMSTANCES),
+            persons.select("crash_id", *PERSON_CIRCUMSTANCES, P.is_killed().alias("fatal")),
         ]
     ).where("crash_id IS NOT NULL")
 
@@ -39,21 +42,11 @@ def circumstance_patterns(
     n_crashes, n_fatal = crashes.selectExpr("count(*)", "count_if(fatal)").first()
     min_support = max(min_crashes, -(-n_crashes // one_in))
 
-    # An item needs at least as many rows as crashes. That leaves at most (rows / min_support)
-    # candidates, however many labels there are, and so bounds the set of even the largest crash.
-    mentions = evidence.selectExpr("crash_id", "fatal", "explode(items) AS item")
-    common = mentions.groupBy("item").count().where(f"item IS NOT NULL AND count >= {min_support}")
-    # Numbering the rarest first leaves the common items in the remainders, where they merge best.
-    names = text_array(item for _, item in sorted(common.select("count", "item").collect()))
-
-    baskets = (
-        mentions.withColumn("item", F.expr(f"int(array_position({names}, item))"))
-        .groupBy("crash_id")
-        .agg(F.expr("collect_set(nullif(item, 0)) AS items"), F.expr("bool_or(fatal) AS fatal"))
-        .selectExpr("items", "1 AS n_crashes", "int(fatal IS TRUE) AS n_fatal")
-    )
-    return frequent_itemsets(baskets, ["n_crashes", "n_fatal"], min_support).selectExpr(
-        f"array_join(sort_array(transform(itemset, n -> element_at({names}, n))), '|') AS pattern",
+    items = _candidates(evidence, min_support)
+    names = text_array(f"{_CIRCUMSTANCES[column]}={label}" for column, label in items)
+    itemsets = frequent_itemsets(_baskets(evidence, items), ["n_crashes", "n_fatal"], min_support)
+    return itemsets.selectExpr(
+        f"array_join(sort_array(transform(itemset, index -> {names}[index])), '|') AS pattern",
         "size(itemset) AS n_items",
         "n_crashes",
         "n_fatal",
@@ -61,10 +54,39 @@ def circumstance_patterns(
     )
 
 
-def _items(circumstances: Mapping[str, str]) -> Column:
-    """The circumstances of a row as the array ``items``, with null where a label is not known."""
-    items = (
-        f"if(array_contains({text_array(P.PLACEHOLDERS)}, {column}), NULL, '{name}=' || {column})"
-        for name, column in circumstances.items()
+def _candidates(evidence: DataFrame, min_support: int) -> list[Item]:
+    """The items with enough rows to be in enough crashes: at most rows / ``min_support`` a column.
+
+    The rarest come first, which leaves the common ones in the remainders, where they merge best.
+    """
+    labels = evidence.unpivot([], list(_CIRCUMSTANCES), "column", "label")
+    counts = labels.groupBy("column", "label").agg(F.count("*").alias("n"))
+    common = counts.where(P.is_known("label")).where(f"n >= {min_support}")
+    return [row[1:] for row in sorted(common.select("n", "column", "label").collect())]
+
+
+def _baskets(evidence: DataFrame, items: list[Item]) -> DataFrame:
+    """Each set of indexes into ``items`` that a crash has, with its crashes and fatal crashes.
+
+    A crash's set is gathered as a bitmap, so it is the same size however many rows the crash has.
+    """
+
+    def indexed(column: str) -> str:
+        own = {label: index for index, (owner, label) in enumerate(items) if owner == column}
+        indexes = ", ".join(["int(NULL)", *map(str, own.values())])
+        return f"get(array({indexes}), int(array_position({text_array(own)}, {column}))) {column}"
+
+    def word(number: int) -> str:
+        bits = (f"if({c} DIV 64 = {number}, shiftleft(1L, {c} % 64), 0)" for c in _CIRCUMSTANCES)
+        return f"bit_or({' | '.join(bits)})"
+
+    bitmap = ", ".join(word(number) for number in range(len(items) // 64 + 1))
+    is_set = "index -> getbit(bitmap[index DIV 64], index % 64) = 1"
+    return (
+        evidence.selectExpr("crash_id", "fatal", *map(indexed, _CIRCUMSTANCES))
+        .groupBy("crash_id")
+        .agg(F.expr(f"array({bitmap}) AS bitmap"), F.expr("bool_or(fatal) AS fatal"))
+        .groupBy("bitmap")
+        .agg(F.expr("count(*) AS n_crashes"), F.expr("count_if(fatal) AS n_fatal"))
+        .withColumn("items", F.expr(f"filter(sequence(0, {len(items)}), {is_set})"))
     )
-    return F.expr(f"array({', '.join(items)}) AS items")
