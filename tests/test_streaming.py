@@ -11,6 +11,7 @@ import pytest
 
 from tests.messy_tables import messy_feeds, messy_lines
 from tests.support import assert_matches_sql, assert_rows, crash_frame, crash_rows, rows_of, run_sql
+from wreckoner.cli import main
 from wreckoner.functions import predicates as P
 from wreckoner.schema import CHARGES, PERSON_KEY, PERSONS, UNITS, table_named
 from wreckoner.session import session_settings
@@ -249,6 +250,15 @@ def test_each_delivered_file_is_loaded_once(new_job, messy_dir):
     assert_rows(accounted, Counter(feed for _, feed, _, _ in lines).items())
 
 
+def test_stream_command_takes_one_file_per_batch(spark, new_job, capsys):
+    job = new_job(counters.DailyUnitCounts)
+    for _ in range(2):
+        land(job, units=[{"crash_ts": datetime(2022, 5, 30), "veh_hnr_fl": "Y"}])
+    main(["stream", job.name, job.landing, job.folder, "--max-files", "1"])
+    assert "|2022-05-30|2 " in capsys.readouterr().out
+    assert len(list(Path(job.folder, "days").glob("v*"))) == 2
+
+
 def test_a_running_job_picks_up_deliveries_and_leaves_the_session_as_it_was(spark, new_job):
     settings = dict(spark.conf.getAll)
     job = new_job(counters.DailyUnitCounts)

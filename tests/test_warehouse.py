@@ -10,6 +10,7 @@ import pytest
 
 from tests.messy_tables import messy_feeds
 from tests.support import assert_matches_sql, assert_rows, catalog_of, crash_frame, failing, rows_of
+from wreckoner.cli import main
 from wreckoner.schema import PERSONS, TABLES, UNITS
 from wreckoner.sources.catalog import open_folder
 from wreckoner.sources.versioned import VersionedTable
@@ -47,6 +48,12 @@ def test_crash_merges_survive_stops_and_repeats(spark, tmp_path, messy_dir, monk
     assert rows_of(table.changes_since(complete).select("status").distinct()) == [("unchanged",)]
 
 
+def test_a_table_built_from_the_command_line_outlives_the_command(spark, tmp_path, messy_dir):
+    main(["query", "crash_summary_table", messy_dir, "--store", str(tmp_path), "--show", "1"])
+    stored = CrashTable(spark, str(tmp_path)).read()
+    assert_matches_sql(stored, statement("crash_summary_table"), messy_dir)
+
+
 def test_a_merge_writes_only_the_crashes_it_touches(spark, tmp_path):
     table = CrashTable(spark, str(tmp_path))
     table.rebuild(catalog_of(spark, {"damages": [{"crash_id": n} for n in range(50)]}))

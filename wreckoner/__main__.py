@@ -1,3 +1,5 @@
+"""The entry point of ``python -m wreckoner``."""
+
 from wreckoner.cli import main
 
 main()
