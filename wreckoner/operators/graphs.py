@@ -9,13 +9,13 @@ from wreckoner.operators.skew import HotKeys, salted_join, with_group_aggregates
 from wreckoner.sources.scratch import materialize, temporary_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, within: str | None = None) -> DataFrame:
     """Map each ``node`` of a two-column edge table to the least node of its ``component``.
 
     Edges from a node to itself are ignored. The graph is rewired by alternating large-star and
     small-star steps until every component is a star around its least node (Kiveris et al.,
     "Connected components in MapReduce and beyond", 2014). The number of edges never grows, and a
-    chain halves with every pass.
+    chain halves with every pass. The result is stored in the folder ``within`` if one is given.
     """
     ends = edges.toDF("a", "b").where("a <> b")
     links = ends.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour").distinct()
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
                 break
         members = links.selectExpr("node", "neighbour AS component")
         centres = members.selectExpr("component AS node", "component").distinct()
-        return materialize(members.unionByName(centres))
+        return materialize(members.unionByName(centres), within)
 
 
 def _pull_towards_least(links: DataFrame) -> DataFrame:

@@ -82,15 +82,17 @@ def salted_join(rows: DataFrame, lookup: DataFrame, hot: HotKeys, how: str = "in
     return dealt.join(copied, [*hot.columns, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, on: list[str], row_bytes: str) -> DataFrame:
-    """Inner-join a stored ``lookup``: by broadcast if it is measured to be small, else salted.
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], row_bytes: str, how: str = "inner"
+) -> DataFrame:
+    """Join a stored ``lookup``: by broadcast if it is measured to be small, else salted.
 
     ``row_bytes`` is SQL for the size of one lookup row in memory. Spark would go by sizes on disk,
     and repetitive text compresses so well that it can take either side for small enough.
     """
     if lookup.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), on)
-    return salted_join(rows.hint("merge"), lookup, HotKeys.find(rows, on))
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows.hint("merge"), lookup, HotKeys.find(rows, on), how)
 
 
 def aggregate_in_one_shuffle(

@@ -31,6 +31,12 @@ def resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and authority, so that it means the same on every machine."""
+    system, location = resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = resolve(spark, path)
     return system.exists(location)
@@ -94,8 +100,12 @@ def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
         return list(pool.map(first_line, paths))
 
 
-def write_line(spark: SparkSession, path: str, line: str) -> None:
-    """Create a file of one line, along with any missing folders."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, along with any missing folders."""
     system, location = resolve(spark, path)
     with closing(system.create(location)) as stream:
-        stream.write(f"{line}\n".encode())
+        stream.write(content)
+
+
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    write_bytes(spark, path, f"{line}\n".encode())

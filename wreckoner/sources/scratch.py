@@ -19,7 +19,8 @@ from wreckoner.sources import files
 _SCOPE_SETTING = "spark.wreckoner.scratchScope"
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The folder in shared working storage that lasts as long as this Spark application."""
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None)
     if named:
@@ -33,7 +34,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in shared working storage that nothing has used yet."""
-    folder = spark.conf.get(_SCOPE_SETTING, None) or _shared_folder(spark)
+    folder = spark.conf.get(_SCOPE_SETTING, None) or application_folder(spark)
     return files.join(folder, f"{purpose}-{uuid.uuid4().hex}")
 
 
