@@ -9,13 +9,15 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_rows, frame, plan_of, rows_of
+from tests.support import assert_rows, frame, rows_of
+from wreckoner.cli import main
+from wreckoner.functions.predicates import is_complete
 from wreckoner.schema import CHARGES, DAMAGES
 from wreckoner.session import session_settings
-from wreckoner.sources import csv_tables
 from wreckoner.sources.catalog import Catalog, describe, open_csv, open_parquet
 from wreckoner.sources.csv_files import read_count, read_export, scan_csv, write_count, write_csv
 from wreckoner.sources.csv_tables import CsvFormat, InputError, read_csv_by_name
+from wreckoner.sources.inspection import inspect_csv
 
 
 def awkward_texts(count: int) -> list[str]:
@@ -83,35 +85,73 @@ def test_each_file_binds_by_its_own_header(spark, tmp_path):
     assert rows_of(spark.sql("SELECT max(crash_id) FROM test_crash_charges")) == [(2,)]
 
 
-@pytest.fixture
-def every_file_is_outsize(spark, monkeypatch):
-    monkeypatch.setattr(csv_tables, "OUTSIZE_BYTES", (0, 0))
-    monkeypatch.setattr(csv_tables, "REJOIN_BYTES", 0)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        yield
-
-
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("spanning_lines", [False, True])
-def test_outsize_files_are_split(spark, tmp_path, every_file_is_outsize, spanning_lines, line_end):
-    texts = [text for text in awkward_texts(3000) if spanning_lines or not set(text) & set("\r\n")]
+@pytest.mark.parametrize("multiline", [False, True])
+def test_the_format_alone_decides_whether_files_are_split(spark, tmp_path, multiline, line_end):
+    texts = [text for text in awkward_texts(3000) if multiline or not set(text) & set("\r\n")]
     rows = [(a, str(n), b) for n, (a, b) in enumerate(zip([None, *texts], [*texts, None]))]
     for name, part in {"a.csv": rows[::2], "b.csv": rows[1::2]}.items():
         with open(tmp_path / name, "w", newline="", encoding="utf-8-sig") as file:
             csv.writer(file, lineterminator=line_end).writerows([("A", "N", "B.C"), *part])
 
-    result = read_csv_by_name(spark, str(tmp_path))
-    assert result.columns == ["a", "n", "b.c"] and result.rdd.getNumPartitions() > 2
-    assert ("from_csv" in plan_of(result)) == spanning_lines
-    assert_rows(result, rows)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        result = read_csv_by_name(spark, str(tmp_path), CsvFormat(multiline=multiline))
+        assert result.columns == ["a", "n", "b.c"]
+        assert (result.rdd.getNumPartitions() > 2) != multiline
+        assert_rows(result, rows)
+
+
+@pytest.mark.parametrize(
+    "ending", ["   \n", "1,A,x\r\n", "1,A\rB,x\n", '1,12" PIPE,"first\nsecond",3" X\n']
+)
+def test_odd_lines_read_alike_in_small_and_large_files(spark, tmp_path, ending):
+    def last_rows(n_lines: int) -> list[tuple]:
+        path = tmp_path / f"{n_lines}.csv"
+        path.write_bytes(("ID,A,B,C\n" + f"0,{'a' * 90},b,c\n" * n_lines + ending).encode())
+        return rows_of(read_csv_by_name(spark, str(path), required=["id"]).where("NOT id <=> '0'"))
+
+    assert last_rows(100) == last_rows(100_000) != []
 
 
 @pytest.mark.parametrize("lines", [['12" PIPE', "x", '3" POST'], ["x", '12" PIPE']])
-def test_stray_quotes_are_not_taken_for_a_long_field(spark, tmp_path, every_file_is_outsize, lines):
+def test_stray_quotes_are_not_taken_for_a_long_field(spark, tmp_path, lines):
     (tmp_path / "a.csv").write_text("\n".join(["NOTE", *lines]))
     assert_rows(read_csv_by_name(spark, str(tmp_path)), [(line,) for line in lines])
 
 
+def test_every_file_must_have_the_required_columns(spark, tmp_path):
+    (tmp_path / "good.csv").write_text("CRASH_ID,CHARGE\n1,x\n")
+    (tmp_path / "misnamed.csv").write_text("CRASH_ID,CHRAGE\n2,y\n")
+    with pytest.raises(InputError, match="crash_charges lacks .* charge in .*misnamed.csv"):
+        open_csv(spark, {"charges": str(tmp_path)}).load(spark, [CHARGES])
+
+
+def test_a_row_is_complete_by_the_columns_of_its_own_file(spark, tmp_path):
+    (tmp_path / "plain.csv").write_text("CRASH_ID,CHARGE\n1,x\n2,\n")
+    (tmp_path / "wider.csv").write_text("CRASH_ID,CHARGE,NOTE\n3,x,y\n4,x,\n")
+    (tmp_path / "header only.csv").write_text("CRASH_ID,CHARGE,OTHER\n")
+    charges = open_csv(spark, {"charges": str(tmp_path)}, type_all=False).charges
+    assert_rows(charges.where(is_complete(charges)).select("crash_id"), [(1,), (3,)])
+
+
+def test_inspecting_an_unfamiliar_input(spark, tmp_path, capsys):
+    header = "N,Big,Real,Flag,Day,Time,Text,Gap\n"
+    (tmp_path / "a.csv").write_text(header + "9,1,1e10,true,2021-03-14,2021-03-14T02:30:00.9,1,\n")
+    (tmp_path / "b.csv").write_text(header + "010,4294967296,-0.50,false,,2022-01-01,NA,\n")
+    assert sorted(rows_of(inspect_csv(spark, str(tmp_path)))) == [
+        (1, "N", "int", 2, 0, "9", "10"),
+        (2, "Big", "bigint", 2, 0, "1", "4294967296"),
+        (3, "Real", "double", 2, 0, "-0.5", "10000000000"),
+        (4, "Flag", "boolean", 2, 0, "false", "true"),
+        (5, "Day", "date", 2, 1, "2021-03-14", "2021-03-14"),
+        (6, "Time", "timestamp", 2, 0, "2021-03-14 02:30:00", "2022-01-01 00:00:00"),
+        (7, "Text", "string", 2, 0, "1", "NA"),
+        (8, "Gap", "string", 2, 2, None, None),
+    ]
+    main(["inspect", str(tmp_path / "b.csv"), "--no-header", "--no-types"])
+    assert "|1|_c0|string|2|0|010|N|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_files_declared_alike_are_still_checked(spark, tmp_path):
     alike = CsvFormat(multiline=False, mixed_headers=False)
     (tmp_path / "a.csv").write_text("A,B\n1,2\n")

@@ -16,9 +16,11 @@ from wreckoner.registry import STREAM_JOBS, all_queries
 from wreckoner.session import build_session
 from wreckoner.sources.csv_files import write_csv
 from wreckoner.sources.delivered_files import number_lines, read_text
+from wreckoner.sources.inspection import inspect_csv
 from wreckoner.sources.scratch import scratch_scope
 from wreckoner.sources.versioned import superseded_under
 from wreckoner.streaming.counters import AlcoholZipRanking
+from wreckoner.streaming.ingest import ExtractIngest
 
 
 @contextmanager
@@ -36,10 +38,17 @@ def _report(args: argparse.Namespace) -> None:
 
 def _extracts(args: argparse.Namespace) -> None:
     with _session() as spark:
-        lines = number_lines(read_text(spark.read, args.landing))
+        text = read_text(spark.read, args.landing, args.line_end)
+        lines = number_lines(text, line_end=args.line_end)
         report_from_extracts(lines, args.output).show(args.show, truncate=False)
 
 
+def _inspect(args: argparse.Namespace) -> None:
+    with _session() as spark:
+        columns = inspect_csv(spark, args.path, not args.no_header, not args.no_types)
+        columns.orderBy("position").show(args.show, truncate=40)
+
+
 def _list(args: argparse.Namespace) -> None:
     for name, query in all_queries().items():
         print(f"{name:36}{inspect.getdoc(query).splitlines()[0]}")
@@ -65,6 +74,8 @@ def _stream(args: argparse.Namespace) -> None:
         raise ValueError(f"only {AlcoholZipRanking.name} takes --vehicles")
     with _session() as spark:
         job = kind(spark, args.landing, args.folder, args.max_files)
+        if kind is ExtractIngest:
+            job.line_end = args.line_end
         if args.vehicles:
             job.use_vehicles(spark.read.parquet(args.vehicles))
         job.start(args.every).awaitTermination()
@@ -95,6 +106,11 @@ def _parser() -> argparse.ArgumentParser:
     extracts.add_argument("landing", help="folder with a subfolder of CSV files per feed")
     extracts.add_argument("output")
 
+    inspection = command("inspect", _inspect, "show the columns of an unfamiliar CSV input")
+    inspection.add_argument("path", help="a CSV file or a folder of them")
+    inspection.add_argument("--no-header", action="store_true", help="the first line is data")
+    inspection.add_argument("--no-types", action="store_true", help="take all columns as text")
+
     command("list", _list, "list the queries")
 
     query = command("query", _query, "run one query over a folder of Parquet tables")
@@ -111,6 +127,16 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files", type=int, help="files per feed to take in one batch")
     stream.add_argument("--vehicles", help=f"Parquet vehicle table for {AlcoholZipRanking.name}")
 
+    for reader in (extracts, stream):
+        reader.add_argument(
+            "--crlf",
+            dest="line_end",
+            action="store_const",
+            const="\r\n",
+            default="\n",
+            help="only CRLF ends a CSV record, so that fields may hold line feeds",
+        )
+
     superseded = command("superseded", _superseded, "list old table versions that can be removed")
     superseded.add_argument("folder", help="the folder of a stream or of a stored table")
     return parser

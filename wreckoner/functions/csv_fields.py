@@ -27,10 +27,6 @@ def is_blank(line: Column) -> Column:
     return F.trim(line) == ""
 
 
-def has_odd_quotes(line: str) -> Column:
-    return F.expr(f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2 = 1""")
-
-
 def header_names(line: Column) -> Column:
     """The column names of a header line: lower case, without quotes, marks or outer spaces."""
     bare = F.translate(line, BYTE_ORDER_MARK + '"', "")

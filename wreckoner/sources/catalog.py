@@ -25,7 +25,13 @@ from wreckoner.schema import (
 )
 from wreckoner.session import run_concurrently
 from wreckoner.sources import files
-from wreckoner.sources.csv_tables import CsvFormat, InputError, read_csv_by_name
+from wreckoner.sources.csv_tables import (
+    CsvFormat,
+    InputError,
+    MissingColumn,
+    read_csv_by_name,
+    require_columns,
+)
 
 
 class Catalog:
@@ -106,12 +112,13 @@ def open_csv(
     """CSV tables, found through a mapping from table name to path.
 
     Columns bind by header name, and extra ones are kept as text. A value that does not fit its
-    column's type becomes null. With ``type_all=False`` only the required columns are typed, so
-    ``NA`` in a column such as the model year stays a value.
+    column's type becomes null. With ``type_all=False`` only the required columns are typed, and
+    the others are null only where a row's own file has a gap: ``NA`` as a model year stays a value,
+    and a column that only other files have is empty text.
     """
 
     def read(table: Table, path: str) -> DataFrame:
-        rows = read_csv_by_name(spark, path, form)
+        rows = read_csv_by_name(spark, path, form, table.required, None if type_all else "")
         typed = table.types if type_all else table.required
         casts = {name: f"try_cast({name} AS {table.types[name]}) AS {name}" for name in typed}
         return rows.selectExpr(*(casts.get(name, quoted(name)) for name in rows.columns))
@@ -132,12 +139,11 @@ def _open(paths: Mapping[str, str], read: Callable[[Table, str], DataFrame]) ->
         path = _configured(located, table)
         try:
             rows = read(table, path)
+            require_columns([name.lower() for name in rows.columns], table.required, path)
+        except MissingColumn as error:
+            raise InputError(f"{table.name} {error}") from error
         except (AnalysisException, InputError) as error:
             raise InputError(f"{table.name}: {error}") from error
-        present = {name.lower() for name in rows.columns}
-        missing = [name for name in table.required if name not in present]
-        if missing:
-            raise InputError(f"{table.name} lacks the required column {', '.join(missing)}")
         return rows
 
     return Catalog(load)

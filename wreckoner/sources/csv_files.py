@@ -29,9 +29,10 @@ def scan_csv(
     """Look at an unfamiliar CSV input.
 
     Without a header the columns are ``_c0``, ``_c1`` and so on. Inference takes an extra pass and
-    turns ZIP codes into numbers, so jobs load known tables through the catalog instead.
+    turns ZIP codes into numbers, so jobs load known tables through the catalog instead. Files
+    whose headers differ fail the read, since their columns would be mixed up.
     """
-    reader = spark.read.options(**QUOTING, multiLine=True)
+    reader = spark.read.options(**QUOTING, multiLine=True, enforceSchema=False)
     return reader.csv(path, header=header, inferSchema=infer_types)
 
 

@@ -1,152 +1,139 @@
-"""Reading a table's CSV files by header name, in parallel however the rows are spread over files.
+"""Reading a table's CSV files by header name.
 
-Spark's reader falls short in two ways. It binds all files of one read by position, so here each
-distinct header gets its own read. And it gives a whole file to one task if fields may span lines,
-so here an outsize file is split wherever that is sure to give the same rows.
+Spark binds all files of one read by position, so each distinct header gets a read of its own.
+Records are always parsed by Spark's reader, in the way that the format sets for all files alike.
 """
 
 from __future__ import annotations
 
 import csv
-from collections import Counter, defaultdict
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from wreckoner.functions.csv_fields import BYTE_ORDER_MARK, has_odd_quotes, split_record
 from wreckoner.operators.frames import stack
-from wreckoner.operators.sequences import OrderedScan
 from wreckoner.sources import files
 from wreckoner.sources.csv_files import QUOTING
-from wreckoner.sources.delivered_files import number_lines, read_text
-from wreckoner.sources.scratch import materialize
 
-# A file is outsize if it holds over two cores' shares of its table, within these bounds.
-OUTSIZE_BYTES = (8 * 2**20, 2 * 2**30)
-
-# Rejoining records that span lines takes a copy of the file, which pays only above this size.
-REJOIN_BYTES = 256 * 2**20
-
-_NEVER_SPLIT = (".gz", ".zst", ".lz4", ".snappy", ".deflate")
+# An input with more different headers than this is refused as not being one table.
+MAX_HEADERS = 1000
 
 
 class InputError(ValueError):
     """An input is absent or does not have the shape that the job needs."""
 
 
+class MissingColumn(InputError):
+    """An input lacks a column. The message goes on from the name of its table."""
+
+
 @dataclass(frozen=True)
 class CsvFormat:
     """What to allow for in CSV inputs. The defaults read anything; turning one off is faster.
 
     multiline
-        A quoted field may span lines, so outsize files are searched for such fields first.
+        A quoted field may span lines. Only a reader that starts at the top can then tell where a
+        record begins, so each file is one task. Turn it off to have large files split.
     mixed_headers
-        Files may order their columns differently, so each file's first line is fetched up front.
-        Turn it off for inputs of very many files: the header of one is then taken for all, and
-        Spark fails the read if another's differs.
+        Files may order their columns differently, so a Spark job first finds each file's header.
+        Turned off, the header of one file is taken for all, and the read fails if another differs.
     """
 
     multiline: bool = True
     mixed_headers: bool = True
 
 
-def read_csv_by_name(spark: SparkSession, path: str, form: CsvFormat = CsvFormat()) -> DataFrame:
-    """Read a CSV file, folder or pattern as text columns named in lower case."""
+def read_csv_by_name(
+    spark: SparkSession,
+    path: str,
+    form: CsvFormat = CsvFormat(),
+    required: Sequence[str] = (),
+    absent: str | None = None,
+) -> DataFrame:
+    """Read a CSV file, folder or pattern as text columns named in lower case.
+
+    Every file must have the ``required`` columns. A file's rows hold ``absent`` in the columns
+    that only other files have.
+    """
     try:
         if not form.mixed_headers:
-            rows = _reader(spark, form.multiline).csv(path, enforceSchema=False)
-            return rows.toDF(*_column_names(rows.columns, path))
-        listing = spark.read.format("binaryFile").load(path).select("path", "length")
+            rows = _reader(spark, form).csv(path, enforceSchema=False)
+            return rows.toDF(*_column_names(rows.columns, path, required))
+        headers = _headers(spark, path, required)
     except AnalysisException as error:
         raise InputError(f"cannot read {path}: {error.getCondition()}") from error
 
-    sizes = dict(sorted(listing.collect()))
-    outsize = _outsize_files(spark, sizes) if form.multiline else set()
-    groups = defaultdict(list)
-    for file, line in zip(sizes, files.first_lines(spark, list(sizes))):
-        if line is not None:
-            fields = csv.reader([line.removeprefix(BYTE_ORDER_MARK)], skipinitialspace=True)
-            groups[_column_names(next(fields), file), file in outsize].append(file)
-    if not groups:
+    examples = headers.groupBy("header").agg(F.min("file").alias("file"))
+    examples = examples.orderBy("file").limit(MAX_HEADERS + 1).collect()
+    if not examples:
         raise InputError(f"{path} holds no file with a header")
+    if len(examples) > MAX_HEADERS:
+        raise InputError(f"{path} holds files with more than {MAX_HEADERS} different headers")
+    schemas = {header: _schema(header, unquote(file), required) for header, file in examples}
+    if len(schemas) == 1:
+        return _reader(spark, form, *schemas).csv(path, *schemas.values())
 
-    def read_group(names: tuple[str, ...], is_outsize: bool) -> DataFrame:
-        members = groups[names, is_outsize]
-        paths = [path] if len(groups) == 1 else [files.literally(file) for file in members]
-        schema = StructType([StructField(name, StringType()) for name in names])
-        if is_outsize:
-            return _read_outsize(spark, paths, schema, max(sizes[file] for file in members))
-        return _reader(spark, form.multiline).csv(paths, schema)
+    # Only differing headers need the names of their files, which Spark's planner holds anyway.
+    members = dict(headers.groupBy("header").agg(F.collect_list("file")).collect())
+    columns = dict.fromkeys(name for schema in schemas.values() for name in schema.names)
 
-    return stack(read_group(*group) for group in groups)
+    def read_group(header: str, schema: StructType) -> DataFrame:
+        paths = [files.literally(unquote(file)) for file in members[header]]
+        others = {n: F.lit(absent).cast("string") for n in columns if n not in schema.names}
+        return _reader(spark, form, header).csv(paths, schema).withColumns(others)
 
+    return stack(read_group(*group) for group in schemas.items())
 
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(**QUOTING, header=True, multiLine=multiline)
 
+def require_columns(names: Sequence[str], required: Sequence[str], file: str) -> None:
+    missing = [name for name in required if name not in names]
+    if missing:
+        raise MissingColumn(f"lacks the required column {', '.join(missing)} in {file}")
+
+
+def _reader(spark: SparkSession, form: CsvFormat, header: str = "") -> DataFrameReader:
+    reader = spark.read.options(**QUOTING, header=True, multiLine=form.multiline)
+    # Left to detect CRLF by itself, the reader would turn it into LF inside quoted fields too.
+    return reader.option("lineSep", "\r\n") if form.multiline and header.endswith("\r") else reader
+
+
+def _headers(spark: SparkSession, path: str, required: Sequence[str]) -> DataFrame:
+    """Each ``file`` with its first line as ``header``, or null if that line cannot be one.
+
+    Lines that do not name the first required column fold into one row per file as they are read.
+    A header that ends in CRLF keeps its carriage return.
+    """
+    line = F.col("value")
+    plausible = F.lower(line).contains(next(iter(required), ""))
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.when(plausible, F.regexp_extract(line, r"\A[^\r]*(\r\z)?", 0)).alias("header"),
+        F.monotonically_increasing_id().alias("serial"),
+    )
+    firsts = numbered.groupBy("file", "header").agg(F.min("serial").alias("serial"))
+    return firsts.groupBy("file").agg(F.min_by("header", "serial").alias("header"))
 
-def _column_names(fields: list[str], file: str) -> tuple[str, ...]:
+
+def _schema(header: str | None, file: str, required: Sequence[str]) -> StructType:
+    if header is None:
+        raise InputError(f"{file} does not start with a header that names {next(iter(required))}")
+    fields = next(csv.reader([header], skipinitialspace=True))
+    return StructType([StructField(n, StringType()) for n in _column_names(fields, file, required)])
+
+
+def _column_names(fields: list[str], file: str, required: Sequence[str]) -> tuple[str, ...]:
     if not "".join(fields).strip():
         raise InputError(f"{file} does not start with a header")
     names = tuple(field.strip().lower() or f"_c{index}" for index, field in enumerate(fields))
     repeated = [name for name, count in Counter(names).items() if count > 1]
     if repeated:
         raise InputError(f"{file} names the column {repeated[0]} more than once")
+    require_columns(names, required, file)
     return names
-
-
-def _outsize_files(spark: SparkSession, sizes: dict[str, int]) -> set[str]:
-    least, most = OUTSIZE_BYTES
-    limit = min(most, max(least, 2 * sum(sizes.values()) / spark.sparkContext.defaultParallelism))
-    return {file for file in sizes if sizes[file] > limit and not file.endswith(_NEVER_SPLIT)}
-
-
-def _read_outsize(
-    spark: SparkSession, paths: list[str], schema: StructType, largest: int
-) -> DataFrame:
-    # A field that spans lines leaves an odd number of quotes on its first line.
-    if spark.read.text(paths).where(has_odd_quotes("value")).count() == 0:
-        return _reader(spark, multiline=False).csv(paths, schema)
-    records = None
-    if largest > REJOIN_BYTES:
-        records = _rejoin(number_lines(read_text(spark.read, paths)))
-    if records is None:
-        return _reader(spark, multiline=True).csv(paths, schema)
-    rows = records.where("line_no > 1 AND record <> ''")
-    return rows.select(F.from_csv("record", schema.toDDL(), QUOTING).alias("row")).select("row.*")
-
-
-def _rejoin(lines: DataFrame) -> DataFrame | None:
-    """Each whole ``record`` with its first ``line_no``, or None if stray quotes blur the bounds.
-
-    Lines with an odd number of quotes open and close such a record in turn. They are few, so only
-    they and the lines between them are gathered.
-    """
-    place = ["file_id", "line_no"]
-    in_turn = OrderedScan(
-        place, totals={"turn": "1"}, following={"last": "struct(file_id, line_no, line_text)"}
-    )
-    spans = materialize(
-        in_turn.over_all(lines.where(has_odd_quotes("line_text"))).where("turn % 2 = 1")
-    )
-    fit = split_record(F.concat("line_text", "last.line_text")).isNotNull()
-    if not spans.where(~fit | F.expr("last.file_id <> file_id")).isEmpty():
-        return None
-
-    inside = spans.selectExpr(
-        "file_id",
-        "line_no AS first",
-        "last.line_no AS last",
-        "explode(sequence(line_no, last.line_no)) AS line_no",
-    )
-    piece = r"struct(line_no, if(line_no = last, line_text, raw_text || '\n') AS text)"
-    rejoined = (
-        lines.join(inside, place)
-        .groupBy("file_id", "first")
-        .agg(F.expr(f"array_join(sort_array(collect_list({piece})).text, '') AS record"))
-    )
-    single = lines.join(inside, place, "left_anti").selectExpr("line_no", "line_text AS record")
-    return single.union(rejoined.select("first", "record"))

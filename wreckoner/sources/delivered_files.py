@@ -1,7 +1,8 @@
 """Turning a folder of delivered CSV files into the table of lines that extracts are judged from.
 
 A file's feed is named by a folder on its path, either ``feed=persons`` at any depth or just
-``persons`` directly around it. Its ``file_id`` is its path. Lines end in LF or CRLF.
+``persons`` directly around it. Its ``file_id`` is its path. Lines end in LF or CRLF, unless
+another ``line_end`` is given. Then only that ends a record, and a bare line feed is part of it.
 """
 
 from __future__ import annotations
@@ -18,12 +19,14 @@ from wreckoner.sources.scratch import materialize
 _BLOCK_KEY = ["file_id", "block"]
 
 
-def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+def read_text(
+    reader: DataFrameReader | DataStreamReader, paths: str | list[str], line_end: str = "\n"
+) -> DataFrame:
     """The raw lines under ``paths``, given ``spark.read`` or ``spark.readStream``.
 
     Spark cuts a large file into blocks and reads them in parallel.
     """
-    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
+    return reader.text(paths, lineSep=line_end, recursiveFileLookup=True).selectExpr(
         "value",
         "_metadata.file_path AS file_id",
         "_metadata.file_size",
@@ -31,18 +34,19 @@ def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]
     )
 
 
-def number_lines(text: DataFrame, within: str | None = None) -> DataFrame:
+def number_lines(text: DataFrame, within: str | None = None, line_end: str = "\n") -> DataFrame:
     """Give the result of :func:`read_text` its feeds and line numbers.
 
     Rows of one block get consecutive serial numbers as they are read, so a line's number is its
     place in its block plus the lines of the file's earlier blocks. ``within`` is a folder for the
-    copy that pins those serial numbers. ``raw_text`` is the line with any carriage return left on.
+    copy that pins those serial numbers.
     """
+    end_bytes = len(line_end.encode())
     rows = materialize(text.withColumn("serial", F.monotonically_increasing_id()), within)
     blocks = rows.groupBy(*_BLOCK_KEY, "file_size").agg(
         F.expr("max(serial) AS last_serial"),
         F.expr("count(*) AS n_lines"),
-        F.expr("sum(octet_length(value) + 1) AS n_bytes"),
+        F.expr(f"sum(octet_length(value) + {end_bytes}) AS n_bytes"),
     )
     folder = r"""coalesce(
         nullif(regexp_extract(file_id, '.*/feed=([^/]+)/', 1), ''),
@@ -54,15 +58,13 @@ def number_lines(text: DataFrame, within: str | None = None) -> DataFrame:
         *_BLOCK_KEY,
         f"url_decode(replace({folder}, '+', '%2B')) AS feed",
         "sum(n_lines) OVER (PARTITION BY file_id ORDER BY block) - last_serial AS shift",
-        "file_size - sum(n_bytes) OVER (PARTITION BY file_id) IN (2, 3) AS marked",
+        f"file_size - sum(n_bytes) OVER (PARTITION BY file_id) IN (3, {3 - end_bytes}) AS marked",
     )
     mark = f"if(marked AND serial + shift = 1, '{BYTE_ORDER_MARK}', '')"
     block_bytes = "2 * octet_length(file_id) + 128"
     placed = lookup_join(spread(rows), materialize(blocks, within), _BLOCK_KEY, block_bytes)
+    without_return = r"if(endswith(value, '\r'), left(value, len(value) - 1), value)"
+    line = without_return if line_end == "\n" else "value"
     return placed.selectExpr(
-        "file_id",
-        "feed",
-        "serial + shift AS line_no",
-        rf"concat({mark}, if(endswith(value, '\r'), left(value, len(value) - 1), value)) line_text",
-        "value AS raw_text",
+        "file_id", "feed", "serial + shift AS line_no", f"concat({mark}, {line}) AS line_text"
     )

@@ -1,18 +1,15 @@
 """Small file operations on whatever file system Spark is set up to reach.
 
-These handle names, markers and header lines. Table data always moves through Spark jobs.
+These handle names and markers. Table data always moves through Spark jobs.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-_OPEN_FILES = 64
 _BOOKKEEPING = r"_SUCCESS|_RECEIPT|_temporary|\.spark-staging-.*|\..*\.crc"
 
 
@@ -68,36 +65,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found[index].getPath().toString() for index in range(len(found)))
 
 
-def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str | None]:
-    """The first line of each UTF-8 file of one file system, or None for an empty file.
-
-    Files may be compressed. Only their first few kilobytes are fetched, many files at a time.
-    """
-    if not paths:
-        return []
-    system, _ = resolve(spark, paths[0])
-    to_path, codec_factory, decoder, buffered = (
-        getattr(spark._jvm, name)
-        for name in (
-            "org.apache.hadoop.fs.Path",
-            "org.apache.hadoop.io.compress.CompressionCodecFactory",
-            "java.io.InputStreamReader",
-            "java.io.BufferedReader",
-        )
-    )
-    codecs = codec_factory(system.getConf())
-
-    def first_line(path: str) -> str | None:
-        location = to_path(path)
-        codec, stream = codecs.getCodec(location), system.open(location)
-        plain = stream if codec is None else codec.createInputStream(stream)
-        with closing(buffered(decoder(plain, "UTF-8"))) as reader:
-            return reader.readLine()
-
-    if len(paths) == 1:
-        return [first_line(paths[0])]
-    with ThreadPoolExecutor(_OPEN_FILES) as pool:
-        return list(pool.map(first_line, paths))
+def first_line(spark: SparkSession, path: str) -> str | None:
+    """The first line of a UTF-8 file, or None if it is empty."""
+    system, location = resolve(spark, path)
+    text = getattr(spark._jvm, "java.io.InputStreamReader")(system.open(location), "UTF-8")
+    with closing(getattr(spark._jvm, "java.io.BufferedReader")(text)) as reader:
+        return reader.readLine()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -16,10 +16,11 @@ class ExtractIngest(StreamJob):
     """Each delivered CSV file, loaded once into its feed's table, with bad lines set aside.
 
     The result is the number of files and lines loaded and rejected per feed. The rows themselves
-    are in :attr:`store`.
+    are in :attr:`store`. Where records hold line feeds, set :attr:`line_end` to what ends them.
     """
 
     name = "extract-ingest"
+    line_end = "\n"
 
     @property
     def store(self) -> ExtractStore:
@@ -27,11 +28,12 @@ class ExtractIngest(StreamJob):
 
     def _writer(self) -> DataStreamWriter:
         files.make_folder(self.spark, self.landing)
-        return read_text(self._reader(), self.landing).writeStream.foreachBatch(self._take_in)
+        text = read_text(self._reader(), self.landing, self.line_end)
+        return text.writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, text: DataFrame, batch_id: int) -> None:
         with temporary_folder(self.spark, "delivered-lines") as folder:
-            self.store.add(number_lines(text, folder), batch_id)
+            self.store.add(number_lines(text, folder, self.line_end), batch_id)
 
     def result(self) -> DataFrame:
         return self.store.totals()
