@@ -100,3 +100,19 @@ def test_working_storage_is_the_folder_that_the_cluster_names():
 def test_a_cluster_never_falls_back_to_a_local_folder():
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(cluster_session({}), "x")
+
+
+def test_a_delivery_for_one_crash_opens_only_its_own_range(spark, tmp_path):
+    schema, far = "crash_id bigint, note string", 2**20
+    table = VersionedTable(spark, str(tmp_path), schema, key=["crash_id"], by_crash=True)
+    table.replace(frame(spark, schema, [(n * far, "old") for n in range(5)] + [(None, "no id")]))
+    table.upsert(frame(spark, schema, [(3 * far, "new"), (4 * far, "new")]))
+
+    def near(*crash_ids):
+        return table.read(near=frame(spark, "crash_id bigint", [(n,) for n in crash_ids]))
+
+    assert {path.split("/")[-2] for path in near(3 * far).inputFiles()} == {"crash_range=3"}
+    assert rows_of(near(3 * far)) == [(3 * far, "new")]
+    assert_rows(near(None), [(0, "old"), (None, "no id")])
+    assert rows_of(near(9 * far)) == rows_of(near()) == []
+    assert table.read().count() == 6

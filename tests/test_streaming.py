@@ -176,29 +176,21 @@ def test_hit_and_run_matches(new_job, either_route):
     assert_rows(job.result(), expected)
 
 
-def test_the_join_keeps_each_hot_row_once_and_forgets_old_ones(spark, new_job, as_on_a_cluster):
-    def rows_in_state(**feeds: list[dict]) -> int:
-        land(job, **feeds)
-        query = job.start()
-        query.awaitTermination()
-        return query.lastProgress.stateOperators[0].numRowsTotal
-
-    def rows(crash_id: int, year: int) -> dict[str, list[dict]]:
-        row = {"crash_id": crash_id, "received_ts": datetime(year, 1, 1)}
-        licence = {"drvr_lic_type_id": "DRIVER LICENSE", "drvr_lic_cls_id": "CLASS C"}
-        return {
-            "units": [{**row, "veh_hnr_fl": "Y"}],
-            "persons": [{**row, **licence, "prsn_type_id": "DRIVER"}],
-        }
-
-    job, first = new_job(HitAndRunMatches), rows(1, 2021)
-    stayed = [{"crash_id": 1, "veh_hnr_fl": "N"}] * 500
-    counting = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
-    with session_settings(spark, counting):
-        held = rows_in_state(units=first["units"] + stayed, persons=first["persons"] * 200)
-        assert held == 200 + job.lanes
-        rows_in_state(**rows(2, 2022))
-        assert rows_in_state(**rows(3, 2023)) == 4
+def test_a_crash_that_turns_hot_is_spread_and_late_rows_still_match(new_job, as_on_a_cluster):
+    def vehicle(crash_id: int, day: int) -> dict:
+        return {"crash_id": crash_id, "veh_hnr_fl": "Y", "received_ts": datetime(2021, 1, day)}
+
+    licence = {"drvr_lic_type_id": "DRIVER LICENSE", "drvr_lic_cls_id": "CLASS C"}
+    driver = {"crash_id": 1, "prsn_type_id": "DRIVER", "received_ts": datetime(2021, 1, 20)}
+    job = new_job(HitAndRunMatches)
+    deliver(job, units=[vehicle(1, 20), vehicle(2, 20)], persons=[driver | licence])
+    # With only four partitions, all four lanes of a crash can hash to the same one.
+    with session_settings(job.spark, {"spark.sql.shuffle.partitions": "16"}):
+        deliver(job, units=[vehicle(1, 21) | {"unit_nbr": number} for number in range(200)])
+    deliver(job, units=[vehicle(1, 1)])
+
+    written = Path(job.folder, "matches", "v00000001").glob("part-*")
+    assert max(pq.read_metadata(file).num_rows for file in written) < 100
     assert job.result().count() == 202
 
 
@@ -270,3 +262,13 @@ def test_a_running_job_picks_up_deliveries_and_leaves_the_session_as_it_was(spar
     finally:
         query.stop()
     assert dict(spark.conf.getAll) == settings
+
+
+def test_a_record_may_hold_a_line_feed_where_another_line_end_is_set(new_job):
+    job = new_job(ExtractIngest)
+    job.line_end = "\r\n"
+    Path(job.landing, "charges").mkdir(parents=True)
+    Path(job.landing, "charges", "a.csv").write_bytes(b'CRASH_ID,CHARGE\r\n1,"a\nb"\r\n2,c\r\n')
+    job.catch_up()
+    assert rows_of(job.result()) == [("charges", 1, 0, 2, 0)]
+    assert_rows(job.store.accepted(CHARGES).select("charge"), [("a\nb",), ("c",)])

@@ -24,6 +24,10 @@ _MARKERS = f"v[0-9]*/{{{_FULL},{_CHANGES}}}"
 # A table with more versions than this to read through is worth writing out whole.
 MAX_PENDING_CHANGES = 32
 
+# A subfolder holds runs of about a million consecutive crash ids, and there are at most 1,024.
+_RANGE = "crash_range"
+_RANGE_OF_CRASH = "pmod(shiftright(coalesce(crash_id, 0), 20), 1024)"
+
 
 class Version(NamedTuple):
     number: int
@@ -37,12 +41,23 @@ class VersionedTable:
     With a ``key``, changed rows take the place of earlier rows of that key, and null is a key value
     like any other. Without one, changes only add rows.
 
+    With ``by_crash``, each version is laid out by ranges of ``crash_id``. Ids are issued in order
+    and most reports follow their crash within days, so a delivery needs only a few of the ranges.
+
     Writes take a version number so that a stream can pass its batch id: a repeated batch then
     replaces its own earlier attempt instead of counting twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str] = (),
+        by_crash: bool = False,
+    ):
         self.spark, self.path, self.schema, self.key = spark, path, schema, list(key)
+        self.by_crash = by_crash
 
     def versions(self, before: int | None = None) -> list[Version]:
         """The complete versions in order, only those numbered below ``before`` if it is given."""
@@ -64,15 +79,20 @@ class VersionedTable:
         earlier = self.versions()[:-1]
         return [version.path for version in earlier[: -len(_live(earlier)) or None]]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a given version."""
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a given version.
+
+        Given rows to be ``near``, a table by crash opens only the ranges that hold their crashes.
+        """
         live = _live(self.versions(before))
         if not live:
             return empty_frame(self.spark, self.schema)
+        ranges = None
+        if self.by_crash and near is not None:
+            ranges = [row[0] for row in near.selectExpr(_RANGE_OF_CRASH).distinct().collect()]
         if len(live) == 1 or not self.key:
-            return self._scan(*live)
-        base, *later = live
-        return self._overlay(self._scan(base), self._newest_rows(later))
+            return self._scan(live, ranges)
+        return self._overlay(self._scan(live[:1], ranges), self._newest_rows(live[1:], ranges))
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as stored."""
@@ -106,18 +126,29 @@ class VersionedTable:
 
     def _store(self, rows: DataFrame, kind: str, number: int, suffix: str = "") -> DataFrame:
         version = Version(number, kind, files.join(self.path, f"v{number:08d}{suffix}"))
-        rows.write.parquet(version.path, mode="overwrite")
+        writer = rows.write
+        if self.by_crash:
+            # Gathers each range's rows into few files, and splits a hot one over several tasks.
+            ranged = rows.withColumn(_RANGE, F.expr(_RANGE_OF_CRASH)).hint("rebalance", _RANGE)
+            writer = ranged.write.partitionBy(_RANGE).option("partitionOverwriteMode", "static")
+        writer.parquet(version.path, mode="overwrite")
         files.write_line(self.spark, files.join(version.path, kind), "")
-        return self._scan(version)
-
-    def _scan(self, *versions: Version) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+        return self._scan([version])
+
+    def _scan(self, versions: list[Version], ranges: list[int] | None = None) -> DataFrame:
+        paths = [version.path for version in versions]
+        if ranges is not None:
+            wanted = f"{_RANGE}={{{','.join(map(str, ranges))}}}"
+            paths = [p for path in paths for p in files.glob(self.spark, files.join(path, wanted))]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-    def _newest_rows(self, versions: list[Version]) -> DataFrame:
+    def _newest_rows(self, versions: list[Version], ranges: list[int] | None) -> DataFrame:
         if len(versions) == 1:
-            return self._scan(*versions)
-        numbered = stack(self._scan(v).withColumn("_version", F.lit(v.number)) for v in versions)
-        return greatest_per_key(numbered, self.key, ["_version"]).drop("_version")
+            return self._scan(versions, ranges)
+        scans = (self._scan([v], ranges).withColumn("_version", F.lit(v.number)) for v in versions)
+        return greatest_per_key(stack(scans), self.key, ["_version"]).drop("_version")
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.key))

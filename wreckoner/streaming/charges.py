@@ -18,27 +18,24 @@ class DistinctCharges(StreamJob):
     """Each charge, appended in the first batch that holds it, however late its copies follow.
 
     Copies agree in everything but their time of arrival. There is no limit on how far apart they
-    may come, so the state keeps every charge.
+    may come, so a batch is held against the stored charges of the crash ranges that it touches.
     """
 
     name = "distinct-charges"
 
     @property
     def _charges(self) -> VersionedTable:
-        return self._table("charges", _SCHEMA)
+        return self._table("charges", _SCHEMA, by_crash=True)
 
     def _writer(self) -> DataStreamWriter:
-        # dropDuplicates would send every copy of a charge to one task; an aggregate folds them
-        # first. The current time is fixed per batch, so a new charge has seen only one such time.
-        first_seen = (
-            self._stream(CHARGES)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*_CONTENT)
-            .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-            .where("is_new")
-            .drop("is_new")
-        )
-        return first_seen.writeStream.outputMode("update").foreachBatch(self._charges.append)
+        return self._stream(CHARGES).select(*_CONTENT).writeStream.foreachBatch(self._take_in)
+
+    def _take_in(self, charges: DataFrame, batch_id: int) -> None:
+        passed_on = self._charges.read(before=batch_id, near=charges)
+        flagged = charges.selectExpr("*", "true is_new").union(passed_on.selectExpr("*", "false"))
+        # An aggregate folds the copies of a charge before the shuffle; an anti join would not.
+        copies = flagged.groupBy(*_CONTENT).agg(F.bool_and("is_new").alias("is_new"))
+        self._charges.append(copies.where("is_new").drop("is_new"), batch_id)
 
     def result(self) -> DataFrame:
         return self._charges.read()

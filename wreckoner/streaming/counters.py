@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wreckoner.analyses.standard import CrashesWithMaleDeaths, TopAlcoholZipCodes
 from wreckoner.functions import predicates as P
-from wreckoner.operators.matching import fold
+from wreckoner.operators.matching import fold, with_match
 from wreckoner.operators.ranking import greatest_per_key, outranking
 from wreckoner.operators.sequences import with_position
 from wreckoner.schema import PERSON_KEY, PERSONS, UNITS
@@ -91,7 +91,7 @@ class AlcoholZipRanking(StreamJob):
 
     @property
     def _cars(self) -> VersionedTable:
-        return self._table("cars", "crash_id bigint, n bigint")
+        return self._table("cars", "crash_id bigint, n bigint", by_crash=True)
 
     @property
     def _counts(self) -> VersionedTable:
@@ -112,7 +112,7 @@ class AlcoholZipRanking(StreamJob):
 
     def _take_in(self, positives: DataFrame, batch_id: int) -> None:
         # The cars are stored folded, so a small batch can be joined to them without a shuffle.
-        cars = self._cars.read().withColumnRenamed("n", "n_cars")
+        cars = self._cars.read(near=positives).withColumnRenamed("n", "n_cars")
         added = fold(positives).join(cars, "crash_id").selectExpr("label", "n * n_cars AS n")
         self._counts.replace(fold(self._counts.read(before=batch_id).union(added)), batch_id)
 
@@ -143,10 +143,10 @@ class CurrentInjuryCounts(StreamJob):
 
     def _take_in(self, reports: DataFrame, batch_id: int) -> None:
         schema = f"{self._PERSON}, {self._REPORT}, replaced struct<{self._REPORT}>"
-        moves = self._table("moves", schema)
+        moves = self._table("moves", schema, by_crash=True)
         moves.compact(before=batch_id, reduce=_latest)
-        reported = reports.select(*PERSON_KEY).distinct()
-        known = moves.read(before=batch_id).drop("replaced").join(reported, PERSON_KEY, "left_semi")
+        nearby = moves.read(before=batch_id, near=reports).drop("replaced")
+        known = with_match(nearby, PERSON_KEY, reports)
         newer = outranking(_latest(reports), _latest(known), PERSON_KEY, ["received_ts"])
         moved = moves.append(newer, batch_id)
 

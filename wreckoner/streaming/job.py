@@ -65,8 +65,10 @@ class StreamJob(ABC):
     def _path(self, name: str) -> str:
         return files.join(self.folder, name)
 
-    def _table(self, name: str, schema: str, key: tuple[str, ...] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, self._path(name), schema, key)
+    def _table(
+        self, name: str, schema: str, key: tuple[str, ...] = (), by_crash: bool = False
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, self._path(name), schema, key, by_crash)
 
     def _reader(self) -> DataStreamReader:
         reader = self.spark.readStream.option("recursiveFileLookup", True)

@@ -2,106 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wreckoner.functions import predicates as P
-from wreckoner.functions.times import as_instant
-from wreckoner.operators.frames import small_frame
-from wreckoner.operators.skew import HotKeys
-from wreckoner.schema import PERSONS, UNITS, Table
-from wreckoner.sources.catalog import Catalog
+from wreckoner.operators.frames import stack
+from wreckoner.operators.skew import HotKeys, salted_join
+from wreckoner.schema import PERSONS, UNITS
 from wreckoner.sources.versioned import VersionedTable
 from wreckoner.streaming.job import StreamJob
 
 _MATCH_SCHEMA = (
     "crash_id bigint, unit_nbr int, driver_unit_nbr int, driver_prsn_nbr int, own_driver boolean"
 )
-
-
-def _takes_part(table: Table) -> Column:
-    return P.is_hit_and_run() if table is UNITS else P.is_any_driver() & P.is_licensed()
+_REPORT_SCHEMA = (
+    "crash_id bigint, unit_nbr int, prsn_nbr int, received_ts timestamp_ntz, is_driver boolean"
+)
 
 
 class HitAndRunMatches(StreamJob):
     """Hit-and-run vehicles paired with the licensed drivers reported for the same crash.
 
-    Two rows match if they were received at most 30 days apart, whichever came first. Each feed has
-    to arrive in order of ``received_ts``, give or take ``disorder``. In return the join forgets a
-    row once nothing can match it, so its state holds about a month of reports.
-
-    A crash that is hot on one side has that side dealt out over several lanes of the join, and the
-    other side copied to each. Unless :meth:`learn_hot_crashes` is called first, they are taken from
-    what has landed at the first start.
+    Two rows match if they were received at most 30 days apart, whichever came first. The rows of
+    each batch are filed by crash, and joined to those filed for the crashes that it touches. There
+    is no watermark, so deliveries may come in any order and no late row is lost. Hot crashes are
+    found anew in every batch.
     """
 
     name = "hit-and-run-matches"
     within_hours = 30 * 24
-    disorder = "1 day"
-    lanes = 64
 
     @property
     def _matches(self) -> VersionedTable:
         return self._table("matches", _MATCH_SCHEMA)
 
-    @property
-    def _pinned(self) -> VersionedTable:
-        return self._table("hot-crashes", "crash_hash bigint, feed string")
-
-    def learn_hot_crashes(self, tables: Catalog) -> None:
-        """Settle which crashes are hot, for instance from the tables of earlier years."""
-        if self._pinned.versions():
-            raise ValueError("the hot crashes are settled: stored state cannot change lanes")
-        feed_of = {}
-        for table in (PERSONS, UNITS):
-            hot = HotKeys.find(tables[table].where(_takes_part(table)), ["crash_id"])
-            feed_of.update(dict.fromkeys(hot.hashes, table.feed))
-        self._pinned.replace(small_frame(self.spark, feed_of.items(), self._pinned.schema))
-
     def _writer(self) -> DataStreamWriter:
-        hot = self._hot_crashes()
-        vehicles = self._side(UNITS, dealt=hot[UNITS], copied=hot[PERSONS]).alias("vehicle")
-        drivers = self._side(PERSONS, dealt=hot[PERSONS], copied=hot[UNITS]).alias("driver")
-        reach = f"INTERVAL {self.within_hours} HOURS"
-        match = f"""
-            vehicle.crash_id = driver.crash_id AND vehicle.lane = driver.lane
-            AND driver.time >= vehicle.time - {reach} AND driver.time <= vehicle.time + {reach}"""
-        matches = vehicles.join(drivers, F.expr(match)).selectExpr(
-            "vehicle.crash_id",
-            "vehicle.unit_nbr",
-            "driver.unit_nbr AS driver_unit_nbr",
-            "driver.prsn_nbr AS driver_prsn_nbr",
-            "(vehicle.unit_nbr = driver.unit_nbr) IS TRUE AS own_driver",
+        vehicles = self._stream(UNITS).where(P.is_hit_and_run())
+        drivers = self._stream(PERSONS).where(P.is_any_driver() & P.is_licensed())
+        reports = stack(
+            [
+                drivers.selectExpr(*PERSONS.key, "received_ts", "true AS is_driver"),
+                vehicles.selectExpr(*UNITS.key, "received_ts", "false AS is_driver"),
+            ]
         )
-        return matches.writeStream.foreachBatch(self._matches.append)
+        return reports.where("crash_id IS NOT NULL").writeStream.foreachBatch(self._take_in)
 
     def result(self) -> DataFrame:
         return self._matches.read()
 
-    def _side(self, table: Table, dealt: HotKeys, copied: HotKeys) -> DataFrame:
-        """One input of the join, with its event ``time`` and its ``lane``, which is mostly 0."""
-        # Going by a row's place in its file parts identical rows too.
-        own_lane = f"pmod(hash(_metadata.file_path, _metadata.row_index), {self.lanes})"
-        lanes = (
-            F.when(dealt.condition, F.expr(f"array({own_lane})"))
-            .when(copied.condition, F.expr(f"sequence(0, {self.lanes - 1})"))
-            .otherwise(F.expr("array(0)"))
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        filed = self._table("reports", _REPORT_SCHEMA, by_crash=True)
+        filed.compact(before=batch_id)
+        new = filed.append(batch, batch_id)
+        old = filed.read(before=batch_id, near=new)
+        both = old.union(new)
+        hot_vehicles = HotKeys.find(_vehicles(both), ["crash_id"])
+        hot_drivers = HotKeys.find(_drivers(both), ["crash_id"])
+
+        def pairs(vehicles: DataFrame, drivers: DataFrame) -> DataFrame:
+            """Deal out the side on which a crash is hot, and copy the other."""
+            ordinary = salted_join(drivers, vehicles.where(~hot_vehicles.condition), hot_drivers)
+            hot = vehicles.where(hot_vehicles.condition), drivers.where(hot_vehicles.condition)
+            return ordinary.unionByName(salted_join(*hot, hot_vehicles))
+
+        met = stack([pairs(_vehicles(new), _drivers(both)), pairs(_vehicles(old), _drivers(new))])
+        in_time = F.expr(f"abs(received_ts - driver_ts) <= INTERVAL {self.within_hours} HOURS")
+        matches = met.where(in_time).selectExpr(
+            "crash_id",
+            "unit_nbr",
+            "driver_unit_nbr",
+            "driver_prsn_nbr",
+            "(unit_nbr = driver_unit_nbr) IS TRUE AS own_driver",
         )
-        rows = self._stream(table).where(_takes_part(table))
-        time = as_instant("received_ts").alias("time")
-        timed = rows.select(*table.key, time, F.explode(lanes).alias("lane"))
-        return timed.withWatermark("time", self.disorder)
-
-    def _hot_crashes(self) -> dict[Table, HotKeys]:
-        if not self._pinned.versions():
-            self.learn_hot_crashes(Catalog(self._landed))
-        hot = self._pinned.read().collect()
-        return {
-            table: HotKeys(["crash_id"], tuple(crash for crash, feed in hot if feed == table.feed))
-            for table in (PERSONS, UNITS)
-        }
-
-    def _landed(self, table: Table) -> DataFrame:
-        reader = self.spark.read.schema(table.ddl)
-        return reader.parquet(self._feed_folder(table), recursiveFileLookup=True)
+        self._matches.append(matches, batch_id)
+
+
+def _vehicles(reports: DataFrame) -> DataFrame:
+    return reports.where("NOT is_driver").select("crash_id", "unit_nbr", "received_ts")
+
+
+def _drivers(reports: DataFrame) -> DataFrame:
+    return reports.where("is_driver").selectExpr(
+        "crash_id", "unit_nbr driver_unit_nbr", "prsn_nbr driver_prsn_nbr", "received_ts driver_ts"
+    )

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from wreckoner.analyses.facts import Facts
 from wreckoner.analyses.standard import STANDARD_ANALYSES, TopSpeedingMakes
 from wreckoner.operators.frames import stack
 from wreckoner.operators.matching import fold
+from wreckoner.operators.skew import HotKeys, salted_join
 from wreckoner.session import run_concurrently
 from wreckoner.sources.catalog import Catalog
 from wreckoner.sources.scratch import materialize, temporary_folder
@@ -62,15 +64,20 @@ class LiveReport(StreamJob):
         return stack(table.read(before=unfinished) for table in answers)
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
-        filed = self._table("facts", batch.schema.toDDL())
+        filed = self._table("facts", batch.schema.toDDL(), by_crash=True)
         filed.compact(before=batch_id, reduce=self._facts.fold)
         new = filed.append(self._facts.fold(batch), batch_id)
-        old = filed.read(before=batch_id)
+        old = filed.read(before=batch_id, near=new)
         fleet = self._update_fleet(new, batch_id)
 
         with temporary_folder(self.spark, "touched-facts") as folder:
             if batch_id > 0:
-                old = materialize(_of_affected_crashes(old, new, _changed_looks(fleet)), folder)
+                affected = new
+                # A change among the commonest states or colours can concern any crash. It is rare.
+                if (changed_looks := _changed_looks(fleet)) is not None:
+                    old = filed.read(before=batch_id)
+                    affected = stack([new, old.where(changed_looks)])
+                old = materialize(_of_same_crashes(old, affected), folder)
             signed = stack([_signed(old, -1, 1), _signed(new, 1)])
 
             def update(analysis: Analysis) -> None:
@@ -108,18 +115,20 @@ def _signed(rows: DataFrame, *signs: int) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({', '.join(map(str, signs))})) AS sign")
 
 
-def _changed_looks(fleet: DataFrame) -> Column:
-    """True for vehicles whose plate state or colour has just joined or left the commonest."""
+def _changed_looks(fleet: DataFrame) -> Column | None:
+    """True for vehicles whose state or colour has just joined or left the commonest, if any has."""
     common = stack([_SPEEDING.common_states(fleet, _SIGN), _SPEEDING.common_colors(fleet, _SIGN)])
     listed = common.select(*_SIGN, *LABEL_COLUMNS).collect()
-    changed = F.lit(False)
+    changes = []
     for label, column in zip(LABEL_COLUMNS, _SPEEDING.looks):
         before, after = ({row[label] for row in listed if row.sign == sign} for sign in (-1, 1))
-        changed |= F.col(column).isin(list((before ^ after) - {None}))
-    return changed
+        if changed := (before ^ after) - {None}:
+            changes.append(F.col(column).isin(list(changed)))
+    return reduce(or_, changes) if changes else None
 
 
-def _of_affected_crashes(old: DataFrame, new: DataFrame, changed_looks: Column) -> DataFrame:
-    """The old facts of every crash, null included, whose share of a tally can have changed."""
-    affected = stack([new, old.where(changed_looks)]).selectExpr("crash_id AS affected").distinct()
-    return old.join(affected, F.expr("crash_id <=> affected"), "left_semi")
+def _of_same_crashes(facts: DataFrame, others: DataFrame) -> DataFrame:
+    """The facts of every crash that ``others`` name. A struct lets the null id match too."""
+    crash = F.struct("crash_id").alias("crash")
+    keyed, wanted = facts.select("*", crash), others.select(crash).distinct()
+    return salted_join(keyed, wanted, HotKeys.find(keyed, ["crash"]), "left_semi").drop("crash")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wreckoner.functions import predicates as P
 from wreckoner.operators.frames import stack
+from wreckoner.operators.matching import with_match
 from wreckoner.sources import files
 from wreckoner.sources.catalog import Catalog
 from wreckoner.sources.versioned import VersionedTable
@@ -87,9 +88,11 @@ class CrashTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._crashes = VersionedTable(
-            spark, files.join(path, "crashes"), _SUMMARY_SCHEMA, key=["crash_id"]
+            spark, files.join(path, "crashes"), _SUMMARY_SCHEMA, key=["crash_id"], by_crash=True
+        )
+        self._blocks = VersionedTable(
+            spark, files.join(path, "blocks"), _BLOCK_SCHEMA, by_crash=True
         )
-        self._blocks = VersionedTable(spark, files.join(path, "blocks"), _BLOCK_SCHEMA)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as a given version left it."""
@@ -112,7 +115,7 @@ class CrashTable:
         self._blocks.compact(before=version)
         delivered = _blocks(delivery)
         seen = (
-            self._blocks.read(before=version)
+            self._blocks.read(before=version, near=delivered)
             .join(delivered, _BLOCK, "left_semi")
             .groupBy(*_BLOCK)
             .agg(*(F.expr(f"bit_or({name}) AS seen_{name}") for name in MEMBERS))
@@ -121,7 +124,7 @@ class CrashTable:
             *_BLOCK, "crash_date", *(f"{m} & ~nvl(seen_{m}, 0) AS {m}" for m in MEMBERS), *FLAGS
         )
         news = _counted(self._blocks.append(unseen, version))
-        touched = self._crashes.read().join(news.select("crash_id").distinct(), "crash_id", "semi")
+        touched = with_match(self._crashes.read(near=news), ["crash_id"], news)
         self._crashes.upsert(_add_up(touched.unionByName(news)), version)
         return version
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wreckoner.functions.sql import quoted
 from wreckoner.operators.matching import with_match
 from wreckoner.operators.ranking import greatest_per_key, outranking
 from wreckoner.schema import Table
@@ -22,12 +23,29 @@ def current_records(rows: DataFrame, table: Table) -> DataFrame:
     return greatest_per_key(rows.dropna(subset=table.key), table.key, ["received_ts"])
 
 
+def without_repeats(rows: DataFrame, table: Table) -> DataFrame:
+    """The current records, and each row without a full key once however often it was sent.
+
+    Nothing can supersede such a row, since nothing can be shown to be about the same subject.
+    """
+    content = [quoted(name) for name in rows.columns if name != "received_ts"]
+    keyless = rows.where(_lacks_key(table)).groupBy(*content)
+    once = keyless.agg(F.max("received_ts").alias("received_ts"))
+    return current_records(rows, table).unionByName(once)
+
+
+def _lacks_key(table: Table) -> Column:
+    return F.expr(" OR ".join(f"{name} IS NULL" for name in table.key))
+
+
 class CurrentTable:
     """A stored table of current records, beside a quarantine for rows without a full key."""
 
     def __init__(self, spark: SparkSession, path: str, table: Table):
         self._table = table
-        self._records = VersionedTable(spark, files.join(path, "records"), table.ddl, table.key)
+        self._records = VersionedTable(
+            spark, files.join(path, "records"), table.ddl, table.key, by_crash=True
+        )
         self.quarantine = DeliveryTable(spark, files.join(path, "quarantine"), table.ddl)
 
     def read(self) -> DataFrame:
@@ -40,9 +58,8 @@ class CurrentTable:
         """
         key = list(self._table.key)
         rows = rows.select(*self._table.types)
-        keyless = F.expr(" OR ".join(f"{name} IS NULL" for name in key))
-        self.quarantine.add(rows.where(keyless), delivery)
+        self.quarantine.add(rows.where(_lacks_key(self._table)), delivery)
         # Narrowing the stored records first spares them the shuffle whenever a delivery is small.
-        stored = with_match(self.read(), key, rows)
+        stored = with_match(self._records.read(near=rows), key, rows)
         newer = outranking(current_records(rows, self._table), stored, key, ["received_ts"])
         self._records.upsert(newer.drop("replaced"))
