@@ -18,6 +18,7 @@ from wreckoner.models.crash_profiles import weighted_k_means
 from wreckoner.models.fatality_odds import fatality_odds_ratios
 from wreckoner.models.property_categories import assign_categories, discover_categories
 from wreckoner.schema import DAMAGES, PERSON_KEY, PERSONS
+from wreckoner.sources.catalog import open_folder
 from wreckoner.statements import statement
 
 FEEDS = messy_feeds(1)
@@ -288,3 +289,26 @@ def test_property_categories_see_through_slips_and_remarks(spark):
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert rows_of(query(spark, empty_dir)) == []
+
+
+def test_categories_are_found_though_no_wording_repeats(spark, monkeypatch):
+    # Made-up descriptions, each with an address of its own.
+    things = ["TRAFFIC CONE", "STONE PLANTER", "TELEPHONE KIOSK"]
+    expected = [(f"{things[n % 3]} AT {n} ELM RD", things[n % 3]) for n in range(300)]
+    expected += [(f"{n} OAK STREET, {things[0]}", things[0]) for n in range(9)]
+    expected += [("NONE", "NO DAMAGE"), ("no damage", "NO DAMAGE")] * 500
+    expected += [("HOUSE PORCH, HEAVY DAMAGE", "OTHER"), ("ZONE", "OTHER")]
+    monkeypatch.setattr("wreckoner.models.property_categories.SUBJECTS_AT_ONCE", 2)
+    damages = crash_frame(spark, DAMAGES, [{"damaged_property": text} for text, _ in expected])
+    categories = discover_categories(damages)
+    assert_rows(categories.select("category"), [(thing,) for thing in things])
+    result = assign_categories(damages, categories)
+    assert_rows(result.select("damaged_property", "category"), expected)
+
+
+@pytest.mark.parametrize("task", [person_risk.serious_injury_task, person_risk.alcohol_task])
+def test_risk_models_stop_only_when_the_loss_has_settled(spark, data_root, task):
+    tables = open_folder(spark, str(data_root / "sf0.001"))
+    examples = task().examples(tables.persons, tables.units, person_risk.TRAIN_BEFORE)
+    first, *_, before, last = task().train(examples).stages[-1].summary.objectiveHistory
+    assert before - last <= person_risk.TOLERANCE * first

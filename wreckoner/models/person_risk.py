@@ -21,14 +21,16 @@ from wreckoner.functions.times import local_time
 from wreckoner.operators.frames import stack
 from wreckoner.operators.skew import HotKeys, salted_join
 from wreckoner.schema import PERSON_KEY, UNIT_KEY
+from wreckoner.sources import files
 from wreckoner.sources.scratch import materialize
 
 TRAIN_BEFORE = "2023-01-01"
 
 _HASH_BUCKETS = 2**12
 _RIDGE_PENALTY = 2.0
-# Held-out loss settles to three digits within this many passes over the training data.
-_MAX_PASSES = 20
+# The fit ends when a pass changes the loss by less than this share. Not getting there is an error.
+TOLERANCE = 1e-6
+_GIVE_UP_AFTER = 10_000
 _LEAST_PROBABILITY = 1e-6
 
 
@@ -75,7 +77,8 @@ class RiskTask:
             weightCol="weight",
             regParam=_RIDGE_PENALTY / (training.count() + 1),
             standardization=False,
-            maxIter=_MAX_PASSES,
+            tol=TOLERANCE,
+            maxIter=_GIVE_UP_AFTER,
         )
         hasher = FeatureHasher(
             inputCols=self.features,
@@ -86,6 +89,8 @@ class RiskTask:
         vectors = hasher.transform(stack([cells, prior])).drop(*self.features).persist()
         fitted = regression.fit(vectors)
         vectors.unpersist()
+        if fitted.summary.totalIterations >= _GIVE_UP_AFTER:
+            raise ArithmeticError(f"the fit did not settle in {_GIVE_UP_AFTER} passes")
         return PipelineModel([hasher, fitted])
 
 
@@ -145,10 +150,11 @@ def alcohol_task() -> RiskTask:
 def serious_injury_risk(
     persons: DataFrame, units: DataFrame, model_path: str, train_before: str = TRAIN_BEFORE
 ) -> DataFrame:
-    """Train on earlier crashes, store the model at a new path, and score later ones with it."""
+    """Train on earlier crashes, store the model in place of an earlier one, and score later."""
+    files.require_earlier_output(persons.sparkSession, model_path, "metadata|stages")
     task = serious_injury_task()
     examples = task.examples(persons, units, train_before)
-    task.train(examples).save(model_path)
+    task.train(examples).write().overwrite().save(model_path)
     return score(PipelineModel.load(model_path), examples).toDF(*PERSON_KEY, "label", "risk")
 
 

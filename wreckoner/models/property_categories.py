@@ -1,74 +1,131 @@
 """Categories of damaged property, discovered from the hand-typed descriptions.
 
-Officers type the same few things again and again, with slips, addresses and remarks around them.
-The commonest wordings therefore name the categories, and a description belongs to the category
-whose name it holds most of, measured in three-character pieces.
+Officers name the same things again and again, with slips, addresses and remarks around them. A
+description is therefore cut into phrases, and the first that is no address is its subject. Subjects
+are counted over all records, and each founds a category unless it resembles a commoner one.
+Resemblance is the cosine between the sets of three-character pieces of two phrases.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from wreckoner.functions.sql import quoted, text_array, text_literal
+from wreckoner.functions.sql import quoted
 from wreckoner.functions.text import trigrams, unless_placeholder, wording
-from wreckoner.quality.cleaning import common_wordings, count_wordings
+from wreckoner.operators.frames import small_frame, stack
+from wreckoner.operators.skew import lookup_join
+from wreckoner.sources.scratch import materialize, temporary_folder
 
 UNSPECIFIED = "UNSPECIFIED"
 UNMATCHED = "OTHER"
+UNDAMAGED = "NO DAMAGE"
+
+# These count only as they stand: a loose match would turn a cone or a stone into no damage.
+_NOTHING_DAMAGED = ("NONE", "NOTHING", "NIL", "NO DAMAGE", "NO PROPERTY DAMAGE", "NOT DAMAGED")
+
+_PHRASE_END = r"""[,;:()\r\n]|\.\s| - |#?[0-9]+(?:ST|ND|RD|TH)?\b["']?|\b(?:AT|NEAR|ON|OUTSIDE)\b"""
+_STREET = r"(?:\A| )(?:RD|ST|AVE|DR|LN|BLVD|HWY)\z|. (?:ROAD|STREET|AVENUE|DRIVE|LANE|HIGHWAY)\z"
+_WITHOUT_OUTER_MARKS = r"\p{L}(?:.*\p{L})?"
 
-# Category names with their pieces, the commonest category first.
-Categories = dict[str, frozenset[str]]
+# Discovery goes through the subjects this many at a time, commonest first, until none is left.
+SUBJECTS_AT_ONCE = 2000
+
+_CATEGORY_DDL = "category string, n_rows bigint, pieces array<string>"
 
 
 def discover_categories(
-    damages: DataFrame, min_rows: int = 2, one_in: int = 500, same_above: float = 0.6
-) -> Categories:
-    """The common wordings, less those that only vary a commoner one.
+    damages: DataFrame, min_rows: int = 2, same_above: float = 0.6
+) -> DataFrame:
+    """A table of each ``category`` with the ``n_rows`` that name it exactly and its ``pieces``.
 
-    A wording needs ``min_rows`` rows and one in ``one_in`` of all, so there are at most ``one_in``
-    candidates. One that holds ``same_above`` of the pieces of a commoner category is part of it.
+    Any subject with ``min_rows`` rows founds one, unless its cosine with a commoner category is
+    above ``same_above``.
     """
-    wordings = count_wordings(damages, "damaged_property")
-    described = wordings.where(unless_placeholder(F.col("wording")).isNotNull())
-    common = common_wordings(described, min_rows, one_in)
-    candidates = common.withColumn("pieces", trigrams("wording")).collect()
-
-    categories: Categories = {}
-    for row in sorted(candidates, key=lambda r: (-r.n_rows, len(r.wording), r.wording)):
-        pieces = frozenset(row.pieces)
-        if pieces and all(len(c & pieces) < same_above * len(c) for c in categories.values()):
-            categories[row.wording] = pieces
-    return categories
+    spark = damages.sparkSession
+    subjects = _phrases(damages).groupBy(F.get("phrases", 0).alias("phrase"))
+    subjects = subjects.agg(F.sum("count").alias("n_rows")).where(F.col("n_rows") >= min_rows)
+    waiting = subjects.where(~F.col("phrase").isin(*_NOTHING_DAMAGED))
+    waiting, found = waiting.withColumn("pieces", trigrams("phrase")), []
+    with temporary_folder(spark, "categories") as folder:
+        while True:
+            waiting = materialize(waiting, folder)
+            in_order = waiting.orderBy(F.desc("n_rows"), F.length("phrase"), "phrase")
+            commonest = in_order.limit(SUBJECTS_AT_ONCE).collect()
+            found.append(small_frame(spark, _founders(commonest, same_above), _CATEGORY_DDL))
+            if len(commonest) < SUBJECTS_AT_ONCE:
+                return materialize(stack(found))
+            alike = _similarities(waiting, found[-1]).where(F.col("similarity") > same_above)
+            waiting = waiting.join(alike, "phrase", "left_anti")
 
 
 def assign_categories(
-    damages: DataFrame, categories: Categories, min_similarity: float = 0.4
+    damages: DataFrame, categories: DataFrame, min_similarity: float = 0.45
 ) -> DataFrame:
-    """Every damage record with its ``category`` and the share of that name found as ``similarity``.
+    """Every damage record with its ``category`` and the cosine to it as ``similarity``.
 
-    A record without a description is UNSPECIFIED, and one that resembles no category is OTHER. Of
-    equally similar categories the one with the longer name wins, then the commoner. Records are
-    scored where they are, without a shuffle.
+    The first phrase that resembles any category decides, and the commoner of equally similar
+    categories wins. A record without a description is UNSPECIFIED, one whose subject says that
+    nothing was damaged is NO DAMAGE, and one that resembles no category is OTHER.
     """
-    scores = [
-        f"""struct(
-            size(array_intersect(pieces, {text_array(sorted(pieces))})) / {len(pieces)} AS share,
-            {len(pieces)} AS length, {-rank} AS rank, {text_literal(name)} AS name
-        )"""
-        for rank, (name, pieces) in enumerate(categories.items())
-    ]
-    floor = f"struct({min_similarity}D AS share, 0 AS length, 0 AS rank, string(NULL) AS name)"
-    best = f"array_max(array({', '.join([floor, *scores])}))"
-    # Most records are a category's name as it stands, and need no scoring.
-    unlisted = ~F.col("text").isin(list(categories))
-    return (
-        damages.withColumn("text", unless_placeholder(wording("damaged_property")))
-        .withColumn("pieces", F.when(unlisted, trigrams("text")))
-        .withColumn("best", F.expr(f"if(pieces IS NULL, NULL, {best})"))
-        .selectExpr(
-            *(quoted(name) for name in damages.columns),
-            f"nvl2(best, nvl(best.name, '{UNMATCHED}'), nvl(text, '{UNSPECIFIED}')) AS category",
-            "nvl2(best, nvl2(best.name, best.share, NULL), nvl2(text, 1D, NULL)) AS similarity",
+    with temporary_folder(damages.sparkSession, "categories") as folder:
+        texts = materialize(_phrases(damages), folder)
+        phrases = texts.select("text", F.posexplode("phrases").alias("place", "phrase"))
+        distinct = phrases.select("phrase").distinct().withColumn("pieces", trigrams("phrase"))
+        alike = _similarities(distinct, categories).where(F.col("similarity") >= min_similarity)
+        nothing = phrases.where((F.col("place") == 0) & F.col("phrase").isin(*_NOTHING_DAMAGED))
+        choices = stack(
+            [
+                lookup_join(phrases, materialize(alike, folder), ["phrase"], _bytes_of("phrase")),
+                nothing.selectExpr("text", "-1 place", f"'{UNDAMAGED}' category", "1D similarity"),
+            ]
         )
+        best = F.expr("min(struct(place, -similarity, -n_rows, category, similarity)) AS best")
+        chosen = choices.groupBy("text").agg(best)
+        chosen = materialize(chosen.selectExpr("text AS _text", "best.category", "best.similarity"))
+
+    own = damages.drop("category", "similarity")
+    described = own.withColumn("_text", unless_placeholder(wording("damaged_property")))
+    return lookup_join(described, chosen, ["_text"], _bytes_of("_text"), "left").selectExpr(
+        *(quoted(name) for name in own.columns),
+        f"coalesce(category, nvl2(_text, '{UNMATCHED}', '{UNSPECIFIED}')) AS category",
+        "similarity",
+    )
+
+
+def _bytes_of(text: str) -> str:
+    return f"64 + octet_length({text}) + octet_length(category)"
+
+
+def _phrases(damages: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with its ``count`` of rows and its ``phrases`` other than streets."""
+    text = unless_placeholder(wording("damaged_property")).alias("text")
+    parts = F.transform(
+        F.split("text", _PHRASE_END), lambda part: F.regexp_extract(part, _WITHOUT_OUTER_MARKS, 0)
+    )
+    phrases = F.filter(parts, lambda part: (part != "") & ~part.rlike(_STREET))
+    return damages.groupBy(text).count().withColumn("phrases", phrases)
+
+
+def _founders(subjects: list[Row], same_above: float) -> list[Row]:
+    """The subjects that resemble no earlier founder."""
+    founders, known = [], []
+    for subject in subjects:
+        own = set(subject.pieces)
+        if all(len(own & k) / math.sqrt(len(own) * len(k)) <= same_above for k in known):
+            founders.append(subject)
+            known.append(own)
+    return founders
+
+
+def _similarities(phrases: DataFrame, categories: DataFrame) -> DataFrame:
+    """The cosine of each ``phrase`` with each category that shares one of its ``pieces``."""
+    own = phrases.selectExpr("phrase", "size(pieces) AS n_own", "explode(pieces) AS piece")
+    named = categories.selectExpr(
+        "category", "n_rows", "size(pieces) AS n_named", "explode(pieces) AS piece"
     )
+    shared = lookup_join(own, named, ["piece"], _bytes_of("piece"))
+    cosine = F.expr("count(*) / sqrt(max(n_own) * bigint(max(n_named))) AS similarity")
+    return shared.groupBy("phrase", "category", "n_rows").agg(cosine)
