@@ -64,8 +64,9 @@ def test_rolling_vehicle_counts(spark, data_dir):
 def test_sketches_take_in_later_rows(spark, tmp_path, messy_dir):
     units = open_folder(spark, messy_dir).units
     sketches = MonthlyVehicleSketches(spark, str(tmp_path))
-    sketches.add(units.where("day(received_ts) < 15"))
-    sketches.add(units.where("day(received_ts) >= 15"))
+    sketches.add(units.where("day(received_ts) < 15"), "early")
+    for _ in range(2):
+        sketches.add(units.where("day(received_ts) >= 15"), "late")
     at_once = queries.approx_rolling_vehicle_counts(spark, messy_dir)
     assert_rows(sketches.rolling_counts(), rows_of(at_once))
 

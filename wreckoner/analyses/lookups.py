@@ -99,7 +99,10 @@ def units_in_fatal_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crashes_without_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The crashes in which nobody was charged, with their number of vehicle rows."""
+    """The crashes in which nobody was charged, with their number of vehicle rows.
+
+    Rows without a crash id match no charge, and are listed as one crash.
+    """
     tables = open_folder(spark, data_dir)
     crashes = _rows_per(tables.units, crash_id="crash_id")
     return without_match(crashes, ["crash_id"], tables.charges)
@@ -114,7 +117,10 @@ def roles_in_sober_crashes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def makes_in_common_colors(spark: SparkSession, data_dir: str, n_colors: int = 10) -> DataFrame:
-    """Per make, the vehicle rows whose colour is one of the ten commonest."""
+    """Per make, the vehicle rows whose colour is one of the ten commonest.
+
+    Null can take one of the ten places, but matches no row.
+    """
     units = open_folder(spark, data_dir).units
     colors = top_by_count(units, "veh_color_id", "n_rows", n_colors)
     return _rows_per(among(units, colors, ["veh_color_id"]), make="veh_make_id")
@@ -170,7 +176,10 @@ def color_label_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def runner_up_plate_states(
     spark: SparkSession, data_dir: str, first: int = 3, last: int = 5
 ) -> DataFrame:
-    """The third to fifth commonest plate states, with their places."""
+    """The third to fifth commonest plate states, with their places.
+
+    Null is ranked like a state.
+    """
     states = _rows_per(open_folder(spark, data_dir).units, plate_state="veh_lic_state_id")
     return top(states, "plate_state", "n_rows", last, first)
 
@@ -182,7 +191,10 @@ def top_color_per_make(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def largest_crashes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """The five crash ids with the most vehicle rows, which exposes catch-all ids."""
+    """The five crash ids with the most vehicle rows, which exposes catch-all ids.
+
+    Rows without a crash id are ranked as one crash.
+    """
     return top_by_count(open_folder(spark, data_dir).units, "crash_id", "n_rows", k)
 
 

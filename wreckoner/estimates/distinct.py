@@ -30,18 +30,21 @@ def crashes_by_make(units: DataFrame) -> DataFrame:
 
 
 class MonthlyVehicleSketches:
-    """One stored sketch of the vehicle numbers seen in each crash month."""
+    """Stored sketches of the vehicle numbers seen in each crash month, one per delivery."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._months = VersionedTable(spark, path, "crash_month date, n_rows bigint, vins binary")
+        schema = "crash_month date, n_rows bigint, vins binary, delivery string"
+        self._months = VersionedTable(spark, path, schema)
 
     def rebuild(self, units: DataFrame) -> None:
         """Replace the sketches by those of ``units``."""
-        self._store(self._sketch(units))
+        self._months.replace(self._merged(self._sketch(units)))
 
-    def add(self, units: DataFrame) -> None:
-        """Merge further rows into their months, without going back to the earlier ones."""
-        self._store(stack([self._months.read(), self._sketch(units)]))
+    def add(self, units: DataFrame, delivery: str) -> None:
+        """Take in the delivery of that name. Adding it again replaces its earlier attempt."""
+        others = self._months.read().where(~F.col("delivery").eqNullSafe(delivery))
+        own = self._merged(self._sketch(units)).withColumn("delivery", F.lit(delivery))
+        self._months.replace(stack([others, own]))
 
     @staticmethod
     def _sketch(units: DataFrame) -> DataFrame:
@@ -50,15 +53,15 @@ class MonthlyVehicleSketches:
             F.count("*").alias("n_rows"), F.hll_sketch_agg("vin", SKETCH_BITS).alias("vins")
         )
 
-    def _store(self, sketches: DataFrame) -> None:
+    @staticmethod
+    def _merged(sketches: DataFrame) -> DataFrame:
         months = sketches.groupBy("crash_month")
-        merged = months.agg(F.expr("sum(n_rows) AS n_rows"), F.expr("hll_union_agg(vins) AS vins"))
-        self._months.replace(merged)
+        return months.agg(F.expr("sum(n_rows) AS n_rows"), F.expr("hll_union_agg(vins) AS vins"))
 
     def rolling_counts(self) -> DataFrame:
         """Distinct vehicles of each stored month, and of it and the eleven months before it."""
         return (
-            self._months.read()
+            self._merged(self._months.read())
             .selectExpr("*", "explode(sequence(0, 11)) AS age")
             .groupBy(F.expr("add_months(crash_month, age) AS crash_month"))
             .agg(

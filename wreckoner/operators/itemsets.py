@@ -37,6 +37,9 @@ def frequent_itemsets(baskets: DataFrame, weights: list[str], min_support: int)
             followers = followers.where("size(followers) > 1")
             if followers.isEmpty():
                 return stack(levels)
+            if len(levels) == 1:
+                # All rows share the empty itemset, so its followers are a single row.
+                followers = F.broadcast(followers)
             rows = _extend(rows.join(followers, "itemset"), weights)
 
 

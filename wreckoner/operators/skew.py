@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.wreckoner.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# Any key beyond the largest thousand holds under a thousandth of the rows and needs no spreading.
-MAX_HOT_KEYS = 1000
+# Keys are listed, largest first, up to this many per shuffle partition. Any further key therefore
+# holds under a sixteenth of the rows that an even split gives each task anyway.
+HOT_KEYS_PER_PARTITION = 16
+_LEAST_HOT_KEY_ROOM = 1000
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 
@@ -44,7 +46,9 @@ class HotKeys:
         probes = min(hot_rows, _PROBES_PER_HOT_KEY)
         seen = rows.sample(probes / hot_rows, seed=0).selectExpr(f"{_hash(columns)} AS key")
         hot = seen.groupBy("key").count().where(f"count >= {probes}")
-        hottest = hot.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS)
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        room = max(_LEAST_HOT_KEY_ROOM, HOT_KEYS_PER_PARTITION * partitions)
+        hottest = hot.orderBy(F.desc("count"), "key").limit(room)
         return cls(columns, tuple(row.key for row in hottest.collect()))
 
     def __bool__(self) -> bool:
