@@ -6,10 +6,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wreckoner.analyses import evidence
 from wreckoner.analyses.standard import TwoWheelerCount
 from wreckoner.operators.frames import spread
 from wreckoner.plans.config import ReportConfig
-from wreckoner.plans.report import report_from_extracts, report_on_current_records, run_report
+from wreckoner.plans.report import (
+    report_from_extracts,
+    report_on_current_records,
+    report_without_double_filing,
+    run_report,
+)
 from wreckoner.sources.catalog import folder_paths, open_folder
 from wreckoner.sources.csv_files import read_count, write_count
 from wreckoner.sources.extracts import read_extract_lines
@@ -44,6 +50,26 @@ def crash_report_on_current_records(
     return report_on_current_records(tables, store or scratch_path(spark, "report")).drop("run_no")
 
 
+def crash_report_without_double_filing(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Run the ten analyses after merging the ids of each double-filed crash."""
+    tables, output = open_folder(spark, data_dir), store or scratch_path(spark, "report")
+    return report_without_double_filing(tables, output).drop("run_no")
+
+
+def crash_report_evidence(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Store the crashes behind every number of the report, so that a figure can be audited."""
+    return evidence.write_trail(open_folder(spark, data_dir), store or scratch_path(spark, "trail"))
+
+
+def ranking_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each make, state and ZIP code is to be ranked when crashes are resampled."""
+    return evidence.ranking_stability(open_folder(spark, data_dir))
+
+
 def stored_two_wheeler_count(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wreckoner.analyses.base import Analysis, Selected
 from wreckoner.analyses.facts import Facts
 from wreckoner.analyses.standard import STANDARD_ANALYSES
+from wreckoner.linkage.filings import merge_double_filings
 from wreckoner.plans.answers import AnswerFolder, Receipt
 from wreckoner.plans.config import ReportConfig
 from wreckoner.session import run_concurrently
@@ -18,7 +19,7 @@ from wreckoner.sources import files
 from wreckoner.sources.catalog import Catalog, open_csv, open_parquet
 from wreckoner.sources.extract_store import ExtractStore
 from wreckoner.sources.scratch import materialize, temporary_folder
-from wreckoner.warehouse.current import current_records
+from wreckoner.warehouse.current import without_repeats
 
 
 def run_report(spark: SparkSession, config: ReportConfig, resume: bool = False) -> DataFrame:
@@ -72,13 +73,22 @@ def report_on_current_records(
     """Run the report on the latest row of each vehicle and person.
 
     The standard report counts repeats and superseded rows again. Set beside it, this one shows how
-    much of each answer is due to them.
+    much of each answer is due to them. Rows without a full key stay, each content once.
     """
-    current = Catalog(lambda t: current_records(tables[t], t) if t.key else tables[t])
+    current = Catalog(lambda t: without_repeats(tables[t], t) if t.key else tables[t])
     folder = AnswerFolder(tables.units.sparkSession, output)
     return _store_all(current, analyses, folder, in_place=False)
 
 
+def report_without_double_filing(
+    tables: Catalog, output: str, analyses: Sequence[Analysis] = STANDARD_ANALYSES
+) -> DataFrame:
+    """Run the report with each double-filed crash as one, whose vehicles and people count once."""
+    folder = AnswerFolder(tables.units.sparkSession, output)
+    with temporary_folder(folder.spark, "filings") as scratch:
+        return _store_all(merge_double_filings(tables, scratch), analyses, folder, in_place=False)
+
+
 def _store_all(
     tables: Catalog, analyses: Sequence[Analysis], folder: AnswerFolder, in_place: bool
 ) -> DataFrame:

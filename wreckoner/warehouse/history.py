@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions.times import month_start
+from wreckoner.operators.frames import stack
 from wreckoner.operators.sequences import OrderedScan
 from wreckoner.operators.skew import HotKeys
 from wreckoner.schema import PERSON_KEY
@@ -34,7 +35,7 @@ def injury_history(persons: DataFrame) -> DataFrame:
 
 
 def death_toll_by_month(history: DataFrame) -> DataFrame:
-    """The death toll as it stood at the end of each month in which reports changed it.
+    """The death toll as it stood at the end of every month, from the first report to the last.
 
     ``history`` is a result of :func:`injury_history`. A death is added in the month that it is
     reported, and withdrawn in the month that a supplement says otherwise.
@@ -42,9 +43,13 @@ def death_toll_by_month(history: DataFrame) -> DataFrame:
     changes = history.where("severity = 'KILLED'").selectExpr(
         "stack(2, valid_from, true, valid_to, false) AS (time, added)"
     )
+    month = month_start("valid_from")
+    calendar = history.agg(F.sequence(F.min(month), F.max(month), F.expr("INTERVAL 1 MONTH")))
+    every_month = calendar.toDF("months").selectExpr("explode(months) AS report_month")
+    dated = changes.dropna().select(month_start("time").alias("report_month"), "added")
     months = (
-        changes.where("time IS NOT NULL")
-        .groupBy(month_start("time").alias("report_month"))
+        stack([dated, every_month])
+        .groupBy("report_month")
         .agg(F.expr("count_if(added) AS n_added"), F.expr("count_if(NOT added) AS n_withdrawn"))
     )
     toll = OrderedScan(["report_month"], totals={"n_dead": "n_added - n_withdrawn"})

@@ -19,6 +19,7 @@ from wreckoner.warehouse.current import CurrentTable
 from wreckoner.warehouse.history import death_toll_by_month, injury_history
 from wreckoner.warehouse.licenses import conditions_per_driver
 from wreckoner.warehouse.monthly import MonthlyTable
+from wreckoner.warehouse.release import write_release
 from wreckoner.warehouse.sampling import write_sample
 
 
@@ -92,3 +93,11 @@ def driver_license_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def crash_sample_extract(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Write all fatal crashes and a tenth of the others as six tables, and list them."""
     return write_sample(open_folder(spark, data_dir), store or scratch_path(spark, "sample"))
+
+
+def person_public_release(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Write person records without ids, coarsened until five of them share each description."""
+    persons = open_folder(spark, data_dir).persons
+    return write_release(persons, store or scratch_path(spark, "release"))

@@ -10,12 +10,16 @@ from wreckoner.operators.frames import stack
 from wreckoner.operators.skew import HotKeys, salted_join
 from wreckoner.schema import PERSONS, TABLES, Table
 from wreckoner.session import run_concurrently
+from wreckoner.sources import files
 from wreckoner.sources.catalog import Catalog, folder_paths
+from wreckoner.sources.parquet_files import replace_table
 from wreckoner.sources.scratch import materialize
 
 
 def write_sample(tables: Catalog, output: str, one_in: int = 10, seed: int = 0) -> DataFrame:
-    """Write every fatal crash and one in ``one_in`` of the others as a new folder of six tables.
+    """Write every fatal crash and one in ``one_in`` of the others as a folder of six tables.
+
+    It replaces an earlier sample there.
 
     The draw is a hash of the crash id and the seed, so it does not depend on a crash's size, time
     or row order, and reruns agree. Returns each kept crash's ``weight`` (how many crashes it stands
@@ -26,13 +30,17 @@ def write_sample(tables: Catalog, output: str, one_in: int = 10, seed: int = 0)
     fatal = materialize(tables.persons.where(P.is_killed()).select("crash_id").distinct())
     hot = HotKeys.find(stack(tables[table].select("crash_id") for table in TABLES), ["crash_id"])
     paths = folder_paths(output)
+    # A sample looks just like the tables that it is drawn from, so a marker tells them apart.
+    marker = files.join(output, "_SAMPLE")
+    if not files.exists(spark, marker) and any(files.exists(spark, p) for p in paths.values()):
+        raise FileExistsError(f"{output} holds tables that are no earlier sample")
+    files.write_line(spark, marker, "")
 
     def write(table: Table) -> DataFrame:
         rows = tables[table].where("crash_id IS NOT NULL")
         marked = salted_join(rows, fatal.withColumn("_fatal", F.lit(True)), hot, "left")
         kept = marked.where(F.col("_fatal") | drawn).select(*rows.columns)
-        kept.write.parquet(paths[table.name])
-        stored = spark.read.schema(rows.schema).parquet(paths[table.name])
+        stored = replace_table(kept, paths[table.name])
         killed = P.is_killed() if table is PERSONS else F.lit(False)
         return stored.select("crash_id", killed.alias("killed"))
 
