@@ -57,10 +57,8 @@ class LanguageModel:
         Rows without a label or without a letter teach nothing, and repeated rows count again.
         More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
         """
-        usable = labelled.select(text_of("lang"), text_of()).where(
-            F.col("lang").isNotNull() & F.col("text").rlike(_LETTER)
-        )
-        found = usable.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
+        labelled = labelled.select(text_of("lang"), text_of()).where("lang IS NOT NULL")
+        found = labelled.select("lang").distinct().limit(MAX_LANGUAGES + 1).collect()
         if len(found) > MAX_LANGUAGES:
             raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
         languages = tuple(sorted(row.lang for row in found))
@@ -74,10 +72,13 @@ class LanguageModel:
                         counts[languages.index(language.as_py())] += _ngram_counts(texts[part])
             return counts
 
+        usable = labelled.where(F.col("text").rlike(_LETTER))
         counts = sum_over_tasks(usable, count_ngrams, len(languages) * _BUCKETS)
         counts = counts.reshape(len(languages), _BUCKETS)
-        seen = _BUCKETS * counts / counts.sum(axis=1, keepdims=True)
-        return cls(languages, np.log((1 - _UNSEEN_SHARE) * seen + _UNSEEN_SHARE).astype(np.float32))
+        learned = np.flatnonzero(counts.any(axis=1))
+        seen = _BUCKETS * counts[learned] / counts[learned].sum(axis=1, keepdims=True)
+        log_odds = np.log((1 - _UNSEEN_SHARE) * seen + _UNSEEN_SHARE).astype(np.float32)
+        return cls(tuple(languages[place] for place in learned), log_odds)
 
     def identify(self, docs: DataFrame, penalty: float = 2.0) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``languages`` to every row, from its text alone.

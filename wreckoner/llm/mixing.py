@@ -81,10 +81,9 @@ class TemperatureMix:
         The other columns say where the last epoch ends.
         """
         with temporary_folder(docs.sparkSession, "mix") as folder:
-            sized = materialize(self._sized(docs).drop("row"), folder)
+            sized = materialize(self._sized(docs).drop("row"), folder).where("n_tokens > 0")
             totals = sized.groupBy("source_key").agg(F.sum("n_tokens").alias("source_tokens"))
-            totals = materialize(totals.where("source_tokens > 0"), folder)
-            quotas = materialize(self._quotas(totals), folder)
+            quotas = materialize(self._quotas(materialize(totals, folder)), folder)
 
             placed = lookup_join(sized, quotas, ["source_key"], _PLAN_ROW_BYTES)
             placed = placed.withColumn("turn", self._turn("whole_epochs"))

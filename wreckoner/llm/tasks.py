@@ -5,8 +5,9 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from functools import cache
 from pathlib import Path
+from threading import Lock
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ Batches = Iterator[pa.RecordBatch]
 # Columns by name, each as an Arrow array, a numpy array or a list.
 Columns = Mapping[str, object]
 
+_SHIPPING = Lock()
+_SHIPPED_TO = WeakSet()
+
 
 def text_of(column: str = "text") -> Column:
     """A column as well-formed text: bytes that are not UTF-8 become replacement characters."""
@@ -110,15 +114,16 @@ def _batch_of(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[f.name], f.type) for f in layout], schema=layout)
 
 
-@cache
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, once, so that they need not have it installed."""
-    path = files.join(application_folder(spark), "wreckoner-code.zip")
-    if files.exists(spark, path):
-        return
-    package, packed = Path(__file__).parents[1], io.BytesIO()
-    with zipfile.ZipFile(packed, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    files.write_bytes(spark, path, packed.getvalue())
-    spark.sparkContext.addPyFile(path)
+    with _SHIPPING:
+        if spark.sparkContext in _SHIPPED_TO:
+            return
+        package, packed = Path(__file__).parents[1], io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        path = files.join(application_folder(spark), "wreckoner-code.zip")
+        files.write_bytes(spark, path, packed.getvalue())
+        spark.sparkContext.addPyFile(path)
+        _SHIPPED_TO.add(spark.sparkContext)
