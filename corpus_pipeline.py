@@ -7,6 +7,8 @@ repeated rows and empty inputs are treated as each stage's operator describes.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wreckoner.llm.decontamination import drop_contaminated
@@ -15,7 +17,8 @@ from wreckoner.llm.mixing import TemperatureMix
 from wreckoner.llm.near_duplicates import drop_near_duplicates
 from wreckoner.llm.queries import read_table
 from wreckoner.llm.token_store import TokenStore, checksums
-from wreckoner.sources.scratch import materialize, scratch_path, temporary_folder
+from wreckoner.session import build_session
+from wreckoner.sources.scratch import materialize, scratch_path, scratch_scope, temporary_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +74,18 @@ def run(spark: SparkSession, sf_dir: str, store: str | None = None) -> DataFrame
         for _, select in selections:
             docs = materialize(select(spark, docs, sf_dir), folder)
         return encode(spark, docs, sf_dir, store)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("store", help="new folder for the token ids")
+    args = parser.parse_args()
+    spark = build_session()
+    with scratch_scope(spark):
+        stored = run(spark, args.data, args.store)
+        stored.selectExpr("count(*) AS n_documents", "sum(n_tokens) AS n_tokens").show()
+
+
+if __name__ == "__main__":
+    main()
