@@ -28,7 +28,7 @@ from wreckoner.llm.wu_manber import WuManber
 
 # Matchers are built anew for each stretch of documents, which is long enough to repay that.
 _BENCHMARK_BLOCK_BYTES = 2 * 2**20
-_DOCUMENT_STRETCH_BYTES = 64 * 2**20
+_DOCUMENT_STRETCH_BYTES = 16 * 2**20
 
 _FINDINGS_DDL = (
     "n_words long, n_hit long, item_ids array<string>, "

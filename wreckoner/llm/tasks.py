@@ -25,6 +25,10 @@ Batches = Iterator[pa.RecordBatch]
 # Columns by name, each as an Arrow array, a numpy array or a list.
 Columns = Mapping[str, object]
 
+# Spark's default of 64 MB is held several times over by the executor and its Python worker.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * 2**20
+
 _SHIPPING = Lock()
 _SHIPPED_TO = WeakSet()
 
@@ -42,11 +46,12 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Turn the batches of each partition into batches with the columns of ``schema``."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
-        return (_batch_of(columns, layout) for columns in function(batches))
+        yield from (_batch_of(columns, layout) for columns in function(batches))
+        _release_memory()
 
     run.__name__ = function.__name__
     return rows.mapInArrow(run, schema)
@@ -62,13 +67,13 @@ def annotate(
 
     Only the text goes to Python, so the other columns may have any type and can still be pruned.
     """
-    _ship_library(docs.sparkSession)
+    _prepare(docs.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in text_slices(texts, slice_bytes):
-                yield _batch_of(judge(texts[part]), layout).to_struct_array()
+        verdicts = map(judge, _resliced(batches, slice_bytes))
+        yield from (_batch_of(columns, layout).to_struct_array() for columns in verdicts)
+        _release_memory()
 
     run.__name__ = judge.__name__
     # Behind a generator, a filter on the new columns cannot make Spark call the function twice.
@@ -110,10 +115,35 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         yield held
 
 
+def _resliced(batches: Iterator[pa.Array], limit: int) -> Iterator[pa.Array]:
+    """The same texts in slices that are as full as ``limit`` bytes allow."""
+    rest = None
+    for texts in batches:
+        texts = texts if rest is None else pa.concat_arrays([rest, texts])
+        *full, last = list(text_slices(texts, limit)) or [slice(0)]
+        yield from (texts[part] for part in full)
+        rest = texts[last]
+    if rest:
+        yield rest
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, as the worker lives on to run other operators."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _batch_of(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[f.name], f.type) for f in layout], schema=layout)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks. A batch size that it sets itself stays as it is."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's code to the executors, once, so that they need not have it installed."""
     with _SHIPPING:

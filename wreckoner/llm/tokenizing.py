@@ -22,6 +22,8 @@ from wreckoner.llm.words import cut_bytes, text_bytes
 REMEMBERED_PIECES = 650_000
 _LONGEST_REMEMBERED = 32
 
+# The library's result for one piece takes about a kilobyte until its ids are packed.
+_ENCODED_AT_ONCE = 1024
 _ID_BYTES = 4
 
 # The pattern always splits before a blank that follows anything but white space, and before a
@@ -109,8 +111,12 @@ class Encoder:
         return encoded
 
     def _ids_of(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+        packed = []
+        for start in range(0, len(texts), _ENCODED_AT_ONCE):
+            some = texts[start : start + _ENCODED_AT_ONCE]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            packed += [array("i", encoding.ids).tobytes() for encoding in encodings]
+        return packed
 
 
 @lru_cache(maxsize=1)
