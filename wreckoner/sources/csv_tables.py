@@ -123,7 +123,10 @@ def _headers(spark: SparkSession, path: str, required: Sequence[str]) -> DataFra
 
 def _schema(header: str | None, file: str, required: Sequence[str]) -> StructType:
     if header is None:
-        raise InputError(f"{file} does not start with a header that names {next(iter(required))}")
+        raise MissingColumn(
+            f"lacks the required column {required[0]} in {file}, "
+            "which does not start with a header that names it"
+        )
     fields = next(csv.reader([header], skipinitialspace=True))
     return StructType([StructField(n, StringType()) for n in _column_names(fields, file, required)])
 
