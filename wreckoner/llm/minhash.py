@@ -41,8 +41,8 @@ SKETCH_DDL = "n_shingles long, fingerprint binary, halves array<long>, parity bi
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SHINGLES_AT_ONCE = 2**11
-_PAIRS_AT_ONCE = 2**17
-_PARITY_WORDS_AT_ONCE = 2**20
+_PAIRS_AT_ONCE = 2**15
+_PARITY_WORDS_AT_ONCE = 2**18
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 from weakref import WeakSet
 
 import numpy as np
@@ -21,6 +22,7 @@ from wreckoner.sources import files
 from wreckoner.sources.scratch import application_folder
 
 Batches = Iterator[pa.RecordBatch]
+Value = TypeVar("Value")
 
 # Columns by name, each as an Arrow array, a numpy array or a list.
 Columns = Mapping[str, object]
@@ -32,6 +34,10 @@ _BATCH_BYTES = 4 * 2**20
 _SHIPPING = Lock()
 _SHIPPED_TO = WeakSet()
 
+# In a worker: what the task before has left for reuse, and what the running task has asked for.
+_LEFT_BEHIND: dict[tuple, object] = {}
+_IN_USE: dict[tuple, object] = {}
+
 
 def text_of(column: str = "text") -> Column:
     """A column as well-formed text: bytes that are not UTF-8 become replacement characters."""
@@ -115,6 +121,14 @@ def whole_groups(batches: Batches, key: str) -> Batches:
         yield held
 
 
+def reused(build: Callable[[str], Value], source: str) -> Value:
+    """``build(source)``, kept in the worker for as long as each task in turn asks for it."""
+    key = build, source
+    if key not in _IN_USE:
+        _IN_USE[key] = _LEFT_BEHIND[key] if key in _LEFT_BEHIND else build(source)
+    return _IN_USE[key]
+
+
 def _resliced(batches: Iterator[pa.Array], limit: int) -> Iterator[pa.Array]:
     """The same texts in slices that are as full as ``limit`` bytes allow."""
     rest = None
@@ -129,6 +143,9 @@ def _resliced(batches: Iterator[pa.Array], limit: int) -> Iterator[pa.Array]:
 
 def _release_memory() -> None:
     """Hand freed memory back to the system, as the worker lives on to run other operators."""
+    _LEFT_BEHIND.clear()
+    _LEFT_BEHIND.update(_IN_USE)
+    _IN_USE.clear()
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()
 

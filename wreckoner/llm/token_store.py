@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wreckoner.llm.arrays import from_lists, to_lists
-from wreckoner.llm.tasks import Batches, Columns, id_of, map_batches, text_of
-from wreckoner.llm.tokenizing import shared_encoder
-from wreckoner.llm.words import SLICE_BYTES, text_slices
+from wreckoner.llm.tasks import Batches, Columns, id_of, map_batches, reused, text_of
+from wreckoner.llm.tokenizing import Encoder
+from wreckoner.llm.words import text_slices
 from wreckoner.operators.sequences import OrderedScan
 from wreckoner.operators.skew import lookup_join
 from wreckoner.sources import files
@@ -81,9 +81,9 @@ class TokenStore:
         def encode_shard(batches: Batches) -> Iterator[Columns]:
             # Spark has given this task one core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            encoder, written = shared_encoder(definition.value), 0
+            encoder, written = reused(Encoder, definition.value), 0
             for batch in batches:
-                for part in text_slices(batch["text"], 2 * SLICE_BYTES):
+                for part in text_slices(batch["text"]):
                     offsets, ids = encoder.encode(batch["text"][part])
                     ids = np.insert(ids, offsets[1:], end_id)
                     offsets = offsets + np.arange(len(offsets))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import json
 from array import array
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,8 @@ from tokenizers import Tokenizer
 
 from wreckoner.llm.words import cut_bytes, text_bytes
 
-# The memory of earlier pieces takes about 130 bytes for each.
-REMEMBERED_PIECES = 650_000
+# The memory of earlier pieces takes about 170 bytes for each.
+REMEMBERED_PIECES = 330_000
 _LONGEST_REMEMBERED = 32
 
 # The library's result for one piece takes about a kilobyte until its ids are packed.
@@ -117,9 +116,3 @@ class Encoder:
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             packed += [array("i", encoding.ids).tobytes() for encoding in encodings]
         return packed
-
-
-@lru_cache(maxsize=1)
-def shared_encoder(definition: str) -> Encoder:
-    """One encoder per worker process, so that its memory of pieces outlasts a task."""
-    return Encoder(definition)
