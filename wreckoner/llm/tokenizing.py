@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from wreckoner.llm.arrays import offsets_of
 from wreckoner.llm.words import cut_bytes, text_bytes
 
 # The memory of earlier pieces takes about 170 bytes for each.
@@ -23,6 +24,7 @@ _LONGEST_REMEMBERED = 32
 
 # The library's result for one piece takes about a kilobyte until its ids are packed.
 _ENCODED_AT_ONCE = 1024
+_RUN_WORDS = 256
 _ID_BYTES = 4
 
 # The pattern always splits before a blank that follows anything but white space, and before a
@@ -77,6 +79,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._by_pieces = _splits_by_pattern(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._capacity = remembered_pieces
         self._known: dict[bytes, bytes] = {}
 
@@ -103,12 +108,30 @@ class Encoder:
         # Frequent pieces turn up first, so the latest ones are the ones to forget.
         while self._known and len(self._known) + len(new) > self._capacity:
             self._known.popitem()
-        for place, ids in zip(new, self._ids_of([pieces[place].decode() for place in new])):
+        for place, ids in zip(new, self._ids_of_pieces([pieces[place] for place in new])):
             encoded[place] = ids
             if len(pieces[place]) <= _LONGEST_REMEMBERED:
                 self._known[pieces[place]] = ids
         return encoded
 
+    def _ids_of_pieces(self, pieces: list[bytes]) -> list[bytes]:
+        """Pieces that are a blank and a word are encoded in runs, which the pattern parts again.
+
+        A byte-level token has a character per byte, so their lengths show where each piece ends.
+        """
+        words = [piece for piece in pieces if piece[:1] == b" " and piece[1:].decode().isalpha()]
+        runs = (words[start : start + _RUN_WORDS] for start in range(0, len(words), _RUN_WORDS))
+        packed = b"".join(self._ids_of([b"".join(run).decode()])[0] for run in runs)
+        token_ends = offsets_of(self._token_bytes[np.frombuffer(packed, np.int32)])
+        word_ends = offsets_of(np.fromiter(map(len, words), np.int64))
+        ids = {}
+        if token_ends[-1] == word_ends[-1]:
+            cuts = (_ID_BYTES * np.searchsorted(token_ends, word_ends)).tolist()
+            ids = {word: packed[start:stop] for word, start, stop in zip(words, cuts, cuts[1:])}
+        others = [piece for piece in pieces if piece not in ids]
+        ids.update(zip(others, self._ids_of([piece.decode() for piece in others])))
+        return [ids[piece] for piece in pieces]
+
     def _ids_of(self, texts: list[str]) -> list[bytes]:
         packed = []
         for start in range(0, len(texts), _ENCODED_AT_ONCE):
