@@ -107,10 +107,10 @@ def test_strengths(spark, wins):
     assert_rows(protection.strengths(table), strengths_by_hand(wins), rel=1e-7)
 
 
-def test_strengths_when_the_win_table_stays_on_the_cluster(spark):
+def test_strengths_when_the_makes_fill_several_blocks(spark):
     wins = Counter({("a", "b"): 7, ("b", "a"): 2, ("b", "c"): 3})
     table = frame(spark, WINS_DDL, [(*pair, n) for pair, n in wins.items()])
-    result = protection.strengths(table, max_pairs_in_memory=0)
+    result = protection.strengths(table, block_makes=2)
     assert_rows(result, strengths_by_hand(wins), rel=1e-7)
 
 

@@ -1,24 +1,40 @@
-"""How well each make protects its driver, allowing for the makes that it met."""
+"""How well each make protects its driver, allowing for the makes that it met.
 
-from __future__ import annotations
+The strengths stay in a table, however many spellings of makes there are. Makes are cut into blocks
+of bounded size, the busiest together. In each sweep a task fits one block to the contests within
+it, while Spark reduces the contests between blocks to two sums per make. Those sums give a lower
+bound on the likelihood that parts by make (Hunter, "MM algorithms for generalized Bradley-Terry
+models", 2004), so all blocks can move at once and every sweep improves the fit.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.functions import predicates as P
 from wreckoner.functions.fields import harm_level
 from wreckoner.models.fitting import Terrain, logistic, maximize
-from wreckoner.operators.frames import small_frame, stack
+from wreckoner.operators.frames import stack
 from wreckoner.operators.matching import groups_of_two
+from wreckoner.operators.sequences import with_position
+from wreckoner.operators.skew import lookup_join
 from wreckoner.schema import UNIT_KEY
-from wreckoner.sources.scratch import materialize
+from wreckoner.sources.scratch import materialize, temporary_folder
+from wreckoner.sources.shipping import ship_library
+
+# A task holds at most the square of this many rows of the win table.
+BLOCK_MAKES = 1024
+
+# The fit has settled when no log-strength moves by more than this in a sweep.
+_TOLERANCE = 1e-8
+_MAX_SWEEPS = 1000
 
-# A win table up to this many pairs of makes is held in memory while fitting. For a larger one,
-# every step of the fit is a Spark job and only one number per make comes back.
-MAX_PAIRS_IN_MEMORY = 500_000
+_MAKE_ROW_BYTES = "64 + octet_length({})"
+_FIT_DDL = "make string, block bigint, theta double, moved double"
 
 
 def contests(persons: DataFrame, units: DataFrame) -> DataFrame:
@@ -46,82 +62,87 @@ def contests(persons: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def strengths(wins: DataFrame, max_pairs_in_memory: int = MAX_PAIRS_IN_MEMORY) -> DataFrame:
+def strengths(wins: DataFrame, block_makes: int = BLOCK_MAKES) -> DataFrame:
     """Each make's wins, losses and Bradley-Terry strength, scaled to a geometric mean of 1.
 
     Make a beats make b with probability s_a / (s_a + s_b). Every make gets one extra win and loss
-    against an opponent of strength 1, which keeps a make that never lost or never won finite.
+    against an opponent of strength 1, which keeps a make that never lost or never won finite. A
+    fit that does not settle raises ``ArithmeticError``.
     """
-    wins = materialize(wins)
-    sides = wins.selectExpr("stack(2, winner, n, 0L, loser, 0L, n) AS (make, won, lost)")
-    records = sorted(sides.groupBy("make").agg(F.sum("won"), F.sum("lost"), F.count("*")).collect())
-    makes = [make for make, *_ in records]
-
-    n_pairs = sum(opponents for *_, opponents in records) // 2
-    contests_at = (_in_memory if n_pairs <= max_pairs_in_memory else _on_spark)(wins, makes)
-
-    def with_extra_contests(theta: np.ndarray) -> Terrain:
-        real, bend = contests_at(theta), 2 * logistic(theta) * logistic(-theta)
-        return Terrain(
-            real.slope - np.tanh(theta / 2),
-            real.curvature_diagonal + bend,
-            lambda vector: real.curvature_times(vector) + bend * vector,
+    ship_library(wins.sparkSession)
+    with temporary_folder(wins.sparkSession, "strengths") as folder:
+        wins = materialize(wins, folder)
+        sides = wins.selectExpr("stack(2, winner, n, 0L, loser, 0L, n) AS (make, won, lost)")
+        records = sides.groupBy("make").agg(
+            F.expr("sum(won) AS n_wins"),
+            F.expr("sum(lost) AS n_losses"),
+            F.expr("sum(won + lost) AS n_contests"),
         )
-
-    log_strengths = maximize(with_extra_contests, len(makes))
-    scaled = np.exp(log_strengths - log_strengths.sum() / max(len(makes), 1))
-    rows = [(*record[:3], strength) for record, strength in zip(records, scaled)]
-    schema = "make string, n_wins bigint, n_losses bigint, strength double"
-    return small_frame(wins.sparkSession, rows, schema)
+        records = materialize(with_position(records, "make", "n_contests"), folder)
+        start = records.selectExpr("make", f"(position - 1) DIV {block_makes} block", "0D theta")
+        fit = _settle(wins, start, folder)
+        strength = F.exp(F.col("theta") - fit.agg(F.avg("theta")).scalar()).alias("strength")
+        return materialize(records.join(fit, "make").select("make", "n_wins", "n_losses", strength))
+
+
+def _settle(wins: DataFrame, fit: DataFrame, folder: str) -> DataFrame:
+    """Sweep until the log-strengths ``theta`` stop moving. Two numbers a sweep are collected."""
+    # Only the extra contests fix the level that all blocks share, so sweeps alone would creep
+    # towards it. It gets a Newton step of its own.
+    level_step = "try_divide(-2 * sum(tanh(theta / 2)), sum(pow(cosh(theta / 2), -2)))"
+    for _ in range(_MAX_SWEEPS):
+        fit = materialize(_sweep(wins, fit), folder)
+        moved, shift = fit.selectExpr("nvl(max(moved), 0)", f"nvl({level_step}, 0)").first()
+        if max(moved, abs(shift)) < _TOLERANCE:
+            return fit
+        fit = fit.withColumn("theta", F.col("theta") + shift / max(1.0, abs(shift)))
+    raise ArithmeticError(f"the strengths did not settle in {_MAX_SWEEPS} sweeps")
+
+
+def _sweep(wins: DataFrame, fit: DataFrame) -> DataFrame:
+    """Refit every block, from its own contests and its makes' records against other blocks."""
+    fit = fit.select("make", "block", "theta")
+    for side in ("winner", "loser"):
+        lookup = fit.toDF(side, f"{side}_block", f"{side}_theta")
+        wins = lookup_join(wins, lookup, [side], _MAKE_ROW_BYTES.format(side))
+
+    within = wins.where("winner_block = loser_block").select("winner_block", "winner", "loser", "n")
+    between = wins.where("winner_block <> loser_block").selectExpr(
+        """stack(2,
+            winner, n, n / (1 + exp(loser_theta - winner_theta)),
+            loser, 0L, n / (1 + exp(winner_theta - loser_theta))
+        ) AS (make, won, expected)"""
+    )
+    makes = stack([fit, between]).groupBy("make").agg(
+        *(F.expr(f"max({name}) AS {name}") for name in ("block", "theta")),
+        *(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("won", "expected")),
+    )
+    blocks = makes.groupBy("block").cogroup(within.groupBy("winner_block"))
+    return blocks.applyInArrow(_fit_block, _FIT_DDL)
 
 
-def _in_memory(wins: DataFrame, makes: list[str]) -> Callable[[np.ndarray], Terrain]:
-    """The log-likelihood of the contests around given log-strengths."""
-    index = {make: place for place, make in enumerate(makes)}
-    pairs = sorted((index[row.winner], index[row.loser], row.n) for row in wins.collect())
-    winner, loser, n = np.array(pairs, dtype=np.int64).reshape(-1, 3).T
+def _fit_block(makes: pa.Table, within: pa.Table) -> pa.Table:
+    """``won`` and ``expected`` are a make's real and expected wins against the other blocks."""
+    start, won, expected = (makes[name].to_numpy() for name in ("theta", "won", "expected"))
+    names, n = makes["make"].combine_chunks(), within["n"].to_numpy()
+    winner, loser = (pc.index_in(within[side], names).to_numpy() for side in ("winner", "loser"))
 
     def per_make(amounts: np.ndarray, loser_sign: int) -> np.ndarray:
-        won, lost = (np.bincount(side, amounts, len(makes)) for side in (winner, loser))
-        return won + loser_sign * lost
+        as_winner, as_loser = (np.bincount(side, amounts, len(names)) for side in (winner, loser))
+        return as_winner + loser_sign * as_loser
 
-    def terrain_at(theta: np.ndarray) -> Terrain:
+    def terrain_at(move: np.ndarray) -> Terrain:
+        theta, outside = start + move, expected * np.exp(move)
         lead = theta[winner] - theta[loser]
         surprise = n * logistic(-lead)
-        bend = surprise * logistic(lead)
+        bend, own_bend = surprise * logistic(lead), outside + 2 * logistic(theta) * logistic(-theta)
         return Terrain(
-            per_make(surprise, -1),
-            per_make(bend, 1),
-            lambda vector: per_make(bend * (vector[winner] - vector[loser]), -1),
+            per_make(surprise, -1) + (won - outside) - np.tanh(theta / 2),
+            per_make(bend, 1) + own_bend,
+            lambda step: per_make(bend * (step[winner] - step[loser]), -1) + own_bend * step,
         )
 
-    return terrain_at
-
-
-def _on_spark(wins: DataFrame, makes: list[str]) -> Callable[[np.ndarray], Terrain]:
-    """The same as :func:`_in_memory`, with the win table left where it is."""
-    surprise = "n / (1 + exp(winner_theta - loser_theta))"
-    bend = f"{surprise} / (1 + exp(loser_theta - winner_theta))"
-
-    def terrain_at(theta: np.ndarray) -> Terrain:
-        def per_make(amount: str, loser_sign: int, vector: np.ndarray = theta) -> np.ndarray:
-            schema = "make string, theta double, vector double"
-            current = small_frame(wins.sparkSession, zip(makes, theta, vector), schema)
-            sums = dict(
-                wins.join(current.toDF("winner", "winner_theta", "winner_vector"), "winner")
-                .join(current.toDF("loser", "loser_theta", "loser_vector"), "loser")
-                .withColumn("amount", F.expr(amount))
-                .selectExpr(f"stack(2, winner, amount, loser, {loser_sign} * amount) AS (make, x)")
-                .groupBy("make")
-                .sum("x")
-                .collect()
-            )
-            return np.array([sums[make] for make in makes])
-
-        return Terrain(
-            per_make(surprise, -1),
-            per_make(bend, 1),
-            lambda vector: per_make(f"{bend} * (winner_vector - loser_vector)", -1, vector),
-        )
-
-    return terrain_at
+    move = maximize(terrain_at, len(names))
+    return pa.table(
+        {"make": names, "block": makes["block"], "theta": start + move, "moved": abs(move)}
+    )
