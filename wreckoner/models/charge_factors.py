@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ def charge_cases(units: DataFrame, charges: DataFrame, train_before: str) -> Dat
         charges.where("charge IS NOT NULL")
         .select(*UNIT_KEY, F.explode_outer(F.array_distinct(words("charge"))).alias("word"))
         .groupBy(*UNIT_KEY)
-        .agg(F.expr(f"collect_set(pmod(hash(word), {_WORD_BUCKETS})) AS words"))
+        .agg(F.expr(f"collect_set(string(pmod(hash(word), {_WORD_BUCKETS}))) AS words"))
     )
     for_training = F.col("factor").isNotNull() & (F.col("time") < local_time(train_before))
     cases = vehicles.join(wording, UNIT_KEY)
@@ -51,7 +51,7 @@ def predict_factors(
         return others.selectExpr(*UNIT_KEY, "factor", "string(NULL) AS predicted_factor")
 
     labels = StringIndexer(inputCol="factor", outputCol="label").fit(training)
-    features = HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS)
+    features = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_WORD_BUCKETS)
     model = Pipeline(stages=[features, NaiveBayes(smoothing=0.1)]).fit(labels.transform(training))
     names = IndexToString(inputCol="prediction", outputCol="predicted_factor", labels=labels.labels)
     return names.transform(model.transform(others)).select(*UNIT_KEY, "factor", "predicted_factor")
