@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Mapping
-from pathlib import Path
-from threading import Lock
 from typing import TypeVar
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wreckoner.llm.words import SLICE_BYTES, text_slices
-from wreckoner.sources import files
-from wreckoner.sources.scratch import application_folder
+from wreckoner.sources.shipping import ship_library
 
 Batches = Iterator[pa.RecordBatch]
 Value = TypeVar("Value")
@@ -31,9 +25,6 @@ Columns = Mapping[str, object]
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 4 * 2**20
 
-_SHIPPING = Lock()
-_SHIPPED_TO = WeakSet()
-
 # In a worker: what the task before has left for reuse, and what the running task has asked for.
 _LEFT_BEHIND: dict[tuple, object] = {}
 _IN_USE: dict[tuple, object] = {}
@@ -158,19 +149,4 @@ def _prepare(spark: SparkSession) -> None:
     """Ready a session for Python tasks. A batch size that it sets itself stays as it is."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    _ship_library(spark)
-
-
-def _ship_library(spark: SparkSession) -> None:
-    """Send the library's code to the executors, once, so that they need not have it installed."""
-    with _SHIPPING:
-        if spark.sparkContext in _SHIPPED_TO:
-            return
-        package, packed = Path(__file__).parents[1], io.BytesIO()
-        with zipfile.ZipFile(packed, "w") as archive:
-            for module in package.rglob("*.py"):
-                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = files.join(application_folder(spark), "wreckoner-code.zip")
-        files.write_bytes(spark, path, packed.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _SHIPPED_TO.add(spark.sparkContext)
+    ship_library(spark)
