@@ -9,23 +9,23 @@ encoding the whole text. Any other kind of tokenizer is given whole texts.
 from __future__ import annotations
 
 import json
-from array import array
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from wreckoner.llm.arrays import offsets_of
+from wreckoner.llm.byte_cache import ByteCache
 from wreckoner.llm.words import cut_bytes, text_bytes
 
-# The memory of earlier pieces takes about 170 bytes for each.
-REMEMBERED_PIECES = 330_000
+# The memory of earlier pieces takes 48 bytes for each.
+REMEMBERED_PIECES = 800_000
 _LONGEST_REMEMBERED = 32
 
 # The library's result for one piece takes about a kilobyte until its ids are packed.
 _ENCODED_AT_ONCE = 1024
-_RUN_WORDS = 256
-_ID_BYTES = 4
+_RUN_WORDS = 64
 
 # The pattern always splits before a blank that follows anything but white space, and before a
 # punctuation mark that follows a letter.
@@ -82,60 +82,71 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._capacity = remembered_pieces
-        self._known: dict[bytes, bytes] = {}
+        self._id_type = np.min_scalar_type(len(self._token_bytes) - 1)
+        self._known = ByteCache(remembered_pieces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of each text's ids, and the ids of all texts. A null text is empty."""
         if not self._by_pieces:
-            encoded = self._ids_of(texts.fill_null("").to_pylist())
-            ids, offsets = text_bytes(pa.array(encoded, pa.large_binary()))
-            return offsets // _ID_BYTES, np.frombuffer(ids, np.int32)
+            return self._unpacked(self._ids_of(texts.fill_null("")))
 
         data, bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[_certain_splits(data)] = is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         pieces = cut_bytes(data, cuts).dictionary_encode()
-        encoded = self._recall(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, offsets = text_bytes(pa.array(encoded, pa.large_binary()).take(pieces.indices))
-        return offsets[np.searchsorted(cuts, bounds)] // _ID_BYTES, np.frombuffer(ids, np.int32)
+        offsets, ids = self._unpacked(self._recall(pieces.dictionary).take(pieces.indices))
+        return offsets[np.searchsorted(cuts, bounds)], ids
 
-    def _recall(self, pieces: list[bytes]) -> list[bytes]:
+    def _recall(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of each piece, from memory where it has been seen before."""
-        encoded = list(map(self._known.get, pieces))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        # Frequent pieces turn up first, so the latest ones are the ones to forget.
-        while self._known and len(self._known) + len(new) > self._capacity:
-            self._known.popitem()
-        for place, ids in zip(new, self._ids_of_pieces([pieces[place] for place in new])):
-            encoded[place] = ids
-            if len(pieces[place]) <= _LONGEST_REMEMBERED:
-                self._known[pieces[place]] = ids
-        return encoded
-
-    def _ids_of_pieces(self, pieces: list[bytes]) -> list[bytes]:
-        """Pieces that are a blank and a word are encoded in runs, which the pattern parts again.
-
-        A byte-level token has a character per byte, so their lengths show where each piece ends.
+        is_known, known_ids = self._known.get(pieces)
+        new = pieces.filter(~is_known)
+        new_ids = self._ids_of_pieces(new)
+        self._known.put(new, new_ids)
+        return _interleaved(is_known, known_ids, new_ids)
+
+    def _ids_of_pieces(self, pieces: pa.Array) -> pa.Array:
+        """A word is a piece that starts with a blank and does not end in white space."""
+        data, bounds = text_bytes(pieces)
+        values, ends = np.frombuffer(data, np.uint8), bounds[1:]
+        ends_in_space = _ENDS_WHITE_SPACE[values[ends - 2], values[ends - 1]]
+        is_word = (values[bounds[:-1]] == ord(" ")) & ~ends_in_space
+        word_ids = self._ids_of_words(pieces.filter(is_word))
+        return _interleaved(is_word, word_ids, self._ids_of(pieces.filter(~is_word)))
+
+    def _ids_of_words(self, words: pa.Array) -> pa.Array:
+        """Words are encoded in runs, which the pattern parts again.
+
+        A byte-level token has a character per byte, so their lengths show where each word ends.
         """
-        words = [piece for piece in pieces if piece[:1] == b" " and piece[1:].decode().isalpha()]
-        runs = (words[start : start + _RUN_WORDS] for start in range(0, len(words), _RUN_WORDS))
-        packed = b"".join(self._ids_of([b"".join(run).decode()])[0] for run in runs)
-        token_ends = offsets_of(self._token_bytes[np.frombuffer(packed, np.int32)])
-        word_ends = offsets_of(np.fromiter(map(len, words), np.int64))
-        ids = {}
-        if token_ends[-1] == word_ends[-1]:
-            cuts = (_ID_BYTES * np.searchsorted(token_ends, word_ends)).tolist()
-            ids = {word: packed[start:stop] for word, start, stop in zip(words, cuts, cuts[1:])}
-        others = [piece for piece in pieces if piece not in ids]
-        ids.update(zip(others, self._ids_of([piece.decode() for piece in others])))
-        return [ids[piece] for piece in pieces]
-
-    def _ids_of(self, texts: list[str]) -> list[bytes]:
-        packed = []
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[start : start + _ENCODED_AT_ONCE]
+        data, bounds = text_bytes(words)
+        runs = cut_bytes(data, np.append(bounds[:-1:_RUN_WORDS], bounds[-1]))
+        packed, _ = text_bytes(self._ids_of(runs, _ENCODED_AT_ONCE // _RUN_WORDS))
+        token_bounds = offsets_of(self._token_bytes[np.frombuffer(packed, self._id_type)])
+        if token_bounds[-1] != bounds[-1]:
+            return self._ids_of(words)
+        return cut_bytes(packed, self._id_type.itemsize * np.searchsorted(token_bounds, bounds))
+
+    def _ids_of(self, texts: pa.Array, at_once: int = _ENCODED_AT_ONCE) -> pa.Array:
+        """The library's ids for each text, packed into bytes."""
+        packed, counts = [], []
+        for start in range(0, len(texts), at_once):
+            some = texts[start : start + at_once].cast(pa.large_string()).to_pylist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            packed += [array("i", encoding.ids).tobytes() for encoding in encodings]
-        return packed
+            ids = [encoding.ids for encoding in encodings]
+            packed.append(np.fromiter(chain.from_iterable(ids), self._id_type).tobytes())
+            counts += map(len, ids)
+        sizes = self._id_type.itemsize * np.array(counts, np.int64)
+        return cut_bytes(b"".join(packed), offsets_of(sizes))
+
+    def _unpacked(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets = text_bytes(packed)
+        return offsets // self._id_type.itemsize, np.frombuffer(ids, self._id_type).astype(np.int32)
+
+
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Undo the parting of an array into the values where ``is_first`` holds and the others."""
+    n_first = np.cumsum(is_first)
+    places = np.where(is_first, n_first - 1, len(first) + np.arange(len(is_first)) - n_first)
+    return pa.concat_arrays([first, second]).take(places)
