@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import re
 
 import pytest
 
@@ -159,6 +160,12 @@ def test_states_and_colors_share_one_scan(spark, messy_dir):
     assert "ReusedExchange" in plan_of(answer)
 
 
+def test_the_three_speeding_conditions_share_one_shuffle(spark, messy_dir, as_on_a_cluster):
+    plan = plan_of(standard.TopSpeedingMakes().answer(open_folder(spark, messy_dir)))
+    # The other shuffle by crash alone is that of the folded makes.
+    assert len(re.findall(r"hashpartitioning\(crash_id#\d+L, \d+\)", plan)) == 2
+
+
 @pytest.mark.parametrize(
     "name, parameters, complaint",
     [

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wreckoner.operators.frames import stack
+
 
 def fold(counted: DataFrame) -> DataFrame:
     """Merge counted rows that agree in everything but ``n``."""
@@ -26,13 +28,16 @@ def count_pairs(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
 
 
 def with_match(rows: DataFrame, on: list[str], *others: DataFrame) -> DataFrame:
-    """The rows whose key occurs in every one of ``others``. Pass the rarest of them first.
+    """The rows whose key occurs in every one of ``others``.
 
-    ``rows`` should be folded or distinct if a key can be hot.
+    The keys of all ``others`` meet in one aggregation, so there is one shuffle and one join however
+    many they are. ``rows`` should be folded or distinct if a key can be hot.
     """
-    for other in others:
-        rows = rows.join(other.select(*on).distinct(), on, "left_semi")
-    return rows
+    if len(others) == 1:
+        return rows.join(others[0].select(*on).distinct(), on, "left_semi")
+    marked = stack(other.selectExpr(*on, f"{2**n} AS _source") for n, other in enumerate(others))
+    keys = marked.groupBy(*on).agg(F.bit_or("_source").alias("_sources"))
+    return rows.join(keys.where(f"_sources = {2 ** len(others) - 1}"), on, "left_semi")
 
 
 def without_match(rows: DataFrame, on: list[str], other: DataFrame) -> DataFrame:
