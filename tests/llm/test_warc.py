@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from tests.llm.corpus import with_clashing_columns
+from wreckoner.llm import warc
 from wreckoner.llm.warc import WebArchive, coalesce_ranges
 from wreckoner.llm.warc_records import Record
 from wreckoner.operators import skew
@@ -101,3 +102,9 @@ def test_a_wrong_digest_is_an_error():
 
 def test_no_pages(spark, tmp_path):
     assert WebArchive.write(pages_of(spark, []), str(tmp_path / "archive")).read().collect() == []
+
+
+def test_large_pages_are_handed_on_a_few_at_a_time():
+    payloads = [bytes(2**20)] * 300 + [None] * 5000
+    batches = list(warc._in_batches({"payload": payload} for payload in payloads))
+    assert [len(batch["payload"]) for batch in batches] == [2] * 150 + [4096, 904]

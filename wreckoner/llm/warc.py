@@ -15,7 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +42,9 @@ _RECORDS_DDL = f"{_PAGE_DDL}, payload binary"
 MAX_GAP_BYTES = 2**18
 MAX_READ_BYTES = 2**22
 
-_INDEX_ROWS_AT_ONCE = 4096
-_RECORDS_AT_ONCE = 256
+# Pages can unpack to many times their stored length, so a batch is also cut by its payloads.
+_ROWS_AT_ONCE = 4096
+_PAYLOAD_BYTES_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,7 @@ class WebArchive:
             )
             for first in rows:
                 entries = _write_file(chain([first], rows), folder, date, file_bytes, gzip_level)
-                yield from _in_batches(entries, _INDEX_ROWS_AT_ONCE)
+                yield from _in_batches(entries)
 
         payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
         digested = pages.select(id_of("page_id"), text_of("url"), payload.alias("payload"))
@@ -113,7 +114,7 @@ class WebArchive:
 
         def index_files(batches: Batches) -> Iterator[Columns]:
             for name in (name for batch in batches for name in batch["file"].to_pylist()):
-                yield from _in_batches(_index_file(folder, name), _INDEX_ROWS_AT_ONCE)
+                yield from _in_batches(_index_file(folder, name))
 
         listing = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz")
         paths = listing.load(files.literally(folder))
@@ -136,8 +137,7 @@ class WebArchive:
             for batch in batches:
                 names = batch["file"].dictionary_encode().indices.to_numpy()
                 for start, count in zip(*runs_of(names)):
-                    pages = _read_file(folder, batch[start : start + count])
-                    yield from _in_batches(pages, _RECORDS_AT_ONCE)
+                    yield from _in_batches(_read_file(folder, batch[start : start + count]))
 
         selection = self.index() if selection is None else selection
         # Spark would size the tasks by these short rows, not by the records that they stand for.
@@ -213,7 +213,17 @@ def _read_file(folder: str, places: pa.RecordBatch) -> Iterator[dict]:
                 yield Record.unpack(fetched[start:end]).to_page()
 
 
-def _in_batches(rows: Iterable[dict], n_rows: int) -> Iterator[Columns]:
+def _in_batches(rows: Iterable[dict]) -> Iterator[Columns]:
     rows = iter(rows)
-    while some := list(islice(rows, n_rows)):
+    while some := _next_batch(rows):
         yield {name: [row[name] for row in some] for name in some[0]}
+
+
+def _next_batch(rows: Iterator[dict]) -> list[dict]:
+    some, n_bytes = [], 0
+    for row in rows:
+        some.append(row)
+        n_bytes += len(row.get("payload") or b"")
+        if len(some) == _ROWS_AT_ONCE or n_bytes >= _PAYLOAD_BYTES_AT_ONCE:
+            break
+    return some
