@@ -48,6 +48,11 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[Mapping | tuple]) -> Dat
     return spark.createDataFrame(arrow_table(ddl, rows), ddl)
 
 
+def named_rows(columns: str, rows: Iterable[tuple], **shared: object) -> list[dict]:
+    """Rows by column name, from the names between blanks and any values that all rows share."""
+    return [shared | dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def crash_rows(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of a crash table. Columns that are not given are null, apart from the arrival time."""
     return arrow_table(table.ddl, [{"received_ts": RECEIVED, **row} for row in rows])
