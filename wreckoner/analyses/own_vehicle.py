@@ -17,7 +17,7 @@ from wreckoner.operators.matching import with_match, without_match
 from wreckoner.operators.ranking import among, leaders, top_by_count
 from wreckoner.operators.sequences import with_position, with_shared_rank
 from wreckoner.schema import PERSON_KEY, UNIT_KEY
-from wreckoner.sources.scratch import materialize
+from wreckoner.sources.scratch import materialize, temporary_folder
 
 # Damage records that say that nothing was damaged.
 NOTHING_DAMAGED = ("", "NA", "NONE", "NO DAMAGE")
@@ -154,13 +154,14 @@ def speeding_driver_makes(
     cars = unit_labels(
         units.where(P.is_car()), make="veh_make_id", state="veh_lic_state_id", color="veh_color_id"
     )
-    cars = materialize(cars.join(conduct, UNIT_KEY, "left"))
 
     def commonest(rows: DataFrame, label: str, length: int) -> DataFrame:
         values = rows.select(*UNIT_KEY, label).dropna().distinct()
         return top_by_count(values, label, "n_cars", length)
 
-    speeders = cars.where("licensed_speeder")
-    speeders = among(speeders, commonest(cars.where("charged"), "state", n_states), ["state"])
-    speeders = among(speeders, commonest(cars, "color", n_colors), ["color"])
-    return commonest(speeders, "make", k)
+    with temporary_folder(units.sparkSession, "speeders") as folder:
+        cars = materialize(cars.join(conduct, UNIT_KEY, "left"), folder)
+        speeders = cars.where("licensed_speeder")
+        speeders = among(speeders, commonest(cars.where("charged"), "state", n_states), ["state"])
+        speeders = among(speeders, commonest(cars, "color", n_colors), ["color"])
+        return materialize(commonest(speeders, "make", k))

@@ -33,7 +33,7 @@ def vehicle_networks(units: DataFrame) -> DataFrame:
     vins = HotKeys.find(rows, ["vin"])
     with temporary_folder(units.sparkSession, "networks") as folder:
         anchored = materialize(with_group_aggregates(rows, vins, anchor=F.min("crash_id")), folder)
-        components = connected_components(anchored.select("crash_id", "anchor"))
+        components = connected_components(anchored.select("crash_id", "anchor"), folder)
 
         # One row for each vehicle, under its first crash, and one without a vehicle for each crash.
         members = stack([anchored.where("crash_id = anchor"), anchored.select("crash_id")])

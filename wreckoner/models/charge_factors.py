@@ -12,7 +12,7 @@ from wreckoner.functions.text import unless_placeholder, words
 from wreckoner.functions.times import local_time
 from wreckoner.models.person_risk import TRAIN_BEFORE
 from wreckoner.schema import UNIT_KEY
-from wreckoner.sources.scratch import materialize
+from wreckoner.sources.scratch import materialize, temporary_folder
 
 # Words are hashed before they are gathered, which bounds a case however many charges it has.
 _WORD_BUCKETS = 2**15
@@ -45,8 +45,12 @@ def predict_factors(
     Naive Bayes over the words of the charges is learned in one pass from earlier vehicles. The
     prediction is null only if there is nothing to learn from.
     """
-    cases = materialize(charge_cases(units, charges, train_before))
-    training, others = cases.where("for_training"), cases.where("NOT for_training")
+    with temporary_folder(units.sparkSession, "cases") as folder:
+        cases = materialize(charge_cases(units, charges, train_before), folder)
+        return materialize(_predict(cases.where("for_training"), cases.where("NOT for_training")))
+
+
+def _predict(training: DataFrame, others: DataFrame) -> DataFrame:
     if training.isEmpty():
         return others.selectExpr(*UNIT_KEY, "factor", "string(NULL) AS predicted_factor")
 

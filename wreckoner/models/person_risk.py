@@ -22,7 +22,7 @@ from wreckoner.operators.frames import stack
 from wreckoner.operators.skew import HotKeys, salted_join
 from wreckoner.schema import PERSON_KEY, UNIT_KEY
 from wreckoner.sources import files
-from wreckoner.sources.scratch import materialize
+from wreckoner.sources.scratch import materialize, temporary_folder
 
 TRAIN_BEFORE = "2023-01-01"
 
@@ -65,7 +65,7 @@ class RiskTask:
         vehicles = units.groupBy(*UNIT_KEY).agg(*_one_code_each(self.unit_features))
         joined = salted_join(people, vehicles, HotKeys.find(rows, UNIT_KEY), "left")
         for_training = "early AND label IS NOT NULL AS for_training"
-        return materialize(joined.selectExpr(*PERSON_KEY, "label", for_training, *self.features))
+        return joined.selectExpr(*PERSON_KEY, "label", for_training, *self.features)
 
     def train(self, examples: DataFrame) -> PipelineModel:
         """Fit on the training examples. Equal ones merge first, so each pass reads far fewer."""
@@ -153,9 +153,11 @@ def serious_injury_risk(
     """Train on earlier crashes, store the model in place of an earlier one, and score later."""
     files.require_earlier_output(persons.sparkSession, model_path, "metadata|stages")
     task = serious_injury_task()
-    examples = task.examples(persons, units, train_before)
-    task.train(examples).write().overwrite().save(model_path)
-    return score(PipelineModel.load(model_path), examples).toDF(*PERSON_KEY, "label", "risk")
+    with temporary_folder(persons.sparkSession, "examples") as folder:
+        examples = materialize(task.examples(persons, units, train_before), folder)
+        task.train(examples).write().overwrite().save(model_path)
+        scored = score(PipelineModel.load(model_path), examples)
+        return materialize(scored.toDF(*PERSON_KEY, "label", "risk"))
 
 
 def impute_alcohol_results(
@@ -166,5 +168,7 @@ def impute_alcohol_results(
     Police do not test at random, so this is the chance among tested drivers who look the same.
     """
     task = alcohol_task()
-    examples = task.examples(persons, units, train_before)
-    return score(task.train(examples), examples).toDF(*PERSON_KEY, "test_result", "p_positive")
+    with temporary_folder(persons.sparkSession, "examples") as folder:
+        examples = materialize(task.examples(persons, units, train_before), folder)
+        scored = score(task.train(examples), examples)
+        return materialize(scored.toDF(*PERSON_KEY, "test_result", "p_positive"))

@@ -13,7 +13,7 @@ from wreckoner.session import run_concurrently
 from wreckoner.sources import files
 from wreckoner.sources.catalog import Catalog, folder_paths
 from wreckoner.sources.parquet_files import replace_table
-from wreckoner.sources.scratch import materialize
+from wreckoner.sources.scratch import materialize, temporary_folder
 
 
 def write_sample(tables: Catalog, output: str, one_in: int = 10, seed: int = 0) -> DataFrame:
@@ -27,7 +27,7 @@ def write_sample(tables: Catalog, output: str, one_in: int = 10, seed: int = 0)
     """
     spark = tables.persons.sparkSession
     drawn = F.expr(f"pmod(xxhash64(crash_id, {seed}), {one_in}) = 0")
-    fatal = materialize(tables.persons.where(P.is_killed()).select("crash_id").distinct())
+    fatal = tables.persons.where(P.is_killed()).select("crash_id").distinct()
     hot = HotKeys.find(stack(tables[table].select("crash_id") for table in TABLES), ["crash_id"])
     paths = folder_paths(output)
     # A sample looks just like the tables that it is drawn from, so a marker tells them apart.
@@ -44,8 +44,9 @@ def write_sample(tables: Catalog, output: str, one_in: int = 10, seed: int = 0)
         killed = P.is_killed() if table is PERSONS else F.lit(False)
         return stored.select("crash_id", killed.alias("killed"))
 
-    return (
-        stack(run_concurrently(spark, write, TABLES))
-        .groupBy("crash_id")
-        .agg(F.expr(f"if(bool_or(killed), 1, {one_in}) AS weight"), F.expr("count(*) AS n_rows"))
+    with temporary_folder(spark, "sample") as folder:
+        fatal = materialize(fatal, folder)
+        written = stack(run_concurrently(spark, write, TABLES))
+    return written.groupBy("crash_id").agg(
+        F.expr(f"if(bool_or(killed), 1, {one_in}) AS weight"), F.expr("count(*) AS n_rows")
     )
