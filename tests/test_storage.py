@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import assert_rows, failing, frame, rows_of
 from wreckoner.cli import main
+from wreckoner.registry import all_queries
 from wreckoner.sources import files, versioned
 from wreckoner.sources.scratch import materialize, scratch_path, scratch_scope, temporary_folder
 from wreckoner.sources.versioned import VersionedTable
@@ -63,6 +64,26 @@ def test_long_runs_of_upserts_are_compacted(spark, table, monkeypatch):
     assert folders == {"v00000002-compacted", "v00000003", "v00000004"}
 
 
+def test_a_batch_looks_only_at_recent_versions_however_old_the_stream(spark, table, monkeypatch):
+    for number in range(300):
+        files.write_line(spark, f"{table.path}/v{number:08d}/_FULL", "")
+    table.replace(frame(spark, SCHEMA, [(1, "a"), (2, "a")]), 300)
+    table.upsert(frame(spark, SCHEMA, [(2, "b")]), 302)
+
+    asked, exists = [], files.exists
+    monkeypatch.setattr(files, "glob", lambda spark, pattern: pytest.fail(f"listed {pattern}"))
+    monkeypatch.setattr(files, "exists", lambda s, path: asked.append(path) or exists(s, path))
+    table.upsert(frame(spark, SCHEMA, [(3, "c")]), 303)
+    assert_rows(table.read(before=304), [(1, "a"), (2, "b"), (3, "c")])
+    assert {int(path.split("/")[-2][1:9]) for path in asked} == {300, 301, 302, 303}
+
+
+def test_a_long_gap_between_versions_loses_none(spark, table):
+    table.replace(frame(spark, SCHEMA, [(1, "a")]), 3)
+    table.upsert(frame(spark, SCHEMA, [(2, "b")]), 5000)
+    assert_rows(table.read(before=5001), [(1, "a"), (2, "b")])
+
+
 def test_superseded_versions_are_listed_for_a_whole_job(spark, tmp_path, capsys):
     for name, writes in {"counts": 3, "answers/first": 4, "new": 2}.items():
         for _ in range(writes):
@@ -87,6 +108,23 @@ def test_a_temporary_folder_goes_with_its_block(spark):
     assert kept.count() == 2
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "speeding_driver_makes",
+        "alcohol_result_imputation",
+        "factor_from_charge_text",
+        "linked_vehicle_networks",
+    ],
+)
+def test_a_job_leaves_only_the_table_that_holds_its_result(spark, messy_dir, name):
+    with scratch_scope(spark):
+        result = all_queries()[name](spark, messy_dir)
+        (left,) = files.glob(spark, scratch_path(spark, "any").rpartition("/")[0] + "/*")
+        assert {path.split("/")[-2] for path in result.inputFiles()} == {left.split("/")[-1]}
+        assert len(spark.read.parquet(left).columns) <= len(result.columns)
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     context = SimpleNamespace(master="yarn", applicationId="app-1", getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -20,6 +20,7 @@ from wreckoner.sources import files
 # The marker files of a version that holds the whole table, and of one that holds changed rows.
 _FULL, _CHANGES = "_FULL", "_CHANGES"
 _MARKERS = f"v[0-9]*/{{{_FULL},{_CHANGES}}}"
+_COMPACTED = "-compacted"
 
 # A table with more versions than this to read through is worth writing out whole.
 MAX_PENDING_CHANGES = 32
@@ -84,7 +85,7 @@ class VersionedTable:
 
         Given rows to be ``near``, a table by crash opens only the ranges that hold their crashes.
         """
-        live = _live(self.versions(before))
+        live = self._needed(before)
         if not live:
             return empty_frame(self.spark, self.schema)
         ranges = None
@@ -114,10 +115,29 @@ class VersionedTable:
 
         ``reduce`` may merge rows in a way that the table's readers do not notice.
         """
-        live = _live(self.versions(before))
+        live = self._needed(before)
         if len(live) > MAX_PENDING_CHANGES:
             rows = self.read(before)
-            self._store(reduce(rows) if reduce else rows, _FULL, live[-1].number, "-compacted")
+            self._store(reduce(rows) if reduce else rows, _FULL, live[-1].number, _COMPACTED)
+
+    def _needed(self, before: int | None) -> list[Version]:
+        """The versions that make up the current state, or that before a given version.
+
+        From a given version they are looked up backwards by name, so a stream does not slow down
+        as it ages. The folder is listed only if no full version is within reach.
+        """
+        found = []
+        for number in reversed(range(before or 0)[-MAX_PENDING_CHANGES - 1 :]):
+            forms = (_FULL, _COMPACTED), (_FULL, ""), (_CHANGES, "")
+            possible = (self._version(number, *form) for form in forms)
+            marked = [v for v in possible if files.exists(self.spark, files.join(v.path, v.kind))]
+            found = marked[:1] + found
+            if number == 0 or (found and found[0].kind == _FULL):
+                return found
+        return _live(self.versions(before))
+
+    def _version(self, number: int, kind: str, suffix: str) -> Version:
+        return Version(number, kind, files.join(self.path, f"v{number:08d}{suffix}"))
 
     def _write(self, rows: DataFrame, kind: str, number: int | None) -> DataFrame:
         if number == 0 and self.next_version() > 1:
@@ -125,7 +145,7 @@ class VersionedTable:
         return self._store(rows, kind, self.next_version() if number is None else number)
 
     def _store(self, rows: DataFrame, kind: str, number: int, suffix: str = "") -> DataFrame:
-        version = Version(number, kind, files.join(self.path, f"v{number:08d}{suffix}"))
+        version = self._version(number, kind, suffix)
         writer = rows.write
         if self.by_crash:
             # Gathers each range's rows into few files, and splits a hot one over several tasks.

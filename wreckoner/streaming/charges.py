@@ -31,6 +31,7 @@ class DistinctCharges(StreamJob):
         return self._stream(CHARGES).select(*_CONTENT).writeStream.foreachBatch(self._take_in)
 
     def _take_in(self, charges: DataFrame, batch_id: int) -> None:
+        self._charges.compact(before=batch_id)
         passed_on = self._charges.read(before=batch_id, near=charges)
         flagged = charges.selectExpr("*", "true is_new").union(passed_on.selectExpr("*", "false"))
         # An aggregate folds the copies of a charge before the shuffle; an anti join would not.
