@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.messy_tables import messy_feeds, messy_lines
 from tests.support import CLUSTER_ROUTES, assert_matches_sql, plan_of, write_folder
@@ -20,9 +23,31 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPa
 UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )")
 
 
+def assert_scales(plan: str) -> None:
+    assert not UNPARTITIONED_WINDOW.search(plan), plan
+    assert not [operator for operator in UNSCALABLE if operator in plan], plan
+
+
+@contextmanager
+def plans_of_stored_tables() -> Iterator[list[str]]:
+    """Note the plan behind every Parquet table that is written inside the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield plans
+
+
 @pytest.fixture(scope="module", params=["sample", "messy", "messy-as-on-a-cluster", "empty"])
 def outcomes(request, spark, data_root, messy_dir, empty_dir, tmp_path_factory):
-    """A data folder and each query's plan and rows over it. Queries run side by side for speed."""
+    """A data folder, each query's plan and rows over it, and the plans of their earlier steps.
+
+    Queries run side by side for speed.
+    """
     folders = {"sample": str(data_root / "sf0.001"), "messy": messy_dir, "empty": empty_dir}
     if request.param in folders:
         data_dir, settings = folders[request.param], {}
@@ -34,14 +59,22 @@ def outcomes(request, spark, data_root, messy_dir, empty_dir, tmp_path_factory):
         result = query(spark, data_dir)
         return plan_of(result), result.toArrow()
 
-    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
-        return data_dir, {name: pool.submit(run, query) for name, query in QUERIES.items()}
+    with session_settings(spark, settings), plans_of_stored_tables() as steps:
+        with ThreadPoolExecutor(6) as pool:
+            runs = {name: pool.submit(run, query) for name, query in QUERIES.items()}
+    return data_dir, runs, steps
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_statement(outcomes, name):
-    data_dir, runs = outcomes
+    data_dir, runs, _ = outcomes
     plan, rows = runs[name].result()
     assert_matches_sql(rows, statement(name), data_dir)
-    assert not UNPARTITIONED_WINDOW.search(plan)
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    assert_scales(plan)
+
+
+def test_the_steps_before_a_stored_table_scale_too(outcomes):
+    *_, steps = outcomes
+    assert steps
+    for plan in steps:
+        assert_scales(plan)
