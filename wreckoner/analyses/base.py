@@ -64,6 +64,8 @@ class Analysis(ABC):
     measure: ClassVar[str]
     # What a combined row adds to its group's count.
     score: ClassVar[str] = "n"
+    # The selections that are added up over all crashes instead of being related within each.
+    overall: ClassVar[tuple[str, ...]] = ()
 
     def __post_init__(self) -> None:
         for parameter in fields(self):

@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from wreckoner.analyses.base import LABEL_COLUMNS, Analysis, Ranking
 from wreckoner.analyses.standard import STANDARD_ANALYSES
 from wreckoner.operators.frames import stack
-from wreckoner.operators.skew import lookup_join
+from wreckoner.operators.matching import deal_by_key
+from wreckoner.operators.sizing import task_count
+from wreckoner.operators.skew import HotKeys, lookup_join
+from wreckoner.session import run_concurrently
 from wreckoner.sources.catalog import Catalog
 from wreckoner.sources.parquet_files import replace_table
 from wreckoner.sources.scratch import materialize, temporary_folder
@@ -22,18 +25,36 @@ RANKINGS = tuple(analysis for analysis in STANDARD_ANALYSES if isinstance(analys
 # A Poisson number with a mean above this is drawn through the normal distribution.
 _LARGEST_EXACT_MEAN = 20
 
+# Room for a counted row with its labels, and for the pairs of labels that it forms in its crash.
+_ROW_BYTES = "256"
 
-def contributions(tables: Catalog, analyses: Sequence[Analysis]) -> DataFrame:
-    """Each crash's ``contribution`` to every count of the analyses, before rankings are cut."""
+
+def contributions(
+    tables: Catalog, analyses: Sequence[Analysis], within: str | None = None
+) -> DataFrame:
+    """Each crash's ``contribution`` to every count of the analyses, before rankings are cut.
+
+    A task works on a bounded share of the crashes, for one analysis. Each analysis is therefore
+    stored apart, in the folder ``within`` if one is given: as a union they would share their tasks.
+    """
+    read = list(dict.fromkeys(table for analysis in analyses for table in analysis.reads))
+    spark = tables[read[0]].sparkSession
+    probes = run_concurrently(spark, lambda table: HotKeys.find(tables[table], ["crash_id"]), read)
+    sizes = run_concurrently(spark, lambda table: task_count(tables[table], _ROW_BYTES), read)
+    hot, tasks = dict(zip(read, probes)), dict(zip(read, sizes))
 
     def of(analysis: Analysis) -> DataFrame:
-        rows = analysis.combine(["crash_id"], **analysis.select(tables))
+        selected, n_tasks = analysis.select(tables), max(tasks[table] for table in analysis.reads)
+        for name, selection in analysis.selections(tables).items():
+            if name not in analysis.overall:
+                selected[name] = deal_by_key(selected[name], hot[selection.table], n_tasks)
+        rows = analysis.combine(["crash_id"], **selected)
         total = F.expr(f"sum({analysis.score}) AS contribution")
         unused = {n: F.lit(None).cast("string") for n in LABEL_COLUMNS[len(analysis.labels) :]}
         crashes = rows.groupBy("crash_id", *analysis.label_columns).agg(total)
         return crashes.withColumns({"analysis": F.lit(analysis.name), **unused})
 
-    return stack(map(of, analyses))
+    return stack(run_concurrently(spark, lambda each: materialize(of(each), within), analyses))
 
 
 def write_trail(
@@ -45,7 +66,7 @@ def write_trail(
     """
     answer_row = F.struct("analysis", *LABEL_COLUMNS).alias("answer_row")
     with temporary_folder(tables[analyses[0].reads[0]].sparkSession, "evidence") as folder:
-        parts = materialize(contributions(tables, analyses), folder)
+        parts = contributions(tables, analyses, folder)
         tallies = parts.groupBy("analysis", *LABEL_COLUMNS).agg(F.sum("contribution").alias("n"))
         tallies = materialize(tallies, folder)
         answers = stack(each.report_rows(_rows_of(tallies, each)) for each in analyses)
@@ -70,7 +91,7 @@ def ranking_stability(
     """
     spark = tables[rankings[0].reads[0]].sparkSession
     with temporary_folder(spark, "stability") as folder:
-        parts = materialize(contributions(tables, rankings).where("contribution > 0"), folder)
+        parts = contributions(tables, rankings, folder).where("contribution > 0")
         profile = F.sort_array(F.collect_list(F.struct("label", "contribution"))).alias("profile")
         groups = parts.groupBy("analysis", "crash_id").agg(profile).groupBy("analysis", "profile")
         # Each row is about to be multiplied, which Spark cannot foresee when it sizes the tasks.

@@ -252,6 +252,7 @@ class TopSpeedingMakes(TopK):
     reads = (PERSONS, UNITS, CHARGES)
     labels = ("make",)
     measure = "n_units"
+    overall = ("fleet",)
     looks = ("veh_lic_state_id", "veh_color_id")
 
     n_states: int = _positive(25)

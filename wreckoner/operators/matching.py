@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wreckoner.operators.frames import stack
+from wreckoner.operators.skew import HotKeys
 
 
 def fold(counted: DataFrame) -> DataFrame:
@@ -20,6 +21,16 @@ def fold(counted: DataFrame) -> DataFrame:
     return counted.groupBy(*labels).agg(F.sum("n").alias("n"))
 
 
+def deal_by_key(counted: DataFrame, hot: HotKeys, tasks: int) -> DataFrame:
+    """Deal counted rows out by the columns of ``hot``, so that folds and joins run in place.
+
+    Only the rows of hot keys are folded beforehand. All others are shuffled just this once.
+    """
+    if hot:
+        counted = counted.where(~hot.condition).unionByName(fold(counted.where(hot.condition)))
+    return counted.repartition(tasks, *hot.columns)
+
+
 def count_pairs(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
     """The inner join of two sets of counted rows, as counted rows."""
     partners = fold(right).withColumnRenamed("n", "_partners")
