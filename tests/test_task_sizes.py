@@ -6,10 +6,12 @@ import re
 
 import pytest
 
-from tests.support import CLUSTER_ROUTES, assert_rows, catalog_of
+from tests.support import CLUSTER_ROUTES, assert_rows, catalog_of, crash_frame
 from tests.test_statements import plans_of_stored_tables
 from wreckoner.analyses import evidence, standard
+from wreckoner.models.property_categories import assign_categories, discover_categories
 from wreckoner.operators.sizing import TASK_BYTES_SETTING, task_count
+from wreckoner.schema import DAMAGES
 from wreckoner.session import session_settings
 
 
@@ -48,3 +50,17 @@ def test_the_trail_joins_one_analysis_and_a_bounded_share_of_crashes_per_task(sp
         return tasks_by("crash_id", plans)
 
     assert tasks(30) == 3 * tasks(10)
+
+
+def test_phrases_are_dealt_by_the_number_of_their_matches(spark):
+    def tasks(n: int) -> int:
+        names = [f"FENCE {letter * 6}" for letter in "ABDGHIJK"[:n]]
+        damages = crash_frame(spark, DAMAGES, [{"damaged_property": name} for name in names] * 2)
+        categories = discover_categories(damages, same_above=0.9)
+        with plans_of_stored_tables() as plans:
+            result = assign_categories(damages, categories)
+        found = result.select("damaged_property", "category", "similarity")
+        assert_rows(found, [(name, name, 1.0) for name in names] * 2)
+        return tasks_by("phrase", plans)
+
+    assert tasks(8) > 2 * tasks(4)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wreckoner.functions.sql import quoted
 from wreckoner.functions.text import trigrams, unless_placeholder, wording
 from wreckoner.operators.frames import small_frame, stack
+from wreckoner.operators.sizing import task_count
 from wreckoner.operators.skew import lookup_join
 from wreckoner.sources.scratch import materialize, temporary_folder
 
@@ -74,11 +75,16 @@ def assign_categories(
         texts = materialize(_phrases(damages), folder)
         phrases = texts.select("text", F.posexplode("phrases").alias("place", "phrase"))
         distinct = phrases.select("phrase").distinct().withColumn("pieces", trigrams("phrase"))
-        alike = _similarities(distinct, categories).where(F.col("similarity") >= min_similarity)
+        alike = _similarities(materialize(distinct, folder), categories)
+        alike = alike.where(F.col("similarity") >= min_similarity)
+        nearest = F.expr("min(struct(-similarity, -n_rows, category, similarity, n_rows)) AS best")
+        closest = alike.groupBy("phrase").agg(nearest)
+        closest = closest.select("phrase", "best.category", "best.n_rows", "best.similarity")
+        closest = materialize(closest, folder)
         nothing = phrases.where((F.col("place") == 0) & F.col("phrase").isin(*_NOTHING_DAMAGED))
         choices = stack(
             [
-                lookup_join(phrases, materialize(alike, folder), ["phrase"], _bytes_of("phrase")),
+                lookup_join(phrases, closest, ["phrase"], _bytes_of("phrase")),
                 nothing.selectExpr("text", "-1 place", f"'{UNDAMAGED}' category", "1D similarity"),
             ]
         )
@@ -121,11 +127,22 @@ def _founders(subjects: list[Row], same_above: float) -> list[Row]:
 
 
 def _similarities(phrases: DataFrame, categories: DataFrame) -> DataFrame:
-    """The cosine of each ``phrase`` with each category that shares one of its ``pieces``."""
-    own = phrases.selectExpr("phrase", "size(pieces) AS n_own", "explode(pieces) AS piece")
+    """The cosine of each ``phrase`` with each category that shares one of its ``pieces``.
+
+    A few kilobytes of phrases can match millions of pieces. The matches are therefore counted
+    first, without forming them, and their size decides over how many tasks the phrases are dealt.
+    """
+    own = ["phrase", "size(pieces) AS n_own", "explode(pieces) AS piece"]
     named = categories.selectExpr(
         "category", "n_rows", "size(pieces) AS n_named", "explode(pieces) AS piece"
     )
-    shared = lookup_join(own, named, ["piece"], _bytes_of("piece"))
+    holders = named.groupBy("piece").agg(
+        F.expr("count(*) AS n_holders"), F.expr("sum(32 + octet_length(category)) AS n_bytes")
+    )
+    matches = lookup_join(phrases.selectExpr(*own), holders, ["piece"], row_bytes="64")
+    tasks = task_count(matches, "n_bytes + n_holders * octet_length(phrase)")
+    dealt = phrases.repartition(tasks, "phrase").selectExpr(*own)
+    # This shuffles again only if the categories were too many to broadcast.
+    shared = lookup_join(dealt, named, ["piece"], _bytes_of("piece")).repartition(tasks, "phrase")
     cosine = F.expr("count(*) / sqrt(max(n_own) * bigint(max(n_named))) AS similarity")
     return shared.groupBy("phrase", "category", "n_rows").agg(cosine)
