@@ -64,3 +64,16 @@ def test_phrases_are_dealt_by_the_number_of_their_matches(spark):
         return tasks_by("phrase", plans)
 
     assert tasks(8) > 2 * tasks(4)
+
+
+def test_resampling_gathers_a_bounded_share_of_crashes_per_task(spark):
+    ranking = standard.TopStateWithoutFemales()
+
+    def tasks(n: int) -> list[int]:
+        people = [{"crash_id": crash, "drvr_lic_state_id": "A"} for crash in range(n)]
+        with plans_of_stored_tables() as plans:
+            result = evidence.ranking_stability(catalog_of(spark, {"persons": people}), [ranking])
+        assert_rows(result, [(ranking.name, "A", n, n**0.5, 1.0)])
+        return [tasks_by("crash_id", plans), tasks_by("analysis", plans)]
+
+    assert tasks(100) == [2 * count for count in tasks(50)]

@@ -93,7 +93,8 @@ def ranking_stability(
     with temporary_folder(spark, "stability") as folder:
         parts = contributions(tables, rankings, folder).where("contribution > 0")
         profile = F.sort_array(F.collect_list(F.struct("label", "contribution"))).alias("profile")
-        groups = parts.groupBy("analysis", "crash_id").agg(profile).groupBy("analysis", "profile")
+        dealt = parts.repartition(task_count(parts, _ROW_BYTES), "analysis", "crash_id")
+        groups = dealt.groupBy("analysis", "crash_id").agg(profile).groupBy("analysis", "profile")
         # Each row is about to be multiplied, which Spark cannot foresee when it sizes the tasks.
         groups = groups.count().repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
         weighted = (
