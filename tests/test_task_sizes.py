@@ -6,13 +6,14 @@ import re
 
 import pytest
 
-from tests.support import CLUSTER_ROUTES, assert_rows, catalog_of, crash_frame
+from tests.support import CLUSTER_ROUTES, assert_rows, catalog_of, crash_frame, plan_of
 from tests.test_statements import plans_of_stored_tables
 from wreckoner.analyses import evidence, standard
 from wreckoner.models.property_categories import assign_categories, discover_categories
 from wreckoner.operators.sizing import TASK_BYTES_SETTING, task_count
 from wreckoner.schema import DAMAGES
 from wreckoner.session import session_settings
+from wreckoner.sources.inspection import inspect_csv
 
 
 @pytest.fixture(autouse=True)
@@ -77,3 +78,20 @@ def test_resampling_gathers_a_bounded_share_of_crashes_per_task(spark):
         return [tasks_by("crash_id", plans), tasks_by("analysis", plans)]
 
     assert tasks(100) == [2 * count for count in tasks(50)]
+
+
+def test_an_inspection_holds_one_batch_of_values_at_a_time(spark, tmp_path):
+    numbers = [n * 7 % 100 for n in range(1, 101)]
+    lines = [f"{n + 5},{f'w{n}' if n else ''},{n or 'NA'}" for n in numbers]
+    (tmp_path / "input.csv").write_text("\n".join(["A,B,C", *lines]))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "9"}):
+        result = inspect_csv(spark, str(tmp_path))
+        assert not re.search(r"Keys .*\btext#|min\(text#", plan_of(result))
+        assert_rows(
+            result,
+            [
+                (1, "A", "int", 100, 0, "5", "104"),
+                (2, "B", "string", 100, 1, "w1", "w99"),
+                (3, "C", "string", 100, 0, "1", "NA"),
+            ],
+        )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +39,8 @@ _READINGS = {
     "time": rf"if(text RLIKE r'\A{_DAY}({_TIME})?\z', try_cast(text AS timestamp_ntz), NULL)",
 }
 
+_ENDS = ("min", "max")
+
 _FITS = f"""
     CASE
         WHEN whole BETWEEN -2147483648 AND 2147483647 THEN {_INT | _BIGINT | _DOUBLE}
@@ -59,18 +65,25 @@ def inspect_csv(
     rows = scan_csv(spark, path, header, infer_types=False)
     if not rows.columns:
         raise InputError(f"{path} holds no record")
-    plain = [f"c{place}" for place in range(len(rows.columns))]
-    cells = rows.toDF(*plain).selectExpr(f"posexplode(array({', '.join(plain)})) AS (place, text)")
     # Equal values fold first, so that each is tested once.
-    values = cells.groupBy("place", "text").count()
+    values = _counted_values(rows)
     read = values.selectExpr("*", *(f"{sql} AS {name}" for name, sql in _READINGS.items()))
     measures = [
         "sum(count) AS n_rows",
         "sum(count) FILTER (WHERE text IS NULL) AS n_nulls",
         f"bit_and({_FITS if infer_types else 0}) AS fits",
-        *(f"{e}({name}) AS {e}_{name}" for name in ("text", *_READINGS) for e in ("min", "max")),
+        *(f"{e}({name}) AS {e}_{name}" for name in _READINGS for e in _ENDS),
+    ]
+    totals = [
+        "sum(n_rows) AS n_rows",
+        "sum(n_nulls) AS n_nulls",
+        "bit_and(fits) AS fits",
+        *(f"{e}(extreme) AS {e}_text" for e in _ENDS),
+        *(f"{e}({e}_{name}) AS {e}_{name}" for name in _READINGS for e in _ENDS),
     ]
-    seen = read.groupBy("place").agg(*map(F.expr, measures))
+    # Spark sorts all rows to find each group's extremes of text, so only the candidates get there.
+    candidates = read.groupBy("place", "extreme").agg(*map(F.expr, measures))
+    seen = candidates.groupBy("place").agg(*map(F.expr, totals))
 
     def by_type(choices: list[str], otherwise: str) -> str:
         cases = (f"WHEN fits & {t[0]} > 0 THEN {sql}" for t, sql in zip(_TYPES.values(), choices))
@@ -90,3 +103,28 @@ def inspect_csv(
         extreme("min"),
         extreme("max"),
     )
+
+
+def _counted_values(rows: DataFrame) -> DataFrame:
+    """Per batch of records and ``place`` of a column, each distinct ``text`` with its ``count``.
+
+    ``extreme`` repeats the batch's least and greatest text, and is null for the others. A task
+    holds one batch at a time, however many different values its file has.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, cells in enumerate(batch.columns):
+                texts, counts = cells.value_counts().flatten()
+                ends = pa.array([pc.min(texts), pc.max(texts)], texts.type)
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "place": pa.repeat(pa.scalar(place, pa.int32()), len(texts)),
+                        "text": texts,
+                        "count": counts,
+                        "extreme": pc.if_else(pc.is_in(texts, ends), texts, None),
+                    }
+                )
+
+    plain = rows.toDF(*(f"c{place}" for place in range(len(rows.columns))))
+    return plain.mapInArrow(count, "place int, text string, count bigint, extreme string")
