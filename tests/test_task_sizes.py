@@ -11,6 +11,7 @@ from tests.test_statements import plans_of_stored_tables
 from wreckoner.analyses import evidence, standard
 from wreckoner.models.property_categories import assign_categories, discover_categories
 from wreckoner.operators.sizing import TASK_BYTES_SETTING, task_count
+from wreckoner.quality.audits import repeated_rows
 from wreckoner.schema import DAMAGES
 from wreckoner.session import session_settings
 from wreckoner.sources.inspection import inspect_csv
@@ -95,3 +96,14 @@ def test_an_inspection_holds_one_batch_of_values_at_a_time(spark, tmp_path):
                 (3, "C", "string", 100, 0, "1", "NA"),
             ],
         )
+
+
+def test_repeats_are_sought_in_more_tasks_if_rows_are_more_or_longer(spark):
+    def tasks(n: int, length: int) -> int:
+        rows = [{"crash_id": crash, "damaged_property": "x" * length} for crash in range(n)]
+        result = repeated_rows(catalog_of(spark, {"damages": rows * 2}), [DAMAGES])
+        plan = plan_of(result)
+        assert_rows(result, [(DAMAGES.name, 2 * n, n, n, None, None)])
+        return tasks_by("crash_id", [plan])
+
+    assert tasks(48, 16) == tasks(16, 336) == 3 * tasks(16, 16)

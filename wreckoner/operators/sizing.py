@@ -10,6 +10,8 @@ import math
 
 from pyspark.sql import DataFrame
 
+from wreckoner.functions.sql import quoted
+
 # One grouping or sort in a task holds about this many bytes of rows.
 TASK_BYTES_SETTING = "spark.wreckoner.taskBytes"
 DEFAULT_TASK_BYTES = 64 * 2**20
@@ -28,3 +30,10 @@ def task_count(rows: DataFrame, row_bytes: str) -> int:
     task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
     busy_cores = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
     return max(1, busy_cores, math.ceil(size / task_bytes))
+
+
+def whole_row_bytes(rows: DataFrame) -> str:
+    """SQL for the size of a row of plain columns as an entry of a hash table, with its text."""
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths = [f"coalesce(octet_length({quoted(name)}), 0)" for name in texts]
+    return " + ".join([f"{96 + 16 * len(rows.columns)}L", *lengths])

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wreckoner.operators.sizing import task_count, whole_row_bytes
+
 # A key with about this many rows is spread over several tasks.
 HOT_KEY_ROWS_SETTING = "spark.wreckoner.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
@@ -104,10 +106,12 @@ def aggregate_in_one_shuffle(
 ) -> DataFrame:
     """Apply a chain of groupings, each of which includes the columns of ``hot``.
 
-    Ordinary keys are shuffled once, and all the groupings then run in place. Hot keys take a
-    shuffle per grouping, where their rows fold first and spread by the finer keys.
+    Ordinary keys are shuffled once, into tasks of bounded size, and all the groupings then run in
+    place. Hot keys take a shuffle per grouping, where their rows fold first and spread by the finer
+    keys.
     """
-    ordinary = aggregate(rows.where(~hot.condition).repartition(*hot.columns))
+    tasks = task_count(rows, whole_row_bytes(rows))
+    ordinary = aggregate(rows.where(~hot.condition).repartition(tasks, *hot.columns))
     return ordinary.unionByName(aggregate(rows.where(hot.condition))) if hot else ordinary
 
 
